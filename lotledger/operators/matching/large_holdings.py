@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.matching.methods import Method, lots_by_cost, sales_by_date
 from lotledger.operators.matching.sweep import sweep
-from lotledger.operators.ordered import BLOCK, with_blocks, with_last_seen, with_running_sums
+from lotledger.operators.ordered import BLOCK, Order, with_blocks, with_last_seen, with_running_sums
 from lotledger.operators.rows import union_all
 from lotledger.operators.skew import Groups
 from lotledger.rules import TaxRules
@@ -29,29 +29,35 @@ from lotledger.schemas import HOLDING
 from lotledger.storage import materialise
 
 
-def allocate_large_holdings(moves: DataFrame, holdings: Groups, methods: Sequence[Method], rules: TaxRules) -> DataFrame:
-    """All pieces, remainders included, for the movements of hot holdings."""
+def allocate_large_holdings(
+    moves: DataFrame, holdings: Groups, methods: Sequence[Method], rules: TaxRules, *, remainders: bool
+) -> DataFrame:
+    """The pieces that :func:`sweep` would give for the movements of hot holdings."""
+    moves = materialise(moves)
     sales, lots = moves.where("is_sale"), moves.where("NOT is_sale")
     sale_line = _stretches(with_running_sums(sales, holdings, sales_by_date(), end="shares"), "sell")
-    lot_columns = [f"buy_{name}" for name in _details(moves)]
-    pieces = []
-    for method in methods:
+    draw_columns = [*HOLDING, *(f"buy_{name}" for name in _details(moves)), "quantity", "end"]
+
+    def pieces(method: Method) -> DataFrame:
         find_draws = _draws_by_bands if method.lot_order else _draws_by_levels
-        draws = materialise(find_draws(sales, lots, holdings, method, rules).select(*HOLDING, *lot_columns, "quantity", "end"))
-        sold = _overlay(sale_line, draws.where("end IS NOT NULL"), holdings)
-        pieces.append(union_all([sold, draws.where("end IS NULL")]).drop("end").withColumn("method", F.lit(method.name)))
-    return union_all(pieces)
+        draws = find_draws(sales, lots, holdings, method, rules).select(draw_columns)
+        if not remainders:
+            return _overlay(sale_line, draws.where("end IS NOT NULL AND buy_note IS NOT NULL"), holdings)
+        draws = materialise(draws)
+        return union_all([_overlay(sale_line, draws.where("end IS NOT NULL"), holdings), draws.where("end IS NULL")])
+
+    return union_all(pieces(method).drop("end").withColumn("method", F.lit(method.name)) for method in methods)
 
 
 def _draws_by_bands(sales: DataFrame, lots: DataFrame, holdings: Groups, method: Method, rules: TaxRules) -> DataFrame:
     """Draws with their ``end`` on the sale line. A shortfall has no lot, and an unsold remainder has no ``end``."""
     lots = with_blocks(lots, holdings, method.lot_order()).withColumn("band", F.zeroifnull(BLOCK)).drop(BLOCK)
-    needs = materialise(_daily_needs(sales, lots, rules))
-    stand_ins = needs.where("NOT is_shortfall").drop("is_shortfall")
-    stand_ins = stand_ins.withColumns({"is_sale": F.lit(True), "price": F.lit(0), "note": F.lit(0)})
-    pieces = sweep(union_all([lots, stand_ins]), [*HOLDING, "band"], [method], rules, remainders=True, balances=True)
-    draws = pieces.where("buy_note IS NOT NULL").withColumn("end", F.col("sell_end") - F.col("sell_left"))
-    return union_all([draws, needs.where("is_shortfall").withColumnRenamed("shares", "quantity")])
+    needs = _daily_needs(sales, lots, rules).withColumns({"is_sale": F.lit(True), "price": F.lit(0), "note": F.lit(0)})
+    return (
+        sweep(union_all([lots, needs]), [*HOLDING, "band"], [method], rules, remainders=True, balances=True)
+        .where("buy_note IS NOT NULL OR sell_is_shortfall")
+        .withColumn("end", F.col("sell_end") - F.col("sell_left"))
+    )
 
 
 def _daily_needs(sales: DataFrame, lots: DataFrame, rules: TaxRules) -> DataFrame:
@@ -95,8 +101,7 @@ def _daily_needs(sales: DataFrame, lots: DataFrame, rules: TaxRules) -> DataFram
 
 def _draws_by_levels(sales: DataFrame, lots: DataFrame, holdings: Groups, method: Method, rules: TaxRules) -> DataFrame:
     """Draws as from :func:`_draws_by_bands`. A share line of the lots turns matched levels back into single lots."""
-    sale_levels = with_running_sums(_levels(sales), holdings, sales_by_date(), end="shares")
-    lot_levels = with_running_sums(_levels(lots), holdings, lots_by_cost(), end="shares")
+    sale_levels, lot_levels = _levels(sales, sales_by_date()), _levels(lots, lots_by_cost())
     pieces = materialise(
         sweep(sale_levels.unionByName(lot_levels), HOLDING, [method], rules, remainders=True, balances=True).select(
             *HOLDING,
@@ -111,9 +116,11 @@ def _draws_by_levels(sales: DataFrame, lots: DataFrame, holdings: Groups, method
     return union_all([draws, pieces.where("lot_end IS NULL").withColumn("end", F.col("sale_end"))])
 
 
-def _levels(moves: DataFrame) -> DataFrame:
+def _levels(moves: DataFrame, order: Order) -> DataFrame:
+    """One side's totals per day and price, each with its ``end`` on the share line of that order."""
     level = [*HOLDING, "is_sale", "date", "price"]
-    return moves.groupBy(level).agg(F.min("note").alias("note"), F.sum("shares").alias("shares"))
+    totals = moves.groupBy(level).agg(F.min("note").alias("note"), F.sum("shares").alias("shares"))
+    return with_running_sums(totals, Groups(HOLDING), order, end="shares")
 
 
 def _details(moves: DataFrame) -> list[str]:

@@ -12,13 +12,16 @@ more than not claiming it, so the cheapest flow never does.
 """
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from heapq import heappop, heappush
 from itertools import accumulate, pairwise
 
 from lotledger.operators.matching.book import Book
 
+# Rows of a book, each with a number of its shares.
+Portion = list[tuple[int, int]]
+
 SOURCE = 0
 
 # Each pass prices an arc this many times more finely than the pass before.
@@ -97,24 +100,34 @@ def _assign_holding(book: Book, rows: range, day: list[int], price: list[int]) -
     _find_cheapest_flow(arcs, [sum(needs), *(-need for need in needs), *[0] * (len(days) + len(ages))])
 
     # The dearest used shares of an age travel at the full rate, and the dearest sales of a day claim the discount.
-    joining = defaultdict(list)
+    joining, leaving = defaultdict(list), {}
     for age, (used, at_full_rate) in uses.items():
-        joining["full_rate", age[0]] += _portion(ages[age], shares, 0, at_full_rate.flow)
-        joining["discount", age[1]] += _portion(ages[age], shares, at_full_rate.flow, used.flow)
-    waiting = {"full_rate": [], "discount": []}
-    for t, claim in enumerate(claims):
-        for line, start, end in (("discount", 0, claim.flow), ("full_rate", claim.flow, needs[t])):
-            waiting[line] += joining[line, t]
-            for sale, need in _portion(sales_on[days[t]], shares, start, end):
-                while need:
-                    lot, offered = waiting[line].pop()
-                    book.take(sale, lot, quantity := min(need, offered))
-                    need -= quantity
-                    if offered > quantity:
-                        waiting[line].append((lot, offered - quantity))
-
-
-def _portion(members: list[int], shares: dict[int, int], start: int, end: int) -> list[tuple[int, int]]:
+        joining[full_rate[age[0]]] += _portion(ages[age], shares, 0, at_full_rate.flow)
+        if used.flow > at_full_rate.flow:
+            joining[discount[age[1]]] += _portion(ages[age], shares, at_full_rate.flow, used.flow)
+    for sales, claim, need in zip(sales_on.values(), claims, needs):
+        leaving[claim.tail] = _portion(sales, shares, 0, claim.flow)
+        leaving[claim.head] = _portion(sales, shares, claim.flow, need)
+    for (sale, lot), quantity in (_pairs(full_rate, joining, leaving) + _pairs(discount, joining, leaving)).items():
+        book.take(sale, lot, quantity)
+
+
+def _pairs(timeline: range, joining: dict[int, Portion], leaving: dict[int, Portion]) -> Counter:
+    """Shares by (sale, lot): the sales that leave a timeline take any lots that have joined it by then."""
+    pairs, waiting = Counter(), []
+    for node in timeline:
+        waiting += joining[node]
+        for sale, need in leaving[node]:
+            while need:
+                lot, offered = waiting.pop()
+                pairs[sale, lot] += min(need, offered)
+                if offered > need:
+                    waiting.append((lot, offered - need))
+                need = max(need - offered, 0)
+    return pairs
+
+
+def _portion(members: list[int], shares: dict[int, int], start: int, end: int) -> Portion:
     """Lay the members' shares end to end, and list how many of each fall between ``start`` and ``end``."""
     spans = pairwise(accumulate((shares[row] for row in members), initial=0))
     overlaps = ((row, min(high, end) - max(low, start)) for row, (low, high) in zip(members, spans))

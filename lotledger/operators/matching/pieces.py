@@ -77,5 +77,5 @@ def _pieces(
     ordinary = sweep(holdings.other_rows(moves), HOLDING, methods, rules, remainders=remainders)
     if holdings.hot is None:
         return ordinary
-    large = allocate_large_holdings(holdings.hot_rows(moves), holdings, methods, rules)
-    return ordinary.unionByName(large if remainders else large.where(is_matched()))
+    large = allocate_large_holdings(holdings.hot_rows(moves), holdings, methods, rules, remainders=remainders)
+    return ordinary.unionByName(large)

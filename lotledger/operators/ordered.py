@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import ColumnOrName, as_column
+from lotledger.operators.rows import evaluated_once
 from lotledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, Groups
-from lotledger.storage import materialise
+from lotledger.storage import materialise, rereadable
 
 Order = Sequence[ColumnOrName]
 
@@ -104,26 +105,27 @@ def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
     """Cut each hot group into blocks of consecutive rows, numbered from 0 in ``BLOCK``. Other groups get null.
 
     The cuts are evenly spaced rows of a sample, so blocks are of similar size however the values are distributed.
-    The rows and the cuts are both stored, because callers read the result more than once.
+    There is about one cut per part of a hot group. They are fixed here, so every reading sees the same blocks.
     """
-    rows, sort_key = materialise(rows), _sort_key(order)
+    rows, sort_key = rereadable(rows), _sort_key(order)
     spacing = min(SAMPLES_PER_PART, groups.rows_per_part)
-    depth = (4 * groups.most_parts).bit_length()
-    sample = groups.hot_rows(rows).sample(spacing / groups.rows_per_part, SAMPLE_SEED)
+    sample = groups.hot_rows(rows.sample(spacing / groups.rows_per_part, SAMPLE_SEED))
     position = F.row_number().over(Window.partitionBy(groups.keys).orderBy(*order))
-    cuts = materialise(
+    cuts = (
         sample.select(*groups.keys, sort_key.alias("_cut"), position.alias("_position"))
-        .where(f"_position % {spacing} = 0 AND _position < {spacing << depth}")
+        .where(F.col("_position") % spacing == 0)
         .groupBy(groups.keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .toArrow()
     )
+    most_cuts = max(map(len, cuts["_cuts"]), default=0)
 
     # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    block = F.col(BLOCK)
-    rows = rows.join(F.broadcast(cuts), groups.keys, "left").withColumn(BLOCK, F.when(F.isnotnull("_cuts"), 0))
-    for step in (1 << power for power in reversed(range(depth))):
-        rows = rows.withColumn(BLOCK, block + F.when(F.get("_cuts", block + (step - 1)) <= sort_key, step).otherwise(0))
-    return rows.drop("_cuts")
+    searched = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), groups.keys, "left")
+    searched = searched.withColumns({"_key": sort_key, BLOCK: F.when(F.isnotnull("_cuts"), 0)})
+    for step in (1 << power for power in reversed(range(most_cuts.bit_length()))):
+        searched = searched.withColumn(BLOCK, F.expr(f"{BLOCK} + if(get(_cuts, {BLOCK} + {step - 1}) <= _key, {step}, 0)"))
+    return evaluated_once(searched.drop("_cuts", "_key"), [BLOCK])
 
 
 def _sort_key(order: Order) -> Column:

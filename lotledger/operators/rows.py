@@ -45,13 +45,14 @@ def unseen(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(known, key, "left_anti")
 
 
-def evaluated_once(rows: DataFrame) -> DataFrame:
-    """The same rows, with a fence that later filters are not pushed through.
+def evaluated_once(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The same rows, with a fence that later filters on ``columns`` (by default all) are not pushed through.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which would run a
-    costly parser again for every mention of its result. It does not push through a generator.
+    costly expression again for every mention of its result. It does not push through a generator.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    fenced = columns or rows.columns
+    return rows.select(*(name for name in rows.columns if name not in fenced), F.inline(F.array(F.struct(*fenced))))
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick, order: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.storage import materialise
+from lotledger.storage import input_bytes, rereadable
 
 ROWS_PER_TASK_SETTING = "spark.lotledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -106,17 +106,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if _fits_one_task(rows):
         return rows.join(lookup, list(keys), how)
-    lookup = materialise(lookup)
+    lookup = rereadable(lookup)
     if _row_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, measure_groups(rows, keys), how)
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is too small to hold a hot key. Spark takes a source of unknown size as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-    return size <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
 
 
 def _row_bytes(rows: DataFrame) -> int:

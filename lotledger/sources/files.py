@@ -54,20 +54,22 @@ def receive_exports(store: Warehouse, exports: Sequence[ExportFile] | None) -> U
     if not exports:
         return Uploads(files.read(), lines.read())
 
+    described = _described(store, exports, "account_id bigint, path string, date_format string")
     paths = sorted({export.path for export in exports})
-    found = store.spark.read.format("binaryFile").load(paths).select(*_file_details("file_name", "uploaded_at"))
-    offered = _described(store, exports, "account_id bigint, path string, date_format string").join(found, "path")
-    identity = F.to_json(F.struct("account_id", "path", F.unix_micros("uploaded_at"), "date_format"))
-    offered = offered.withColumn("identity", identity)
-    new = unseen(offered, files.read().withColumn("identity", identity), ["identity"])
+    text = read_numbered(store.spark.read.format("text"), paths).withColumnRenamed("value", "line")
+
+    def identified(uploads: DataFrame) -> DataFrame:
+        identity = F.struct("account_id", "path", "uploaded_at", "date_format")
+        return uploads.withColumn("identity", identity)
+
+    offered = identified(described.withColumnRenamed("modified_at", "uploaded_at"))
+    new = unseen(offered, identified(files.read()), ["identity"])
     files.append(with_surrogate_ids(new, ["position"], "file_id", files.read()))
 
-    received = storage.materialise(
-        files.read().withColumn("identity", identity).join(offered, "identity", "left_semi").drop("identity")
-    )
-    unread = unseen(received, lines.read().select("file_id").distinct(), ["file_id"]).select("path", "file_id")
-    text = read_numbered(store.spark.read.format("text"), paths).withColumnRenamed("value", "line")
-    lines.append(join_lookup(text, unread, ["path"]))
+    # The lines are stored second, so after a stop the upload already has its id and only lacks them.
+    received = storage.materialise(identified(files.read()).join(offered, "identity", "left_semi").drop("identity"))
+    unread = unseen(received, lines.read().select("file_id").distinct(), ["file_id"])
+    lines.append(join_lookup(text, unread.select("path", "file_id"), ["path"]))
     return Uploads(received, join_lookup(lines.read(), received.select("file_id"), ["file_id"], "left_semi"))
 
 
@@ -75,12 +77,11 @@ def receive_statements(store: Warehouse, statements: Sequence[StatementFile] | N
     """Store the entries of these statements, with ids in file order, and return all entries received so far."""
     entries = store.table(CASH_ENTRIES)
     if statements:
-        rows = _read_text_fields(store, statements, STATEMENT_FIELDS).where("line_no > 1")
-        rows = join_lookup(rows, _described(store, statements, "account_id bigint, path string"), ["path"])
         delivery = ["account_id", "path", "received_at"]
-        known = entries.read().where("path IS NOT NULL").select(delivery).distinct()
-        new = join_lookup(rows.withColumnRenamed("modified_at", "received_at"), known, delivery, "left_anti")
-        entries.append(with_surrogate_ids(new, ["position", "line_no"], "entry_id", entries.read()))
+        offered = _described(store, statements, "account_id bigint, path string")
+        new = unseen(offered.withColumnRenamed("modified_at", "received_at"), entries.read().select(delivery).distinct(), delivery)
+        rows = join_lookup(_read_text_fields(store, statements, STATEMENT_FIELDS).where("line_no > 1"), new, ["path"])
+        entries.append(with_surrogate_ids(rows, ["position", "line_no"], "entry_id", entries.read()))
     return entries.read()
 
 
@@ -98,14 +99,14 @@ def receive_listings(store: Warehouse, listings: Sequence[ListingFile] | None) -
 
 
 def read_numbered(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """The rows of text or CSV files with ``path``, ``file_name``, ``modified_at`` and ``line_no``, counted from 1.
+    """The rows of text or CSV files with their ``path`` and ``line_no``, counted from 1.
 
     A large file is read in several splits. The splits' byte offsets order them, and the scan orders each one's rows.
     """
     scanned = storage.materialise(
         reader.load(list(paths)).select(
             "*",
-            *_file_details("file_name", "modified_at"),
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("scanned"),
         )
@@ -114,24 +115,16 @@ def read_numbered(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     return numbered.drop("split", "scanned")
 
 
-def _read_text_fields(store: Warehouse, files: Sequence, fields: list[str]) -> DataFrame:
+def _read_text_fields(store: Warehouse, files: Sequence[StatementFile | ListingFile], fields: list[str]) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in fields)
     reader = store.spark.read.format("csv").schema(schema).option("escape", '"')
     return read_numbered(reader, sorted({file.path for file in files}))
 
 
-def _file_details(name: str, modified: str) -> list:
-    return [
-        F.col("_metadata.file_path").alias("path"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(name),
-        F.col("_metadata.file_modification_time").alias(modified),
-    ]
-
-
-def _described(store: Warehouse, files: Sequence, schema: str) -> DataFrame:
-    """The caller's description of each distinct file, with its ``position`` in the list."""
+def _described(store: Warehouse, files: Sequence[ExportFile | StatementFile | ListingFile], schema: str) -> DataFrame:
+    """What the caller and the file system say about each distinct file, with its ``position`` in the list."""
     rows = [
-        {**asdict(file), "path": storage.file_uri(store.spark, file.path), "position": position}
+        asdict(file) | storage.file_details(store.spark, file.path)._asdict() | {"position": position}
         for position, file in enumerate(dict.fromkeys(files))
     ]
-    return store.spark.createDataFrame(rows, f"{schema}, position int")
+    return store.spark.createDataFrame(rows, f"{schema}, file_name string, modified_at timestamp, position int")

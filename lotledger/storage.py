@@ -2,12 +2,22 @@
 
 import tempfile
 import uuid
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class FileDetails(NamedTuple):
+    """A file's name and age. ``path`` has the form in which Spark's file sources report it."""
+
+    path: str
+    file_name: str
+    modified_at: datetime
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -38,6 +48,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The same rows, cheap to read several times: as they are if they come straight from a table, else materialised."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return rows if step.children().isEmpty() else materialise(rows)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` reads, without running a job. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _locate(spark, location)
@@ -79,13 +103,15 @@ def folder_number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def file_uri(spark: SparkSession, location: str) -> str:
-    """The location of one existing file, in the form in which Spark's file sources report it."""
+def file_details(spark: SparkSession, location: str) -> FileDetails:
+    """Look up one file, which must exist."""
     file_system, path = _locate(spark, location)
     if not file_system.isFile(path):
         raise FileNotFoundError(f"no such file: {location}")
-    _, qualified = _locate(spark, file_system.makeQualified(path).toString())
-    return qualified.toUri().toString()
+    status = file_system.getFileStatus(path)
+    _, qualified = _locate(spark, status.getPath().toString())
+    modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+    return FileDetails(qualified.toUri().toString(), path.getName(), modified_at)
 
 
 def _locate(spark: SparkSession, location: str):
