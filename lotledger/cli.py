@@ -37,6 +37,7 @@ OPTION_TYPES = {
     "exports": {"type": export_file, "nargs": "+", "metavar": "ACCOUNT[:DATE_FORMAT]=PATH"},
     "statements": {"type": statement_file, "nargs": "+", "metavar": "ACCOUNT=PATH"},
     "listings": {"type": listing_file, "nargs": "+", "metavar": "YYYY-MM-DD=PATH"},
+    "account_id": {"type": int},
     "last_year": {"type": int},
 }
 
@@ -54,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
         if "rules" in defaults:
             defaults |= vars(defaults.pop("rules"))
         for option, default in defaults.items():
-            settings = OPTION_TYPES.get(option) or _option_like(default)
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, help=f"default: {default}", **settings)
+            flag, settings = "--" + option.replace("_", "-"), OPTION_TYPES.get(option) or _option_like(default)
+            command.add_argument(flag, default=default, help=f"default: {default}", **settings)
     return parser
 
 

@@ -10,6 +10,7 @@ from lotledger.functions.dates import date_or_null
 # quantifiers keep the regex engine from recursing on very long fields.
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 CSV_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+PLAIN_CSV_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
@@ -35,9 +36,17 @@ def blank_to_null(text: ColumnOrName) -> Column:
 
 
 def split_csv(line: ColumnOrName, fields: int) -> Column:
-    """A CSV line cut up for :func:`csv_field`, or null unless it has exactly that many well-quoted fields."""
-    well_formed = as_column(line).rlike(rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{fields - 1}}}\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_CONTENT)))
+    """A CSV line cut up for :func:`csv_field`, or null unless it has exactly that many well-quoted fields.
+
+    Most lines have no comma or quote inside a field, and those are cut by a much cheaper plain split.
+    """
+
+    def consists_of(field: str) -> Column:
+        return as_column(line).rlike("^" + ",".join([field] * fields) + r"\z")
+
+    plain = F.split(F.replace(line, F.lit('"')), ",")
+    general = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_CONTENT))
+    return F.when(consists_of(PLAIN_CSV_FIELD), plain).when(consists_of(CSV_FIELD), general)
 
 
 def csv_field(fields: ColumnOrName, position: int) -> Column:
@@ -75,9 +84,13 @@ def declared_date_layout(date_format: ColumnOrName) -> Column:
 
 
 def date_parts(text: ColumnOrName, layout: Column | str) -> Column:
-    """The year, month and day that a text states under a layout, as an array of strings."""
-    whole = F.concat(F.lit("^"), F.lit(layout), F.lit(r"\z"))
-    return F.when(F.rlike(text, whole), F.split(F.regexp_replace(text, whole, "${year} ${month} ${day}"), " "))
+    """The year, month and day that a text states under a layout, as three strings that are empty if it states none.
+
+    A failed match falls through to ``.*`` instead of being tested with ``rlike``, which compiles a pattern that comes
+    from a column again for every row.
+    """
+    whole = F.concat(F.lit("(?s)^(?:"), F.lit(layout), F.lit(r"|.*)\z"))
+    return F.split(F.regexp_replace(text, whole, "${year} ${month} ${day}"), " ")
 
 
 def date_from_parts(parts: ColumnOrName) -> Column:

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.rows import lower_medians
 from lotledger.operators.skew import join_lookup
 from lotledger.storage import materialise
 
@@ -19,55 +18,61 @@ STANDARD_PLAN = 0
 # A fee counts as following the market's schedule if it is within this fraction of it.
 TOLERANCE = 0.1
 
+# What a fee is looked up by, most specific first.
+SCHEDULE_KEYS = (("plan", "band"), ("plan", "wide_band"), ("wide_band",))
+
 
 @dataclass(frozen=True)
 class FeeModel:
-    """Fee schedules from most to least specific, and the accounts that are not on the standard plan."""
+    """The accounts with a plan of their own, a table of fees for each of ``SCHEDULE_KEYS``, and a last resort."""
 
     plans: DataFrame
-    schedules: list[tuple[list[str], DataFrame]]
+    schedules: list[DataFrame]
+    usual_fee: float
 
     @classmethod
     def fit(cls, trades: DataFrame) -> "FeeModel":
-        """Learn from trades with known fees.
-
-        An account that mostly pays something other than the market does gets a plan, named by its usual fee.
-        """
+        """Learn from trades with known fees."""
         counted = materialise(
             _with_bands(trades.where("brokerage_gst >= 0"))
-            .groupBy("account_id", "any_band", "wide_band", "band", F.col("brokerage_gst").alias("fee"))
+            .groupBy("account_id", "wide_band", "band", F.col("brokerage_gst").alias("fee"))
             .agg(F.count("*").alias("trades"))
         )
-        market = _median_fees(counted, ["wide_band"]).withColumnRenamed("fee", "market_fee")
-        deviates = F.abs(F.col("fee") - F.col("market_fee")) > TOLERANCE * F.col("market_fee")
-        plans = materialise(
-            join_lookup(counted.where("fee > 0"), market, ["wide_band"])
-            .groupBy("account_id", F.when(deviates, F.col("fee")).alias("own_fee"))
-            .agg(F.sum("trades").alias("trades"))
-            .withColumn("own_trades", F.when(F.isnotnull("own_fee"), F.col("trades")).otherwise(0))
-            .groupBy("account_id")
-            .agg(
-                F.max_by("own_fee", F.struct("own_trades", "own_fee")).alias("plan"),
-                (2 * F.sum("own_trades") > F.sum("trades")).alias("has_plan"),
-            )
-            .where("has_plan")
-            .select("account_id", "plan")
-        )
+        plans = materialise(_own_plans(counted))
         planned = _with_plans(counted, plans)
-        levels = (["plan", "band"], ["plan", "wide_band"], ["wide_band"], ["any_band"])
-        return cls(plans, [(keys, _median_fees(planned, keys)) for keys in levels])
+        schedules = [planned.groupBy(*keys).agg(_median_fee().alias("fee")) for keys in SCHEDULE_KEYS]
+        return cls(plans, schedules, counted.agg(_median_fee()).first()[0] or 0.0)
 
     def predict(self, trades: DataFrame) -> DataFrame:
-        """Add ``predicted_fee``, from the account and the trade value alone. An untrained model predicts 0."""
-        rows = _with_plans(_with_bands(trades), self.plans)
-        for level, (keys, schedule) in enumerate(self.schedules):
-            rows = join_lookup(rows, schedule.withColumnRenamed("fee", f"fee{level}"), keys, "left")
-        fee = F.coalesce(*(f"fee{level}" for level in range(len(self.schedules))), F.lit(0))
-        return rows.select(*trades.columns, fee.cast("double").alias("predicted_fee"))
+        """Add ``predicted_fee``, from the account and the trade value alone."""
+        rows = _with_plans(_with_bands(trades), self.plans).withColumn("predicted_fee", F.lit(None).cast("double"))
+        for keys, schedule in zip(SCHEDULE_KEYS, self.schedules):
+            rows = join_lookup(rows, schedule, keys, "left")
+            rows = rows.withColumn("predicted_fee", F.coalesce("predicted_fee", "fee")).drop("fee")
+        return rows.select(*trades.columns, "predicted_fee").fillna({"predicted_fee": self.usual_fee})
+
+
+def _own_plans(counted: DataFrame) -> DataFrame:
+    """The accounts that mostly pay something other than the market does, with their usual such fee as the ``plan``."""
+    market = counted.groupBy("wide_band").agg(_median_fee().alias("market_fee"))
+    deviates = F.abs(F.col("fee") - F.col("market_fee")) > TOLERANCE * F.col("market_fee")
+    return (
+        join_lookup(counted.where("fee > 0"), market, ["wide_band"])
+        .groupBy("account_id", "fee")
+        .agg(F.sum("trades").alias("trades"), F.sum(F.col("trades") * deviates.cast("int")).alias("deviating"))
+        .groupBy("account_id")
+        .agg(
+            F.max_by("fee", F.struct("deviating", "fee")).alias("plan"),
+            (2 * F.sum("deviating") > F.sum("trades")).alias("mostly_deviates"),
+        )
+        .where("mostly_deviates")
+        .select("account_id", "plan")
+    )
 
 
-def _median_fees(counted: DataFrame, keys: list[str]) -> DataFrame:
-    return lower_medians(counted, keys, "fee", "trades")
+def _median_fee() -> Column:
+    """Keeps one counter per distinct fee, however many trades paid it."""
+    return F.percentile("fee", 0.5, F.col("trades"))
 
 
 def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _with_bands(trades: DataFrame) -> DataFrame:
-    return trades.withColumns({"band": _band(digits=2), "wide_band": _band(digits=1), "any_band": F.isnotnull("trade_value")})
+    return trades.withColumns({"band": _band(digits=2), "wide_band": _band(digits=1)})
 
 
 def _band(digits: int) -> Column:

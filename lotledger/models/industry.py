@@ -19,7 +19,7 @@ def predicted_groups(companies: DataFrame, trades: DataFrame) -> DataFrame:
     labelled, unlabelled = clues.where("industry_group IS NOT NULL"), clues.where("industry_group IS NULL")
 
     sizes = labels.groupBy("industry_group").agg(F.count("*").alias("members"))
-    total, commonest = sizes.agg(F.sum("members"), F.max_by("industry_group", F.struct("members", "industry_group"))).first()
+    total, commonest = labels.agg(F.count("*"), F.mode("industry_group", deterministic=True)).first()
     priors = sizes.select("industry_group", (F.col("members") / (total or 1)).alias("prior"))
 
     # A clue multiplies the odds of a group by (seen + smoothing * prior) / (smoothing * prior). That is 1 for the

@@ -26,11 +26,13 @@ def estimated_lots(trades: DataFrame, rules: TaxRules) -> DataFrame:
     sold = materialise(
         allocate(movements(trades), rules=rules)
         .where(~is_open())
-        .select(*HOLDING, "sell_note", "sell_date", "sell_price", "quantity", F.datediff("sell_date", "buy_date").alias("held"))
+        .withColumn("held", F.datediff("sell_date", "buy_date"))
+        .select(*HOLDING, "sell_note", "sell_date", "sell_price", "quantity", "held")
     )
     uncovered = sold.where("held IS NULL")
     purchases = _with_market_price(_purchase_days(sold, uncovered), daily_prices(trades))
-    lots = join_lookup(uncovered, purchases, ["code", "sell_date"]).withColumn("buy_price", F.coalesce("buy_price", "sell_price"))
+    lots = join_lookup(uncovered, purchases, ["code", "sell_date"])
+    lots = lots.withColumn("buy_price", F.coalesce("buy_price", "sell_price"))
     return with_gains(lots, rules).select(
         *HOLDING,
         "sell_note",
@@ -54,12 +56,13 @@ def _purchase_days(sold: DataFrame, uncovered: DataFrame) -> DataFrame:
     """
     typical = F.floor(F.median("held")).cast("int")
     overall = sold.agg(typical).first()[0]
+    fallback = "none" if overall is None else "ledger"
     by_security = sold.groupBy("code").agg(F.when(F.count("held") >= MIN_MATCHES, typical).alias("days"))
     return join_lookup(uncovered.select("code", "sell_date").distinct(), by_security, ["code"]).select(
         "code",
         "sell_date",
         F.date_sub("sell_date", F.coalesce("days", F.lit(overall or 0))).alias("buy_date"),
-        F.when(F.isnotnull("days"), "security").otherwise("none" if overall is None else "ledger").alias("period_basis"),
+        F.when(F.isnotnull("days"), "security").otherwise(fallback).alias("period_basis"),
     )
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import year_end
 from lotledger.functions.trades import is_purchase_or_sale, is_sale, signed_shares
-from lotledger.models.training import training_set
+from lotledger.models.training import in_fixed_layout
 from lotledger.operators.ledger import with_financial_year
 from lotledger.operators.skew import join_salted, measure_groups
 from lotledger.rules import TaxYear
 from lotledger.schemas import HOLDING
-from lotledger.storage import materialise
+from lotledger.storage import cached, materialise
 
 PLACES = 6
 
@@ -31,7 +31,7 @@ def sale_probabilities(trades: DataFrame, fy: int) -> DataFrame:
     size, sold = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if sold in (0, size):
         return current.select(*HOLDING, "position", F.lit((sold + 1) / (size + 2)).alias("probability"))
-    with training_set(examples, size, [*HOLDING, "fy"]) as arranged:
+    with cached(in_fixed_layout(examples, size, [*HOLDING, "fy"])) as arranged:
         model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(arranged)
     probability = F.round(vector_to_array("probability")[1], PLACES)
     return model.transform(current).select(*HOLDING, "position", probability.alias("probability"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import financial_year, year_end
 from lotledger.functions.money import money, money_sum, pro_rata, taxable
-from lotledger.operators.matching import allocate, is_open, is_unmatched, movements
+from lotledger.operators.matching import allocate, is_open, movements
+from lotledger.operators.positions import daily_positions, trades_in
+from lotledger.operators.prices import daily_prices
 from lotledger.operators.rows import union_all
 from lotledger.operators.skew import Groups, join_lookup, measure_groups
 from lotledger.rules import TaxRules
@@ -25,42 +27,35 @@ CUSTOMARY_RATIOS = (2, 3, 4, 5, 8, 10, 15, 20, 25, 30, 40, 50, 100, 200, 500, 10
 SMALLEST_JUMP = 1.8
 DRIFT_PER_ROOT_DAY = 0.125
 
+# A sale is evidence for a ratio only within this factor of the price jump, which tells selling out from selling half.
+RATIO_TOLERANCE = 1.4
+
 # A security whose ratios multiply to more than this has erratic prices, not a history of reorganisations.
 MAX_COMBINED_RATIO = 1_000_000
 
+FIGURES = ["gain", "taxable_gain", "closing_shares", "closing_cost"]
+
 
-def inferred_reorganisations(daily: DataFrame) -> DataFrame:
-    """The days on which a security's median price moved to a new level, further than drift explains.
+def inferred_reorganisations(trades: DataFrame) -> DataFrame:
+    """The ``kind``, ``effective_date`` and ``ratio`` of each consolidation or split that the prices reveal.
 
-    The levels must hold for two priced days on either side, which rules out a single miskeyed price. ``ratio`` is the
-    customary one nearest to the jump.
+    ``ratio_basis`` says whether holders who sold out just afterwards revealed the exact ratio, or whether it is only
+    the customary one nearest to the jump in price.
     """
-    days = Window.partitionBy("code").orderBy("trade_date")
-    level = F.ln("median_price")
-    before, after = [F.lag(level, back).over(days) for back in (1, 2)], [level, F.lead(level).over(days)]
-    gap = F.datediff("trade_date", F.lag("trade_date").over(days))
-    least_move = F.greatest(F.least(*after) - F.greatest(*before), F.least(*before) - F.greatest(*after))
-    jumps = (
-        daily.select(
-            "code",
-            F.col("trade_date").alias("effective_date"),
-            F.lag("median_price").over(days).alias("price_before"),
-            F.col("median_price").alias("price_after"),
-            F.when(before[1].isNotNull() & after[1].isNotNull(), least_move).alias("move"),
-            F.greatest(F.lit(math.log(SMALLEST_JUMP)), DRIFT_PER_ROOT_DAY * F.sqrt(gap)).alias("drift"),
-        )
-        .where("move >= drift")
-        .withColumn("jump", F.ln("price_after") - F.ln("price_before"))
-    )
-    by_distance = F.transform(
-        F.lit(list(CUSTOMARY_RATIOS)), lambda ratio: F.struct(F.abs(F.ln(ratio) - F.abs("jump")), ratio.alias("ratio"))
-    )
+    jumps = materialise(_level_shifts(daily_prices(trades)))
+
+    def distance(ratio: Column) -> Column:
+        return F.struct(F.abs(F.ln(ratio) - F.abs("jump")), ratio.alias("ratio"))
+
+    customary = F.array_min(F.transform(F.lit(list(CUSTOMARY_RATIOS)), distance))["ratio"]
     return (
-        jumps.withColumn("ratio", F.array_min(by_distance)["ratio"])
+        jumps.join(_ratios_from_sell_outs(trades, jumps), ["code", "effective_date"], "left")
+        .withColumn("ratio_basis", F.when(F.isnull("ratio"), "prices").otherwise("sell_outs"))
+        .withColumn("ratio", F.coalesce("ratio", customary))
         .withColumn("combined", F.product("ratio").over(Window.partitionBy("code")))
         .where(F.col("combined") <= MAX_COMBINED_RATIO)
         .withColumn("kind", F.when(F.col("jump") > 0, "consolidation").otherwise("split"))
-        .select("code", "effective_date", "kind", "ratio", "price_before", "price_after")
+        .select("code", "effective_date", "kind", "ratio", "ratio_basis", "price_before", "price_after")
     )
 
 
@@ -70,34 +65,77 @@ def restated_gains(trades: DataFrame, reorganisations: DataFrame, last_fy: int,
     The trades of a reorganised security are converted to *units*, a fraction of a share small enough to make every
     quantity whole, and matched again. Adjusted closing shares are counted as they stood at that year end.
     """
-    events = materialise(
-        reorganisations.groupBy("code").agg(F.collect_list(F.struct("effective_date", "kind", "ratio")).alias("events"))
-    )
-    recorded = movements(trades.where(financial_year("trade_date") <= last_fy), paid="unit_price", units=F.lit(1).cast("bigint"))
-    holdings = measure_groups(recorded, HOLDING)
+    event = F.struct("effective_date", "kind", "ratio")
+    events = materialise(reorganisations.groupBy("code").agg(F.collect_list(event).alias("events")))
+    trades = trades.where(financial_year("trade_date") <= last_fy)
+    as_traded = movements(trades, paid="unit_price", units=F.lit(1).cast("bigint"))
+    holdings = measure_groups(as_traded, HOLDING)
     in_units = (
-        join_lookup(recorded, events, ["code"])
+        join_lookup(as_traded, events, ["code"])
         .withColumn("units", _units_per_share(F.col("date")))
         .withColumns({"shares": F.expr("shares * units"), "price": F.expr("CAST(price / units AS decimal(18,7))")})
-        .select(recorded.columns)
+        .select(as_traded.columns)
+    )
+
+    versions = {"recorded": as_traded, "adjusted": in_units}
+    names = [f"{version}_{figure}" for version in versions for figure in FIGURES]
+    side_by_side = (
+        union_all(
+            _yearly_figures(allocate(moves, rules=rules, holdings=holdings), version, last_fy, rules)
+            for version, moves in versions.items()
+        )
+        .groupBy(*HOLDING, "fy")
+        .agg(*(money_sum(name).alias(name) for name in names))
     )
-    adjusted = join_lookup(_yearly_figures(in_units, last_fy, rules, holdings), events, ["code"]).withColumn(
-        "closing_shares", money(F.col("closing_shares") / _units_per_share(year_end("fy")))
+    closing_shares = money(F.col("adjusted_closing_shares") / _units_per_share(year_end("fy")))
+    return (
+        join_lookup(side_by_side, events, ["code"], "left")
+        .withColumns({"is_restated": F.isnotnull("events"), "adjusted_closing_shares": closing_shares})
+        .withColumns({f"adjusted_{x}": F.expr(f"if(is_restated, adjusted_{x}, recorded_{x})") for x in FIGURES})
+        .select(*HOLDING, "fy", "is_restated", *names)
     )
 
-    figures = ["gain", "taxable_gain", "closing_shares", "closing_cost"]
-    both = union_all(
-        rows.select(*HOLDING, "fy", *(F.col(name).alias(f"{version}_{name}") for name in figures))
-        for version, rows in (("recorded", _yearly_figures(recorded, last_fy, rules, holdings)), ("adjusted", adjusted))
+
+def _level_shifts(daily: DataFrame) -> DataFrame:
+    """The days on which a median price moved to a new level, further than drift explains, with the log of the ``jump``.
+
+    The levels must hold for two priced days on either side, which rules out a single miskeyed price.
+    """
+    days = Window.partitionBy("code").orderBy("trade_date")
+    level = F.ln("median_price")
+    before, after = [F.lag(level, back).over(days) for back in (1, 2)], [level, F.lead(level).over(days)]
+    gap = F.datediff("trade_date", F.lag("trade_date").over(days))
+    least_move = F.greatest(F.least(*after) - F.greatest(*before), F.least(*before) - F.greatest(*after))
+    return daily.select(
+        "code",
+        F.col("trade_date").alias("effective_date"),
+        F.lag("median_price").over(days).alias("price_before"),
+        F.col("median_price").alias("price_after"),
+        (after[0] - before[0]).alias("jump"),
+        F.when(before[1].isNotNull() & after[1].isNotNull(), least_move).alias("move"),
+        F.greatest(F.lit(math.log(SMALLEST_JUMP)), DRIFT_PER_ROOT_DAY * F.sqrt(gap)).alias("drift"),
+    ).where("move >= drift")
+
+
+def _ratios_from_sell_outs(trades: DataFrame, jumps: DataFrame) -> DataFrame:
+    """The whole ``ratio`` most often found between the shares held before a jump and the shares sold next after it."""
+    days = Window.partitionBy(HOLDING).orderBy("trade_date")
+    sale_days = (
+        daily_positions(trades_in(jumps, trades))
+        .withColumns({"held_before": F.lag("held").over(days), "day_before": F.lag("trade_date").over(days)})
+        .where("held_before > 0 AND bought = 0 AND sold > 0")
+        .select(*HOLDING, "day_before", "trade_date", "held_before", "sold")
     )
-    side_by_side = both.groupBy(*HOLDING, "fy").agg(*(money_sum(name).alias(name) for name in both.columns[3:]))
-    flagged = join_lookup(side_by_side, events.select("code", F.lit(True).alias("is_restated")), ["code"], "left")
-    return flagged.fillna({"is_restated": False}).selectExpr(
-        *HOLDING,
-        "fy",
-        "is_restated",
-        *(f"recorded_{name}" for name in figures),
-        *(f"if(is_restated, adjusted_{name}, recorded_{name}) AS adjusted_{name}" for name in figures),
+    many, few = (F.expr(f"if(jump > 0, {a}, {b})") for a, b in (("held_before", "sold"), ("sold", "held_before")))
+    ratio = F.col("ratio")
+    return (
+        join_lookup(sale_days, jumps, ["code"])
+        .where("day_before < effective_date AND effective_date <= trade_date")
+        .withColumn("ratio", F.round(many / few).cast("bigint"))
+        .where(F.abs(many - ratio * few) < ratio)
+        .where(F.abs(F.ln(ratio) - F.abs("jump")) < math.log(RATIO_TOLERANCE))
+        .groupBy("code", "effective_date")
+        .agg(F.mode("ratio", deterministic=True).alias("ratio"))
     )
 
 
@@ -111,21 +149,21 @@ def _units_per_share(day: Column) -> Column:
     return F.aggregate("events", F.lit(1).cast("bigint"), scaled)
 
 
-def _yearly_figures(moves: DataFrame, last_fy: int, rules: TaxRules, holdings: Groups) -> DataFrame:
+def _yearly_figures(pieces: DataFrame, version: str, last_fy: int, rules: TaxRules) -> DataFrame:
     """Each piece counts in the closing balance of the years before its sale, and in the gains of its sale's year."""
     cost, proceeds = (pro_rata(f"{side}_paid", "quantity", f"{side}_units") for side in ("buy", "sell"))
     first_year = financial_year(F.coalesce("buy_date", "sell_date"))
     last_year = F.when(is_open(), last_fy).otherwise(financial_year("sell_date"))
     is_held = is_open() | (F.col("fy") < financial_year("sell_date"))
     return (
-        allocate(moves, rules=rules, holdings=holdings)
-        .withColumns({"cost": cost, "gain": F.when(~is_unmatched(), proceeds - cost)})
+        pieces.withColumns({"cost": cost, "gain": proceeds - cost})
         .withColumn("taxable_gain", taxable("gain", F.datediff("sell_date", "buy_date"), rules))
         .withColumn("fy", F.explode(F.sequence(first_year, last_year)))
-        .groupBy(*HOLDING, "fy")
-        .agg(
-            *(money_sum(F.when(~is_held, F.col(name))).alias(name) for name in ("gain", "taxable_gain")),
-            money_sum(F.when(is_held, F.col("quantity"))).alias("closing_shares"),
-            money_sum(F.when(is_held, F.col("cost"))).alias("closing_cost"),
+        .select(
+            *HOLDING,
+            "fy",
+            *(F.when(~is_held, F.col(name)).alias(f"{version}_{name}") for name in ("gain", "taxable_gain")),
+            F.when(is_held, F.col("quantity")).alias(f"{version}_closing_shares"),
+            F.when(is_held, F.col("cost")).alias(f"{version}_closing_cost"),
         )
     )

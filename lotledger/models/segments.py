@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.trades import is_purchase_or_sale, is_sale
-from lotledger.models.training import training_set
-from lotledger.storage import materialise
+from lotledger.models.training import in_fixed_layout
+from lotledger.storage import cached, materialise
 
 # k-means finds a local optimum, so it starts from each of these seeds and the tightest result is kept.
 SEEDS = (1, 2, 3)
@@ -41,7 +41,8 @@ def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
 
     standardised = ((trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, scales))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    with training_set(points.select("account_id", "features"), size, ["account_id"]) as examples:
-        learner = KMeans(k=segments, initSteps=5, maxIter=100, tol=1e-3, predictionCol="segment")
+    with cached(in_fixed_layout(points.select("account_id", "features"), size, ["account_id"])) as examples:
+        learner = KMeans(k=segments, initSteps=5, maxIter=100, tol=0.01, predictionCol="segment")
         models = [learner.setSeed(seed).fit(examples) for seed in SEEDS]
-    return min(models, key=lambda model: round(model.summary.trainingCost / size, PLACES)).transform(points).drop("features")
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost / size, PLACES))
+    return tightest.transform(points).drop("features")

@@ -1,8 +1,7 @@
 """Preparing examples for MLlib."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,16 +9,11 @@ EXAMPLES_PER_PARTITION = 25_000
 MAX_PARTITIONS = 8_192
 
 
-@contextmanager
-def training_set(examples: DataFrame, size: int, key: Sequence[str]) -> Iterator[DataFrame]:
-    """The examples, cached in a layout that depends only on their number and keys.
+def in_fixed_layout(examples: DataFrame, size: int, key: Sequence[str]) -> DataFrame:
+    """The ``size`` examples in partitions and an order that depend only on their keys.
 
     MLlib seeds its random choices and orders its sums by partition, so a model would otherwise depend on how the
     input files happened to be cut.
     """
     partitions = min(math.ceil(size / EXAMPLES_PER_PARTITION), MAX_PARTITIONS)
-    arranged = examples.repartition(partitions, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield arranged
-    finally:
-        arranged.unpersist()
+    return examples.repartition(partitions, *key).sortWithinPartitions(*key)

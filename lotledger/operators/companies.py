@@ -120,5 +120,5 @@ def name_periods(trades: DataFrame) -> DataFrame:
 
 def _judged(rows: DataFrame) -> DataFrame:
     missing = {f"missing_{name}": F.isnull(blank_to_null(name)) for name in ("code", "company")}
-    too_long = {f"long_{name}": F.length(blank_to_null(name)) > limit for name, limit in MAX_LENGTHS["listing_rows"].items()}
+    too_long = {f"long_{name}": F.length(F.trim(name)) > limit for name, limit in MAX_LENGTHS["listing_rows"].items()}
     return rows.where("line_no > 1").withColumn("reason", first_that_applies(missing | too_long))

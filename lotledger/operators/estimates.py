@@ -18,7 +18,7 @@ ALL_YEARS = 0
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# The rank of an estimated percentile is off by at most this fraction's reciprocal.
+# The rank of an estimated percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
 
 DRAW_BUCKET_BITS = 14
@@ -44,24 +44,21 @@ def holding_quantiles(gains: DataFrame, percents: Sequence[int]) -> DataFrame:
     The sketch holds floating-point numbers, so each estimated gain is replaced by the nearest exact one.
     """
     gains = materialise(gains.select("fy", "days_held", "gain"))
-    fractions = [percent / 100 for percent in percents]
+    fractions, rough_gain = [percent / 100 for percent in percents], F.col("gain").cast("double")
     sketched = gains.groupBy("fy").agg(
         F.percentile_approx("days_held", fractions, PERCENTILE_ACCURACY).alias("days"),
-        F.percentile_approx(F.col("gain").cast("double"), fractions, PERCENTILE_ACCURACY).alias("gains"),
-    )
-    estimates = sketched.selectExpr(
-        "fy", *(f"{name}[{place}] AS {name}_{percent}" for name in ("days", "gains") for place, percent in enumerate(percents))
+        F.percentile_approx(rough_gain, fractions, PERCENTILE_ACCURACY).alias("gains"),
     )
     quantiles = (
         F.struct(
             F.lit(percent).alias("percent"),
             F.count("*").alias("matches"),
-            F.max(f"days_{percent}").alias("days_held"),
-            F.min_by("gain", F.abs(F.col("gain").cast("double") - F.col(f"gains_{percent}"))).alias("gain"),
+            F.max(F.get("days", place)).alias("days_held"),
+            F.min_by("gain", F.abs(rough_gain - F.get("gains", place))).alias("gain"),
         )
-        for percent in percents
+        for place, percent in enumerate(percents)
     )
-    by_year = join_lookup(gains, estimates, ["fy"]).groupBy("fy").agg(F.array(*quantiles).alias("quantiles"))
+    by_year = join_lookup(gains, sketched, ["fy"]).groupBy("fy").agg(F.array(*quantiles).alias("quantiles"))
     return by_year.select("fy", F.inline("quantiles"))
 
 

@@ -94,7 +94,8 @@ def upload_counts(files: DataFrame, parsed: DataFrame, inserted: DataFrame) -> D
 
 def repeated_uploads(uploads: Uploads) -> DataFrame:
     """The uploads whose content, header aside, equals that of an upload with a lower id."""
-    contents = materialise(_content_digests(uploads.lines).join(uploads.files.select("file_id", "account_id"), "file_id"))
+    owners = uploads.files.select("file_id", "account_id")
+    contents = materialise(_content_digests(uploads.lines).join(owners, "file_id"))
     originals = (
         contents.groupBy("digest")
         .agg(
@@ -116,8 +117,7 @@ def _content(lines: DataFrame) -> DataFrame:
 
 
 def _numbered_content(lines: DataFrame, by_file: Groups) -> DataFrame:
-    numbered = with_row_number(_content(lines), by_file, ["line_no"], "row_index", start=0)
-    return numbered.withColumn("row_index", F.col("row_index").cast("int"))
+    return with_row_number(_content(lines), by_file, ["line_no"], "row_index", start=0, data_type="int")
 
 
 def _content_digests(lines: DataFrame) -> DataFrame:

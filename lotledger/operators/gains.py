@@ -64,15 +64,15 @@ def holding_year_gains(moves: DataFrame, rules: TaxRules, holdings: Groups | Non
 def restated_figures(before: DataFrame, gains_after: DataFrame) -> DataFrame:
     """The rows of :func:`holding_year_gains` in ``before`` that a new set of matched gains changes."""
     key = [*HOLDING, "fy"]
-    after = gains_after.groupBy(key).agg(F.sum("quantity").alias("shares_now"), F.sum("taxable_gain").alias("taxable_now"))
+    after = gains_after.groupBy(key).agg(F.sum("quantity").alias("matched"), F.sum("taxable_gain").alias("taxable"))
     return (
         before.join(after, key, "left")
         .select(
             *key,
             F.col("matched_shares").alias("matched_before"),
-            F.zeroifnull("shares_now").alias("matched_after"),
+            F.zeroifnull("matched").alias("matched_after"),
             F.col("taxable_gain").alias("taxable_before"),
-            money(F.zeroifnull("taxable_now")).alias("taxable_after"),
+            money(F.zeroifnull("taxable")).alias("taxable_after"),
         )
         .where("matched_before <> matched_after OR taxable_before <> taxable_after")
         .withColumn("taxable_change", money(F.col("taxable_after") - F.col("taxable_before")))
@@ -98,11 +98,22 @@ def yearly_schedule(trades: DataFrame, rules: TaxRules) -> DataFrame:
     )
 
 
+def schedule_by_group(schedule: DataFrame, groups: DataFrame) -> DataFrame:
+    """:func:`yearly_schedule` summed over each ``group_id``. An account that is in no group stands alone."""
+    amounts = ("proceeds", "cost", "discounted_gains", "other_gains", "losses", "taxable_gain")
+    return (
+        schedule.join(groups, "account_id", "left")
+        .groupBy(F.coalesce("group_id", "account_id").alias("group_id"), "fy")
+        .agg(F.count("*").alias("accounts"), *(money_sum(name).alias(name) for name in amounts))
+    )
+
+
 def gains_after_fees(trades: DataFrame, rules: TaxRules) -> DataFrame:
     """Yearly gains when each match bears its share of the brokerage on both its trades."""
     return (
         matched_gains(movements(trades, fee="brokerage_gst"), rules)
-        .withColumns({f"{side}_fees": pro_rata(f"{side}_fee", "quantity", f"{side}_shares") for side in ("buy", "sell")})
+        .withColumn("buy_fees", pro_rata("buy_fee", "quantity", "buy_shares"))
+        .withColumn("sell_fees", pro_rata("sell_fee", "quantity", "sell_shares"))
         .withColumn("net_gain", F.expr("gain - buy_fees - sell_fees"))
         .groupBy("account_id", "fy")
         .agg(

@@ -1,16 +1,18 @@
 """The trading history behind a tax year's sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import money_sum, value_of
 from lotledger.functions.trades import is_purchase, is_sale, signed_shares
 from lotledger.operators.ledger import sales_in
+from lotledger.operators.ordered import with_place_among
 from lotledger.operators.skew import join_salted, measure_groups
 from lotledger.rules import TaxRules, TaxYear
 from lotledger.schemas import HOLDING
 
 AMOUNTS = ["unit_price", "trade_value", "brokerage_gst", "gst", "total_value"]
+DAYS_PER_YEAR = 366
 
 
 def related_trades(trades: DataFrame, year: TaxYear, rules: TaxRules) -> DataFrame:
@@ -24,26 +26,21 @@ def related_trades(trades: DataFrame, year: TaxYear, rules: TaxRules) -> DataFra
     sales = sales_in(trades, year)
     earlier = trades.where((is_purchase() & (day <= year.last_day)) | (is_sale() & (day < year.first_day)))
 
+    from_that_day = Window.partitionBy(*HOLDING, "sale_year").orderBy(day.desc())
     sale_days = (
-        sales.groupBy(*HOLDING, "trade_date")
+        sales.groupBy(*HOLDING, F.year(day).alias("sale_year"), "trade_date")
         .count()
-        .groupBy(*HOLDING, F.year(day).alias("sale_year"))
-        .agg(
-            F.sum("count").alias("all_sales"),
-            F.min(day).alias("first_sale"),
-            F.collect_list(F.struct("trade_date", "count")).alias("days"),
-        )
-    )
-    usable_from = F.date_add(day, 0 if rules.same_day else 1)
-    later_sales = F.aggregate(
-        "days",
-        F.lit(0).cast("bigint"),
-        lambda total, sold: total + F.when(sold["trade_date"] >= usable_from, sold["count"]).otherwise(0),
+        .withColumn("sales", F.sum("count").over(from_that_day))
+        .groupBy(*HOLDING, "sale_year")
+        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "sales"))).alias("days"))
+        .selectExpr(*HOLDING, "sale_year", "days.trade_date AS sale_days", "days.sales AS sales_from_then")
     )
-    aged = join_salted(earlier, sale_days, measure_groups(earlier, HOLDING)).select(
+    paired = join_salted(earlier, sale_days, measure_groups(earlier, HOLDING))
+    too_early = F.date_sub(day, 1 if rules.same_day else 0)
+    aged = with_place_among(paired, "days_missed", too_early, "sale_days", DAYS_PER_YEAR).select(
         *trades.columns,
         (F.col("sale_year") - F.year(day)).alias("year_diff"),
-        F.when(day < F.col("first_sale"), F.col("all_sales")).otherwise(later_sales).alias("sales"),
+        F.get("sales_from_then", "days_missed").alias("sales"),
     )
     return (
         aged.where("sales > 0")

@@ -86,7 +86,7 @@ def ranked_sales(sales: DataFrame, rules: TaxRules) -> DataFrame:
         money(reported_fee(rules)).alias("expenses"),
     )
     for name, order in (("date_rank", sales_by_date), ("price_rank", sales_by_price)):
-        sales = with_row_number(sales, holdings, order(*ORDERING_COLUMNS), name).withColumn(name, F.col(name).cast("int"))
+        sales = with_row_number(sales, holdings, order(*ORDERING_COLUMNS), name, data_type="int")
     return sales
 
 

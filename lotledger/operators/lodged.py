@@ -87,7 +87,8 @@ def findings(lodged: DataFrame, trades: DataFrame) -> DataFrame:
     for side in SIDES:
         trade = [*HOLDING, f"{side}_note"]
         totals = links.groupBy(trade).agg(F.sum("quantity").alias(f"{side}_lodged"))
-        checked = join_salted(checked, totals.join(_one_side(moves, side), trade), measure_groups(lodged, trade), "left")
+        in_ledger = totals.join(_one_side(moves, side), trade)
+        checked = join_salted(checked, in_ledger, measure_groups(lodged, trade), "left")
     faults = {
         "no_sale": "sell_date IS NULL",
         "no_lot": "buy_date IS NULL",

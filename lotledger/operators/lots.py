@@ -75,8 +75,8 @@ def ranked_open_lots(trades: DataFrame, rules: TaxRules) -> DataFrame:
             value_of("quantity", "buy_price").alias("cost"),
         )
     )
-    ranked = with_row_number(lots, holdings, lots_by_cost("buy_date", "buy_price", "buy_note"), "lot_rank")
-    return ranked.withColumn("lot_rank", F.col("lot_rank").cast("int"))
+    order = lots_by_cost("buy_date", "buy_price", "buy_note")
+    return with_row_number(lots, holdings, order, "lot_rank", data_type="int")
 
 
 def shortfalls(trades: DataFrame, rules: TaxRules) -> DataFrame:

@@ -74,17 +74,19 @@ def _daily_needs(sales: DataFrame, lots: DataFrame, rules: TaxRules) -> DataFram
         .groupBy(*HOLDING, "date", "band")
         .agg(F.sum("excess").alias("excess"))
     )
-    past_last = daily.groupBy(HOLDING).agg((F.max("band") + 1).alias("past_last"))
+    # One row per hot holding, of which there is a bounded number.
+    band_counts = F.broadcast(lots.groupBy(HOLDING).agg((F.max("band") + 1).alias("bands")))
 
     # Sales count as band -1. A day's total up to one band holds for every band up to the next that bought that day.
     day = Window.partitionBy(*HOLDING, "date").orderBy("band")
     ahead_of_band = (
-        daily.join(F.broadcast(past_last), HOLDING)
+        daily.join(band_counts, HOLDING, "left")
+        .fillna({"bands": 0})
         .withColumns(
             {
                 "sold": F.greatest(F.first("excess").over(day), F.lit(0)),
                 "excess": F.sum("excess").over(day),
-                "next_band": F.coalesce(F.lead("band").over(day), "past_last"),
+                "next_band": F.coalesce(F.lead("band").over(day), "bands"),
             }
         )
         .withColumn("band", F.explode(F.sequence(F.col("band") + 1, "next_band")))
@@ -95,7 +97,7 @@ def _daily_needs(sales: DataFrame, lots: DataFrame, rules: TaxRules) -> DataFram
         .withColumn("unmet", F.greatest(F.max("excess").over(band), F.lit(0)))
         .withColumn("shares", F.col("unmet") - F.lag("unmet", default=0).over(band))
         .where("shares > 0")
-        .select(*HOLDING, "band", "date", "shares", "end", (F.col("band") == F.col("past_last")).alias("is_shortfall"))
+        .select(*HOLDING, "band", "date", "shares", "end", (F.col("band") == F.col("bands")).alias("is_shortfall"))
     )
 
 
@@ -143,7 +145,7 @@ def _overlay(first: DataFrame, second: DataFrame, holdings: Groups) -> DataFrame
     def starts(stretches: DataFrame, name: str) -> DataFrame:
         whole = F.struct(*(column for column in stretches.columns if column not in HOLDING))
         start = F.col("end") - F.col("quantity")
-        return stretches.select(*HOLDING, start.alias("start"), F.lit(name).alias("set"), whole.alias(name))
+        return stretches.select(*HOLDING, start.alias("start"), whole.alias(name))
 
     sets = {"first": first, "second": second}
     merged = union_all(starts(stretches, name) for name, stretches in sets.items())
@@ -155,7 +157,7 @@ def _overlay(first: DataFrame, second: DataFrame, holdings: Groups) -> DataFrame
         if column not in (*HOLDING, "quantity", "end")
     ]
     return (
-        with_last_seen(merged, holdings, ["start", "set"], list(sets))
+        with_last_seen(merged, holdings, ["start"], list(sets))
         .where("first.end > start AND second.end > start")
         .select(*HOLDING, *others, (end - F.col("start")).alias("quantity"), end.alias("end"))
     )

@@ -11,105 +11,78 @@ The network has a few nodes per sale day, however many trades there are. Claimin
 more than not claiming it, so the cheapest flow never does.
 """
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable
-from heapq import heappop, heappush
 from itertools import accumulate, pairwise
 
 from lotledger.operators.matching.book import Book
+from lotledger.operators.matching.flow import Arc, find_cheapest_flow
 
 # Rows of a book, each with a number of its shares.
 Portion = list[tuple[int, int]]
 
-SOURCE = 0
-
-# Each pass prices an arc this many times more finely than the pass before.
-REFINEMENT = 4
-
-
-class Arc:
-    """A connection whose cost per share rises in tiers, given cheapest first as (shares, cost)."""
+# The first sale day that may use a lot, and the first on which the lot has earned the discount.
+Age = tuple[int, int]
 
-    def __init__(self, tail: int, head: int, tiers: Iterable[tuple[int, int]]):
-        sizes, self.exact_costs = zip(*tiers)
-        self.exact_ends = list(accumulate(sizes, initial=0))
-        self.tail, self.head, self.flow = tail, head, 0
-        self.ends, self.costs = self.exact_ends, self.exact_costs
-
-    def merge_tiers(self, stride: int, worth: int) -> None:
-        """Treat every ``stride`` tiers as one, and fill just the tiers that cost less than a share is ``worth``."""
-        self.ends, self.costs = [*self.exact_ends[:-1:stride], self.exact_ends[-1]], self.exact_costs[::stride]
-        least, most = self.ends[bisect_left(self.costs, worth)], self.ends[bisect_right(self.costs, worth)]
-        self.set_flow(min(max(self.flow, least), most))
-
-    def set_flow(self, flow: int) -> None:
-        """Set the flow, and ``offers``: by direction, the cost per share and the room for changing it."""
-        self.flow, self.offers = flow, {}
-        if flow < self.ends[-1]:
-            tier = bisect_right(self.ends, flow) - 1
-            self.offers[1] = (self.costs[tier], self.ends[tier + 1] - flow)
-        if flow > 0:
-            tier = bisect_left(self.ends, flow) - 1
-            self.offers[-1] = (-self.costs[tier], flow - self.ends[tier])
+SOURCE = 0
 
 
 def least_taxed_assignment(book: Book) -> None:
     """Give each sale as many shares as it gets in date order, from the lots that minimise the total taxable gain."""
     day, price = book.day.tolist(), book.price.tolist()
     for rows in book.holdings:
-        _assign_holding(book, rows, day, price)
+        sale_days, ages = _sale_days_and_ages(book, rows, day)
+        for members in (*sale_days, *ages.values()):
+            members.sort(key=lambda member: -price[member[0]])
+        if sale_days:
+            for pair, quantity in _cheapest_pairs(sale_days, ages, price, *book.taxed_part.as_integer_ratio()).items():
+                book.take(*pair, quantity)
 
 
-def _assign_holding(book: Book, rows: range, day: list[int], price: list[int]) -> None:
-    shares, held, sales_on, lots = {}, 0, defaultdict(list), []
+def _sale_days_and_ages(book: Book, rows: range, day: list[int]) -> tuple[list[Portion], dict[Age, Portion]]:
+    """The coverable shares of each day's sales, and the lots that some sale may use, by age."""
+    held, sales_on, lots = 0, defaultdict(list), []
     for row in rows:
-        shares[row] = min(book.left[row], held) if book.is_sale[row] else book.left[row]
-        held += -shares[row] if book.is_sale[row] else shares[row]
         if not book.is_sale[row]:
+            held += book.left[row]
             lots.append((row, len(sales_on)))
-        elif shares[row]:
-            sales_on[day[row]].append(row)
-    days = list(sales_on)
-    if not days:
-        return
-
-    # Lots are of one age if they join both timelines on the same sale days.
-    ages = defaultdict(list)
-    for row, first_sale in lots:
-        if first_sale < len(days):
-            ages[first_sale, bisect_right(days, day[row] + book.discount_after_days)].append(row)
-    for members in (*ages.values(), *sales_on.values()):
-        members.sort(key=price.__getitem__, reverse=True)
-
-    def tiers(members: list[int], weight: int) -> list[tuple[int, int]]:
-        return [(shares[row], -weight * price[row]) for row in members]
-
-    taxed, whole = book.taxed_part.as_integer_ratio()
-    free = [(sum(shares.values()), 0)]
+        elif covered := min(book.left[row], held):
+            held -= covered
+            sales_on[day[row]].append((row, covered))
+    days, ages = list(sales_on), defaultdict(list)
+    for row, first_day in lots:
+        if first_day < len(days):
+            ages[first_day, bisect_right(days, day[row] + book.discount_after_days)].append((row, book.left[row]))
+    return list(sales_on.values()), ages
+
+
+def _cheapest_pairs(days: list[Portion], ages: dict[Age, Portion], price: list[int], taxed: int, whole: int) -> Counter:
+    """Shares by (sale, lot), where ``taxed / whole`` of a discounted gain counts. Portions must be dearest first."""
+
+    def tiers(members: Portion, weight: int) -> list[tuple[int, int]]:
+        return [(shares, -weight * price[row]) for row, shares in members]
+
+    needs = [sum(shares for _, shares in sales) for sales in days]
+    free = [(sum(needs), 0)]
     full_rate, discount = range(1, 1 + len(days)), range(1 + len(days), 1 + 2 * len(days))
-    claims = [Arc(discount[t], full_rate[t], tiers(sales_on[days[t]], whole - taxed)) for t in range(len(days))]
-    arcs = claims + [Arc(tail, head, free) for line in (full_rate, discount) for tail, head in pairwise(line)]
-    uses = {}
-    for node, (age, members) in enumerate(ages.items(), discount.stop):
-        uses[age] = Arc(SOURCE, node, tiers(members, taxed)), Arc(node, full_rate[age[0]], tiers(members, whole - taxed))
-        arcs += uses[age]
-        if age[1] < len(days):
-            arcs.append(Arc(node, discount[age[1]], free))
-    needs = [claim.ends[-1] for claim in claims]
-    _find_cheapest_flow(arcs, [sum(needs), *(-need for need in needs), *[0] * (len(days) + len(ages))])
+    nodes = {age: node for node, age in enumerate(ages, discount.stop)}
+    used = {age: Arc(SOURCE, nodes[age], tiers(lots, taxed)) for age, lots in ages.items()}
+    undiscounted = {age: Arc(nodes[age], full_rate[age[0]], tiers(lots, whole - taxed)) for age, lots in ages.items()}
+    discounted = [Arc(nodes[age], discount[age[1]], free) for age in ages if age[1] < len(days)]
+    waiting = [Arc(tail, head, free) for timeline in (full_rate, discount) for tail, head in pairwise(timeline)]
+    claims = [Arc(tail, head, tiers(sales, whole - taxed)) for tail, head, sales in zip(discount, full_rate, days)]
+    supply = [sum(needs), *(-need for need in needs), *[0] * (len(days) + len(ages))]
+    find_cheapest_flow([*used.values(), *undiscounted.values(), *discounted, *waiting, *claims], supply)
 
     # The dearest used shares of an age travel at the full rate, and the dearest sales of a day claim the discount.
     joining, leaving = defaultdict(list), {}
-    for age, (used, at_full_rate) in uses.items():
-        joining[full_rate[age[0]]] += _portion(ages[age], shares, 0, at_full_rate.flow)
-        if used.flow > at_full_rate.flow:
-            joining[discount[age[1]]] += _portion(ages[age], shares, at_full_rate.flow, used.flow)
-    for sales, claim, need in zip(sales_on.values(), claims, needs):
-        leaving[claim.tail] = _portion(sales, shares, 0, claim.flow)
-        leaving[claim.head] = _portion(sales, shares, claim.flow, need)
-    for (sale, lot), quantity in (_pairs(full_rate, joining, leaving) + _pairs(discount, joining, leaving)).items():
-        book.take(sale, lot, quantity)
+    for age, lots in ages.items():
+        joining[full_rate[age[0]]] += _between(lots, 0, undiscounted[age].flow)
+        if age[1] < len(days):
+            joining[discount[age[1]]] += _between(lots, undiscounted[age].flow, used[age].flow)
+    for sales, claim, need in zip(days, claims, needs):
+        leaving[claim.tail], leaving[claim.head] = _between(sales, 0, claim.flow), _between(sales, claim.flow, need)
+    return _pairs(full_rate, joining, leaving) + _pairs(discount, joining, leaving)
 
 
 def _pairs(timeline: range, joining: dict[int, Portion], leaving: dict[int, Portion]) -> Counter:
@@ -127,63 +100,8 @@ def _pairs(timeline: range, joining: dict[int, Portion], leaving: dict[int, Port
     return pairs
 
 
-def _portion(members: list[int], shares: dict[int, int], start: int, end: int) -> Portion:
+def _between(members: Portion, start: int, end: int) -> Portion:
     """Lay the members' shares end to end, and list how many of each fall between ``start`` and ``end``."""
-    spans = pairwise(accumulate((shares[row] for row in members), initial=0))
-    overlaps = ((row, min(high, end) - max(low, start)) for row, (low, high) in zip(members, spans))
+    spans = pairwise(accumulate((shares for _, shares in members), initial=0))
+    overlaps = ((row, min(high, end) - max(low, start)) for (row, _), (low, high) in zip(members, spans))
     return [(row, overlap) for row, overlap in overlaps if overlap > 0]
-
-
-def _find_cheapest_flow(arcs: list[Arc], supply: list[int]) -> None:
-    """Successive shortest paths, first with coarsely merged tiers and last with the exact ones.
-
-    Each pass starts close to its answer, so the work grows with the logarithm of the number of trades.
-    """
-    links = [[] for _ in supply]
-    for arc in arcs:
-        links[arc.tail].append((arc, 1, arc.head))
-        links[arc.head].append((arc, -1, arc.tail))
-    strides = [1]
-    while strides[-1] * REFINEMENT < max(len(arc.costs) for arc in arcs):
-        strides.append(strides[-1] * REFINEMENT)
-
-    worth = [0] * len(supply)
-    for stride in reversed(strides):
-        excess = list(supply)
-        for arc in arcs:
-            arc.merge_tiers(stride, worth[arc.head] - worth[arc.tail])
-            excess[arc.tail] -= arc.flow
-            excess[arc.head] += arc.flow
-        for node in range(len(supply)):
-            while excess[node] > 0:
-                _send_to_nearest_need(node, links, worth, excess)
-
-
-def _send_to_nearest_need(start: int, links: list[list], worth: list[int], excess: list[int]) -> None:
-    """Dijkstra's search, with ``worth`` as the node potentials that keep every usable cost from being negative."""
-    settled, best, came_by, frontier = {}, {start: 0}, {}, [(0, start)]
-    while True:
-        distance, node = heappop(frontier)
-        if excess[node] < 0:
-            break
-        if node in settled:
-            continue
-        settled[node] = distance
-        for arc, direction, other in links[node]:
-            if other not in settled and direction in arc.offers:
-                reached = distance + arc.offers[direction][0] + worth[node] - worth[other]
-                if other not in best or reached < best[other]:
-                    best[other], came_by[other] = reached, (arc, direction, node)
-                    heappush(frontier, (reached, other))
-    for passed, nearer in settled.items():
-        worth[passed] -= distance - nearer
-
-    end, path = node, []
-    while node != start:
-        arc, direction, node = came_by[node]
-        path.append((arc, direction))
-    amount = min(excess[start], -excess[end], *(arc.offers[direction][1] for arc, direction in path))
-    for arc, direction in path:
-        arc.set_flow(arc.flow + direction * amount)
-    excess[start] -= amount
-    excess[end] += amount

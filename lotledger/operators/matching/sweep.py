@@ -13,13 +13,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.matching import book, greedy, optimal
+from lotledger.operators.matching import book, flow, greedy, optimal
 from lotledger.operators.matching.book import Book
 from lotledger.operators.matching.methods import Method
 from lotledger.rules import TaxRules
 
 # The code that runs inside tasks travels with them, so executors do not need this package installed.
-for module in (book, greedy, optimal, sys.modules[__name__]):
+for module in (book, flow, greedy, optimal, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(module)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.columns import ColumnOrName, as_column
 from lotledger.operators.rows import evaluated_once
-from lotledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, Groups
+from lotledger.operators.skew import SAMPLE_SEED, SAMPLED_ROWS, Groups
 from lotledger.storage import materialise, rereadable
 
 Order = Sequence[ColumnOrName]
@@ -32,9 +32,12 @@ def latest_first(day: ColumnOrName) -> Column:
     return -F.unix_date(day)
 
 
-def with_row_number(rows: DataFrame, groups: Groups, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number the rows of each group from ``start``, as a bigint."""
-    return with_running_sums(rows, groups, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
+def with_row_number(
+    rows: DataFrame, groups: Groups, order: Order, name: str, *, start: int = 1, data_type: str = "bigint"
+) -> DataFrame:
+    """Number the rows of each group from ``start``."""
+    counted = with_running_sums(rows, groups, order, **{name: F.lit(1)})
+    return counted.withColumn(name, (F.col(name) + (start - 1)).cast(data_type))
 
 
 def with_running_sums(rows: DataFrame, groups: Groups, order: Order, **amounts: ColumnOrName) -> DataFrame:
@@ -108,7 +111,7 @@ def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
     There is about one cut per part of a hot group. They are fixed here, so every reading sees the same blocks.
     """
     rows, sort_key = rereadable(rows), _sort_key(order)
-    spacing = min(SAMPLES_PER_PART, groups.rows_per_part)
+    spacing = min(SAMPLED_ROWS, groups.rows_per_part)
     sample = groups.hot_rows(rows.sample(spacing / groups.rows_per_part, SAMPLE_SEED))
     position = F.row_number().over(Window.partitionBy(groups.keys).orderBy(*order))
     cuts = (
@@ -118,17 +121,26 @@ def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         .toArrow()
     )
+    with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), groups.keys, "left")
     most_cuts = max(map(len, cuts["_cuts"]), default=0)
+    return with_place_among(with_cuts, BLOCK, sort_key, "_cuts", most_cuts).drop("_cuts")
+
 
-    # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    searched = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), groups.keys, "left")
-    searched = searched.withColumns({"_key": sort_key, BLOCK: F.when(F.isnotnull("_cuts"), 0)})
-    for step in (1 << power for power in reversed(range(most_cuts.bit_length()))):
-        searched = searched.withColumn(BLOCK, F.expr(f"{BLOCK} + if(get(_cuts, {BLOCK} + {step - 1}) <= _key, {step}, 0)"))
-    return evaluated_once(searched.drop("_cuts", "_key"), [BLOCK])
+def with_place_among(rows: DataFrame, name: str, value: Column, sorted_array: str, max_size: int) -> DataFrame:
+    """Count the elements of a sorted array column that are at most ``value``; null where the array is null.
+
+    This is a binary search, unrolled so that it runs as generated code and never copies the array.
+    """
+    rows = rows.withColumns({"_value": value, name: F.when(F.isnotnull(sorted_array), 0)})
+    for step in (1 << power for power in reversed(range(max_size.bit_length()))):
+        can_step = F.get(sorted_array, F.col(name) + (step - 1)) <= F.col("_value")
+        rows = rows.withColumn(name, F.col(name) + F.when(can_step, step).otherwise(0))
+    return evaluated_once(rows.drop("_value"), [name])
 
 
 def _sort_key(order: Order) -> Column:
+    if len(order) == 1:
+        return as_column(order[0])
     return F.struct(*(as_column(part).alias(f"part{index}") for index, part in enumerate(order)))
 
 

@@ -71,6 +71,12 @@ def episodes(daily: DataFrame) -> DataFrame:
     )
 
 
+def trades_in(securities: DataFrame, trades: DataFrame) -> DataFrame:
+    """The trades in the codes that ``securities`` mentions, with the columns that positions need."""
+    trades = trades.select(*HOLDING, "contract_note", "trade_date", "side", "quantity", "unit_price")
+    return join_lookup(trades, securities.select("code").distinct(), ["code"], "left_semi")
+
+
 def with_holders(events: DataFrame, trades: DataFrame, as_of: Column) -> DataFrame:
     """Add ``holders`` to events about securities: the accounts with a positive position at the end of day ``as_of``.
 
@@ -78,11 +84,9 @@ def with_holders(events: DataFrame, trades: DataFrame, as_of: Column) -> DataFra
     read its running total.
     """
     events = materialise(events)
-    trades = trades.select(*HOLDING, "trade_date", "side", "quantity", "unit_price")
-    concerned = join_lookup(trades, events.select("code").distinct(), ["code"], "left_semi")
     holds = (F.col("position") > 0).cast("int")
     changes = (
-        daily_positions(concerned)
+        daily_positions(trades_in(events, trades))
         .withColumn("joined", holds - F.lag(holds, default=0).over(_holding_days()))
         .groupBy("code", F.col("trade_date").alias("as_of"))
         .agg(F.sum("joined").alias("joined"))

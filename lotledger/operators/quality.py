@@ -14,14 +14,17 @@ from lotledger.operators.rows import union_all
 from lotledger.operators.skew import join_lookup, measure_groups
 from lotledger.schemas import LEDGER_KEY, MAX_LENGTHS
 
+# For a column and a rule, the condition under which a row breaks it.
+Breaches = dict[tuple[str, str], Column]
+
 # The tables and columns that refer to each kind of key.
 ACCOUNT_REFERENCES = [(table, "account_id") for table in ("trades", "lodged_allocations", "file_loads", "export_files")]
 CODE_REFERENCES = [("trades", "code"), ("lodged_allocations", "code")]
 NOTE_REFERENCES = [("lodged_allocations", "sell_note"), ("lodged_allocations", "buy_note")]
 
 
-def violations(rows: DataFrame, table: str, key: Sequence[str], breaches: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """One row for each row and (column, rule) whose condition in ``breaches`` is true, from a single scan."""
+def violations(rows: DataFrame, table: str, key: Sequence[str], breaches: Breaches) -> DataFrame:
+    """One row for each row and rule that it breaks, from a single scan."""
     found = all_that_apply({f"{column}:{rule}": breach for (column, rule), breach in breaches.items()})
     return rows.select(_key_text(key).alias("row_key"), F.explode(found).alias("breach")).select(
         F.lit(table).alias("table_name"),
@@ -34,7 +37,7 @@ def violations(rows: DataFrame, table: str, key: Sequence[str], breaches: Mappin
 def schema_violations(trades: DataFrame, accounts: DataFrame, listing_rows: DataFrame) -> DataFrame:
     """The values that are too long, negative where they must not be, or missing."""
 
-    def too_long(table: str) -> dict[tuple[str, str], Column]:
+    def too_long(table: str) -> Breaches:
         return {(name, "too_long"): F.length(name) > limit for name, limit in MAX_LENGTHS[table].items()}
 
     negative = {(name, "negative"): F.col(name) < 0 for name in ("unit_price", "brokerage_gst", "gst")}

@@ -13,6 +13,7 @@ from lotledger.operators.rows import union_all
 from lotledger.operators.skew import Groups, measure_groups
 from lotledger.rules import TaxRules, TaxYear
 from lotledger.schemas import BUY, HOLDING, SELL
+from lotledger.storage import rereadable
 
 # The labels of the total rows, and the place of each kind of row within a security.
 TOTALS = "Totals"
@@ -114,27 +115,21 @@ def totals_by_security(lines: DataFrame) -> DataFrame:
 
 def totals_by_account(security_totals: DataFrame) -> DataFrame:
     """The sums of each account's :func:`totals_by_security`."""
-    return security_totals.groupBy("account_id").agg(
-        F.count("*").alias("securities"),
-        F.min("first_date").alias("first_date"),
-        *(F.sum(name).alias(name) for name in QUANTITIES),
-        *(money_sum(f"total_{name}").alias(f"total_{name}") for name in TOTALLED),
+    return security_totals.groupBy("account_id").agg(F.count("*").alias("securities"), *_summed_totals())
+
+
+def report_rows(lines: DataFrame) -> DataFrame:
+    """Lines, a total per security and a grand total per account, :func:`in_report_order`."""
+    lines = rereadable(lines)
+    is_grand = F.isnull("code")
+    totals = (
+        totals_by_security(lines)
+        .groupingSets([HOLDING, ["account_id"]], *HOLDING)
+        .agg(*_summed_totals())
+        .withColumns({name: F.when(is_grand, F.col(f"total_{name}")) for name in TOTALLED})
+        .withColumn("line_type", F.when(is_grand, GRAND_TOTALS).otherwise(TOTALS))
+        .fillna({"code": GRAND_TOTAL_CODE})
     )
-
-
-def report_rows(lines: DataFrame, *, grand_total: bool) -> DataFrame:
-    """Lines, a total per security and optionally one per account, numbered in report order within each account.
-
-    ``lines`` is read several times, so pass stored rows.
-    """
-    securities = totals_by_security(lines)
-    totals = securities.withColumn("line_type", F.lit(TOTALS))
-    if grand_total:
-        accounts = totals_by_account(securities).withColumns(
-            {"code": F.lit(GRAND_TOTAL_CODE), "line_type": F.lit(GRAND_TOTALS)}
-            | {name: F.col(f"total_{name}") for name in TOTALLED}
-        )
-        totals = union_all([totals, accounts])
     details = lines.withColumns({"sell_quantity": _quantity_on(SELL), "buy_quantity": _quantity_on(BUY)})
     type_order = F.create_map(*(F.lit(item) for pair in TYPE_ORDER.items() for item in pair))[F.col("line_type")]
     rows = union_all([details, totals.withColumnRenamed("first_date", "line_date")]).select(
@@ -145,7 +140,14 @@ def report_rows(lines: DataFrame, *, grand_total: bool) -> DataFrame:
         *(F.zeroifnull(name).alias(name) for name in REPORT_NUMBERS),
     )
     order = ["code", "type_order", latest_first("line_date"), "contract_note", "sell_note"]
-    return with_row_index(rows, measure_groups(lines, ["account_id"]), order)
+    return in_report_order(rows, measure_groups(lines, ["account_id"]), order)
+
+
+def without_grand_totals(report: DataFrame) -> DataFrame:
+    """:func:`report_rows` without the grand totals. The rows after one move up, so nothing is sorted again."""
+    follows_grand_total = (F.col("code") > GRAND_TOTAL_CODE).cast("int")
+    others = report.where(F.col("line_type") != GRAND_TOTALS)
+    return others.withColumn("row_index", F.col("row_index") - follows_grand_total)
 
 
 def total_rows(report: DataFrame) -> DataFrame:
@@ -155,10 +157,31 @@ def total_rows(report: DataFrame) -> DataFrame:
     )
 
 
-def with_row_index(rows: DataFrame, accounts: Groups, order: Order) -> DataFrame:
-    """Add ``row_index``, which counts each account's rows from 0 in ``order``."""
-    others = [name for name in rows.columns if name != "account_id"]
-    return with_row_number(rows, accounts, order, "row_index", start=0).select("account_id", "row_index", *others)
+def in_report_order(rows: DataFrame, accounts: Groups, order: Order) -> DataFrame:
+    """Number each account's rows from 0 in ``row_index``, and arrange them together in that order.
+
+    An ordinary account stays in the partition in which it was numbered. A hot one is sorted by range, so that it runs
+    on over consecutive partitions and is not left to one task.
+    """
+    key = ["account_id", "row_index"]
+    columns = [*key, *(name for name in rows.columns if name not in key)]
+
+    def numbered(part: DataFrame, groups: Groups) -> DataFrame:
+        return with_row_number(part, groups, order, "row_index", start=0).select(columns)
+
+    if accounts.hot is None:
+        return numbered(rows, accounts).sortWithinPartitions(key)
+    rows = rereadable(rows)
+    ordinary = in_report_order(accounts.other_rows(rows), Groups(accounts.keys), order)
+    return ordinary.union(numbered(accounts.hot_rows(rows), accounts).orderBy(key))
+
+
+def _summed_totals() -> list[Column]:
+    return [
+        F.min("first_date").alias("first_date"),
+        *(F.sum(name).alias(name) for name in QUANTITIES),
+        *(money_sum(f"total_{name}").alias(f"total_{name}") for name in TOTALLED),
+    ]
 
 
 def _quantity_on(line_type: str) -> Column:

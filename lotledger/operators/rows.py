@@ -1,9 +1,9 @@
 """General row-level operators: unions, picking one row per key, and finding new rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,19 +22,6 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, F.max_by, order)
 
 
-def lower_medians(rows: DataFrame, key: list[str], value: str, weight: str) -> DataFrame:
-    """The exact weighted median of ``value`` for each key. The window sees distinct values, not rows."""
-    group = Window.partitionBy(key)
-    return (
-        rows.groupBy(*key, value)
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("past_middle", 2 * F.sum("weight").over(group.orderBy(value)) >= F.sum("weight").over(group))
-        .where("past_middle")
-        .groupBy(key)
-        .agg(F.min(value).alias(value))
-    )
-
-
 def unseen(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key is not in ``stored``. Both sides are expected to hold a key at most once.
 
@@ -55,6 +42,6 @@ def evaluated_once(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return rows.select(*(name for name in rows.columns if name not in fenced), F.inline(F.array(F.struct(*fenced))))
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick, order: Sequence[str]) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[..., Column], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("picked")).select(*key, "picked.*")

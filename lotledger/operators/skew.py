@@ -16,14 +16,22 @@ from pyspark.sql import functions as F
 from lotledger.storage import input_bytes, rereadable
 
 ROWS_PER_TASK_SETTING = "spark.lotledger.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+DEFAULT_ROWS_PER_TASK = 200_000
+
+# Parts are hashed to tasks, so they are cut well below a task's size for the load to even out.
+PARTS_PER_TASK = 8
+MIN_ROWS_PER_PART = 4
 
 # Bounds the number of hot keys, and the number of parts they are cut into, and so every table broadcast about them.
 MAX_PARTS = 100_000
 
-SAMPLES_PER_PART = 64
+# A size estimated from this many sampled rows is right to within about an eighth.
+SAMPLED_ROWS = 64
 SAMPLE_SEED = 7
-STORED_BYTES_PER_ROW = 16
+
+# What a ledger row usually takes in Parquet.
+STORED_BYTES_PER_ROW = 32
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 PARTS = "_parts"
@@ -69,14 +77,14 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
     keys, limit = list(keys), rows_per_task(rows.sparkSession)
     if _fits_one_task(rows):
         return Groups(keys)
-    fraction = min(1.0, SAMPLES_PER_PART / limit)
+    fraction = min(1.0, SAMPLED_ROWS / limit)
     sizes = rows.select(keys).sample(fraction, SAMPLE_SEED).groupBy(keys).agg((F.count("*") / fraction).alias("_rows"))
     # A key that is not among the MAX_PARTS largest holds less than 1 / MAX_PARTS of the table.
     largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_PARTS).toArrow()
     if not largest.num_rows:
         return Groups(keys)
     estimates = largest["_rows"].to_pylist()
-    rows_per_part = max(limit // 2, math.ceil(sum(estimates) / MAX_PARTS))
+    rows_per_part = max(MIN_ROWS_PER_PART, limit // PARTS_PER_TASK, math.ceil(sum(estimates) / MAX_PARTS))
     parts = [math.ceil(estimate / rows_per_part) for estimate in estimates]
     hot = largest.select(keys).append_column(PARTS, pa.array(parts, pa.int64()))
     return Groups(keys, rows.sparkSession.createDataFrame(hot), rows_per_part, max(parts))

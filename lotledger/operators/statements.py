@@ -103,7 +103,8 @@ def reconciliation(statement: DataFrame, ledger: DataFrame) -> DataFrame:
             F.abs(amount).alias(f"{name}_amount"),
         )
 
-    periods = statement.groupBy("account_id").agg(F.min("trade_date").alias("since"), F.max("trade_date").alias("until"))
+    day = F.col("trade_date")
+    periods = statement.groupBy("account_id").agg(F.min(day).alias("since"), F.max(day).alias("until"))
     booked = join_salted(one_side(ledger, "ledger", "total_value"), periods, measure_groups(ledger, ["account_id"]))
     outcomes = {
         "statement_only": "ledger_date IS NULL",
@@ -113,12 +114,12 @@ def reconciliation(statement: DataFrame, ledger: DataFrame) -> DataFrame:
         "amount_differs": "statement_amount <> ledger_amount",
         "agreed": "true",
     }
-    status = first_that_applies(outcomes)
     return (
         one_side(statement, "statement", "trade_value")
         .join(booked, LEDGER_KEY, "full")
         .where("statement_date IS NOT NULL OR ledger_date BETWEEN since AND until")
-        .select(*LEDGER_KEY, status.alias("status"), "statement_date", "ledger_date", "statement_amount", "ledger_amount")
+        .withColumn("status", first_that_applies(outcomes))
+        .select(*LEDGER_KEY, "status", "statement_date", "ledger_date", "statement_amount", "ledger_amount")
     )
 
 

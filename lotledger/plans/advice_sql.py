@@ -16,8 +16,8 @@ TODAY = "DATE '2023-06-30'"
 
 UNREALISED_GAINS = f"""
 WITH RECURSIVE {_marked_lots(TODAY)}
-SELECT account_id, code, {sql.count_of("remaining")} AS shares, {sql.total("remaining * buy_price")} AS cost, mark_price,
-       {sql.money("shares * mark_price")} AS market_value, market_value - cost AS unrealised_gain,
+SELECT account_id, code, {sql.count_of("remaining")} AS shares, {sql.total("remaining * buy_price")} AS cost,
+       mark_price, {sql.money("shares * mark_price")} AS market_value, market_value - cost AS unrealised_gain,
        sum({sql.taxable("paper_gain", f"{TODAY} - buy_date")}) AS taxable_if_sold
 FROM marked GROUP BY account_id, code, mark_price"""
 

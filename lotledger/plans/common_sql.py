@@ -1,6 +1,6 @@
 """Common table expressions, in DuckDB's dialect, that the SQL statements of the jobs are built from.
 
-They are written to be obviously right and not to be fast: sales are replayed one at a time, and pairs are joined freely.
+They aim to be obviously right and not to be fast: sales are replayed one at a time, and pairs are joined freely.
 """
 
 TAX_YEAR = "BETWEEN DATE '2021-06-30' AND DATE '2022-07-01'"
@@ -11,8 +11,8 @@ HIGHEST_COST = "buy_price DESC, buy_date DESC, buy_note DESC"
 FIFO = "buy_date, buy_note"
 LIFO = "buy_date DESC, buy_note DESC"
 
-EXPORT_FIELDS = """code, company, trade_date, side, quantity, unit_price, trade_value, brokerage_gst, gst, contract_note,
-    total_value"""
+EXPORT_FIELDS = """code, company, trade_date, side, quantity, unit_price, trade_value, brokerage_gst, gst,
+    contract_note, total_value"""
 ALLOCATION = "account_id, code, sell_note, buy_note, quantity, sell_date, sell_price"
 
 
@@ -180,7 +180,8 @@ parsed AS (
            f[4] AS side, {number("f[5]", "BIGINT", WHOLE_NUMBER)} AS quantity,
            {number("f[6]", "DECIMAL(16,5)")} AS unit_price, {number("f[7]", "DECIMAL(16,5)")} AS trade_value,
            {number("f[8]", "DECIMAL(16,4)")} AS brokerage_gst, {number("f[9]", "DECIMAL(16,4)")} AS gst,
-           {number("f[10]", "BIGINT", WHOLE_NUMBER)} AS contract_note, {number("f[11]", "DECIMAL(16,5)")} AS total_value,
+           {number("f[10]", "BIGINT", WHOLE_NUMBER)} AS contract_note,
+           {number("f[11]", "DECIMAL(16,5)")} AS total_value,
            CASE WHEN NOT well_formed THEN 'field_count'
                 WHEN f[1] || f[3] || f[4] || f[5] || f[6] || f[7] || f[8] || f[10] IS NULL THEN 'missing_value'
                 WHEN trade_date IS NULL THEN 'bad_date'

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import gains, lots
+from lotledger.operators.accounts import linked_groups
 from lotledger.operators.matching import (
     FIFO,
     HIGHEST_COST,
@@ -16,7 +17,7 @@ from lotledger.operators.matching import (
 from lotledger.operators.skew import measure_groups
 from lotledger.plans.defaults import TAX_YEAR
 from lotledger.rules import STANDARD_RULES, TaxRules
-from lotledger.schemas import COMPANIES, HOLDING, OPTIMAL_ALLOCATIONS, REALISED_GAINS
+from lotledger.schemas import ACCOUNTS, COMPANIES, HOLDING, OPTIMAL_ALLOCATIONS, REALISED_GAINS
 from lotledger.sources.warehouse import Warehouse
 from lotledger.storage import materialise
 
@@ -44,6 +45,14 @@ def loss_carry_forward(
     return gains.carry_losses_forward(taxable_gain_by_year(spark, data_dir, warehouse=warehouse, rules=rules))
 
 
+def linked_taxpayer_gains(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, rules: TaxRules = STANDARD_RULES
+) -> DataFrame:
+    """Report the yearly gains of all accounts that belong to one person together. Lots stay within their account."""
+    store = Warehouse(spark, data_dir, warehouse)
+    return gains.schedule_by_group(gains.yearly_schedule(store.trades(), rules), linked_groups(store.read(ACCOUNTS)))
+
+
 def net_gains_after_fees(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, rules: TaxRules = STANDARD_RULES
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the gains jobs in DuckDB SQL, for their default parameters."""
 
 from lotledger.plans import common_sql as sql
+from lotledger.plans.registers_sql import LINKED_ACCOUNTS
 
 REALISED_GAINS = f"""
 WITH RECURSIVE {sql.MATCHES}
@@ -23,6 +24,11 @@ SELECT account_id, fy, y.sales, proceeds, {sql.total("quantity * buy_price")} AS
        {sql.total("least(gain, 0)")} AS losses, {sql.total("taxable_gain")} AS taxable_gain
 FROM years y LEFT JOIN matches USING (account_id, fy) GROUP BY ALL"""
 
+LINKED_TAXPAYER_GAINS = f"""
+SELECT coalesce(group_id, account_id) AS group_id, fy, count(*) AS accounts,
+       sum(COLUMNS(['proceeds', 'cost', 'discounted_gains', 'other_gains', 'losses', 'taxable_gain']))
+FROM ({TAXABLE_GAIN_BY_YEAR}) LEFT JOIN ({LINKED_ACCOUNTS}) USING (account_id) GROUP BY ALL"""
+
 LOSS_CARRY_FORWARD = f"""
 WITH RECURSIVE {sql.MATCHES}, {sql.SALE_TOTALS},
 yearly AS (SELECT account_id, fy, sum(taxable_gain) AS gain FROM sale_totals GROUP BY ALL),

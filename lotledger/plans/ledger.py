@@ -39,9 +39,14 @@ def replace_ledger(
     return ledger.control_totals(store.read(TRADES.name, stored_schema=True))
 
 
-def sales_with_prior_buys(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """List each taxpayer's sales together with the purchases that came before any of them."""
-    return ledger.sales_and_prior_purchases(Warehouse(spark, data_dir, warehouse).trades().select(BRIEF_COLUMNS))
+def sales_with_prior_buys(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, account_id: int | None = None
+) -> DataFrame:
+    """List the sales of one taxpayer, or of all, together with the purchases that came before any of them."""
+    trades = Warehouse(spark, data_dir, warehouse).trades().select(BRIEF_COLUMNS)
+    if account_id is not None:
+        trades = trades.where(F.col("account_id") == account_id)
+    return ledger.sales_and_prior_purchases(trades)
 
 
 def unsigned_trades(

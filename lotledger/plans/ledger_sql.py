@@ -62,7 +62,8 @@ balances (account_id, code, step, position, held, opened) AS (
 
 RUNNING_POSITIONS = f"""
 WITH RECURSIVE {DAY_BY_DAY}
-SELECT account_id, code, trade_date, bought, sold, position, held FROM days JOIN balances USING (account_id, code, step)"""
+SELECT account_id, code, trade_date, bought, sold, position, held
+FROM days JOIN balances USING (account_id, code, step)"""
 
 HOLDING_EPISODES = f"""
 WITH RECURSIVE {DAY_BY_DAY}

@@ -10,7 +10,6 @@ from lotledger.models import industry, missing_cost, propensity, reorganisations
 from lotledger.models.brokerage import FeeModel
 from lotledger.models.segments import trading_profiles, with_segments
 from lotledger.operators.ledger import sales_in
-from lotledger.operators.prices import daily_prices
 from lotledger.plans.defaults import LAST_YEAR_END, TAX_YEAR
 from lotledger.rules import STANDARD_RULES, TaxRules, TaxYear
 from lotledger.schemas import COMPANIES, HOLDING, LISTING_ROWS
@@ -64,7 +63,7 @@ def estimate_missing_cost(
 
 def share_reorganisations(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Infer the date and ratio of unrecorded share consolidations and splits from the prices traded."""
-    return reorganisations.inferred_reorganisations(daily_prices(Warehouse(spark, data_dir, warehouse).trades()))
+    return reorganisations.inferred_reorganisations(Warehouse(spark, data_dir, warehouse).trades())
 
 
 def consolidation_adjusted_gains(

@@ -1,8 +1,8 @@
 """Jobs that check the stored and waiting data before it reaches a tax report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotledger.functions.parsing import blank_to_null
 from lotledger.operators import exports, quality
 from lotledger.operators.rows import union_all
 from lotledger.schemas import (
@@ -39,7 +39,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str, *, warehouse: str | None
     """Find the keys that would break a uniqueness rule on loading, and tell plain repeats from conflicts."""
     store = Warehouse(spark, data_dir, warehouse)
     uploaded = exports.accepted(exports.parse_exports(receive_exports(store, None)))
-    listed = store.read(LISTING_ROWS).withColumn("code", blank_to_null("code")).where("line_no > 1 AND code IS NOT NULL")
+    listed = store.read(LISTING_ROWS).withColumn("code", F.trim("code")).where("line_no > 1 AND code <> ''")
     lodged_by_hand = store.read(LODGED_ALLOCATIONS).where("tax_year IS NULL")
     keyed = [
         (uploaded.select("account_id", *EXPORT_FIELDS), EXPORT_LINES.name, LEDGER_KEY),

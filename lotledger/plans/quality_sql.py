@@ -75,7 +75,8 @@ FINDINGS = {
 }
 
 TRADE_ARITHMETIC_CHECKS = "\nUNION ALL\n".join(
-    f"SELECT trade_id, account_id, '{finding}' AS finding FROM trades WHERE {test}" for finding, test in FINDINGS.items()
+    f"SELECT trade_id, account_id, '{finding}' AS finding FROM trades WHERE {test}"
+    for finding, test in FINDINGS.items()
 )
 
 RECONCILE_LOAD_AUDIT = """
@@ -92,7 +93,8 @@ FROM logged FULL JOIN held USING (account_id, file_name)"""
 
 MISSING_EXPORT_YEARS = f"""
 WITH covered AS (
-    SELECT account_id, {sql.fy("trade_date")} AS year, count(*) FILTER (side = 'Sell') AS sales FROM trades GROUP BY ALL),
+    SELECT account_id, {sql.fy("trade_date")} AS year, count(*) FILTER (side = 'Sell') AS sales
+    FROM trades GROUP BY ALL),
 spans AS (SELECT account_id, unnest(range(min(year), max(year)))::INT AS fy FROM covered GROUP BY account_id)
 SELECT account_id, fy, max(year) FILTER (year < fy) AS previous_fy, min(year) FILTER (year > fy) AS next_fy,
        {sql.count_of("if(year > fy, sales, 0)")} AS later_sales

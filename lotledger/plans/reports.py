@@ -8,7 +8,6 @@ from lotledger.plans.defaults import TAX_YEAR
 from lotledger.rules import STANDARD_RULES, TaxRules
 from lotledger.sources.report_files import Report
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise
 
 
 def profit_loss_lines(
@@ -69,7 +68,7 @@ def profit_loss_report(
 ) -> DataFrame:
     """Write the ``<year>_ProfitLoss`` report of sale lines, lot lines and a total per security, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
-    rows = reports.report_rows(materialise(_lines(store, year, rules)), grand_total=False)
+    rows = reports.without_grand_totals(reports.report_rows(_lines(store, year, rules)))
     return Report(store, year, "ProfitLoss").write(rows)
 
 
@@ -83,7 +82,7 @@ def grand_total_report(
 ) -> DataFrame:
     """Write the ``<year>_GrandTotalProfitLoss`` report, which adds a grand total per taxpayer, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
-    rows = reports.report_rows(materialise(_lines(store, year, rules)), grand_total=True)
+    rows = reports.report_rows(_lines(store, year, rules))
     return Report(store, year, "GrandTotalProfitLoss").write(rows)
 
 
@@ -98,7 +97,7 @@ def sale_history(
     """Write the ``<year>_Match`` report of the trades behind a year's sales, with their age, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
     order = ["code", "trade_date", "contract_note", "year_diff"]
-    return steps.write_report(store, year, "Match", _history(store, year, rules), order)
+    return steps.write_report(Report(store, year, "Match"), _history(store, year, rules), store.trades(), order)
 
 
 def history_by_age(
@@ -113,7 +112,7 @@ def history_by_age(
     """Write the ``<year>_GroupMatch`` report, which sums that history by security, side and age, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
     totals = history.totals_by_age(_history(store, year, rules), per_sale=per_sale)
-    return steps.write_report(store, year, "GroupMatch", totals, ["code", "side", "year_diff"])
+    return steps.write_report(Report(store, year, "GroupMatch"), totals, store.trades(), ["code", "side", "year_diff"])
 
 
 def _lines(store: Warehouse, year: int, rules: TaxRules) -> DataFrame:

@@ -56,7 +56,8 @@ AMOUNT = r"-?\d{1,11}(\.\d+)?"
 
 MONTHLY_CASH_FLOW = f"""
 WITH entries AS (
-    SELECT DISTINCT account_id, nullif(trim(COLUMNS(['entry_date', 'reference', 'details', 'debit', 'credit']), ' '), '')
+    SELECT DISTINCT account_id,
+           nullif(trim(COLUMNS(['entry_date', 'reference', 'details', 'debit', 'credit']), ' '), '')
     FROM cash_entries),
 nets AS (
     SELECT account_id, date_trunc('month', {sql.day_first_date("entry_date")})::DATE AS month_start, reference,

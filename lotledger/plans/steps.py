@@ -56,8 +56,7 @@ def match_against_lodged(store: Warehouse, moves: DataFrame, year: TaxYear, rule
     return match_sales(opening, rules=rules, holdings=measure_groups(moves, HOLDING))
 
 
-def write_report(store: Warehouse, year: int, title: str, rows: DataFrame, order: Order) -> DataFrame:
-    """Write rows as a report, indexed in ``order`` within each account, and return them as read back."""
-    rows = materialise(rows)
-    indexed = reports.with_row_index(rows, measure_groups(rows, ["account_id"]), order)
-    return Report(store, year, title).write(indexed).select(rows.columns)
+def write_report(report: Report, rows: DataFrame, trades: DataFrame, order: Order) -> DataFrame:
+    """Write rows derived from ``trades``, indexed in ``order`` within each account, and return them as read back."""
+    indexed = reports.in_report_order(rows, measure_groups(trades, ["account_id"]), order)
+    return report.write(indexed).select(rows.columns)

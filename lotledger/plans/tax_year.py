@@ -27,7 +27,7 @@ from lotledger.schemas import (
 from lotledger.sources.files import ExportFile, receive_exports
 from lotledger.sources.report_files import Report
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise
+from lotledger.storage import cached, materialise
 
 
 def tax_year_run(
@@ -53,10 +53,10 @@ def tax_year_run(
     matches = materialise(steps.match_against_lodged(store, moves, window, rules))
     store.table(LODGED_ALLOCATIONS).replace_partition(year, matches)
 
-    lines = reports.detail_lines(moves, matches, window, rules)
-    Report(store, year, "ProfitLoss").write(reports.report_rows(lines, grand_total=False))
-    written = Report(store, year, "GrandTotalProfitLoss").write(reports.report_rows(lines, grand_total=True))
-    return reports.total_rows(written)
+    # Caching keeps the order of the rows for the second report. A lost partition is rebuilt from the stored lines.
+    with cached(reports.report_rows(reports.detail_lines(moves, matches, window, rules))) as rows:
+        Report(store, year, "ProfitLoss").write(reports.without_grand_totals(rows))
+        return reports.total_rows(Report(store, year, "GrandTotalProfitLoss").write(rows))
 
 
 def tax_year_run_stateless(
@@ -82,8 +82,9 @@ def tax_year_run_stateless(
 
     lines = reports.detail_lines(moves, matches, window, rules)
     latest_lines_first = ["code", latest_first("line_date"), "contract_note", "sell_note"]
-    steps.write_report(store, year, "ProfitLoss", lines, latest_lines_first)
-    return steps.write_report(store, year, "GroupProfitLoss", reports.totals_by_side(lines), ["code", "line_type"])
+    steps.write_report(Report(store, year, "ProfitLoss"), lines, trades, latest_lines_first)
+    summary = reports.totals_by_side(lines)
+    return steps.write_report(Report(store, year, "GroupProfitLoss"), summary, trades, ["code", "line_type"])
 
 
 def match_incremental(

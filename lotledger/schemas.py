@@ -64,6 +64,11 @@ MAX_LENGTHS = {
 }
 
 
+def ddl(columns: dict[str, str]) -> str:
+    """Column names and types as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table: its columns and their types, the key that merges go by, and its integer partition column."""
@@ -76,7 +81,7 @@ class TableSpec:
     @property
     def ddl(self) -> str:
         """The schema as Spark's readers take it."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return ddl(self.columns)
 
 
 # What has been received.

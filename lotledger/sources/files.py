@@ -79,7 +79,8 @@ def receive_statements(store: Warehouse, statements: Sequence[StatementFile] | N
     if statements:
         delivery = ["account_id", "path", "received_at"]
         offered = _described(store, statements, "account_id bigint, path string")
-        new = unseen(offered.withColumnRenamed("modified_at", "received_at"), entries.read().select(delivery).distinct(), delivery)
+        known = entries.read().select(delivery).distinct()
+        new = unseen(offered.withColumnRenamed("modified_at", "received_at"), known, delivery)
         rows = join_lookup(_read_text_fields(store, statements, STATEMENT_FIELDS).where("line_no > 1"), new, ["path"])
         entries.append(with_surrogate_ids(rows, ["position", "line_no"], "entry_id", entries.read()))
     return entries.read()

@@ -75,15 +75,14 @@ class Report:
         return max(finished, key=storage.folder_number, default=None)
 
     def write(self, rows: DataFrame) -> DataFrame:
-        """Write a new edition and return it as read back.
+        """Write a new edition of rows that are in report order, and return it as read back.
 
-        The files, taken in name order, hold the rows by ``account_id`` and ``row_index``. The sort is by range, so a
-        very large account runs on over consecutive files and is not left to one task.
+        The files, taken in name order, hold the rows in the order of their partitions.
         """
         spark = self.store.spark
         edition = storage.next_numbered_folder(spark, self.folder, "edition")
         in_file_order = rows.select("row_index", *(name for name in rows.columns if name != "row_index"))
-        headed = in_file_order.orderBy("account_id", "row_index").withColumnsRenamed(HEADINGS)
+        headed = in_file_order.withColumnsRenamed(HEADINGS)
         storage.marked_writer(headed).options(maxRecordsPerFile=ROWS_PER_FILE, **DIALECT).csv(edition)
 
         written = spark.read.schema(headed.schema).options(multiLine="true", **DIALECT).csv(edition)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from lotledger import storage
 from lotledger.operators.rows import union_all, unseen
 from lotledger.operators.skew import join_salted, measure_groups
-from lotledger.schemas import TableSpec
+from lotledger.schemas import TableSpec, ddl
 
 APPEND, UPSERT, REPLACE, PARTITION = "append", "upsert", "replace", "partition"
 
+# The columns that Spark reads from the names of a table's folders.
+FOLDER_COLUMNS = {"batch": "int", "change": "string"}
+
 
 class Batch(NamedTuple):
     """One finished write. ``partition`` is the partition value that it replaces, if it replaces one."""
@@ -44,17 +47,16 @@ class Table:
         With ``stored_schema``, the columns and their types come from the files instead of the table's layout.
         """
         batches = self.batches()
-        parts = []
-        if self.opening and not any(batch.change == REPLACE for batch in batches):
-            opening = self._scan(self.spark.read, [self.opening], stored_schema)
-            if not batches:
-                return opening
-            parts.append(opening.withColumns({"batch": F.lit(0), "change": F.lit(REPLACE)}))
+        keeps_opening = self.opening and not any(batch.change == REPLACE for batch in batches)
+        opening = _scan(self.spark.read, [self.opening], self.spec.columns, stored_schema) if keeps_opening else None
         if not batches:
-            return self._conform(self.spark.range(0).drop("id")).limit(0)
+            return opening if keeps_opening else self._conform(self.spark.range(0).select())
+
         reader = self.spark.read.option("basePath", self.folder)
-        parts.append(self._scan(reader, [batch.folder for batch in batches], stored_schema))
-        return self._without_superseded(union_all(parts), batches).drop("batch", "change")
+        rows = _scan(reader, [batch.folder for batch in batches], self.spec.columns | FOLDER_COLUMNS, stored_schema)
+        if keeps_opening:
+            rows = union_all([opening.withColumns({"batch": F.lit(0), "change": F.lit(REPLACE)}), rows])
+        return self._without_superseded(rows, batches).drop(*FOLDER_COLUMNS)
 
     def exists(self) -> bool:
         """Whether the table has opening rows or has been written to."""
@@ -85,12 +87,12 @@ class Table:
         return self._write(rows.withColumn(self.spec.partition, F.lit(value)), f"{PARTITION}-{value}")
 
     def partitions(self) -> set[int]:
-        """The partition values that have been written, including those that were replaced by no rows."""
+        """The partition values that have been written in full, by either kind of replacement."""
         values = set()
         for batch in self.batches():
             if batch.change == PARTITION:
                 values.add(batch.partition)
-            else:
+            elif batch.change == REPLACE:
                 folders = storage.find(self.spark, f"{batch.folder}/{self.spec.partition}=[0-9]*")
                 values.update(map(storage.folder_number, folders))
         return values
@@ -115,30 +117,29 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, null where ``rows`` lacks one."""
-        present = set(rows.columns)
-        sources = {name: f"`{name}`" if name in present else "NULL" for name in self.spec.columns}
-        return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) `{name}`" for name, kind in self.spec.columns.items()))
-
-    def _scan(self, reader: DataFrameReader, paths: list[str], stored_schema: bool) -> DataFrame:
-        if stored_schema:
-            try:
-                return reader.parquet(*paths)
-            except AnalysisException as error:
-                # A partitioned write of no rows leaves no file to take a schema from.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-        bookkeeping = {} if paths == [self.opening] else {"batch": "int", "change": "string"}
-        schema = ", ".join([self.spec.ddl, *(f"{name} {kind}" for name, kind in bookkeeping.items())])
-        return reader.schema(schema).parquet(*paths).select(*self.spec.columns, *bookkeeping)
+        present = {name: f"`{name}`" for name in rows.columns}
+        columns = self.spec.columns.items()
+        return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
 
     def _without_superseded(self, rows: DataFrame, batches: list[Batch]) -> DataFrame:
-        replaced_by = {batch.partition: batch.number for batch in batches if batch.change == PARTITION}
-        if replaced_by:
-            cases = " ".join(f"WHEN {value} THEN {number}" for value, number in replaced_by.items())
-            rows = rows.where(f"batch >= CASE {self.spec.partition} {cases} ELSE 0 END")
         if any(batch.change == UPSERT for batch in batches):
             key = self.spec.key
             merged = rows.where(F.col("change") == UPSERT).groupBy(key).agg(F.max("batch").alias("merged_in"))
             current = join_salted(rows, merged, measure_groups(rows, key), "left")
             rows = current.where("merged_in IS NULL OR batch >= merged_in").select(rows.columns)
+        replaced_by = {batch.partition: batch.number for batch in batches if batch.change == PARTITION}
+        if replaced_by:
+            cases = " ".join(f"WHEN {value} THEN {number}" for value, number in replaced_by.items())
+            rows = rows.where(f"batch >= CASE {self.spec.partition} {cases} ELSE 0 END")
         return rows
+
+
+def _scan(reader: DataFrameReader, paths: list[str], columns: dict[str, str], stored_schema: bool) -> DataFrame:
+    if stored_schema:
+        try:
+            return reader.parquet(*paths)
+        except AnalysisException as error:
+            # A partitioned write of no rows leaves no file to take a schema from.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    return reader.schema(ddl(columns)).parquet(*paths).selectExpr(*columns)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -56,6 +58,15 @@ def rereadable(rows: DataFrame) -> DataFrame:
     return rows if step.children().isEmpty() else materialise(rows)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors, partitioned and ordered as they are, for the length of a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that ``rows`` reads, without running a job. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -69,7 +69,7 @@ def stream_realised_gains(
         moves = join_lookup(history.read().select(arrived.columns), touched, HOLDING, "left_semi")
         table.upsert(holding_year_gains(moves, rules))
 
-    ledger = store.trades().select("trade_id", *HOLDING, "trade_date", "side", "quantity", "unit_price", "contract_note")
+    ledger = store.trades().select("trade_id", *LEDGER_KEY, "code", "trade_date", "side", "quantity", "unit_price")
     job.catch_up(movements(job.source(ledger, "trade_id", inbox, batches)), revise)
     return table.read()
 

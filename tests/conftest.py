@@ -12,10 +12,18 @@ from lotledger.operators.skew import ROWS_PER_TASK_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.tables import settings, write_tables
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny queries, which finish before the optimising compiler could pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -102,16 +102,19 @@ def _cash_entries(random: Random, trades: list[dict]) -> list[dict]:
     pick, entries = random.choice, []
     for entry_id in range(1, 220):
         row = pick(trades[:150])
-        note, words = row["contract_note"], f"{row['side'][0]} {abs(row['quantity'])} {row['code']} @ {row['unit_price']}"
-        amounts = [f"{abs(row['total_value'] or 0):f}"] * 5 + [None, "", " 1.000005 ", "1,000", "-3", "0" * 12, "9" * 12]
+        note, day, paid = row["contract_note"], f"{row['trade_date']:%d/%m/%Y}", f"{abs(row['total_value'] or 0):f}"
+        words = f"{row['side'][0]} {abs(row['quantity'])} {row['code']} @ {row['unit_price']}"
+        references = [f"C{note}"] * 14 + [f" C0{note} ", f"c{note}", "CHQ1", "C", "C" + "9" * 20, "R1", " ", None]
+        details = [words] * 12 + [words.replace(" ", " \t") + " extra", "B 1 X", "S 9999999999 X @ 999", None]
+        amounts = [paid] * 5 + [None, "", " 1.000005 ", "1,000", "-3", "0" * 12, "9" * 12]
         entries.append(
             {
                 "entry_id": entry_id,
                 "account_id": pick([row["account_id"]] * 6 + [2]),
                 "received_at": moment(pick(["2021-11-01", "2020-01-01", "2023-01-01"])),
-                "entry_date": pick([f"{row['trade_date']:%d/%m/%Y}"] * 12 + [" 1-2-2021 ", "30/02/2021", "1/2/21", None]),
-                "reference": pick([f"C{note}"] * 14 + [f" C0{note} ", f"c{note}", "CHQ1", "C", "C" + "9" * 20, "R1", " ", None]),
-                "details": pick([words] * 12 + [words.replace(" ", " \t") + " extra", "B 1 X", "S 9999999999 X @ 999", None]),
+                "entry_date": pick([day] * 12 + [" 1-2-2021 ", "30/02/2021", "1/2/21", None]),
+                "reference": pick(references),
+                "details": pick(details),
                 "debit": pick(amounts),
                 "credit": pick(amounts),
             }
@@ -191,6 +194,7 @@ def _companies(random: Random) -> list[dict]:
 
 def _listing_rows(random: Random) -> list[dict]:
     pick = random.choice
+    sizes = {date(2019, 1, 1): 1, date(2021, 6, 30): 30, date(2021, 7, 1): 30, date(2023, 1, 2): 30}
     return [
         {
             "published_on": day,
@@ -202,6 +206,6 @@ def _listing_rows(random: Random) -> list[dict]:
             "industry_group": pick(["Mining", "Shops", " Shops", "", None, "G" * 513]),
             "market_cap": pick(["12", " 007 ", "-1", " -1", "--", "1,000", "9" * 20, None]),
         }
-        for day, size in ((date(2019, 1, 1), 1), (date(2021, 6, 30), 30), (date(2021, 7, 1), 30), (date(2023, 1, 2), 30))
+        for day, size in sizes.items()
         for line_no in range(1, size + 1)
     ]

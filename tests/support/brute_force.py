@@ -48,8 +48,8 @@ def pieces(trades: list[dict], method: str, rules: TaxRules) -> Counter:
     for (account, _), (sales, lots) in holdings_of(trades).items():
         unused = {lot["contract_note"]: abs(lot["quantity"]) for lot in lots}
         for sale in sorted(sales, key=sale_order):
-            need = abs(sale["quantity"])
-            for _, note in sorted((lot_order(sale, lot), lot["contract_note"]) for lot in lots if is_eligible(sale, lot, rules)):
+            need, eligible = abs(sale["quantity"]), [lot for lot in lots if is_eligible(sale, lot, rules)]
+            for _, note in sorted((lot_order(sale, lot), lot["contract_note"]) for lot in eligible):
                 taken = min(need, unused[note])
                 found.append((account, sale["contract_note"], note, taken))
                 need, unused[note] = need - taken, unused[note] - taken
@@ -67,7 +67,8 @@ def least_taxable_total(needs: list[tuple[dict, int]], lots: list[tuple[dict, in
         if share == len(wanted):
             return Decimal(0)
         totals = (
-            taxable_per_share(wanted[share], lot, rules) + best(share + 1, (*unused[:i], unused[i] - 1, *unused[i + 1 :]))
+            taxable_per_share(wanted[share], lot, rules)
+            + best(share + 1, (*unused[:i], unused[i] - 1, *unused[i + 1 :]))
             for i, (lot, _) in enumerate(lots)
             if unused[i] and is_eligible(wanted[share], lot, rules)
         )

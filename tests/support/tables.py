@@ -105,8 +105,8 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows as an opening table. Missing values are null, and trades without an id are numbered."""
     if name == "trades":
         rows = [{"trade_id": trade_id} | row for trade_id, row in enumerate(rows, 1)]
-    columns = TABLES[name].columns.items()
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns if column not in ADDED_COLUMNS.get(name, ())})
+    columns, added = TABLES[name].columns.items(), ADDED_COLUMNS.get(name, ())
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns if column not in added})
     return pa.Table.from_pylist(list(rows), schema)
 
 

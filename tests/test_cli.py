@@ -13,7 +13,8 @@ from tests.support.worked_example import LEDGER
 
 def test_options_are_read_in_the_types_of_the_job():
     parse = build_parser().parse_args
-    options = parse("tax_year_run data --year 2020 --exports 1=a.csv 2:%m/%d/%Y=s3a://b/c=1.csv --discount-rate 0.4".split())
+    exports = "--exports 1=a.csv 2:%m/%d/%Y=s3a://b/c=1.csv"
+    options = parse(f"tax_year_run data --year 2020 {exports} --discount-rate 0.4".split())
     assert options.exports == [ExportFile(1, "a.csv"), ExportFile(2, "s3a://b/c=1.csv", "%m/%d/%Y")]
     assert (options.year, options.discount_rate, options.same_day) == (2020, Decimal("0.4"), True)
     options = parse("load_company_listing data --listings 2023-01-02=l.csv --load-date 2024-01-31".split())

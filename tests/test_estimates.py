@@ -2,7 +2,6 @@
 
 import math
 from collections import defaultdict
-from datetime import date
 from decimal import Decimal
 from statistics import mean, pstdev
 
@@ -29,7 +28,8 @@ def many_sales(spark):
 
 
 def test_trader_counts_are_within_five_percent(many_sales):
-    exact = many_sales.rollup("code", F.year("trade_date").alias("fy")).agg(F.count("*"), F.count_distinct("account_id"))
+    fy = F.year("trade_date").alias("fy")
+    exact = many_sales.rollup("code", fy).agg(F.count("*"), F.count_distinct("account_id"))
     expected = rows(exact.where("code IS NOT NULL").fillna({"fy": 0}))
     estimated = rows(operators.traders_per_security(many_sales))
     assert [row[:3] for row in estimated] == [row[:3] for row in expected]
@@ -46,15 +46,19 @@ def test_percentiles_are_real_values_near_their_rank(spark, request, tables):
     assert len(quantiles) == 6 * len(years)
     for row in quantiles:
         size = len(years[row.fy])
+        target, leeway = size * row.percent / 100, size / 100 + 1
         assert row.matches == size
         for name in ("days_held", "gain"):
             ranked = enumerate(sorted(match[name] for match in years[row.fy]), 1)
-            assert row[name] in {value for place, value in ranked if abs(place - size * row.percent / 100) <= size / 100 + 1}
+            assert row[name] in {value for place, value in ranked if abs(place - target) <= leeway}
 
 
 def test_a_percentile_keeps_digits_that_a_float_would_lose(spark, tmp_path):
     unvalued = {"trade_value": Decimal(0), "total_value": None}
-    trades = [trade("AAA", date(2021, 1, 1), 999_999_999, 0, 1), trade("AAA", "2021-01-02", -999_999_999, "98765.43211", 2, **unvalued)]
+    trades = [
+        trade("AAA", "2021-01-01", 999_999_999, 0, 1),
+        trade("AAA", "2021-01-02", -999_999_999, "98765.43211", 2, **unvalued),
+    ]
     quantiles = estimates.approx_holding_quantiles(spark, write_tables(tmp_path, trades=trades))
     assert set(rows(quantiles, "gain")) == {(999_999_999 * Decimal("98765.43211"),)}
 

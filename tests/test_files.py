@@ -1,6 +1,7 @@
 """Jobs that are given CSV files. All file contents are made up for these tests."""
 
 from datetime import date
+from operator import itemgetter
 
 import pytest
 
@@ -18,8 +19,9 @@ def save(path, *lines: str, ending: str = "\r\n") -> str:
 
 def test_exports_of_several_accounts_and_formats_are_combined(spark, tmp_path):
     quoted = '"BBB","Beta, ""B"" Inc.",2021-02-01,"Sell","-5","2.0000","-10.0000","11.0000","1.0000","7","1.0000"'
+    bare = export_line("AAA", "1/2/21", 5, 2, 7)
     exports = [
-        ExportFile(1, save(tmp_path / "a" / "my 100%+.csv", "\ufeff" + HEADER, "", export_line("AAA", "1/2/21", 5, 2, 7))),
+        ExportFile(1, save(tmp_path / "a" / "my 100%+.csv", "\ufeff" + HEADER, "", bare)),
         ExportFile(2, save(tmp_path / "b" / "b.csv", HEADER, "footer", quoted, "", ending="\n"), "%Y-%m-%d"),
         ExportFile(3, save(tmp_path / "b" / "empty.csv")),
     ]
@@ -44,10 +46,11 @@ def test_a_missing_file_is_an_error(spark, tmp_path):
 
 def test_yearly_runs_from_files_alone_carry_lots_forward(spark, tmp_path, warehouse):
     def export_of(year: int) -> list[ExportFile]:
+        terms = itemgetter("code", "trade_date", "quantity", "unit_price", "contract_note")
         lines = [
-            export_line(row["code"], f"{row['trade_date']:%d/%m/%Y}", row["quantity"], row["unit_price"], row["contract_note"])
-            for row in LEDGER
-            if (row["trade_date"] > date(2021, 7, 1)) == (year == 2022)
+            export_line(code, f"{day:%d/%m/%Y}", *numbers)
+            for code, day, *numbers in map(terms, LEDGER)
+            if (day > date(2021, 7, 1)) == (year == 2022)
         ]
         return [ExportFile(1, save(tmp_path / f"{year}.csv", HEADER, *lines))]
 

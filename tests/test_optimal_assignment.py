@@ -42,13 +42,24 @@ def filled(pieces) -> Counter:
     return totals
 
 
+def totals(trades: list[dict], pieces, rules: TaxRules) -> tuple[Counter, Counter]:
+    """The matched shares and the taxable gain of each holding."""
+    by_note = {(row["account_id"], row["contract_note"]): row for row in trades}
+    shares, taxable = Counter(), Counter()
+    for account, sale_note, lot_note, quantity in pieces:
+        sale, lot = by_note[account, sale_note], by_note[account, lot_note]
+        shares[account, sale["code"]] += quantity
+        taxable[account, sale["code"]] += quantity * brute_force.taxable_per_share(sale, lot, rules)
+    return shares, taxable
+
+
 def assert_optimal(trades: list[dict], pieces, rules: TaxRules, used_before: Counter | None = None) -> None:
-    taken = defaultdict(Counter)
+    taken, used_before = defaultdict(Counter), used_before or Counter()
     for account, sale, lot, quantity in pieces:
         assert quantity > 0 and (sale, lot) not in taken[account]
         taken[account][sale, lot] = quantity
     for (account, _), (sales, lots) in brute_force.holdings_of(trades).items():
-        opening = [(lot, abs(lot["quantity"]) - (used_before or Counter())[account, lot["contract_note"]]) for lot in lots]
+        opening = [(lot, abs(lot["quantity"]) - used_before[account, lot["contract_note"]]) for lot in lots]
         for lot, shares in opening:
             takers = [sale for sale in sales if taken[account][sale["contract_note"], lot["contract_note"]]]
             assert all(brute_force.is_eligible(sale, lot, rules) for sale in takers)
@@ -74,12 +85,11 @@ def test_equals_exhaustive_search(spark, rules):
     needs = filled(brute_force.pieces(trades, "highest_cost", rules))
     assert filled(pieces) == needs
 
-    by_note, totals = {(row["account_id"], row["contract_note"]): row for row in trades}, Counter()
-    for account, sale, lot, quantity in pieces:
-        totals[account] += quantity * brute_force.taxable_per_share(by_note[account, sale], by_note[account, lot], rules)
-    for (account, _), (sales, lots) in brute_force.holdings_of(trades).items():
+    _, taxable = totals(trades, pieces, rules)
+    for (account, code), (sales, lots) in brute_force.holdings_of(trades).items():
         wanted = [(sale, needs[account, sale["contract_note"]]) for sale in sales]
-        assert totals[account] == brute_force.least_taxable_total(wanted, [(lot, lot["quantity"]) for lot in lots], rules)
+        offered = [(lot, lot["quantity"]) for lot in lots]
+        assert taxable[account, code] == brute_force.least_taxable_total(wanted, offered, rules)
     assert_optimal(trades, pieces, rules)
 
 
@@ -118,12 +128,6 @@ def test_the_job_stores_allocations_that_reach_its_figures(spark, request, wareh
     this_year = [row for row in trades if row["side"] == "Buy" or row["trade_date"] >= year.first_day]
     assert_optimal(this_year, stored, STANDARD_RULES, used_before)
 
-    figures = defaultdict(Counter)
-    for name, pieces in (("standard", standard), ("best", stored)):
-        for account, sale, lot, quantity in pieces:
-            per_share = brute_force.taxable_per_share(by_note[account, sale], by_note[account, lot], STANDARD_RULES)
-            figures[account, by_note[account, sale]["code"]].update({name: quantity * per_share, f"{name} shares": quantity})
-    assert bag(result) == Counter(
-        (*holding, sums["best shares"], sums["standard"], sums["best"], sums["standard"] - sums["best"])
-        for holding, sums in figures.items()
-    )
+    shares, usual = totals(trades, standard, STANDARD_RULES)
+    _, best = totals(trades, stored, STANDARD_RULES)
+    assert bag(result) == Counter((*key, shares[key], usual[key], best[key], usual[key] - best[key]) for key in shares)

@@ -139,5 +139,6 @@ def test_statement_entries_become_signed_trades(spark):
 def test_long_uploads_are_copies_only_if_every_line_is_in_place(spark):
     lines = [f"line {number}" for number in range(5_000)]
     swapped = [*lines[:2047], lines[2048], lines[2047], *lines[2049:]]
-    files = as_uploads(spark, lines, swapped, [*lines[:-1], "other"], lines[:-1], ["", *lines, None], ["ab", "c"], ["a", "bc"])
+    padded, altered = ["", *lines, None], [*lines[:-1], "other"]
+    files = as_uploads(spark, lines, swapped, altered, lines[:-1], padded, ["ab", "c"], ["a", "bc"])
     assert rows(repeated_uploads(files), "file_id", "first_file_id", "lines") == [(5, 1, 5_000)]

@@ -18,8 +18,10 @@ def test_learned_fees_beat_the_median_and_ignore_later_fees(spark, sample_dir, t
     trades = [row for row in read_table(sample_dir, "trades") if row["side"] in ("Buy", "Sell")]
     usual = median(row["brokerage_gst"] for row in trades if row["trade_date"] <= LAST_TRAINING_DAY)
     fees = rows(predictions.learn_brokerage(spark, sample_dir), "trade_id", "predicted_fee", "brokerage_gst")
-    assert [row[0] for row in fees] == sorted(row["trade_id"] for row in trades if row["trade_date"] > LAST_TRAINING_DAY)
-    assert mean(abs(guess - float(fee)) for _, guess, fee in fees) < 0.25 * float(mean(abs(usual - fee) for *_, fee in fees))
+    later = [row["trade_id"] for row in trades if row["trade_date"] > LAST_TRAINING_DAY]
+    assert [row[0] for row in fees] == sorted(later)
+    naive_error = float(mean(abs(usual - fee) for *_, fee in fees))
+    assert mean(abs(guess - float(fee)) for _, guess, fee in fees) < 0.25 * naive_error
 
     hidden = {"brokerage_gst": Decimal(999), "gst": None, "total_value": None}
     blinded = [row | hidden if row["trade_date"] > LAST_TRAINING_DAY else row for row in reversed(trades)]
@@ -48,7 +50,8 @@ def test_segments_are_tight_and_do_not_depend_on_row_order(spark, sample_dir, tm
 
 @pytest.mark.parametrize("kinds", [1, 2, 4])
 def test_each_kind_of_account_gets_a_segment_however_rare(spark, tmp_path, kinds):
-    trades = [trade("AAA", "2021-01-01", 1 + max(kinds - 1 - account, 0), 1, 1, account_id=account) for account in range(200)]
+    sizes = [*range(1, kinds + 1), *[1] * 200]
+    trades = [trade("AAA", "2021-01-01", size, 1, 1, account_id=account) for account, size in enumerate(sizes)]
     assert len(bag(predictions.investor_segments(spark, write_tables(tmp_path, trades=trades)), "segment")) == kinds
 
 
@@ -57,7 +60,8 @@ def test_sold_holdings_score_higher_without_a_look_at_later_trades(spark, sample
     sold, unsold = (np.array([row[4] for row in scored if row[3] == outcome]) for outcome in (True, False))
     assert (np.sign(sold[:, None] - unsold).mean() + 1) / 2 >= 0.72
 
-    held = """SELECT account_id, code, sum(if(side = 'Buy', 1, -1) * abs(quantity) * (trade_date < '2022-07-01')::INT) AS held,
+    held = """SELECT account_id, code,
+                     sum(if(side = 'Buy', 1, -1) * abs(quantity) * (trade_date < '2022-07-01')::INT) AS held,
                      bool_or(side = 'Sell' AND trade_date BETWEEN '2022-07-01' AND '2023-06-30')
               FROM trades WHERE side IN ('Buy', 'Sell') GROUP BY ALL HAVING held > 0"""
     assert Counter(row[:4] for row in scored) == bag(run_sql(sample_dir, held))
@@ -141,6 +145,15 @@ def test_consolidations_and_splits_are_undone_and_a_miskeyed_price_is_not(spark,
     ]
 
 
+def test_holders_who_sell_out_reveal_an_uncustomary_ratio(spark, tmp_path):
+    trades = market("ODD", "1", "1", "7.8", "7.9")
+    for account, held, sold in ((3, 7003, 1000), (4, 1400, 200), (5, 1400, 100)):
+        trades.append(trade("ODD", "2021-08-01", held, 1, 1, account_id=account))
+        trades.append(trade("ODD", "2021-10-01", -sold, 8, 2, account_id=account))
+    found = predictions.share_reorganisations(spark, write_tables(tmp_path, trades=trades))
+    assert rows(found, "ratio", "ratio_basis") == [(7, "sell_outs")]
+
+
 def test_recorded_figures_agree_with_the_ordinary_jobs(spark, awkward_dir):
     restated = predictions.consolidation_adjusted_gains(spark, awkward_dir, last_year=2024)
     closing = restated.where("recorded_closing_shares > 0")

@@ -83,8 +83,10 @@ def test_files_hold_each_account_together_in_index_order(spark, sample_dir, ware
 
 def test_any_code_reads_back_unchanged(spark, tmp_path, warehouse):
     # These codes are made up to trouble a CSV writer.
-    codes = ["", " ", " A ", 'A"B', '"', '""', "A,B", "A\nB", "A\r\nB", "A\rB", "A\\", '\\"', "#A", "null", "7E21", "\tA"]
-    data_dir = write_tables(tmp_path, trades=[trade(code, "2022-01-01", -1, 1, note) for note, code in enumerate(codes)])
+    codes = ["", " ", " A ", "\tA", "#A", "null", "7E21", "A,B"]
+    codes += ['A"B', '"', '""', "A\\", '\\"', "A\nB", "A\r\nB", "A\rB"]
+    sales = [trade(code, "2022-01-01", -1, 1, note) for note, code in enumerate(codes)]
+    data_dir = write_tables(tmp_path, trades=sales)
     for edition in (1, 2):
         report = reports.profit_loss_report(spark, data_dir, warehouse=warehouse)
         assert rows(report.where("line_type = 'Sell'"), "contract_note", "code") == list(enumerate(codes))

@@ -68,7 +68,8 @@ def test_an_amended_trade_keeps_its_id_and_leaves_the_others_alone(spark, tmp_pa
     data_dir = write_tables(tmp_path, trades=stored, **tables.uploads((1, lines)))
     changes = uploads.upsert_amended_trades(spark, data_dir, warehouse=warehouse)
     assert rows(changes, "contract_note", "action") == [(2, "updated"), (4, "inserted")]
-    assert rows(ledger.account_trades(spark, data_dir, warehouse=warehouse), "trade_id", "contract_note", "source_file") == [
+    merged = ledger.account_trades(spark, data_dir, warehouse=warehouse)
+    assert rows(merged, "trade_id", "contract_note", "source_file") == [
         (1, 1, "ledger.csv"),
         (2, 2, "upload1.csv"),
         (3, 3, "ledger.csv"),

@@ -52,7 +52,8 @@ def test_positions_follow_what_is_appended_to_the_ledger(spark, tmp_path, wareho
 def test_a_back_dated_purchase_revises_only_its_holding(spark, tmp_path, warehouse):
     def gains_after(*arrivals: dict) -> list[tuple]:
         inbox = arrive(tmp_path / "inbox", "trades", *arrivals)
-        return rows(ledger.stream_realised_gains(spark, str(tmp_path), warehouse=warehouse, inbox=inbox), "code", "gain")
+        gains = ledger.stream_realised_gains(spark, str(tmp_path), warehouse=warehouse, inbox=inbox)
+        return rows(gains, "code", "gain")
 
     assert gains_after(
         trade("AAA", "2021-02-01", 10, 2, 1),
