@@ -158,22 +158,17 @@ def total_rows(report: DataFrame) -> DataFrame:
 
 
 def in_report_order(rows: DataFrame, accounts: Groups, order: Order) -> DataFrame:
-    """Number each account's rows from 0 in ``row_index``, and arrange them together in that order.
+    """Number each account's rows from 0 in ``row_index``, and sort the rows by account and that index.
 
-    An ordinary account stays in the partition in which it was numbered. A hot one is sorted by range, so that it runs
-    on over consecutive partitions and is not left to one task.
+    With the accounts partitioned by range, one shuffle does both. A hot account is numbered in blocks and sorted
+    afterwards, so that it runs on over consecutive partitions and is not left to one task.
     """
     key = ["account_id", "row_index"]
     columns = [*key, *(name for name in rows.columns if name not in key)]
-
-    def numbered(part: DataFrame, groups: Groups) -> DataFrame:
-        return with_row_number(part, groups, order, "row_index", start=0).select(columns)
-
     if accounts.hot is None:
-        return numbered(rows, accounts).sortWithinPartitions(key)
-    rows = rereadable(rows)
-    ordinary = in_report_order(accounts.other_rows(rows), Groups(accounts.keys), order)
-    return ordinary.union(numbered(accounts.hot_rows(rows), accounts).orderBy(key))
+        rows = rows.repartitionByRange("account_id")
+    numbered = with_row_number(rows, accounts, order, "row_index", start=0).select(columns)
+    return numbered.sortWithinPartitions(key) if accounts.hot is None else numbered.orderBy(key)
 
 
 def _summed_totals() -> list[Column]:

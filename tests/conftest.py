@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,13 +11,12 @@ from pyspark.sql import SparkSession
 from lotledger import build_session
 from lotledger.operators.skew import ROWS_PER_TASK_SETTING
 from tests.support.awkward import awkward_tables
+from tests.support.stops import stoppable
 from tests.support.tables import settings, write_tables
 
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
-    # The tests run thousands of tiny queries, which finish before the optimising compiler could pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -45,6 +45,13 @@ def warehouse(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture(scope="module")
+def writes_left() -> Iterator[Counter]:
+    """Set a warehouse's entry to stop its next job after so many table writes."""
+    with stoppable() as countdowns:
+        yield countdowns
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Makes any key with more than a dozen rows count as hot."""

@@ -1,8 +1,8 @@
 """Stopping a job partway, as a lost cluster would."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 from unittest.mock import patch
 
 from lotledger.sources.tables import Table
@@ -13,15 +13,16 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after_writes(writes: int) -> Iterator[None]:
-    """Raise :class:`Stopped` as soon as so many table writes have finished."""
-    finished, write = count(1), Table._write
-
-    def write_then_stop(*arguments):
-        written = write(*arguments)
-        if next(finished) == writes:
+def stoppable() -> Iterator[Counter]:
+    """Gives a countdown per warehouse folder. The table write that brings one to zero finishes, and stops its job."""
+    writes_left, write = Counter(), Table._write
+
+    def write_then_stop(table: Table, *arguments):
+        written, warehouse = write(table, *arguments), table.folder.rpartition("/")[0]
+        writes_left[warehouse] -= 1
+        if writes_left[warehouse] == 0:
             raise Stopped
         return written
 
     with patch.object(Table, "_write", write_then_stop):
-        yield
+        yield writes_left

@@ -1,12 +1,16 @@
 """Every job that has a statement in plain SQL returns exactly the rows of that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from lotledger.catalog import JOBS
-from tests.support.tables import bag, run_sql, settings, write_tables
+from lotledger.operators.skew import ROWS_PER_TASK_SETTING
+from tests.support.ahead import run_ahead
+from tests.support.tables import bag, run_sql, write_tables
 
 
 def _statement(name: str) -> str | None:
@@ -16,7 +20,7 @@ def _statement(name: str) -> str | None:
 
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 
-# Between them, these use every place where a hot key is split.
+# Between them, these use every way in which a hot key is split.
 SPLITTING_JOBS = [
     "read_broker_exports",
     "load_account_trades",
@@ -41,35 +45,65 @@ SPLITTING_JOBS = [
 ]
 
 
-def assert_equals_sql(spark, name: str, data_dir: str) -> None:
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
+def results_on(request, data_dir: str, settings: dict[str, str]) -> Iterator[dict[str, Future]]:
+    session = request.getfixturevalue("spark").newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    yield from run_ahead(request, lambda name: JOBS[name](session, data_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, sample_dir):
+    yield from results_on(request, sample_dir, {})
+
+
+@pytest.fixture(scope="module")
+def in_sydney(request, awkward_dir):
+    yield from results_on(request, awkward_dir, {"spark.sql.session.timeZone": "Australia/Sydney"})
+
+
+@pytest.fixture(scope="module")
+def when_split(request, awkward_dir):
+    yield from results_on(request, awkward_dir, {ROWS_PER_TASK_SETTING: "12"})
+
+
+@pytest.fixture(scope="module")
+def without_ansi(request, awkward_dir):
+    yield from results_on(request, awkward_dir, {"spark.sql.ansi.enabled": "false"})
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, tmp_path_factory):
+    yield from results_on(request, write_tables(tmp_path_factory.mktemp("empty")), {})
+
+
+def assert_equals_sql(results: dict[str, Future], name: str, data_dir: str) -> None:
+    result, expected = results[name].result(), run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_equals_sql(spark, name, sample_dir)
+def test_on_the_sample_tables(on_sample, sample_dir, name):
+    assert_equals_sql(on_sample, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Australia/Sydney"}):
-        assert_equals_sql(spark, name, awkward_dir)
+def test_on_awkward_tables_in_another_time_zone(in_sydney, awkward_dir, name):
+    assert_equals_sql(in_sydney, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
-def test_with_hot_keys_split(spark, awkward_dir, tiny_tasks, name):
-    assert_equals_sql(spark, name, awkward_dir)
+def test_with_hot_keys_split(when_split, awkward_dir, name):
+    assert_equals_sql(when_split, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["export_rejects", "load_cash_statement", "swapped_date_suspects", "grand_totals"])
-def test_without_ansi_mode(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert_equals_sql(spark, name, awkward_dir)
+def test_without_ansi_mode(without_ansi, awkward_dir, name):
+    assert_equals_sql(without_ansi, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(on_empty, name):
+    assert on_empty[name].result().num_rows == 0

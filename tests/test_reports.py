@@ -2,17 +2,20 @@
 
 import csv
 from decimal import Decimal
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from lotledger import TaxRules, Warehouse
-from lotledger.plans import lots, reports
+from lotledger.operators.skew import ROWS_PER_TASK_SETTING
+from lotledger.plans import lots, reports, tax_year
 from lotledger.sources.report_files import Report
 from tests.support.tables import rows, settings, trade, write_tables
 from tests.support.worked_example import LEDGER
 
 EXACT_YEAR = TaxRules(pad_days=0)
+SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 FIGURES = ("sell_quantity", "buy_quantity", "net_quantity", "total_expenses", "total_gain", "total_taxable_gain")
 
 
@@ -67,20 +70,35 @@ def test_history_can_count_a_purchase_once_per_sale(spark, example):
         assert rows(history, "quantity") == [(shares,)]
 
 
-def test_files_hold_each_account_together_in_index_order(spark, sample_dir, warehouse):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        report = reports.grand_total_report(spark, sample_dir, warehouse=warehouse)
-    files = sorted(Path(warehouse, "reports/2022_GrandTotalProfitLoss/edition=1").glob("part-*.csv"))
+def lines_in_files(warehouse: str, title: str) -> list[tuple]:
+    """The account, index, code and date of every row, in the order of a report's files."""
+    files = sorted(Path(warehouse, f"reports/2022_{title}/edition=1").glob("part-*.csv"))
     assert len(files) > 1
-
     written = []
     for file in files:
         heading, *lines = csv.reader(file.read_text().splitlines())
         assert heading[:7] == ["index", "Account", "Code", "Date", "Type", "Typeord", "Qty"]
         written += [(int(account), int(index), code, day) for index, account, code, day, *_ in lines]
+    return written
+
+
+@pytest.mark.parametrize("rows_per_task", ["200000", "100"])
+def test_files_hold_each_account_together_in_index_order(spark, sample_dir, warehouse, rows_per_task):
+    with settings(spark, SEVERAL_FILES | {ROWS_PER_TASK_SETTING: rows_per_task}):
+        report = reports.grand_total_report(spark, sample_dir, warehouse=warehouse)
+    written = lines_in_files(warehouse, "GrandTotalProfitLoss")
     assert written == [(*key, str(day)) for *key, day in rows(report, "account_id", "row_index", "code", "line_date")]
 
 
+def test_the_two_reports_of_a_tax_run_differ_only_in_the_grand_totals(spark, awkward_dir, warehouse):
+    with settings(spark, SEVERAL_FILES):
+        tax_year.tax_year_run(spark, awkward_dir, warehouse=warehouse)
+    full, plain = (lines_in_files(warehouse, title) for title in ("GrandTotalProfitLoss", "ProfitLoss"))
+    assert full == sorted(full)
+    by_account = groupby((row for row in full if row[2] != "ZZZ_Total"), key=lambda row: row[0])
+    assert plain == [(account, index, *row[2:]) for account, lines in by_account for index, row in enumerate(lines)]
+
+
 def test_any_code_reads_back_unchanged(spark, tmp_path, warehouse):
     # These codes are made up to trouble a CSV writer.
     codes = ["", " ", " A ", "\tA", "#A", "null", "7E21", "A,B"]

@@ -11,7 +11,8 @@ from lotledger.catalog import JOBS
 from lotledger.plans import ledger, lodged, lots, registers, tax_year, uploads
 from lotledger.schemas import ALLOCATION_COLUMNS, TABLES
 from tests.support import tables
-from tests.support.stops import Stopped, stop_after_writes
+from tests.support.ahead import run_ahead
+from tests.support.stops import Stopped
 from tests.support.tables import bag, export_line, moment, rows, trade, write_tables
 
 # The number of table writes in one run of each job.
@@ -38,19 +39,30 @@ def contents(spark, data_dir: str, warehouse: str) -> dict[str, Counter]:
     return {name: bag(store.read(name)) for name in TABLES if Path(warehouse, name).exists()}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_dir, tmp_path_factory, writes_left):
+    """For each job, its tables after an undisturbed run, and after stopping at each write and running again."""
+    folder = tmp_path_factory.mktemp("reruns")
+
+    def run_with_stops(name: str) -> list[dict[str, Counter]]:
+        found = []
+        for writes in (WRITES[name] + 1, *range(1, WRITES[name] + 1)):
+            warehouse = str(folder / f"{name}{writes}")
+            writes_left[warehouse] = writes
+            if writes <= WRITES[name]:
+                with pytest.raises(Stopped):
+                    JOBS[name](spark, awkward_dir, warehouse=warehouse)
+            JOBS[name](spark, awkward_dir, warehouse=warehouse)
+            found.append(contents(spark, awkward_dir, warehouse))
+        return found
+
+    yield from run_ahead(request, run_with_stops)
+
+
 @pytest.mark.parametrize("name", WRITES)
-def test_stopping_after_any_write_changes_nothing(spark, awkward_dir, tmp_path, name):
-    job, undisturbed = JOBS[name], str(tmp_path / "undisturbed")
-    with stop_after_writes(WRITES[name] + 1):
-        job(spark, awkward_dir, warehouse=undisturbed)
-    expected = contents(spark, awkward_dir, undisturbed)
-
-    for writes in range(1, WRITES[name] + 1):
-        warehouse = str(tmp_path / f"stopped{writes}")
-        with stop_after_writes(writes), pytest.raises(Stopped):
-            job(spark, awkward_dir, warehouse=warehouse)
-        job(spark, awkward_dir, warehouse=warehouse)
-        assert contents(spark, awkward_dir, warehouse) == expected
+def test_stopping_after_any_write_changes_nothing(outcomes, name):
+    undisturbed, *resumed = outcomes[name].result()
+    assert undisturbed and resumed == [undisturbed] * WRITES[name]
 
 
 def test_a_repeated_note_can_be_an_error(spark, tmp_path, warehouse):

@@ -11,7 +11,6 @@ from lotledger.catalog import JOBS
 from lotledger.plans import uploads
 from lotledger.streaming import exports_sql, ledger, ledger_sql
 from tests.support import tables
-from tests.support.stops import stop_after_writes
 from tests.support.tables import arrow_table, bag, export_line, moment, rows, run_sql, trade, write_tables
 
 # Each stream's statement, and a write in the middle of its second batch.
@@ -31,9 +30,9 @@ def arrive(inbox: Path, table: str, *arrivals: dict) -> str:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_dir, warehouse, name):
-    statement, writes = STREAMS[name]
-    with stop_after_writes(writes), pytest.raises(StreamingQueryException, match="Stopped"):
+def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_dir, warehouse, writes_left, name):
+    statement, writes_left[warehouse] = STREAMS[name]
+    with pytest.raises(StreamingQueryException, match="Stopped"):
         JOBS[name](spark, awkward_dir, warehouse=warehouse, batches=5)
     assert bag(JOBS[name](spark, awkward_dir, warehouse=warehouse, batches=2)) == bag(run_sql(awkward_dir, statement))
 
