@@ -26,9 +26,10 @@ PLACEHOLDER = {
 
 def clean_listings(rows: DataFrame) -> DataFrame:
     """One typed row per listing and code, from its first sound line. An unreadable date or market cap becomes null."""
-    sound = _judged(rows).where("reason IS NULL").withColumns({name: blank_to_null(name) for name in LISTING_FIELDS})
+    sound = _with_reasons(rows).where("reason IS NULL").drop("reason")
+    trimmed = sound.withColumns({name: blank_to_null(name) for name in LISTING_FIELDS})
     return (
-        first_per_key(sound.drop("reason"), ["published_on", "code"], ["line_no"])
+        first_per_key(trimmed, ["published_on", "code"], ["line_no"])
         .withColumn("listing_date", parsing.date_parts("listing_date", parsing.DAY_FIRST_SLASHES))
         .withColumn("listing_date", parsing.date_from_parts("listing_date"))
         .withColumn("market_cap", parsing.parse_digits("market_cap"))
@@ -38,7 +39,7 @@ def clean_listings(rows: DataFrame) -> DataFrame:
 
 def rejected_listing_rows(rows: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The raw rows that :func:`clean_listings` left out, headers aside, each with its reason."""
-    left_out = _judged(rows).join(cleaned.select(LISTING_ROWS.key), LISTING_ROWS.key, "left_anti")
+    left_out = _with_reasons(rows).join(cleaned.select(LISTING_ROWS.key), LISTING_ROWS.key, "left_anti")
     return left_out.fillna({"reason": "repeated_code"})
 
 
@@ -118,7 +119,7 @@ def name_periods(trades: DataFrame) -> DataFrame:
     )
 
 
-def _judged(rows: DataFrame) -> DataFrame:
+def _with_reasons(rows: DataFrame) -> DataFrame:
     missing = {f"missing_{name}": F.isnull(blank_to_null(name)) for name in ("code", "company")}
     too_long = {f"long_{name}": F.length(F.trim(name)) > limit for name, limit in MAX_LENGTHS["listing_rows"].items()}
     return rows.where("line_no > 1").withColumn("reason", first_that_applies(missing | too_long))

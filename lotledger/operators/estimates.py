@@ -65,13 +65,14 @@ def holding_quantiles(gains: DataFrame, percents: Sequence[int]) -> DataFrame:
 def heavy_holdings(trades: DataFrame, one_in: int) -> DataFrame:
     """The holdings that make up at least one in ``one_in`` ledger rows.
 
-    A frequent-items sketch proposes at most ``2 * one_in`` candidates and misses no heavy holding. Only those are then
-    counted, so the ledger is scanned twice and never shuffled.
+    A frequent-items sketch, whose counts are off by well under half that share, proposes at most ``2 * one_in``
+    candidates and so misses no heavy holding. Only those are then counted, and the ledger is never shuffled.
     """
     holdings = trades.select(*HOLDING, F.xxhash64(*HOLDING).alias("holding"))
     ledger_rows = holdings.count()
-    candidates = holdings.freqItems(["holding"], support=1 / (2 * one_in))
-    proposed = F.broadcast(candidates.select(F.explode("holding_freqItems").alias("holding")))
+    one_sketch_per_core = holdings.coalesce(trades.sparkSession.sparkContext.defaultParallelism)
+    candidates = one_sketch_per_core.selectExpr(f"approx_top_k(holding, {2 * one_in}, {10 * one_in}) AS top")
+    proposed = F.broadcast(candidates.select(F.explode("top.item").alias("holding")))
     return (
         holdings.join(proposed, "holding", "left_semi")
         .groupBy(HOLDING)

@@ -53,9 +53,9 @@ def parse_exports(uploads: Uploads, *, numbered: bool = False) -> DataFrame:
         .withColumn("date_parts", parsing.date_parts("trade_date_text", F.col("date_layout")))
     )
     typed = text.withColumns({name: _typed(name, kind) for name, kind in EXPORT_FIELDS.items()})
-    judged = typed.withColumn("reason", _reason()).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    checked = typed.withColumn("reason", _reason()).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     return evaluated_once(
-        judged.select(*lines.columns, "account_id", "source_file", "uploaded_at", *EXPORT_FIELDS, "reason")
+        checked.select(*lines.columns, "account_id", "source_file", "uploaded_at", *EXPORT_FIELDS, "reason")
     )
 
 

@@ -19,6 +19,7 @@ from lotledger.operators.rows import union_all
 from lotledger.operators.skew import join_salted, measure_groups
 from lotledger.rules import TaxRules, TaxYear
 from lotledger.schemas import HOLDING
+from lotledger.storage import materialise, rereadable
 
 SIDES = ("sell", "buy")
 
@@ -42,6 +43,7 @@ def for_year(lodged: DataFrame, trades: DataFrame, year: TaxYear) -> DataFrame:
 
 def year_gains(lodged: DataFrame, trades: DataFrame, year: TaxYear, rules: TaxRules) -> DataFrame:
     """A year's lot lines from its allocations, with the sale's date and price as they were lodged."""
+    lodged = rereadable(lodged)
     lots = _one_side(report_movements(trades, rules).where("shares > 0"), "buy")
     priced = join_salted(for_year(lodged, trades, year), lots, measure_groups(lodged, [*HOLDING, "buy_note"]))
     return with_gains(priced, rules).select(
@@ -61,7 +63,7 @@ def year_gains(lodged: DataFrame, trades: DataFrame, year: TaxYear, rules: TaxRu
 
 def versus_matched(lodged: DataFrame, trades: DataFrame, rules: TaxRules) -> DataFrame:
     """Per account and year, the taxable gain of the lodged sales as lodged and as highest-cost matching has it."""
-    moves = movements(trades)
+    lodged, moves = rereadable(lodged), movements(trades)
     named = lodged.select(*HOLDING, "sell_note", "buy_note", F.abs("quantity").alias("quantity"))
     for side in SIDES:
         named = join_salted(named, _one_side(moves, side), measure_groups(lodged, [*HOLDING, f"{side}_note"]))
@@ -82,13 +84,13 @@ def findings(lodged: DataFrame, trades: DataFrame) -> DataFrame:
     """One row for each link between a sale and a lot and each way in which it contradicts the ledger."""
     moves = movements(trades).drop("price")
     link = [*HOLDING, "sell_note", "buy_note"]
-    links = lodged.groupBy(link).agg(F.sum("quantity").alias("quantity"))
+    links = materialise(lodged.groupBy(link).agg(F.sum("quantity").alias("quantity")))
     checked = links.select(link)
     for side in SIDES:
         trade = [*HOLDING, f"{side}_note"]
         totals = links.groupBy(trade).agg(F.sum("quantity").alias(f"{side}_lodged"))
         in_ledger = totals.join(_one_side(moves, side), trade)
-        checked = join_salted(checked, in_ledger, measure_groups(lodged, trade), "left")
+        checked = join_salted(checked, in_ledger, measure_groups(links, trade), "left")
     faults = {
         "no_sale": "sell_date IS NULL",
         "no_lot": "buy_date IS NULL",

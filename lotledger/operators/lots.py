@@ -1,6 +1,6 @@
 """Purchase lots: what is left of them, which ones a sale could use, and which sales they fail to cover."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import sum_or_zero
@@ -8,7 +8,7 @@ from lotledger.functions.dates import financial_year, year_end
 from lotledger.functions.money import money_sum, taxable, value_of
 from lotledger.operators.matching import allocate, is_open, is_unmatched, movements
 from lotledger.operators.matching.methods import lots_by_cost
-from lotledger.operators.ordered import with_row_number
+from lotledger.operators.ordered import sort_key, with_row_number
 from lotledger.operators.rows import union_all
 from lotledger.operators.skew import Groups, join_salted, measure_groups
 from lotledger.rules import TaxRules, TaxYear
@@ -126,33 +126,11 @@ def closing_holdings(trades: DataFrame, first_fy: int, last_fy: int, rules: TaxR
 def dearest_candidates(trades: DataFrame, year: TaxYear, places: int, rules: TaxRules) -> DataFrame:
     """For each sale of a year, its ``places`` dearest eligible purchases, and the number of all its eligible ones.
 
-    Sales are never paired with all their lots. The candidates depend only on the day, and the best lots up to a day are
-    among the best of each single day. So a holding keeps at most ``places`` lots per day of the year, with all earlier
-    purchases counting as the first day's.
+    The candidates depend only on the holding and the day, so sales are never paired with all their lots.
     """
     moves = for_year_alone(movements(trades), year)
     sales = moves.where("is_sale").selectExpr(*HOLDING, "date AS day", "note AS sell_note", "price AS sell_price")
-    usable_from = F.greatest(F.date_add("date", 0 if rules.same_day else 1), F.lit(year.first_day))
-    moves = moves.withColumn("day", F.when(F.col("is_sale"), F.col("date")).otherwise(usable_from))
-    is_lot = F.expr("NOT is_sale AND shares > 0")
-
-    cost_order = [part.alias(f"order{index}") for index, part in enumerate(lots_by_cost())]
-    place_in_day = F.row_number().over(Window.partitionBy(*HOLDING, "day").orderBy(lots_by_cost()))
-    best_of_day = (
-        moves.where(is_lot)
-        .withColumn("place", place_in_day)
-        .where(F.col("place") <= places)
-        .select(*HOLDING, "day", F.struct(*cost_order, "note", "date", "price", "shares").alias("lot"))
-    )
-    days = moves.groupBy(*HOLDING, "day").agg(F.count_if(is_lot).alias("lots"), F.max("is_sale").alias("has_sale"))
-    up_to_day = Window.partitionBy(HOLDING).orderBy("day")
-    shortlists = (
-        union_all([days, best_of_day])
-        .withColumns({"candidates": F.sum("lots").over(up_to_day), "best": F.collect_list("lot").over(up_to_day)})
-        .where("has_sale")
-        .select(*HOLDING, "day", "candidates", F.slice(F.sort_array("best"), 1, places).alias("best"))
-    )
-
+    shortlists = _daily_shortlists(moves, year, places, rules)
     days_held = F.datediff("day", "lot.date")
     return (
         join_salted(sales, shortlists, measure_groups(sales, [*HOLDING, "day"]))
@@ -170,3 +148,37 @@ def dearest_candidates(trades: DataFrame, year: TaxYear, places: int, rules: Tax
             "candidates",
         )
     )
+
+
+def _daily_shortlists(moves: DataFrame, year: TaxYear, places: int, rules: TaxRules) -> DataFrame:
+    """For each holding and ``day`` with a sale, the number of usable lots and an array of the ``best`` ones.
+
+    The best lots up to a day are among the best of each single day. So a holding keeps at most ``places`` lots per day
+    of the year, with all earlier purchases counting as the first day's.
+    """
+    usable_from = F.greatest(F.date_add("date", 0 if rules.same_day else 1), F.lit(year.first_day))
+    moves = moves.withColumn("day", F.when(F.col("is_sale"), F.col("date")).otherwise(usable_from))
+    is_lot = F.expr("NOT is_sale AND shares > 0")
+    lot = F.struct(sort_key(lots_by_cost()).alias("order"), "day", "note", "date", "price", "shares")
+    best_of_day = (
+        moves.where(is_lot)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*HOLDING, "day").orderBy(lots_by_cost())))
+        .where(F.col("place") <= places)
+        .select(*HOLDING, "day", lot.alias("lot"))
+    )
+    days = moves.groupBy(*HOLDING, "day").agg(F.count_if(is_lot).alias("bought"), F.max("is_sale").alias("has_sale"))
+
+    def shortlisted(day: Column) -> Column:
+        usable = F.filter("lots", lambda lot: lot["day"] <= day["day"])
+        return day.withField("best", F.slice(usable, 1, places))
+
+    return (
+        union_all([days, best_of_day])
+        .withColumn("candidates", F.sum("bought").over(Window.partitionBy(HOLDING).orderBy("day")))
+        .groupBy(HOLDING)
+        .agg(
+            F.sort_array(F.collect_list("lot")).alias("lots"),
+            F.collect_list(F.when(F.col("has_sale"), F.struct("day", "candidates"))).alias("sale_days"),
+        )
+        .select(*HOLDING, F.inline(F.transform("sale_days", shortlisted)))
+    )

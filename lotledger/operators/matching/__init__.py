@@ -19,7 +19,6 @@ from lotledger.operators.matching.methods import (
 )
 from lotledger.operators.matching.pieces import (
     allocate,
-    is_matched,
     is_open,
     is_unmatched,
     match_sales,
@@ -36,7 +35,6 @@ __all__ = [
     "LOWEST_TOTAL_TAX",
     "Method",
     "allocate",
-    "is_matched",
     "is_open",
     "is_unmatched",
     "match_sales",

@@ -19,7 +19,7 @@ class Arc:
         self.ends, self.costs = self.exact_ends, self.exact_costs
 
     def merge_tiers(self, stride: int, worth: int) -> None:
-        """Treat every ``stride`` tiers as one, and fill just the tiers that cost less than a share is ``worth``."""
+        """Price every ``stride`` tiers as their middle one, and fill those that cost less than a share is ``worth``."""
         if len(self.exact_costs) > 1:
             bounds = [*range(0, len(self.exact_costs), stride), len(self.exact_costs)]
             self.ends = [self.exact_ends[bound] for bound in bounds]

@@ -54,11 +54,6 @@ def match_sales_by_each(
     return _pieces(moves, methods, rules, holdings, remainders=False)
 
 
-def is_matched() -> Column:
-    """Whether a piece ties a sale to a lot."""
-    return F.isnotnull("sell_note") & F.isnotnull("buy_note")
-
-
 def is_unmatched() -> Column:
     """Whether a piece is the uncovered part of a sale."""
     return F.isnull("buy_note")

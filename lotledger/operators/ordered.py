@@ -32,6 +32,13 @@ def latest_first(day: ColumnOrName) -> Column:
     return -F.unix_date(day)
 
 
+def sort_key(order: Order) -> Column:
+    """One value that compares as the whole order does."""
+    if len(order) == 1:
+        return as_column(order[0])
+    return F.struct(*(as_column(part).alias(f"part{index}") for index, part in enumerate(order)))
+
+
 def with_row_number(
     rows: DataFrame, groups: Groups, order: Order, name: str, *, start: int = 1, data_type: str = "bigint"
 ) -> DataFrame:
@@ -61,7 +68,7 @@ def with_last_seen(rows: DataFrame, groups: Groups, order: Order, names: Sequenc
         order,
         {name: F.col(name) for name in names},
         running=lambda value: F.last(value, ignorenulls=True),
-        whole_block=lambda value: F.max_by(value, F.when(value.isNotNull(), _sort_key(order))),
+        whole_block=lambda value: F.max_by(value, F.when(value.isNotNull(), sort_key(order))),
         combine=lambda before, within: F.coalesce(within, before),
     )
 
@@ -78,7 +85,7 @@ def with_neighbours(rows: DataFrame, groups: Groups, order: Order, name: str) ->
     edges = (
         rows.where(F.col(BLOCK).isNotNull())
         .groupBy(block_key)
-        .agg(F.min_by(name, _sort_key(order)).alias("_first"), F.max_by(name, _sort_key(order)).alias("_last"))
+        .agg(F.min_by(name, sort_key(order)).alias("_first"), F.max_by(name, sort_key(order)).alias("_last"))
         .select(*block_key, F.lag("_last").over(blocks).alias("_before"), F.lead("_first").over(blocks).alias("_after"))
     )
     block = Window.partitionBy(block_key).orderBy(*order)
@@ -110,12 +117,12 @@ def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
     The cuts are evenly spaced rows of a sample, so blocks are of similar size however the values are distributed.
     There is about one cut per part of a hot group. They are fixed here, so every reading sees the same blocks.
     """
-    rows, sort_key = rereadable(rows), _sort_key(order)
+    rows, key = rereadable(rows), sort_key(order)
     spacing = min(SAMPLED_ROWS, groups.rows_per_part)
     sample = groups.hot_rows(rows.sample(spacing / groups.rows_per_part, SAMPLE_SEED))
     position = F.row_number().over(Window.partitionBy(groups.keys).orderBy(*order))
     cuts = (
-        sample.select(*groups.keys, sort_key.alias("_cut"), position.alias("_position"))
+        sample.select(*groups.keys, key.alias("_cut"), position.alias("_position"))
         .where(F.col("_position") % spacing == 0)
         .groupBy(groups.keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
@@ -123,7 +130,7 @@ def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
     )
     with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), groups.keys, "left")
     most_cuts = max(map(len, cuts["_cuts"]), default=0)
-    return with_place_among(with_cuts, BLOCK, sort_key, "_cuts", most_cuts).drop("_cuts")
+    return with_place_among(with_cuts, BLOCK, key, "_cuts", most_cuts).drop("_cuts")
 
 
 def with_place_among(rows: DataFrame, name: str, value: Column, sorted_array: str, max_size: int) -> DataFrame:
@@ -138,12 +145,6 @@ def with_place_among(rows: DataFrame, name: str, value: Column, sorted_array: st
     return evaluated_once(rows.drop("_value"), [name])
 
 
-def _sort_key(order: Order) -> Column:
-    if len(order) == 1:
-        return as_column(order[0])
-    return F.struct(*(as_column(part).alias(f"part{index}") for index, part in enumerate(order)))
-
-
 def _scan(
     rows: DataFrame,
     groups: Groups,

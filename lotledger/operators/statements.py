@@ -68,8 +68,8 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     moved = parsing.parse_decimal(F.trim(F.when(is_sale(), F.col("credit")).otherwise(F.col("debit"))), PRICE)
     valued = read.withColumn("trade_value", F.coalesce(moved, F.expr("quantity * unit_price").try_cast(PRICE)))
     signed = {name: F.when(is_sale(), -F.col(name)).otherwise(F.col(name)) for name in ("quantity", "trade_value")}
-    judged = valued.withColumns({"reason": reason, **signed})
-    return evaluated_once(judged.select(*STATEMENT_TRADES.columns, "reason", "reference", "details"))
+    checked = valued.withColumns({"reason": reason, **signed})
+    return evaluated_once(checked.select(*STATEMENT_TRADES.columns, "reason", "reference", "details"))
 
 
 def statement_trades(parsed: DataFrame) -> DataFrame:

@@ -54,14 +54,10 @@ def receive_exports(store: Warehouse, exports: Sequence[ExportFile] | None) -> U
     if not exports:
         return Uploads(files.read(), lines.read())
 
-    described = _described(store, exports, "account_id bigint, path string, date_format string")
-    paths = sorted({export.path for export in exports})
-    text = read_numbered(store.spark.read.format("text"), paths).withColumnRenamed("value", "line")
-
     def identified(uploads: DataFrame) -> DataFrame:
-        identity = F.struct("account_id", "path", "uploaded_at", "date_format")
-        return uploads.withColumn("identity", identity)
+        return uploads.withColumn("identity", F.struct("account_id", "path", "uploaded_at", "date_format"))
 
+    described = _described(store, exports, "account_id bigint, path string, date_format string")
     offered = identified(described.withColumnRenamed("modified_at", "uploaded_at"))
     new = unseen(offered, identified(files.read()), ["identity"])
     files.append(with_surrogate_ids(new, ["position"], "file_id", files.read()))
@@ -69,7 +65,8 @@ def receive_exports(store: Warehouse, exports: Sequence[ExportFile] | None) -> U
     # The lines are stored second, so after a stop the upload already has its id and only lacks them.
     received = storage.materialise(identified(files.read()).join(offered, "identity", "left_semi").drop("identity"))
     unread = unseen(received, lines.read().select("file_id").distinct(), ["file_id"])
-    lines.append(join_lookup(text, unread.select("path", "file_id"), ["path"]))
+    text = read_numbered(store.spark.read.format("text"), sorted({export.path for export in exports}))
+    lines.append(join_lookup(text.withColumnRenamed("value", "line"), unread.select("path", "file_id"), ["path"]))
     return Uploads(received, join_lookup(lines.read(), received.select("file_id"), ["file_id"], "left_semi"))
 
 

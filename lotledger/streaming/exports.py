@@ -1,5 +1,6 @@
 """Growing the ledger as broker exports arrive."""
 
+from collections.abc import Callable
 from datetime import date
 from itertools import pairwise
 
@@ -10,36 +11,61 @@ from lotledger.operators.exports import Uploads
 from lotledger.plans import steps
 from lotledger.plans.defaults import LOAD_DATE
 from lotledger.schemas import EXPORT_FIELDS, EXPORT_FILES, EXPORT_LINES
+from lotledger.sources.files import ExportFile, receive_exports
 from lotledger.sources.warehouse import Warehouse
 from lotledger.streaming.inbox import DEFAULT_BATCHES, StreamJob
 
+FILES_PER_BATCH = 10_000
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def ingest_exports_stream(
     spark: SparkSession,
     data_dir: str,
     *,
     warehouse: str | None = None,
+    inbox: str | None = None,
     batches: int = DEFAULT_BATCHES,
     load_date: date = LOAD_DATE,
 ) -> DataFrame:
-    """Stream the uploads received since the last run into the ledger, whole files at a time in order of arrival.
+    """Stream the exports that arrived since the last run into the ledger, whole files at a time in order of arrival.
 
-    A batch appends only the notes that the ledger lacks, so replaying one changes nothing. Returns every trade that
-    the ledger has taken from an upload.
+    They are the warehouse's uploads or, given an ``inbox``, the CSV files that appear as
+    ``<inbox>/<account id>/<name>``. A batch appends only the notes that the ledger lacks, so replaying one changes
+    nothing. Returns every trade that the ledger has taken from an upload.
     """
     store = Warehouse(spark, data_dir, warehouse)
-    job, lines = StreamJob(store, "exports"), store.read(EXPORT_LINES)
-    inbox = job.inbox("lines", lines.schema)
 
-    def load(arrived: DataFrame, _batch: int) -> None:
-        parsed = steps.parse_and_quarantine(store, Uploads(store.read(EXPORT_FILES), arrived))
-        steps.append_trades(store, steps.new_trades(store, parsed), load_date)
+    def load(uploads: Uploads) -> None:
+        steps.append_trades(store, steps.new_trades(store, steps.parse_and_quarantine(store, uploads)), load_date)
+
+    if inbox:
+        _follow_folder(store, inbox, load)
+    else:
+        _follow_uploads(store, batches, load)
+    return store.trades().where("file_id IS NOT NULL").select("account_id", *EXPORT_FIELDS, "file_id", "source_file")
+
 
+def _follow_uploads(store: Warehouse, batches: int, load: Callable[[Uploads], None]) -> None:
+    job, lines = StreamJob(store, "uploads"), store.read(EXPORT_LINES)
+    inbox = job.inbox("lines", lines.schema)
     # A file source gives no order within a delivery, so the stream catches up after each one.
     for delivery in _in_arrival_order(inbox.undelivered(lines, "file_id"), batches):
         inbox.deliver(delivery)
-        job.catch_up(inbox.stream(), load)
-    return store.trades().where("file_id IS NOT NULL").select("account_id", *EXPORT_FIELDS, "file_id", "source_file")
+        job.catch_up(inbox.stream(), lambda arrived, _: load(Uploads(store.read(EXPORT_FILES), arrived)))
+
+
+def _follow_folder(store: Warehouse, folder: str, load: Callable[[Uploads], None]) -> None:
+    """The stream only discovers the files. Each batch reads them as text, so that a large one is read in splits."""
+
+    def receive(arrived: DataFrame, _batch: int) -> None:
+        paths = [row.path for row in sorted(arrived.collect())]
+        if paths:
+            load(receive_exports(store, [ExportFile(int(path.split("/")[-2]), path) for path in paths]))
+
+    reader = store.spark.readStream.format("binaryFile").option("maxFilesPerTrigger", FILES_PER_BATCH)
+    files = reader.schema(BINARY_FILE_SCHEMA).load(f"{folder}/[0-9]*/*").select("modificationTime", "path")
+    StreamJob(store, "export_folder").catch_up(files, receive)
 
 
 def _in_arrival_order(lines: DataFrame, parts: int) -> list[DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from lotledger import Warehouse
 from lotledger.catalog import JOBS
 from lotledger.plans import uploads
-from lotledger.streaming import exports_sql, ledger, ledger_sql
+from lotledger.streaming import exports, exports_sql, ledger, ledger_sql
 from tests.support import tables
 from tests.support.tables import arrow_table, bag, export_line, moment, rows, run_sql, trade, write_tables
 
@@ -37,6 +37,20 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_d
     assert bag(JOBS[name](spark, awkward_dir, warehouse=warehouse, batches=2)) == bag(run_sql(awkward_dir, statement))
 
 
+def test_exports_dropped_in_a_folder_join_the_ledger_once(spark, tmp_path, warehouse):
+    def ledger_after(account: int, name: str, *notes: int) -> list[tuple]:
+        file = tmp_path / "inbox" / str(account) / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join([tables.HEADER, *(export_line("AAA", "1/2/21", 5, 2, note) for note in notes)]))
+        loaded = exports.ingest_exports_stream(spark, str(tmp_path), warehouse=warehouse, inbox=str(tmp_path / "inbox"))
+        return rows(loaded, "account_id", "contract_note", "source_file")
+
+    first = [(7, 1, "first one.csv"), (7, 2, "first one.csv")]
+    assert ledger_after(7, "first one.csv", 1, 2) == first
+    assert ledger_after(7, "second.csv", 2, 3) == [*first, (7, 3, "second.csv")]
+    assert Warehouse(spark, str(tmp_path), warehouse).read("export_files").count() == 2
+
+
 def test_positions_follow_what_is_appended_to_the_ledger(spark, tmp_path, warehouse):
     stored = [trade("AAA", "2021-02-01", 10, 2, note) for note in (1, 2, 3)]
     data_dir = write_tables(tmp_path, trades=stored, **tables.uploads((1, [export_line("AAA", "1/1/19", -4, 2, 9)])))
