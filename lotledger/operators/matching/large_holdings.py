@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.matching.methods import Method, lots_by_cost, sales_by_date
 from lotledger.operators.matching.sweep import sweep
-from lotledger.operators.ordered import BLOCK, Order, with_blocks, with_last_seen, with_running_sums
+from lotledger.operators.ordered import Cuts, Order, sort_key, with_running_sums
 from lotledger.operators.rows import union_all
 from lotledger.operators.skew import Groups
 from lotledger.rules import TaxRules
@@ -51,8 +51,10 @@ def allocate_large_holdings(
 
 def _draws_by_bands(sales: DataFrame, lots: DataFrame, holdings: Groups, method: Method, rules: TaxRules) -> DataFrame:
     """Draws with their ``end`` on the sale line. A shortfall has no lot, and an unsold remainder has no ``end``."""
-    lots = with_blocks(lots, holdings, method.lot_order()).withColumn("band", F.zeroifnull(BLOCK)).drop(BLOCK)
-    needs = _daily_needs(sales, lots, rules).withColumns({"is_sale": F.lit(True), "price": F.lit(0), "note": F.lit(0)})
+    cuts = Cuts.find(lots, holdings, method.lot_order())
+    lots = cuts.place(lots, band=sort_key(method.lot_order())).fillna({"band": 0})
+    as_sale = {"is_sale": F.lit(True), "price": F.lit(0), "note": F.lit(0)}
+    needs = _daily_needs(sales, lots, cuts, rules).withColumns(as_sale)
     return (
         sweep(union_all([lots, needs]), [*HOLDING, "band"], [method], rules, remainders=True, balances=True)
         .where("buy_note IS NOT NULL OR sell_is_shortfall")
@@ -60,7 +62,7 @@ def _draws_by_bands(sales: DataFrame, lots: DataFrame, holdings: Groups, method:
     )
 
 
-def _daily_needs(sales: DataFrame, lots: DataFrame, rules: TaxRules) -> DataFrame:
+def _daily_needs(sales: DataFrame, lots: DataFrame, cuts: Cuts, rules: TaxRules) -> DataFrame:
     """For each band and day, the ``shares`` that the better bands leave unmet, and their ``end`` on the sale line.
 
     Take the running total of shares sold less shares bought in the better bands. Its highest value so far is all that
@@ -74,14 +76,13 @@ def _daily_needs(sales: DataFrame, lots: DataFrame, rules: TaxRules) -> DataFram
         .groupBy(*HOLDING, "date", "band")
         .agg(F.sum("excess").alias("excess"))
     )
-    # One row per hot holding, of which there is a bounded number.
-    band_counts = F.broadcast(lots.groupBy(HOLDING).agg((F.max("band") + 1).alias("bands")))
+    band_counts = cuts.table.select(*HOLDING, (F.size("cuts") + 1).alias("bands"))
 
     # Sales count as band -1. A day's total up to one band holds for every band up to the next that bought that day.
     day = Window.partitionBy(*HOLDING, "date").orderBy("band")
     ahead_of_band = (
         daily.join(band_counts, HOLDING, "left")
-        .fillna({"bands": 0})
+        .fillna({"bands": 1})
         .withColumns(
             {
                 "sold": F.greatest(F.first("excess").over(day), F.lit(0)),
@@ -139,25 +140,25 @@ def _overlay(first: DataFrame, second: DataFrame, holdings: Groups) -> DataFrame
     """The overlaps of two sets of stretches on one share line, each with the other columns of both.
 
     A stretch is the ``quantity`` of shares before its ``end``. An overlap begins where a stretch of either set begins,
-    and its partner is the latest stretch of the other set to have begun. So no pairs are ever compared.
+    and its partner is the latest stretch of the other set to have begun, so no pairs are ever compared. The line is cut
+    into blocks, and a stretch that crosses a cut is repeated beyond it to serve as a partner there.
     """
 
-    def starts(stretches: DataFrame, name: str) -> DataFrame:
-        whole = F.struct(*(column for column in stretches.columns if column not in HOLDING))
-        start = F.col("end") - F.col("quantity")
-        return stretches.select(*HOLDING, start.alias("start"), whole.alias(name))
+    def packed(stretches: DataFrame, name: str) -> DataFrame:
+        whole = F.struct(*(column for column in stretches.columns if column not in (*HOLDING, "quantity")))
+        return stretches.select(*HOLDING, (F.col("end") - F.col("quantity")).alias("start"), whole.alias(name))
 
     sets = {"first": first, "second": second}
-    merged = union_all(starts(stretches, name) for name, stretches in sets.items())
+    merged = materialise(union_all(packed(stretches, name) for name, stretches in sets.items()))
+    others = [f"{name}.{column}" for name in sets for column in merged.schema[name].dataType.names if column != "end"]
+    so_far = Window.partitionBy(*HOLDING, "block").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     end = F.least("first.end", "second.end")
-    others = [
-        f"{name}.{column}"
-        for name, stretches in sets.items()
-        for column in stretches.columns
-        if column not in (*HOLDING, "quantity", "end")
-    ]
     return (
-        with_last_seen(merged, holdings, ["start"], list(sets))
-        .where("first.end > start AND second.end > start")
+        Cuts.find(merged, holdings, ["start"])
+        .place(merged, own_block=F.col("start"), last_block=F.coalesce("first.end", "second.end") - 1)
+        .fillna(0, ["own_block", "last_block"])
+        .withColumn("block", F.explode(F.sequence("own_block", "last_block")))
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in sets})
+        .where("block = own_block AND first.end > start AND second.end > start")
         .select(*HOLDING, *others, (end - F.col("start")).alias("quantity"), end.alias("end"))
     )

@@ -8,7 +8,8 @@ An ``order`` is a list of expressions that all ascend and together tell a group'
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,27 +50,24 @@ def with_row_number(
 
 def with_running_sums(rows: DataFrame, groups: Groups, order: Order, **amounts: ColumnOrName) -> DataFrame:
     """Sum each amount over the rows of the group up to and including the current one."""
-    return _scan(
-        rows,
-        groups,
-        order,
-        {name: as_column(amount) for name, amount in amounts.items()},
-        running=F.sum,
-        whole_block=F.sum,
-        combine=lambda before, within: F.zeroifnull(before) + within,
-    )
-
+    if groups.hot is None:
+        so_far = Window.partitionBy(groups.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
-def with_last_seen(rows: DataFrame, groups: Groups, order: Order, names: Sequence[str]) -> DataFrame:
-    """Fill the nulls of the named columns with the last value that came before them in the group."""
-    return _scan(
-        rows,
-        groups,
-        order,
-        {name: F.col(name) for name in names},
-        running=lambda value: F.last(value, ignorenulls=True),
-        whole_block=lambda value: F.max_by(value, F.when(value.isNotNull(), sort_key(order))),
-        combine=lambda before, within: F.coalesce(within, before),
+    rows, block_key = with_blocks(rows, groups, order), [*groups.keys, BLOCK]
+    before = {name: f"_before_{name}" for name in amounts}
+    earlier_blocks = Window.partitionBy(groups.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.where(F.col(BLOCK).isNotNull())
+        .groupBy(block_key)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*block_key, *(F.sum(name).over(earlier_blocks).alias(before[name]) for name in amounts))
+    )
+    return (
+        with_running_sums(rows, Groups(block_key), order, **amounts)
+        .join(F.broadcast(carried), block_key, "left")
+        .withColumns({name: F.zeroifnull(before[name]) + F.col(name) for name in amounts})
+        .drop(BLOCK, *before.values())
     )
 
 
@@ -111,26 +109,46 @@ def with_surrogate_ids(rows: DataFrame, order: Order, name: str, stored: DataFra
     return ranged.withColumn(name, first_id + F.col(name).bitwiseAND((1 << POSITION_BITS) - 1))
 
 
-def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
-    """Cut each hot group into blocks of consecutive rows, numbered from 0 in ``BLOCK``. Other groups get null.
+@dataclass(frozen=True)
+class Cuts:
+    """Where hot groups are cut into blocks: ``table`` has a row per group, with its sorted array of ``cuts``.
 
     The cuts are evenly spaced rows of a sample, so blocks are of similar size however the values are distributed.
-    There is about one cut per part of a hot group. They are fixed here, so every reading sees the same blocks.
+    There is about one cut per part of a hot group, which bounds the table.
     """
-    rows, key = rereadable(rows), sort_key(order)
-    spacing = min(SAMPLED_ROWS, groups.rows_per_part)
-    sample = groups.hot_rows(rows.sample(spacing / groups.rows_per_part, SAMPLE_SEED))
-    position = F.row_number().over(Window.partitionBy(groups.keys).orderBy(*order))
-    cuts = (
-        sample.select(*groups.keys, key.alias("_cut"), position.alias("_position"))
-        .where(F.col("_position") % spacing == 0)
-        .groupBy(groups.keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .toArrow()
-    )
-    with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), groups.keys, "left")
-    most_cuts = max(map(len, cuts["_cuts"]), default=0)
-    return with_place_among(with_cuts, BLOCK, key, "_cuts", most_cuts).drop("_cuts")
+
+    keys: list[str]
+    table: DataFrame
+    most: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, groups: Groups, order: Order) -> "Cuts":
+        """Sample the rows and fix the cuts, so that every later reading sees the same blocks."""
+        spacing = min(SAMPLED_ROWS, groups.rows_per_part)
+        sample = groups.hot_rows(rows.sample(spacing / groups.rows_per_part, SAMPLE_SEED))
+        position = F.row_number().over(Window.partitionBy(groups.keys).orderBy(*order))
+        found = (
+            sample.select(*groups.keys, sort_key(order).alias("cut"), position.alias("position"))
+            .where(F.col("position") % spacing == 0)
+            .groupBy(groups.keys)
+            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+            .toArrow()
+        )
+        table = F.broadcast(rows.sparkSession.createDataFrame(found))
+        return cls(groups.keys, table, max(map(len, found["cuts"]), default=0))
+
+    def place(self, rows: DataFrame, **sort_keys: Column) -> DataFrame:
+        """Add the number, from 0, of the block that each sort key falls in; null in a group without cuts."""
+        rows = rows.join(self.table, self.keys, "left")
+        for name, key in sort_keys.items():
+            rows = with_place_among(rows, name, key, "cuts", self.most)
+        return rows.drop("cuts")
+
+
+def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
+    """Cut each hot group into blocks of consecutive rows, numbered from 0 in ``BLOCK``. Other groups get null."""
+    rows = rereadable(rows)
+    return Cuts.find(rows, groups, order).place(rows, **{BLOCK: sort_key(order)})
 
 
 def with_place_among(rows: DataFrame, name: str, value: Column, sorted_array: str, max_size: int) -> DataFrame:
@@ -143,40 +161,3 @@ def with_place_among(rows: DataFrame, name: str, value: Column, sorted_array: st
         can_step = F.get(sorted_array, F.col(name) + (step - 1)) <= F.col("_value")
         rows = rows.withColumn(name, F.col(name) + F.when(can_step, step).otherwise(0))
     return evaluated_once(rows.drop("_value"), [name])
-
-
-def _scan(
-    rows: DataFrame,
-    groups: Groups,
-    order: Order,
-    values: Mapping[str, Column],
-    *,
-    running: Callable[[Column], Column],
-    whole_block: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Apply the window aggregate ``running`` to each value, from the start of the group to the current row.
-
-    ``whole_block`` is the same aggregate over an unordered block, and ``combine`` joins the result for all earlier
-    blocks to the result within the row's own block.
-    """
-    if groups.hot is None:
-        so_far = Window.partitionBy(groups.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({name: running(value).over(so_far) for name, value in values.items()})
-
-    rows, block_key = with_blocks(rows, groups, order), [*groups.keys, BLOCK]
-    before = {name: f"_before_{name}" for name in values}
-    earlier_blocks = Window.partitionBy(groups.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.where(F.col(BLOCK).isNotNull())
-        .groupBy(block_key)
-        .agg(*(whole_block(value).alias(name) for name, value in values.items()))
-        .select(*block_key, *(running(F.col(name)).over(earlier_blocks).alias(before[name]) for name in values))
-    )
-    so_far = Window.partitionBy(block_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumns({name: running(value).over(so_far) for name, value in values.items()})
-        .join(F.broadcast(carried), block_key, "left")
-        .withColumns({name: combine(F.col(before[name]), F.col(name)) for name in values})
-        .drop(BLOCK, *before.values())
-    )

@@ -55,10 +55,11 @@ def test_running_sums_cross_blocks(lopsided):
     assert bag(split, *lopsided.columns, "place", "total") == bag(plain)
 
 
-def test_last_seen_crosses_blocks_that_have_no_value(lopsided):
-    split = ordered.with_last_seen(lopsided, skew.measure_groups(lopsided, ["key"]), order(), ["rare"])
-    plain = lopsided.withColumn("rare", F.last("rare", ignorenulls=True).over(plain_window()))
-    assert bag(split, *lopsided.columns) == bag(plain)
+@pytest.mark.parametrize("size", [0, 1, 7, 8, 1000])
+def test_the_binary_search_counts_the_elements_up_to_a_value(spark, size):
+    values = spark.range(-1, 2 * size + 1).withColumn("evens", F.expr(f"slice(sequence(0L, 5000, 2), 1, {size})"))
+    placed = ordered.with_place_among(values, "place", F.col("id"), "evens", size)
+    assert rows(placed, "id", "place") == [(value, min(value // 2 + 1, size)) for value in range(-1, 2 * size + 1)]
 
 
 def test_neighbours_cross_blocks(lopsided):
