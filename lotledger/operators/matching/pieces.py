@@ -13,6 +13,7 @@ from lotledger.operators.matching.sweep import sweep
 from lotledger.operators.skew import Groups, measure_groups
 from lotledger.rules import STANDARD_RULES, TaxRules
 from lotledger.schemas import HOLDING
+from lotledger.storage import rereadable
 
 
 def movements(trades: DataFrame, **carried: ColumnOrName) -> DataFrame:
@@ -69,8 +70,9 @@ def _pieces(
 ) -> DataFrame:
     moves = moves.where("shares > 0")
     holdings = holdings or measure_groups(moves, HOLDING)
-    ordinary = sweep(holdings.other_rows(moves), HOLDING, methods, rules, remainders=remainders)
     if holdings.hot is None:
-        return ordinary
+        return sweep(moves, HOLDING, methods, rules, remainders=remainders)
+    moves = rereadable(moves)
+    ordinary = sweep(holdings.other_rows(moves), HOLDING, methods, rules, remainders=remainders)
     large = allocate_large_holdings(holdings.hot_rows(moves), holdings, methods, rules, remainders=remainders)
     return ordinary.unionByName(large)

@@ -13,7 +13,7 @@ from lotledger.operators.rows import union_all
 from lotledger.operators.skew import Groups, measure_groups
 from lotledger.rules import TaxRules, TaxYear
 from lotledger.schemas import BUY, HOLDING, SELL
-from lotledger.storage import rereadable
+from lotledger.storage import materialise
 
 # The labels of the total rows, and the place of each kind of row within a security.
 TOTALS = "Totals"
@@ -120,7 +120,7 @@ def totals_by_account(security_totals: DataFrame) -> DataFrame:
 
 def report_rows(lines: DataFrame) -> DataFrame:
     """Lines, a total per security and a grand total per account, :func:`in_report_order`."""
-    lines = rereadable(lines)
+    lines = materialise(lines)
     is_grand = F.isnull("code")
     totals = (
         totals_by_security(lines)

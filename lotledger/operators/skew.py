@@ -46,13 +46,11 @@ class Groups:
         keys: The grouping columns.
         hot: The key values that need several tasks, each with its number of parts; None if there are none.
         rows_per_part: The number of rows that a part is meant to hold.
-        most_parts: The number of parts of the largest group.
     """
 
     keys: list[str]
     hot: DataFrame | None = None
     rows_per_part: int = DEFAULT_ROWS_PER_TASK
-    most_parts: int = 1
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to a hot key."""
@@ -60,7 +58,7 @@ class Groups:
 
     def other_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that do not belong to a hot key."""
-        return rows if self.hot is None else rows.join(F.broadcast(self.hot), self.keys, "left_anti")
+        return rows.join(F.broadcast(self.hot), self.keys, "left_anti")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -87,7 +85,7 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
     rows_per_part = max(MIN_ROWS_PER_PART, limit // PARTS_PER_TASK, math.ceil(sum(estimates) / MAX_PARTS))
     parts = [math.ceil(estimate / rows_per_part) for estimate in estimates]
     hot = largest.select(keys).append_column(PARTS, pa.array(parts, pa.int64()))
-    return Groups(keys, rows.sparkSession.createDataFrame(hot), rows_per_part, max(parts))
+    return Groups(keys, rows.sparkSession.createDataFrame(hot), rows_per_part)
 
 
 def join_salted(

@@ -52,10 +52,12 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def rereadable(rows: DataFrame) -> DataFrame:
     """The same rows, cheap to read several times: as they are if they come straight from a table, else materialised."""
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    return rows if step.children().isEmpty() else materialise(rows)
+
+    def only_scans(step) -> bool:
+        inputs = [step.children().apply(index) for index in range(step.children().size())]
+        return not inputs or (step.nodeName() in ("Project", "Filter", "Union") and all(map(only_scans, inputs)))
+
+    return rows if only_scans(rows._jdf.queryExecution().analyzed()) else materialise(rows)
 
 
 @contextmanager

@@ -46,6 +46,12 @@ def test_the_latest_upsert_wins_even_across_partitions(table, notes):
     assert rows(table.read()) == expected and len(table.batches()) == 1
 
 
+def test_an_upsert_replaces_all_rows_of_a_hot_key(table, notes, tiny_tasks):
+    table.append(notes(*((key, f"copy {copy}", 2020) for key in (1, 2) for copy in range(50))))
+    table.upsert(notes((1, "merged", 2020)))
+    assert rows(table.read().groupBy("id").count()) == [(1, 1), (2, 51)]
+
+
 def test_replacing_a_partition_keeps_the_others(table, notes):
     table.replace_partition(2021, notes((5, "replaced", None)))
     table.replace_partition(2022, notes((6, "dropped", None)))
@@ -74,6 +80,13 @@ def test_a_missing_data_folder_is_an_error(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "missing"))
 
 
+def test_only_computed_rows_are_stored_to_be_read_again(table, notes):
+    table.append(notes((3, "appended", 2020)))
+    scanned = table.read().where("id > 1")
+    assert storage.rereadable(scanned) is scanned
+    assert set(storage.rereadable(scanned.distinct()).inputFiles()).isdisjoint(scanned.inputFiles())
+
+
 def cluster_session(conf: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
