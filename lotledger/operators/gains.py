@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import sum_or_zero
@@ -31,8 +31,8 @@ def matched_gains(moves: DataFrame, rules: TaxRules, holdings: Groups | None = N
     return with_gains(match_sales(moves, rules=rules, holdings=holdings), rules)
 
 
-def sales_and_gains(moves: DataFrame, rules: TaxRules, holdings: Groups | None = None) -> DataFrame:
-    """:func:`matched_gains` plus one row per sale, which alone has ``sold`` and ``proceeds``.
+def with_sale_rows(gains: DataFrame, moves: DataFrame) -> DataFrame:
+    """Matched gains plus one row per sale in ``moves``, which alone has ``sold`` and ``proceeds``.
 
     Grouping these rows counts each sale once, and keeps the sales that matched nothing, without a join.
     """
@@ -44,13 +44,13 @@ def sales_and_gains(moves: DataFrame, rules: TaxRules, holdings: Groups | None =
         F.col("shares").alias("sold"),
         value_of("shares", "price").alias("proceeds"),
     )
-    return union_all([matched_gains(moves, rules, holdings), sales])
+    return union_all([gains, sales])
 
 
 def holding_year_gains(moves: DataFrame, rules: TaxRules, holdings: Groups | None = None) -> DataFrame:
     """Shares sold and matched, gain and taxable gain, for each holding and financial year with a sale."""
     return (
-        sales_and_gains(moves, rules, holdings)
+        with_sale_rows(matched_gains(moves, rules, holdings), moves)
         .groupBy(*HOLDING, "fy")
         .agg(
             F.sum("sold").alias("sold_shares"),
@@ -81,9 +81,9 @@ def restated_figures(before: DataFrame, gains_after: DataFrame) -> DataFrame:
 
 def yearly_schedule(trades: DataFrame, rules: TaxRules) -> DataFrame:
     """Each account's proceeds, cost, discounted gains, other gains and losses per financial year."""
-    gain, discounted = F.col("gain"), is_discounted("gain", "days_held", rules)
+    moves, gain, discounted = movements(trades), F.col("gain"), is_discounted("gain", "days_held", rules)
     return (
-        sales_and_gains(movements(trades), rules)
+        with_sale_rows(matched_gains(moves, rules), moves)
         .groupBy("account_id", "fy")
         .agg(
             F.count("sold").alias("sales"),
@@ -152,11 +152,15 @@ def carry_losses_forward(yearly: DataFrame) -> DataFrame:
 
 def boundary_sales(trades: DataFrame, rules: TaxRules) -> DataFrame:
     """The sales of 30 June and 1 July, with their own financial year and the other one that reports them."""
-    month_day = F.date_format("sell_date", "MM-dd")
+
+    def on_boundary(day: str) -> Column:
+        return (100 * F.month(day) + F.dayofmonth(day)).isin(630, 701)
+
+    moves = movements(trades)
+    gains = with_gains(match_sales(moves, rules=rules, sold_on=on_boundary), rules)
     return (
-        sales_and_gains(movements(trades), rules)
-        .where(month_day.isin("06-30", "07-01"))
-        .withColumn("also_in_fy", F.col("fy") + F.when(month_day == "06-30", 1).otherwise(-1))
+        with_sale_rows(gains, moves.where(on_boundary("date")))
+        .withColumn("also_in_fy", F.col("fy") + F.when(F.month("sell_date") == 6, 1).otherwise(-1))
         .groupBy(*HOLDING, "sell_note", "sell_date", "fy", "also_in_fy")
         .agg(*(money_sum(name).alias(name) for name in ("proceeds", "gain", "taxable_gain")))
     )

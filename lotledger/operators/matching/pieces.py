@@ -1,6 +1,6 @@
 """From ledger rows to matched pieces."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from lotledger.rules import STANDARD_RULES, TaxRules
 from lotledger.schemas import HOLDING
 from lotledger.storage import rereadable
 
+# Given the name of a date column, a condition on it.
+DayFilter = Callable[[str], Column]
+
 
 def movements(trades: DataFrame, **carried: ColumnOrName) -> DataFrame:
     """The purchases and sales of a ledger. Each ``carried`` column reappears on both sides of the pieces."""
@@ -42,10 +45,19 @@ def allocate(
 
 
 def match_sales(
-    moves: DataFrame, method: Method = HIGHEST_COST, rules: TaxRules = STANDARD_RULES, holdings: Groups | None = None
+    moves: DataFrame,
+    method: Method = HIGHEST_COST,
+    rules: TaxRules = STANDARD_RULES,
+    holdings: Groups | None = None,
+    sold_on: DayFilter | None = None,
 ) -> DataFrame:
-    """The matched pieces of :func:`allocate`: one row for each sale and lot it draws on."""
-    return match_sales_by_each(moves, [method], rules, holdings).drop("method")
+    """The matched pieces of :func:`allocate`: one row for each sale and lot it draws on.
+
+    ``sold_on`` picks the sales to return by their date. The others still use up their lots, but an ordinary holding
+    with none of the picked sales is not matched at all.
+    """
+    matches = _pieces(moves, [method], rules, holdings, remainders=False, sold_on=sold_on).drop("method")
+    return matches.where(sold_on("sell_date")) if sold_on else matches
 
 
 def match_sales_by_each(
@@ -66,13 +78,22 @@ def is_open() -> Column:
 
 
 def _pieces(
-    moves: DataFrame, methods: Sequence[Method], rules: TaxRules, holdings: Groups | None, remainders: bool
+    moves: DataFrame,
+    methods: Sequence[Method],
+    rules: TaxRules,
+    holdings: Groups | None,
+    *,
+    remainders: bool,
+    sold_on: DayFilter | None = None,
 ) -> DataFrame:
+    def ordinary(rows: DataFrame) -> DataFrame:
+        wanted = F.col("is_sale") & sold_on("date") if sold_on else None
+        return sweep(rows, HOLDING, methods, rules, remainders=remainders, only_groups_with=wanted)
+
     moves = moves.where("shares > 0")
     holdings = holdings or measure_groups(moves, HOLDING)
     if holdings.hot is None:
-        return sweep(moves, HOLDING, methods, rules, remainders=remainders)
+        return ordinary(moves)
     moves = rereadable(moves)
-    ordinary = sweep(holdings.other_rows(moves), HOLDING, methods, rules, remainders=remainders)
     large = allocate_large_holdings(holdings.hot_rows(moves), holdings, methods, rules, remainders=remainders)
-    return ordinary.unionByName(large)
+    return ordinary(holdings.other_rows(moves)).unionByName(large)

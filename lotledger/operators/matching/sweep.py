@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.matching import book, flow, greedy, optimal
@@ -31,11 +31,13 @@ def sweep(
     *,
     remainders: bool,
     balances: bool = False,
+    only_groups_with: Column | None = None,
 ) -> DataFrame:
     """Match the movements of each value of ``keys`` under each method, and return the pieces.
 
     With ``remainders``, what is left of a sale or a lot becomes a piece whose other side is null. With ``balances``,
-    ``sell_left`` and ``buy_left`` give the shares that the two trades had left after each piece.
+    ``sell_left`` and ``buy_left`` give the shares that the two trades had left after each piece. A group in which no
+    row meets the condition ``only_groups_with`` is left out before it reaches Python.
     """
     types = dict(moves.dtypes)
     carried = [name for name in types if name not in (*keys, "is_sale")]
@@ -55,10 +57,15 @@ def sweep(
         open_book=partial(Book, discount_after_days=rules.discount_after_days, taxed_part=Fraction(rules.taxed_part)),
         remainders=remainders,
     )
-    within_day = F.asc("is_sale") if rules.same_day else F.desc("is_sale")
+    in_time = ["date", F.asc("is_sale") if rules.same_day else F.desc("is_sale"), "price", "note"]
+    moves = moves.repartition(*keys)
+    if only_groups_with is not None:
+        # Ordered as the sweep is, so that the two share one sort.
+        group = Window.partitionBy(keys).orderBy(in_time)
+        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        moves = moves.withColumn("_wanted", F.max(only_groups_with).over(whole_group)).where("_wanted").drop("_wanted")
     return (
-        moves.repartition(*keys)
-        .sortWithinPartitions(*keys, "date", within_day, "price", "note")
+        moves.sortWithinPartitions(*keys, *in_time)
         .mapInArrow(match_partition, ", ".join(schema))
         .withColumn("method", F.get(F.lit([method.name for method in methods]), "method"))
     )

@@ -49,13 +49,13 @@ def report_movements(trades: DataFrame, rules: TaxRules) -> DataFrame:
 def year_lines(trades: DataFrame, year: TaxYear, rules: TaxRules) -> DataFrame:
     """The lines of one tax year, after replaying all earlier sales to learn which lots they left."""
     moves = report_movements(trades.where(F.col("trade_date") <= year.last_day), rules)
-    return detail_lines(moves, match_sales(moves, rules=rules), year, rules)
+    return detail_lines(moves, match_sales(moves, rules=rules, sold_on=year.covers), year, rules)
 
 
 def detail_lines(moves: DataFrame, matches: DataFrame, year: TaxYear, rules: TaxRules) -> DataFrame:
-    """One line for each sale of the year and one for each lot that it used."""
+    """One line for each sale of the year and one for each of those sales' ``matches``."""
     sales = sale_lines(moves.where(F.col("is_sale") & year.covers("date")))
-    return sales.unionByName(lot_lines(matches.where(year.covers("sell_date")), rules))
+    return sales.unionByName(lot_lines(matches, rules))
 
 
 def sale_lines(sales: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ def match_lots_by_price(
 ) -> DataFrame:
     """Match one tax year's sales, dearest sale first, to the dearest lots, ignoring the sales of other years."""
     window = rules.tax_year(year)
-    moves = movements(Warehouse(spark, data_dir, warehouse).trades(until=window.last_day))
-    return lots.as_allocations(match_sales(lots.for_year_alone(moves, window), DEAREST_SALE_FIRST, rules))
+    trades = Warehouse(spark, data_dir, warehouse).trades(until=window.last_day)
+    moves = lots.for_year_alone(movements(trades), window)
+    return lots.as_allocations(match_sales(moves, DEAREST_SALE_FIRST, rules, sold_on=window.covers))
 
 
 def match_lots_fifo(

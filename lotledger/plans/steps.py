@@ -53,7 +53,7 @@ def match_against_lodged(store: Warehouse, moves: DataFrame, year: TaxYear, rule
     """Match one year's sales to what the allocations of earlier years left of each purchase."""
     moves = lots.for_year_alone(moves, year)
     opening = lots.after_allocations(moves, lodged_allocations(store, rules, before=year))
-    return match_sales(opening, rules=rules, holdings=measure_groups(moves, HOLDING))
+    return match_sales(opening, rules=rules, holdings=measure_groups(moves, HOLDING), sold_on=year.covers)
 
 
 def write_report(report: Report, rows: DataFrame, trades: DataFrame, order: Order) -> DataFrame:

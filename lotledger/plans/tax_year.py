@@ -77,7 +77,7 @@ def tax_year_run_stateless(
     trades = store.table(ONE_OFF_TRADES).replace(first_versions(accepted(parsed)))
 
     moves = lots.for_year_alone(reports.report_movements(trades, rules), window)
-    matches = materialise(match_sales(moves, DEAREST_SALE_FIRST, rules))
+    matches = materialise(match_sales(moves, DEAREST_SALE_FIRST, rules, sold_on=window.covers))
     store.table(ONE_OFF_ALLOCATIONS).replace(matches)
 
     lines = reports.detail_lines(moves, matches, window, rules)
@@ -125,7 +125,7 @@ def tax_years_backfill(
         window = TaxYear.july_to_june(fy)
         moves = lots.for_year_alone(movements(store.trades(until=window.last_day)), window)
         opening = lots.after_allocations(moves, allocations.read().where(F.col("fy") < fy))
-        allocations.replace_partition(fy, match_sales(opening, rules=rules, holdings=holdings))
+        allocations.replace_partition(fy, match_sales(opening, rules=rules, holdings=holdings, sold_on=window.covers))
     return allocations.read()
 
 
