@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from lotledger import storage
 from lotledger.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Inbox:
@@ -78,7 +80,9 @@ class StreamJob:
         After a stop the last batch may be handed over again, so handling it must be safe to repeat.
         """
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
+        with _state_sized_to_cluster(self.spark):
+            query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -94,3 +98,20 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
     nullable = ", ".join(f"{name} {kind}" for name, kind in stream.dtypes)
     return stream.mapInArrow(distinct_within_batches, nullable).dropDuplicates()
+
+
+@contextmanager
+def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Streams started within get one partition per core, unless the session names a number.
+
+    Partitions of state are never coalesced and each commits files in every batch, so Spark's default of 200 suits
+    neither a small cluster nor a large one. A stream copies the session's settings when it starts.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -93,3 +93,13 @@ def test_a_confirmation_waits_for_its_trade_and_follows_later_entries(spark, tmp
     assert confirmed_after([], [entry(5, "2019-01-01")]) == []
     assert confirmed_after([trade("AAA", "2018-12-01", 1, 1, 7)], [entry(5, "2019-01-01")]) == [(5, 1, True)]
     assert confirmed_after([], [entry(2, "2024-01-01")]) == [(2, 2, False)]
+
+
+def test_state_gets_a_partition_per_core_unless_the_session_names_a_number(spark, tmp_path, warehouse):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    data_dir = write_tables(tmp_path, trades=[trade("AAA", "2021-02-01", 10, 2, 1)])
+    assert rows(ledger.stream_positions(session, data_dir, warehouse=warehouse), "position") == [(10,)]
+    partitions = list(Path(warehouse, "streams/positions/checkpoint/state/0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
