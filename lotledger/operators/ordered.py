@@ -95,12 +95,12 @@ def with_neighbours(rows: DataFrame, groups: Groups, order: Order, name: str) ->
     )
 
 
-def with_surrogate_ids(rows: DataFrame, order: Order, name: str, stored: DataFrame) -> DataFrame:
-    """Give all rows ids without gaps, in ``order``, continuing from the largest ``name`` in ``stored``.
+def with_surrogate_ids(rows: DataFrame, order: Order, name: str, stored: DataFrame | None = None) -> DataFrame:
+    """Give all rows ids without gaps, in ``order``, from 1 or after the largest ``name`` in ``stored``.
 
     The rows are range-sorted and numbered within each partition. Only the size of each partition is collected.
     """
-    last_id = stored.agg(F.max(name)).first()[0] or 0
+    last_id = 0 if stored is None else stored.agg(F.max(name)).first()[0] or 0
     ranged = materialise(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, POSITION_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())

@@ -1,9 +1,12 @@
 """Folders on the cluster's shared storage, and intermediate results kept there."""
 
+import functools
+import gc
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -11,6 +14,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made within the innermost `scratch_scope` of this thread.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 class FileDetails(NamedTuple):
     """A file's name and age. ``path`` has the form in which Spark's file sources report it."""
@@ -40,13 +46,56 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read them from there.
 
     The result survives the loss of executors, and later steps get column pruning and its true size. The table is
-    removed when the application ends.
+    removed at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
+    """
+    return _store(rows, _scope.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialised within a ``with`` block when it ends."""
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def stores_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of a DataFrame materialise its result, and remove the tables that it needed on the way."""
+
+    @functools.wraps(step)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        callers_scope = _scope.get()
+        with scratch_scope(rows.sparkSession):
+            return _store(step(rows, *args, **options), callers_scope)
+
+    return run
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Have executors free the disk that finished shuffles still take, ahead of another large step.
+
+    Spark removes a shuffle's files once its plan has been garbage-collected, which it otherwise forces only every
+    half hour.
     """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
+    if scope is not None:
+        scope.append(folder)
     rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if scope is None:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
