@@ -19,7 +19,7 @@ from lotledger.operators.rows import union_all
 from lotledger.operators.skew import join_salted, measure_groups
 from lotledger.rules import TaxRules, TaxYear
 from lotledger.schemas import HOLDING
-from lotledger.storage import materialise, rereadable
+from lotledger.storage import materialise, materialise
 
 SIDES = ("sell", "buy")
 
@@ -43,7 +43,7 @@ def for_year(lodged: DataFrame, trades: DataFrame, year: TaxYear) -> DataFrame:
 
 def year_gains(lodged: DataFrame, trades: DataFrame, year: TaxYear, rules: TaxRules) -> DataFrame:
     """A year's lot lines from its allocations, with the sale's date and price as they were lodged."""
-    lodged = rereadable(lodged)
+    lodged = materialise(lodged)
     lots = _one_side(report_movements(trades, rules).where("shares > 0"), "buy")
     priced = join_salted(for_year(lodged, trades, year), lots, measure_groups(lodged, [*HOLDING, "buy_note"]))
     return with_gains(priced, rules).select(
@@ -63,7 +63,7 @@ def year_gains(lodged: DataFrame, trades: DataFrame, year: TaxYear, rules: TaxRu
 
 def versus_matched(lodged: DataFrame, trades: DataFrame, rules: TaxRules) -> DataFrame:
     """Per account and year, the taxable gain of the lodged sales as lodged and as highest-cost matching has it."""
-    lodged, moves = rereadable(lodged), movements(trades)
+    lodged, moves = materialise(lodged), movements(trades)
     named = lodged.select(*HOLDING, "sell_note", "buy_note", F.abs("quantity").alias("quantity"))
     for side in SIDES:
         named = join_salted(named, _one_side(moves, side), measure_groups(lodged, [*HOLDING, f"{side}_note"]))

@@ -10,7 +10,8 @@ class Book:
     """The movements of some whole holdings, and the shares that each has left.
 
     ``holdings`` lists the row numbers of each holding. Its rows are in time order, so a sale may use exactly the lots
-    that come before it.
+    that come before it. A method that sorts shares into grades by their price notes in ``top_grade`` the rows that have
+    shares in the dearest grade.
     """
 
     def __init__(self, rows: pa.RecordBatch, holdings: list[range], discount_after_days: int, taxed_part: Fraction):
@@ -22,6 +23,7 @@ class Book:
         self.price = _unscaled(rows["price"])
         self.note = rows["note"].to_numpy()
         self.left = rows["shares"].to_numpy().tolist()
+        self.top_grade: set[int] = set()
         self._taken: list[int] = []
 
     def take(self, sale: int, lot: int, quantity: int | None = None) -> None:

@@ -9,52 +9,56 @@ The draws are found in one of two ways.
 * If all sales rank the lots alike, the ranking is cut into *bands* of equally many lots. A day's sales reach a band
   only with the need that all better bands together could not meet, and that follows from daily totals alone. So each
   band is matched by a task of its own, against one row per day.
-* Otherwise the choices depend on each other too closely to be made apart. But trades with the same side, day and
-  price are interchangeable, so only their totals, the *levels*, are matched. The number of levels is limited by the
-  calendar and the prices quoted, not by the number of trades.
+* Otherwise each choice depends on all before it. Trades with the same side, day and price are interchangeable, so
+  they are summed to *levels*. One task per holding then makes the choices from a bounded outline of those, which Spark
+  draws anew in each round (see :mod:`lotledger.operators.matching.bundles`).
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.operators.matching.methods import Method, lots_by_cost, sales_by_date
-from lotledger.operators.matching.sweep import sweep
-from lotledger.operators.ordered import Cuts, Order, sort_key, with_running_sums
+from lotledger.operators.matching.bundles import match_outline
+from lotledger.operators.matching.methods import Method, lots_by_cost
+from lotledger.operators.matching.sweep import book_under, sweep
+from lotledger.operators.ordered import BLOCK, Order, filled_forward, in_blocks, running_sums
 from lotledger.operators.rows import union_all
-from lotledger.operators.skew import Groups
+from lotledger.operators.skew import rows_per_task
 from lotledger.rules import TaxRules
 from lotledger.schemas import HOLDING
-from lotledger.storage import materialise
+from lotledger.storage import materialise, stores_result
 
+ROUND_COLUMNS = "quantity bigint, sale_end bigint, lot_end bigint, place bigint, used bigint"
 
+
+@stores_result
 def allocate_large_holdings(
-    moves: DataFrame, holdings: Groups, methods: Sequence[Method], rules: TaxRules, *, remainders: bool
+    moves: DataFrame, methods: Sequence[Method], rules: TaxRules, *, remainders: bool
 ) -> DataFrame:
     """The pieces that :func:`sweep` would give for the movements of hot holdings."""
     moves = materialise(moves)
     sales, lots = moves.where("is_sale"), moves.where("NOT is_sale")
-    sale_line = _stretches(with_running_sums(sales, holdings, sales_by_date(), end="shares"), "sell")
+    sale_lines = {order: _share_line(sales, order(), "sell") for order in {method.sale_order for method in methods}}
     draw_columns = [*HOLDING, *(f"buy_{name}" for name in _details(moves)), "quantity", "end"]
 
     def pieces(method: Method) -> DataFrame:
         find_draws = _draws_by_bands if method.lot_order else _draws_by_levels
-        draws = find_draws(sales, lots, holdings, method, rules).select(draw_columns)
+        draws, sale_line = find_draws(sales, lots, method, rules).select(draw_columns), sale_lines[method.sale_order]
         if not remainders:
-            return _overlay(sale_line, draws.where("end IS NOT NULL AND buy_note IS NOT NULL"), holdings)
+            return _overlay(sale_line, draws.where("end IS NOT NULL AND buy_note IS NOT NULL"))
         draws = materialise(draws)
-        return union_all([_overlay(sale_line, draws.where("end IS NOT NULL"), holdings), draws.where("end IS NULL")])
+        return union_all([_overlay(sale_line, draws.where("end IS NOT NULL")), draws.where("end IS NULL")])
 
     return union_all(pieces(method).drop("end").withColumn("method", F.lit(method.name)) for method in methods)
 
 
-def _draws_by_bands(sales: DataFrame, lots: DataFrame, holdings: Groups, method: Method, rules: TaxRules) -> DataFrame:
+def _draws_by_bands(sales: DataFrame, lots: DataFrame, method: Method, rules: TaxRules) -> DataFrame:
     """Draws with their ``end`` on the sale line. A shortfall has no lot, and an unsold remainder has no ``end``."""
-    cuts = Cuts.find(lots, holdings, method.lot_order())
-    lots = cuts.place(lots, band=sort_key(method.lot_order())).fillna({"band": 0})
-    as_sale = {"is_sale": F.lit(True), "price": F.lit(0), "note": F.lit(0)}
-    needs = _daily_needs(sales, lots, cuts, rules).withColumns(as_sale)
+    lots = in_blocks(lots, HOLDING, method.lot_order()).withColumnRenamed(BLOCK, "band")
+    as_sale = {"is_sale": F.lit(True), "price": F.lit(0).cast(lots.schema["price"].dataType), "note": F.lit(0)}
+    needs = _daily_needs(sales, lots, rules).withColumns(as_sale)
     return (
         sweep(union_all([lots, needs]), [*HOLDING, "band"], [method], rules, remainders=True, balances=True)
         .where("buy_note IS NOT NULL OR sell_is_shortfall")
@@ -62,7 +66,7 @@ def _draws_by_bands(sales: DataFrame, lots: DataFrame, holdings: Groups, method:
     )
 
 
-def _daily_needs(sales: DataFrame, lots: DataFrame, cuts: Cuts, rules: TaxRules) -> DataFrame:
+def _daily_needs(sales: DataFrame, lots: DataFrame, rules: TaxRules) -> DataFrame:
     """For each band and day, the ``shares`` that the better bands leave unmet, and their ``end`` on the sale line.
 
     Take the running total of shares sold less shares bought in the better bands. Its highest value so far is all that
@@ -76,21 +80,21 @@ def _daily_needs(sales: DataFrame, lots: DataFrame, cuts: Cuts, rules: TaxRules)
         .groupBy(*HOLDING, "date", "band")
         .agg(F.sum("excess").alias("excess"))
     )
-    band_counts = cuts.table.select(*HOLDING, (F.size("cuts") + 1).alias("bands"))
+    bands = lots.groupBy(HOLDING).agg(F.min("band").alias("first_band"), (F.max("band") + 1).alias("past_bands"))
 
     # Sales count as band -1. A day's total up to one band holds for every band up to the next that bought that day.
     day = Window.partitionBy(*HOLDING, "date").orderBy("band")
     ahead_of_band = (
-        daily.join(band_counts, HOLDING, "left")
-        .fillna({"bands": 1})
+        daily.join(bands, HOLDING, "left")
+        .fillna(0, ["first_band", "past_bands"])
         .withColumns(
             {
                 "sold": F.greatest(F.first("excess").over(day), F.lit(0)),
                 "excess": F.sum("excess").over(day),
-                "next_band": F.coalesce(F.lead("band").over(day), "bands"),
+                "next_band": F.coalesce(F.lead("band").over(day), "past_bands"),
             }
         )
-        .withColumn("band", F.explode(F.sequence(F.col("band") + 1, "next_band")))
+        .withColumn("band", F.explode(F.sequence(F.greatest(F.col("band") + 1, "first_band"), "next_band")))
     )
     band = Window.partitionBy(*HOLDING, "band").orderBy("date")
     return (
@@ -98,50 +102,76 @@ def _daily_needs(sales: DataFrame, lots: DataFrame, cuts: Cuts, rules: TaxRules)
         .withColumn("unmet", F.greatest(F.max("excess").over(band), F.lit(0)))
         .withColumn("shares", F.col("unmet") - F.lag("unmet", default=0).over(band))
         .where("shares > 0")
-        .select(*HOLDING, "band", "date", "shares", "end", (F.col("band") == F.col("bands")).alias("is_shortfall"))
+        .selectExpr(*HOLDING, "band", "date", "shares", "end", "band = past_bands AS is_shortfall")
     )
 
 
-def _draws_by_levels(sales: DataFrame, lots: DataFrame, holdings: Groups, method: Method, rules: TaxRules) -> DataFrame:
+def _draws_by_levels(sales: DataFrame, lots: DataFrame, method: Method, rules: TaxRules) -> DataFrame:
     """Draws as from :func:`_draws_by_bands`. A share line of the lots turns matched levels back into single lots."""
-    sale_levels, lot_levels = _levels(sales, sales_by_date()), _levels(lots, lots_by_cost())
-    pieces = materialise(
-        sweep(sale_levels.unionByName(lot_levels), HOLDING, [method], rules, remainders=True, balances=True).select(
-            *HOLDING,
-            "quantity",
-            (F.col("buy_end") - F.col("buy_left")).alias("lot_end"),
-            (F.col("sell_end") - F.col("sell_left")).alias("sale_end"),
-        )
-    )
-    lot_line = _stretches(with_running_sums(lots, holdings, lots_by_cost(), end="shares"), "buy")
-    draws = _overlay(lot_line, pieces.where("lot_end IS NOT NULL").withColumn("end", F.col("lot_end")), holdings)
+    lot_order = [F.col("date"), *lots_by_cost()]
+    # Lots take the places below those of the sales.
+    lot_levels = _levels(lots, lot_order).withColumn("place", F.col("place") - (1 << 61))
+    pieces = _match_levels(lot_levels.unionByName(_levels(sales, method.sale_order())), method, rules)
+    drawn = pieces.where("lot_end IS NOT NULL").withColumn("end", F.col("lot_end"))
+    draws = _overlay(_share_line(lots, lot_order, "buy"), drawn)
     draws = draws.withColumn("end", F.col("sale_end") - (F.col("lot_end") - F.col("end")))
     return union_all([draws, pieces.where("lot_end IS NULL").withColumn("end", F.col("sale_end"))])
 
 
 def _levels(moves: DataFrame, order: Order) -> DataFrame:
-    """One side's totals per day and price, each with its ``end`` on the share line of that order."""
+    """One side's totals per day and price, each with its ``place`` in that order and its stretch of the share line."""
     level = [*HOLDING, "is_sale", "date", "price"]
-    totals = moves.groupBy(level).agg(F.min("note").alias("note"), F.sum("shares").alias("shares"))
-    return with_running_sums(totals, Groups(HOLDING), order, end="shares")
+    totals = materialise(moves.groupBy(level).agg(F.min("note").alias("note"), F.sum("shares").alias("shares")))
+    lined_up = running_sums(in_blocks(totals, HOLDING, order), HOLDING, order, place=F.lit(1), end="shares")
+    return lined_up.selectExpr(*level, "note", "place", "end - shares AS start", "end")
+
+
+@stores_result
+def _match_levels(levels: DataFrame, method: Method, rules: TaxRules) -> DataFrame:
+    """Pieces with their ``sale_end`` and ``lot_end``, from as many rounds as the largest holding needs."""
+    levels, pile = materialise(levels), [*HOLDING, "is_sale", "date"]
+    room = max(1, rows_per_task(levels.sparkSession) // 2)
+    bounds = F.min("place").alias("pile_first"), (F.max("place") + 1).alias("pile_stop"), F.max("end").alias("pile_end")
+    piles = materialise(levels.groupBy(pile).agg(*bounds))
+    one_round = partial(
+        match_outline,
+        keys=HOLDING,
+        open_book=book_under(rules),
+        choose=method.choose,
+        choose_roughly=method.choose_roughly,
+        same_day=rules.same_day,
+        room=room,
+    )
+    schema = f"{levels.select(HOLDING).schema.toDDL()}, {ROUND_COLUMNS}"
+
+    spacing = F.ceil(F.sum(F.col("pile_stop") - F.col("pile_first")).over(Window.partitionBy(HOLDING)) / room)
+    evenly = F.explode(F.sequence("pile_first", F.col("pile_stop") - 1, "spacing")).alias("place")
+    marks, rounds = piles.withColumn("spacing", spacing).select(*HOLDING, evenly, F.expr("0L AS used")), []
+    while True:
+        outlines = levels.drop("end").join(marks, [*HOLDING, "place"]).join(piles, pile)
+        found = materialise(outlines.groupBy(HOLDING).applyInArrow(lambda outline: one_round(outline), schema))
+        marks = found.where("place IS NOT NULL").select(marks.columns)
+        rounds.append(found)
+        if marks.isEmpty():
+            return union_all(rounds).where("place IS NULL").drop("place", "used")
 
 
 def _details(moves: DataFrame) -> list[str]:
-    return [name for name in moves.columns if name not in (*HOLDING, "is_sale", "end")]
+    return [name for name in moves.columns if name not in (*HOLDING, "is_sale")]
 
 
-def _stretches(moves: DataFrame, side: str) -> DataFrame:
-    """Movements on a share line, with their columns named as on that side of a piece."""
+def _share_line(moves: DataFrame, order: Order, side: str) -> DataFrame:
+    """Movements as stretches of a share line, with their columns named as on that side of a piece."""
     details = (F.col(name).alias(f"{side}_{name}") for name in _details(moves))
-    return moves.select(*HOLDING, *details, F.col("shares").alias("quantity"), "end")
+    lined_up = running_sums(in_blocks(moves, HOLDING, order), HOLDING, order, end="shares")
+    return lined_up.select(*HOLDING, *details, F.col("shares").alias("quantity"), "end")
 
 
-def _overlay(first: DataFrame, second: DataFrame, holdings: Groups) -> DataFrame:
+def _overlay(first: DataFrame, second: DataFrame) -> DataFrame:
     """The overlaps of two sets of stretches on one share line, each with the other columns of both.
 
     A stretch is the ``quantity`` of shares before its ``end``. An overlap begins where a stretch of either set begins,
-    and its partner is the latest stretch of the other set to have begun, so no pairs are ever compared. The line is cut
-    into blocks, and a stretch that crosses a cut is repeated beyond it to serve as a partner there.
+    and its partner is the latest stretch of the other set to have begun, so no pairs are ever compared.
     """
 
     def packed(stretches: DataFrame, name: str) -> DataFrame:
@@ -151,14 +181,9 @@ def _overlay(first: DataFrame, second: DataFrame, holdings: Groups) -> DataFrame
     sets = {"first": first, "second": second}
     merged = materialise(union_all(packed(stretches, name) for name, stretches in sets.items()))
     others = [f"{name}.{column}" for name in sets for column in merged.schema[name].dataType.names if column != "end"]
-    so_far = Window.partitionBy(*HOLDING, "block").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.least("first.end", "second.end")
+    order, end = ["start", F.isnull("first")], F.least("first.end", "second.end")
     return (
-        Cuts.find(merged, holdings, ["start"])
-        .place(merged, own_block=F.col("start"), last_block=F.coalesce("first.end", "second.end") - 1)
-        .fillna(0, ["own_block", "last_block"])
-        .withColumn("block", F.explode(F.sequence("own_block", "last_block")))
-        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in sets})
-        .where("block = own_block AND first.end > start AND second.end > start")
+        filled_forward(in_blocks(merged, HOLDING, order), HOLDING, order, *sets)
+        .where("first.end > start AND second.end > start")
         .select(*HOLDING, *others, (end - F.col("start")).alias("quantity"), end.alias("end"))
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotledger.operators.matching import greedy, optimal
+from lotledger.operators.matching import bundles, greedy, optimal
 from lotledger.operators.matching.book import Book
 from lotledger.operators.ordered import latest_first
 
@@ -21,6 +21,11 @@ def sales_by_price(date: str = "date", price: str = "price", note: str = "note")
     return [-F.col(price), latest_first(date), F.col(note)]
 
 
+def dearest_sales_of_each_day() -> list[Column]:
+    """Earliest sale first, then dearest, then lowest note."""
+    return [F.col("date"), -F.col("price"), F.col("note")]
+
+
 def lots_by_cost(date: str = "date", price: str = "price", note: str = "note") -> list[Column]:
     """Dearest lot first, then latest, then highest note."""
     return [-F.col(price), latest_first(date), F.bitwise_not(note)]
@@ -44,16 +49,27 @@ class Method:
         name: What results call it.
         choose: Matches the holdings that one task has in hand.
         lot_order: The order of the lots, if it is the same for every sale and sales choose in date order.
+        sale_order: The sales by day, and within a day in the order in which they are served.
+        choose_roughly: One round of matching a very large holding, if there is no ``lot_order`` to divide it by.
     """
 
     name: str
     choose: Callable[[Book], None]
     lot_order: Callable[[], list[Column]] | None = None
+    sale_order: Callable[[], list[Column]] = sales_by_date
+    choose_roughly: bundles.Round = bundles.settle_first_choices
 
 
 HIGHEST_COST = Method("highest_cost", greedy.dearest_lots, lots_by_cost)
 FIFO = Method("fifo", greedy.oldest_lots, oldest_lots_first)
 LIFO = Method("lifo", greedy.newest_lots, newest_lots_first)
 LOWEST_TAX = Method("lowest_tax", greedy.least_taxed_lots)
-DEAREST_SALE_FIRST = Method("dearest_sale_first", greedy.dearest_lots_to_dearest_sales)
-LOWEST_TOTAL_TAX = Method("lowest_total_tax", optimal.least_taxed_assignment)
+DEAREST_SALE_FIRST = Method(
+    "dearest_sale_first", greedy.dearest_lots_to_dearest_sales, sale_order=dearest_sales_of_each_day
+)
+LOWEST_TOTAL_TAX = Method(
+    "lowest_total_tax",
+    optimal.least_taxed_assignment,
+    sale_order=dearest_sales_of_each_day,
+    choose_roughly=bundles.close_in_on_margins,
+)

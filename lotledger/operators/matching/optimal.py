@@ -35,7 +35,7 @@ def least_taxed_assignment(book: Book) -> None:
         for members in (*sale_days, *ages.values()):
             members.sort(key=lambda member: -price[member[0]])
         if sale_days:
-            for pair, quantity in _cheapest_pairs(sale_days, ages, price, *book.taxed_part.as_integer_ratio()).items():
+            for pair, quantity in _cheapest_pairs(book, sale_days, ages, price).items():
                 book.take(*pair, quantity)
 
 
@@ -56,8 +56,9 @@ def _sale_days_and_ages(book: Book, rows: range, day: list[int]) -> tuple[list[P
     return list(sales_on.values()), ages
 
 
-def _cheapest_pairs(days: list[Portion], ages: dict[Age, Portion], price: list[int], taxed: int, whole: int) -> Counter:
-    """Shares by (sale, lot), where ``taxed / whole`` of a discounted gain counts. Portions must be dearest first."""
+def _cheapest_pairs(book: Book, days: list[Portion], ages: dict[Age, Portion], price: list[int]) -> Counter:
+    """Shares by (sale, lot). Portions must be dearest first."""
+    taxed, whole = book.taxed_part.as_integer_ratio()
 
     def tiers(members: Portion, weight: int) -> list[tuple[int, int]]:
         return [(shares, -weight * price[row]) for row, shares in members]
@@ -82,6 +83,8 @@ def _cheapest_pairs(days: list[Portion], ages: dict[Age, Portion], price: list[i
             joining[discount[age[1]]] += _between(lots, undiscounted[age].flow, used[age].flow)
     for sales, claim, need in zip(days, claims, needs):
         leaving[claim.tail], leaving[claim.head] = _between(sales, 0, claim.flow), _between(sales, claim.flow, need)
+    for portion in (*(joining[node] for node in full_rate), *(leaving[node] for node in discount)):
+        book.top_grade.update(row for row, _ in portion)
     return _pairs(full_rate, joining, leaving) + _pairs(discount, joining, leaving)
 
 

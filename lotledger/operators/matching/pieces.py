@@ -13,7 +13,6 @@ from lotledger.operators.matching.sweep import sweep
 from lotledger.operators.skew import Groups, measure_groups
 from lotledger.rules import STANDARD_RULES, TaxRules
 from lotledger.schemas import HOLDING
-from lotledger.storage import rereadable
 
 # Given the name of a date column, a condition on it.
 DayFilter = Callable[[str], Column]
@@ -90,10 +89,8 @@ def _pieces(
         wanted = F.col("is_sale") & sold_on("date") if sold_on else None
         return sweep(rows, HOLDING, methods, rules, remainders=remainders, only_groups_with=wanted)
 
-    moves = moves.where("shares > 0")
     holdings = holdings or measure_groups(moves, HOLDING)
     if holdings.hot is None:
-        return ordinary(moves)
-    moves = rereadable(moves)
-    large = allocate_large_holdings(holdings.hot_rows(moves), holdings, methods, rules, remainders=remainders)
-    return ordinary(holdings.other_rows(moves)).unionByName(large)
+        return ordinary(moves.where("shares > 0"))
+    hot, others = (rows.where("shares > 0") for rows in holdings.split(moves))
+    return ordinary(others).unionByName(allocate_large_holdings(hot, methods, rules, remainders=remainders))

@@ -13,13 +13,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.operators.matching import book, flow, greedy, optimal
+from lotledger.operators.matching import book, bundles, flow, greedy, optimal
 from lotledger.operators.matching.book import Book
 from lotledger.operators.matching.methods import Method
 from lotledger.rules import TaxRules
 
 # The code that runs inside tasks travels with them, so executors do not need this package installed.
-for module in (book, flow, greedy, optimal, sys.modules[__name__]):
+for module in (book, bundles, flow, greedy, optimal, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(module)
 
 
@@ -54,7 +54,7 @@ def sweep(
         carried=carried,
         numbers=numbers,
         choices=[method.choose for method in methods],
-        open_book=partial(Book, discount_after_days=rules.discount_after_days, taxed_part=Fraction(rules.taxed_part)),
+        open_book=book_under(rules),
         remainders=remainders,
     )
     in_time = ["date", F.asc("is_sale") if rules.same_day else F.desc("is_sale"), "price", "note"]
@@ -71,6 +71,11 @@ def sweep(
     )
 
 
+def book_under(rules: TaxRules) -> Callable[[pa.RecordBatch, list[range]], Book]:
+    """Opens books with these rules, in a form that can travel to a task."""
+    return partial(Book, discount_after_days=rules.discount_after_days, taxed_part=Fraction(rules.taxed_part))
+
+
 def _match_partition(
     batches: Iterator[pa.RecordBatch],
     keys: list[str],

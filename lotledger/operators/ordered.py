@@ -8,22 +8,27 @@ An ``order`` is a list of expressions that all ascend and together tell a group'
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.functions.columns import ColumnOrName, as_column
 from lotledger.operators.rows import evaluated_once
-from lotledger.operators.skew import SAMPLE_SEED, SAMPLED_ROWS, Groups
-from lotledger.storage import materialise, rereadable
+from lotledger.operators.skew import Groups, rows_per_task
+from lotledger.storage import cached, materialise
 
 Order = Sequence[ColumnOrName]
 
 BLOCK = "_block"
 
+# Ranges are cut from a sample, so they aim at half a task.
+BLOCKS_PER_TASK = 2
+MIN_ROWS_PER_BLOCK = 32
+
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 POSITION_BITS = 33
 
@@ -50,105 +55,62 @@ def with_row_number(
 
 def with_running_sums(rows: DataFrame, groups: Groups, order: Order, **amounts: ColumnOrName) -> DataFrame:
     """Sum each amount over the rows of the group up to and including the current one."""
-    if groups.hot is None:
-        so_far = Window.partitionBy(groups.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-
-    rows, block_key = with_blocks(rows, groups, order), [*groups.keys, BLOCK]
-    before = {name: f"_before_{name}" for name in amounts}
-    earlier_blocks = Window.partitionBy(groups.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.where(F.col(BLOCK).isNotNull())
-        .groupBy(block_key)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*block_key, *(F.sum(name).over(earlier_blocks).alias(before[name]) for name in amounts))
-    )
-    return (
-        with_running_sums(rows, Groups(block_key), order, **amounts)
-        .join(F.broadcast(carried), block_key, "left")
-        .withColumns({name: F.zeroifnull(before[name]) + F.col(name) for name in amounts})
-        .drop(BLOCK, *before.values())
-    )
+    return _whole_or_in_blocks(rows, groups, order, lambda rows: running_sums(rows, groups.keys, order, **amounts))
 
 
 def with_neighbours(rows: DataFrame, groups: Groups, order: Order, name: str) -> DataFrame:
     """Add ``previous_<name>`` and ``next_<name>``: a never-null column's values in the two adjacent rows."""
-    previous, following = f"previous_{name}", f"next_{name}"
-    if groups.hot is None:
-        group = Window.partitionBy(groups.keys).orderBy(*order)
-        return rows.withColumns({previous: F.lag(name).over(group), following: F.lead(name).over(group)})
-
-    rows, block_key = with_blocks(rows, groups, order), [*groups.keys, BLOCK]
-    blocks = Window.partitionBy(groups.keys).orderBy(BLOCK)
-    edges = (
-        rows.where(F.col(BLOCK).isNotNull())
-        .groupBy(block_key)
-        .agg(F.min_by(name, sort_key(order)).alias("_first"), F.max_by(name, sort_key(order)).alias("_last"))
-        .select(*block_key, F.lag("_last").over(blocks).alias("_before"), F.lead("_first").over(blocks).alias("_after"))
-    )
-    block = Window.partitionBy(block_key).orderBy(*order)
-    return (
-        rows.withColumns({previous: F.lag(name).over(block), following: F.lead(name).over(block)})
-        .join(F.broadcast(edges), block_key, "left")
-        .withColumns({previous: F.coalesce(previous, "_before"), following: F.coalesce(following, "_after")})
-        .drop(BLOCK, "_before", "_after")
-    )
+    return _whole_or_in_blocks(rows, groups, order, lambda rows: _neighbours(rows, groups.keys, order, name))
 
 
-def with_surrogate_ids(rows: DataFrame, order: Order, name: str, stored: DataFrame | None = None) -> DataFrame:
-    """Give all rows ids without gaps, in ``order``, from 1 or after the largest ``name`` in ``stored``.
+def in_blocks(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
+    """Cut rows that are cheap to scan into ranges that fit a task, and number the ranges in ``BLOCK``.
 
-    The rows are range-sorted and numbered within each partition. Only the size of each partition is collected.
+    The numbers rise along the keys and the order. The result is stored, so that every reading sees the same blocks.
     """
-    last_id = 0 if stored is None else stored.agg(F.max(name)).first()[0] or 0
-    ranged = materialise(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, POSITION_BITS).cast("int")
-    sizes = dict(ranged.groupBy(partition).count().collect())
-    first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=last_id + 1)
-    first_id = F.get(F.from_json(F.lit(json.dumps(list(first_ids))), "array<bigint>"), partition)
-    return ranged.withColumn(name, first_id + F.col(name).bitwiseAND((1 << POSITION_BITS) - 1))
+    size = max(MIN_ROWS_PER_BLOCK, rows_per_task(rows.sparkSession) // BLOCKS_PER_TASK)
+    ranged = rows.repartitionByRange(max(1, math.ceil(rows.count() / size)), *keys, *order)
+    return materialise(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """Where hot groups are cut into blocks: ``table`` has a row per group, with its sorted array of ``cuts``.
+def running_sums(rows: DataFrame, keys: list[str], order: Order, **amounts: ColumnOrName) -> DataFrame:
+    """:func:`with_running_sums` for rows whose groups are all small, or that are all :func:`in_blocks`."""
+    so_far = _within_block(rows, keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    if BLOCK not in rows.columns:
+        return rows.withColumns(sums)
+    totals = rows.groupBy(*keys, BLOCK).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    before = F.struct(*(F.zeroifnull(F.sum(name).over(_earlier_blocks(keys))).alias(name) for name in amounts))
+    carried = rows.join(totals.select(*keys, BLOCK, before.alias("_before")), [*keys, BLOCK])
+    return carried.withColumns({name: F.col("_before")[name] + total for name, total in sums.items()}).drop("_before")
 
-    The cuts are evenly spaced rows of a sample, so blocks are of similar size however the values are distributed.
-    There is about one cut per part of a hot group, which bounds the table.
-    """
 
-    keys: list[str]
-    table: DataFrame
-    most: int
-
-    @classmethod
-    def find(cls, rows: DataFrame, groups: Groups, order: Order) -> "Cuts":
-        """Sample the rows and fix the cuts, so that every later reading sees the same blocks."""
-        spacing = min(SAMPLED_ROWS, groups.rows_per_part)
-        sample = groups.hot_rows(rows.sample(spacing / groups.rows_per_part, SAMPLE_SEED))
-        position = F.row_number().over(Window.partitionBy(groups.keys).orderBy(*order))
-        found = (
-            sample.select(*groups.keys, sort_key(order).alias("cut"), position.alias("position"))
-            .where(F.col("position") % spacing == 0)
-            .groupBy(groups.keys)
-            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-            .toArrow()
-        )
-        table = F.broadcast(rows.sparkSession.createDataFrame(found))
-        return cls(groups.keys, table, max(map(len, found["cuts"]), default=0))
+def filled_forward(blocks: DataFrame, keys: list[str], order: Order, *names: str) -> DataFrame:
+    """Give the named columns of rows :func:`in_blocks` the last value so far that is not null."""
+    lasts = (F.max_by(name, F.when(F.isnotnull(name), sort_key(order))).alias(name) for name in names)
+    before = F.struct(*(F.last(name, ignorenulls=True).over(_earlier_blocks(keys)).alias(name) for name in names))
+    summaries = blocks.groupBy(*keys, BLOCK).agg(*lasts).select(*keys, BLOCK, before.alias("_before"))
+    so_far = _within_block(blocks, keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.col("_before")[name]) for name in names}
+    return blocks.join(summaries, [*keys, BLOCK]).withColumns(filled).drop("_before")
+
+
+def with_surrogate_ids(rows: DataFrame, order: Order, name: str, stored: DataFrame | None = None) -> DataFrame:
+    """Give all rows ids without gaps, in ``order``, from 1 or after the largest ``name`` in ``stored``.
+
+    The rows are range-sorted and numbered within each partition. Only the size of each partition is collected.
+    """
+    return _close_gaps(materialise(_with_positions(rows, order, name)), name, stored)
 
-    def place(self, rows: DataFrame, **sort_keys: Column) -> DataFrame:
-        """Add the number, from 0, of the block that each sort key falls in; null in a group without cuts."""
-        rows = rows.join(self.table, self.keys, "left")
-        for name, key in sort_keys.items():
-            rows = with_place_among(rows, name, key, "cuts", self.most)
-        return rows.drop("cuts")
 
+@contextmanager
+def surrogate_ids(rows: DataFrame, order: Order, name: str, stored: DataFrame | None = None) -> Iterator[DataFrame]:
+    """:func:`with_surrogate_ids` for a ``with`` block that writes the rows, so that they are written only there.
 
-def with_blocks(rows: DataFrame, groups: Groups, order: Order) -> DataFrame:
-    """Cut each hot group into blocks of consecutive rows, numbered from 0 in ``BLOCK``. Other groups get null."""
-    rows = rereadable(rows)
-    return Cuts.find(rows, groups, order).place(rows, **{BLOCK: sort_key(order)})
+    The sorted rows wait on the executors. A lost partition is sorted again between the same bounds, to the same ids.
+    """
+    with cached(_with_positions(rows, order, name)) as positioned:
+        yield _close_gaps(positioned, name, stored)
 
 
 def with_place_among(rows: DataFrame, name: str, value: Column, sorted_array: str, max_size: int) -> DataFrame:
@@ -161,3 +123,52 @@ def with_place_among(rows: DataFrame, name: str, value: Column, sorted_array: st
         can_step = F.get(sorted_array, F.col(name) + (step - 1)) <= F.col("_value")
         rows = rows.withColumn(name, F.col(name) + F.when(can_step, step).otherwise(0))
     return evaluated_once(rows.drop("_value"), [name])
+
+
+def _whole_or_in_blocks(
+    rows: DataFrame, groups: Groups, order: Order, add_columns: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    if groups.hot is None:
+        return add_columns(rows)
+    hot, others = groups.split(rows)
+    return add_columns(others).unionByName(add_columns(in_blocks(hot, groups.keys, order)).drop(BLOCK))
+
+
+def _neighbours(rows: DataFrame, keys: list[str], order: Order, name: str) -> DataFrame:
+    previous, following = (adjacent(name).over(_within_block(rows, keys, order)) for adjacent in (F.lag, F.lead))
+    if BLOCK in rows.columns:
+        blocks = Window.partitionBy(keys).orderBy(BLOCK)
+        edges = (
+            rows.groupBy(*keys, BLOCK)
+            .agg(F.min_by(name, sort_key(order)).alias("first"), F.max_by(name, sort_key(order)).alias("last"))
+            .withColumns({"_before": F.lag("last").over(blocks), "_after": F.lead("first").over(blocks)})
+        )
+        rows = rows.join(edges.drop("first", "last"), [*keys, BLOCK])
+        previous, following = F.coalesce(previous, "_before"), F.coalesce(following, "_after")
+    return rows.withColumns({f"previous_{name}": previous, f"next_{name}": following}).drop("_before", "_after")
+
+
+def _within_block(rows: DataFrame, keys: list[str], order: Order) -> WindowSpec:
+    return Window.partitionBy([*keys, BLOCK] if BLOCK in rows.columns else keys).orderBy(*order)
+
+
+def _earlier_blocks(keys: list[str]) -> WindowSpec:
+    return Window.partitionBy(keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_positions(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+
+
+def _close_gaps(positioned: DataFrame, name: str, stored: DataFrame | None) -> DataFrame:
+    partition = F.shiftright(name, POSITION_BITS).cast("int")
+    position = F.col(name).bitwiseAND((1 << POSITION_BITS) - 1) + 1
+    positions = positioned.select(partition.alias("partition"), position.alias("position"))
+    if stored is not None:
+        # The stored rows count as a partition ahead of the first.
+        positions = positions.union(stored.select(F.lit(-1), name))
+    sizes = dict(positions.groupBy("partition").max("position").collect())
+    ids_before = accumulate(sizes.get(index) or 0 for index in range(-1, max(sizes, default=0)))
+    return positioned.withColumn(
+        name, F.get(F.from_json(F.lit(json.dumps(list(ids_before))), "array<bigint>"), partition) + position
+    )

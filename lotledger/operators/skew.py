@@ -5,15 +5,13 @@ combine rows before the shuffle. Joins, windows and lot matching do not, so they
 and spread the hot keys over several tasks. Which keys count as hot only ever changes the speed, never a result.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.storage import input_bytes, rereadable
+from lotledger.storage import materialise
 
 ROWS_PER_TASK_SETTING = "spark.lotledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
@@ -22,16 +20,11 @@ DEFAULT_ROWS_PER_TASK = 200_000
 PARTS_PER_TASK = 8
 MIN_ROWS_PER_PART = 4
 
-# Bounds the number of hot keys, and the number of parts they are cut into, and so every table broadcast about them.
-MAX_PARTS = 100_000
-
 # A size estimated from this many sampled rows is right to within about an eighth.
 SAMPLED_ROWS = 64
 SAMPLE_SEED = 7
 
-# What a ledger row usually takes in Parquet.
-STORED_BYTES_PER_ROW = 32
-
+MAX_BROADCAST_KEYS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 PARTS = "_parts"
@@ -44,21 +37,29 @@ class Groups:
 
     Attributes:
         keys: The grouping columns.
-        hot: The key values that need several tasks, each with its number of parts; None if there are none.
-        rows_per_part: The number of rows that a part is meant to hold.
+        hot: Every key value that needs several tasks, with its number of parts; None if there are none.
+        hottest: If there are too many hot keys to broadcast, the largest of them. They spread the join with ``hot``.
+        measured: The table that was measured, which is therefore cheap to scan.
     """
 
     keys: list[str]
     hot: DataFrame | None = None
-    rows_per_part: int = DEFAULT_ROWS_PER_TASK
+    hottest: "Groups | None" = None
+    measured: DataFrame | None = None
 
-    def hot_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to a hot key."""
-        return rows.join(F.broadcast(self.hot), self.keys, "left_semi")
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``PARTS``, which is null unless the row's key is hot."""
+        if self.hottest is None:
+            return rows.join(F.broadcast(self.hot), self.keys, "left")
+        joined = join_salted(rows, self.hot.withColumnRenamed(PARTS, "_found"), self.hottest, "left")
+        return joined.withColumnRenamed("_found", PARTS)
 
-    def other_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows that do not belong to a hot key."""
-        return rows.join(F.broadcast(self.hot), self.keys, "left_anti")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that belong to a hot key, and the others. Computed rows are computed once."""
+        marked = self.with_parts(rows)
+        if rows is not self.measured or self.hottest:
+            marked = materialise(marked)
+        return marked.where(F.isnotnull(PARTS)).drop(PARTS), marked.where(F.isnull(PARTS)).drop(PARTS)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -69,23 +70,19 @@ def rows_per_task(spark: SparkSession) -> int:
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
     """Find the hot keys of ``rows`` from a sample of its key columns.
 
-    This runs a job, unless the files behind ``rows`` are too small to hold a hot key. Measure a table that is cheap
-    to scan; the answer also serves for tables derived from it whose groups are about as large.
+    This runs a job. Measure a table that is cheap to scan; the answer also serves for tables derived from it whose
+    groups are about as large.
     """
-    keys, limit = list(keys), rows_per_task(rows.sparkSession)
-    if _fits_one_task(rows):
-        return Groups(keys)
-    fraction = min(1.0, SAMPLED_ROWS / limit)
+    spark, keys = rows.sparkSession, list(keys)
+    limit = rows_per_task(spark)
+    fraction, rows_per_part = min(1.0, SAMPLED_ROWS / limit), max(MIN_ROWS_PER_PART, limit // PARTS_PER_TASK)
     sizes = rows.select(keys).sample(fraction, SAMPLE_SEED).groupBy(keys).agg((F.count("*") / fraction).alias("_rows"))
-    # A key that is not among the MAX_PARTS largest holds less than 1 / MAX_PARTS of the table.
-    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_PARTS).toArrow()
+    hot = sizes.where(F.col("_rows") > limit).select(*keys, F.ceil(F.col("_rows") / rows_per_part).alias(PARTS))
+    largest = hot.orderBy(F.desc(PARTS)).limit(MAX_BROADCAST_KEYS).toArrow()
     if not largest.num_rows:
         return Groups(keys)
-    estimates = largest["_rows"].to_pylist()
-    rows_per_part = max(MIN_ROWS_PER_PART, limit // PARTS_PER_TASK, math.ceil(sum(estimates) / MAX_PARTS))
-    parts = [math.ceil(estimate / rows_per_part) for estimate in estimates]
-    hot = largest.select(keys).append_column(PARTS, pa.array(parts, pa.int64()))
-    return Groups(keys, rows.sparkSession.createDataFrame(hot), rows_per_part)
+    hottest = Groups(keys, spark.createDataFrame(largest), measured=rows)
+    return hottest if largest.num_rows < MAX_BROADCAST_KEYS else Groups(keys, materialise(hot), hottest, rows)
 
 
 def join_salted(
@@ -99,9 +96,9 @@ def join_salted(
     keys = [*groups.keys, *also_on]
     if groups.hot is None:
         return rows.join(lookup, keys, how)
-    hot, parts = F.broadcast(groups.hot), F.coalesce(PARTS, F.lit(1))
-    dealt = rows.join(hot, groups.keys, "left").withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), parts))
-    repeated = lookup.join(hot, groups.keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    parts, content = F.coalesce(PARTS, F.lit(1)), [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = groups.with_parts(rows).withColumn(SALT, F.pmod(F.xxhash64(*content), parts))
+    repeated = groups.with_parts(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.drop(PARTS).join(repeated.drop(PARTS), [*keys, SALT], how).drop(SALT)
 
 
@@ -110,22 +107,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     The lookup is computed and measured first. It is broadcast if it fits, and joined with salted keys if not.
     """
-    if _fits_one_task(rows):
-        return rows.join(lookup, list(keys), how)
-    lookup = rereadable(lookup)
+    lookup = materialise(lookup)
     if _row_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, measure_groups(rows, keys), how)
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
-
-
 def _row_bytes(rows: DataFrame) -> int:
     """The size of a table in memory: a fixed width per value, plus its texts and nested values."""
     size = F.lit(24 * len(rows.columns))
     for name, kind in rows.dtypes:
-        if kind == "string" or "<" in kind:
-            size += F.zeroifnull(F.octet_length(name if kind == "string" else F.to_json(name)))
+        if kind in ("string", "binary") or "<" in kind:
+            size += F.zeroifnull(F.octet_length(F.to_json(name) if "<" in kind else name))
     return rows.agg(F.sum(size)).first()[0] or 0

@@ -99,16 +99,6 @@ def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def rereadable(rows: DataFrame) -> DataFrame:
-    """The same rows, cheap to read several times: as they are if they come straight from a table, else materialised."""
-
-    def only_scans(step) -> bool:
-        inputs = [step.children().apply(index) for index in range(step.children().size())]
-        return not inputs or (step.nodeName() in ("Project", "Filter", "Union") and all(map(only_scans, inputs)))
-
-    return rows if only_scans(rows._jdf.queryExecution().analyzed()) else materialise(rows)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors, partitioned and ordered as they are, for the length of a ``with`` block."""
@@ -118,12 +108,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that ``rows`` reads, without running a job. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _locate(spark, location)

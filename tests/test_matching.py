@@ -1,6 +1,7 @@
 """Lot matching against hand-worked answers and brute force, with holdings whole and divided."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger import STANDARD_RULES, TaxRules
+from lotledger.operators.gains import with_gains
 from lotledger.operators.matching import (
     DEAREST_SALE_FIRST,
     FIFO,
     HIGHEST_COST,
     LIFO,
     LOWEST_TAX,
+    LOWEST_TOTAL_TAX,
     allocate,
     large_holdings,
     match_sales,
@@ -113,6 +116,35 @@ def test_no_task_matches_much_of_a_hot_holding(spark, monkeypatch):
     assert 0 < max(largest_groups) <= 1000
 
 
+@pytest.mark.parametrize("method", [*GREEDY_METHODS, LOWEST_TOTAL_TAX], ids=lambda method: method.name)
+def test_no_task_matches_much_of_a_hot_holding_whose_prices_all_differ(spark, method):
+    trades = spark.range(6000).selectExpr(
+        "1L AS account_id",
+        "'AAA' AS code",
+        "date_add(DATE '2020-01-01', 130 * int(id % 7)) AS trade_date",
+        "if(id % 3 = 0, 'Sell', 'Buy') AS side",
+        "1 + id % 11 AS quantity",
+        "CAST(id * 7919 % 10007 / 100 AS decimal(16,5)) AS unit_price",
+        "id AS contract_note",
+    )
+    choose = method.choose
+
+    def choose_among_few(book) -> None:
+        if max(map(len, book.holdings)) > 1000:
+            raise MemoryError
+        choose(book)
+
+    def outcome(matches):
+        if method is not LOWEST_TOTAL_TAX:
+            return bag(matches)
+        taxed = with_gains(matches, STANDARD_RULES).agg(F.sum("taxable_gain"))
+        return bag(taxed), bag(matches.groupBy("sell_note").sum("quantity"))
+
+    whole = outcome(match_sales(movements(trades), method))
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        assert outcome(match_sales(movements(trades), replace(method, choose=choose_among_few))) == whole
+
+
 @pytest.mark.parametrize("batch_size", ["1", "7"])
 def test_arrow_batch_boundaries_change_nothing(spark, batch_size):
     trades = random_ledger(3)

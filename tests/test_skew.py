@@ -35,19 +35,33 @@ def test_only_large_groups_are_hot(lopsided):
     assert skew.measure_groups(lopsided, ["id"]).hot is None
 
 
-def test_the_number_of_parts_is_bounded(lopsided, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_PARTS", 10)
-    hot = skew.measure_groups(lopsided, ["key"]).hot
-    assert hot.agg(F.sum(skew.PARTS)).first()[0] <= 2 * skew.MAX_PARTS
+def test_rows_that_compress_to_almost_nothing_are_still_hot(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("1 AS key").write.parquet(str(tmp_path / "alike"))
+    assert rows(skew.measure_groups(spark.read.parquet(str(tmp_path / "alike")), ["key"]).hot, "key") == [(1,)]
+
+
+def test_hot_keys_too_many_to_broadcast_are_all_split(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    groups = skew.measure_groups(lopsided, ["key"])
+    assert (rows(groups.hot, "key"), rows(groups.hottest.hot, "key")) == ([(0,), (1,)], [(0,)])
+    hot, others = groups.split(lopsided)
+    assert (hot.count(), others.where("key < 2").count()) == (lopsided.where("key < 2").count(), 0)
+    lookup = spark.range(600).selectExpr("id % 300 AS key", "id AS found")
+    assert bag(skew.join_salted(lopsided, lookup, groups, "left")) == bag(lopsided.join(lookup, "key", "left"))
 
 
 def test_blocks_are_small_and_consecutive(lopsided):
-    blocks = ordered.with_blocks(lopsided, skew.measure_groups(lopsided, ["key"]), order())
-    assert blocks.groupBy("key", ordered.BLOCK).count().agg(F.max("count")).first()[0] <= 1000
+    blocks = ordered.in_blocks(lopsided, ["key"], order())
+    assert blocks.groupBy(ordered.BLOCK).count().agg(F.max("count")).first()[0] <= 1000
     steps_back = F.col(ordered.BLOCK) < F.lag(ordered.BLOCK).over(plain_window())
     assert blocks.select(steps_back.alias("steps_back")).where("steps_back").isEmpty()
 
 
+def test_the_last_value_is_carried_over_blocks_without_one(lopsided):
+    filled = ordered.filled_forward(ordered.in_blocks(lopsided, ["key"], order()), ["key"], order(), "rare")
+    assert bag(filled, "id", "rare") == bag(lopsided.select("id", F.last("rare", True).over(plain_window())))
+
+
 def test_running_sums_cross_blocks(lopsided):
     groups = skew.measure_groups(lopsided, ["key"])
     split = ordered.with_running_sums(lopsided, groups, order(), place=F.lit(1), total="amount")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from lotledger import Warehouse, storage
+from lotledger.operators.skew import measure_groups
 from lotledger.schemas import TableSpec
 from lotledger.sources.tables import Table
 from tests.support.tables import rows
@@ -80,11 +81,12 @@ def test_a_missing_data_folder_is_an_error(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "missing"))
 
 
-def test_only_computed_rows_are_stored_to_be_read_again(table, notes):
-    table.append(notes((3, "appended", 2020)))
+def test_only_computed_rows_are_stored_to_be_read_again(table, notes, tiny_tasks):
+    table.append(notes(*[(3, "appended", 2020)] * 50))
     scanned = table.read().where("id > 1")
-    assert storage.rereadable(scanned) is scanned
-    assert set(storage.rereadable(scanned.distinct()).inputFiles()).isdisjoint(scanned.inputFiles())
+    groups = measure_groups(scanned, ["id"])
+    assert set(groups.split(scanned)[0].inputFiles()) == set(scanned.inputFiles())
+    assert set(groups.split(scanned.distinct())[0].inputFiles()).isdisjoint(scanned.inputFiles())
 
 
 def cluster_session(conf: dict[str, str]) -> SimpleNamespace:
