@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("data_dir", help="the folder of opening tables")
         command.add_argument("--output", help="a new folder to save the result in as Parquet, instead of showing it")
-        defaults = dict(job.__kwdefaults__)
+        defaults = dict(inspect.unwrap(job).__kwdefaults__)
         if "rules" in defaults:
             defaults |= vars(defaults.pop("rules"))
         for option, default in defaults.items():
@@ -64,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output = JOBS[options.pop("job")], options.pop("output")
-    if "rules" in job.__kwdefaults__:
+    if "rules" in inspect.signature(job).parameters:
         options["rules"] = TaxRules(**{rule.name: options.pop(rule.name) for rule in fields(TaxRules)})
     result = job(build_session(), **options)
     if output:

@@ -1,5 +1,6 @@
 """Sketches and samples, which answer from a fixed amount of memory what an exact count would shuffle for."""
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -70,8 +71,9 @@ def heavy_holdings(trades: DataFrame, one_in: int) -> DataFrame:
     """
     holdings = trades.select(*HOLDING, F.xxhash64(*HOLDING).alias("holding"))
     ledger_rows = holdings.count()
-    one_sketch_per_core = holdings.coalesce(trades.sparkSession.sparkContext.defaultParallelism)
-    candidates = one_sketch_per_core.selectExpr(f"approx_top_k(holding, {2 * one_in}, {10 * one_in}) AS top")
+    # One task merges all the sketches, so their number is balanced against the rows that each one reads.
+    sketches = max(1, math.isqrt(ledger_rows // (10 * one_in)))
+    candidates = holdings.coalesce(sketches).selectExpr(f"approx_top_k(holding, {2 * one_in}, {10 * one_in}) AS top")
     proposed = F.broadcast(candidates.select(F.explode("top.item").alias("holding")))
     return (
         holdings.join(proposed, "holding", "left_semi")

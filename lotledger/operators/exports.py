@@ -31,6 +31,11 @@ class Uploads:
     lines: DataFrame
 
 
+def within_ids_of(files: DataFrame) -> Column:
+    """Whether a ``file_id`` lies between those of some uploads. It lets a scan skip what other uploads wrote."""
+    return F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+
+
 def parse_exports(uploads: Uploads, *, numbered: bool = False) -> DataFrame:
     """Parse every line but headers and blanks into the eleven export fields, with its upload's details.
 

@@ -39,19 +39,25 @@ def unsigned(trades: DataFrame, *, whole_dollars: bool) -> DataFrame:
 
 
 def amendments(offered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The offered trades that the ledger lacks or states differently, with their ``action`` and stored ``trade_id``."""
-    stored = _stored_versions(offered, ledger).select(*LEDGER_KEY, "trade_id", F.struct(TERMS).alias("stored_terms"))
+    """The offered trades that the ledger lacks or states differently, with their ``action``, as they are to be stored.
+
+    An updated trade keeps its ``trade_id`` and the ``file_id`` that inserted it, and names the upload in ``amended_by``.
+    """
+    stored = ledger.select(*LEDGER_KEY, "trade_id", F.struct(F.struct(TERMS).alias("terms"), "file_id").alias("stored"))
+    is_new = F.isnull("stored")
     return (
         offered.join(stored, LEDGER_KEY, "left")
-        .where(~F.struct(TERMS).eqNullSafe(F.col("stored_terms")))
-        .withColumn("action", F.when(F.isnull("stored_terms"), "inserted").otherwise("updated"))
-        .drop("stored_terms")
+        .where(~F.struct(TERMS).eqNullSafe(F.col("stored.terms")))
+        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
+        .withColumn("amended_by", F.when(~is_new, F.col("file_id")))
+        .withColumn("file_id", F.when(is_new, F.col("file_id")).otherwise(F.col("stored.file_id")))
+        .drop("stored")
     )
 
 
 def insertable(offered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The offered trades that the ledger lacks, or has already taken from that very upload."""
-    stored = _stored_versions(offered, ledger).select(*LEDGER_KEY, F.struct("file_id").alias("stored"))
+    """The offered trades that the ledger lacks, or that this very upload has inserted."""
+    stored = ledger.select(*LEDGER_KEY, F.struct("file_id").alias("stored"))
     return offered.join(stored, LEDGER_KEY, "left").where("stored IS NULL OR stored.file_id = file_id").drop("stored")
 
 
@@ -123,7 +129,3 @@ def control_totals(ledger: DataFrame) -> DataFrame:
         F.sum("quantity").alias("quantity"),
         money_sum("trade_value").alias("trade_value"),
     )
-
-
-def _stored_versions(offered: DataFrame, ledger: DataFrame) -> DataFrame:
-    return ledger.join(offered.select(LEDGER_KEY), LEDGER_KEY, "left_semi")

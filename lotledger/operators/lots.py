@@ -25,6 +25,14 @@ def for_year_alone(moves: DataFrame, year: TaxYear) -> DataFrame:
     return moves.where((F.col("date") <= year.last_day) & (~F.col("is_sale") | year.covers("date")))
 
 
+def yearly_checksums(moves: DataFrame) -> DataFrame:
+    """Each financial year's number of ``sales``, and a ``checksum`` that any change to its movements changes."""
+    checksum = F.sum(F.xxhash64(*moves.columns).cast("decimal(28,0)"))
+    return moves.groupBy(financial_year("date").alias("fy")).agg(
+        F.count_if("is_sale").alias("sales"), checksum.alias("checksum")
+    )
+
+
 def consumed_by_lot(allocations: DataFrame) -> DataFrame:
     """The shares that allocations have ``consumed`` of each purchase they name."""
     return allocations.groupBy(*HOLDING, "buy_note").agg(F.abs(F.sum("quantity")).alias("consumed"))

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows whose numeric keys are broadcast to narrow a stored table.
+SMALL_LOAD_ROWS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
@@ -23,13 +26,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key is not in ``stored``. Both sides are expected to hold a key at most once.
+    """The rows whose key is not in ``stored``. Both sides are expected to hold a key at most once."""
+    return rows.join(stored.select(key), key, "left_anti")
+
+
+def narrowed(stored: DataFrame, offered: DataFrame, key: list[str]) -> DataFrame:
+    """``stored`` with at least the rows whose numeric key is ``offered``, which must be cheap to count.
 
-    The stored keys are first narrowed to those on offer. A small load then only scans a large table, where a bare
-    anti join would shuffle all of it.
+    A small load then only scans a large table, where a bare join would shuffle all of it. A large one gains nothing.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    keys = offered.select(key)
+    return stored.join(F.broadcast(keys), key, "left_semi") if keys.count() <= SMALL_LOAD_ROWS else stored
 
 
 def evaluated_once(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

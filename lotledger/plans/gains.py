@@ -19,9 +19,10 @@ from lotledger.plans.defaults import TAX_YEAR
 from lotledger.rules import STANDARD_RULES, TaxRules
 from lotledger.schemas import ACCOUNTS, COMPANIES, HOLDING, OPTIMAL_ALLOCATIONS, REALISED_GAINS
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise
+from lotledger.storage import materialise, releases_scratch
 
 
+@releases_scratch
 def realised_gains(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, rules: TaxRules = STANDARD_RULES
 ) -> DataFrame:

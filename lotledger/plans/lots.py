@@ -13,8 +13,10 @@ from lotledger.plans.defaults import FIRST_YEAR_END, LAST_YEAR_END, LOAD_DATE, T
 from lotledger.rules import STANDARD_RULES, TaxRules, TaxYear
 from lotledger.schemas import ALLOCATION_COLUMNS, TRADE_LINKS
 from lotledger.sources.warehouse import Warehouse
+from lotledger.storage import releases_scratch
 
 
+@releases_scratch
 def match_lots(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, rules: TaxRules = STANDARD_RULES
 ) -> DataFrame:
@@ -60,6 +62,7 @@ def match_lots_lowest_tax(
     return matches.select(*ALLOCATION_COLUMNS, per_share.alias("taxable_per_share"))
 
 
+@releases_scratch
 def trade_mapping(
     spark: SparkSession,
     data_dir: str,

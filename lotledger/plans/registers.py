@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import accounts, companies, positions
-from lotledger.operators.ordered import with_surrogate_ids
+from lotledger.operators.ordered import surrogate_ids
 from lotledger.operators.rows import unseen
 from lotledger.plans.defaults import LOAD_DATE
 from lotledger.schemas import ACCOUNT_SIGNUPS, ACCOUNTS, COMPANIES, LISTING_REJECTS, LISTING_ROWS
 from lotledger.sources.files import ListingFile, receive_listings
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise
+from lotledger.storage import materialise, releases_scratch
 
 
+@releases_scratch
 def load_company_listing(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +44,7 @@ def merge_company_listing(
     return merged
 
 
+@releases_scratch
 def register_companies(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:
@@ -70,7 +72,8 @@ def register_accounts(spark: SparkSession, data_dir: str, *, warehouse: str | No
     store = Warehouse(spark, data_dir, warehouse)
     table = store.table(ACCOUNTS)
     waiting = unseen(store.read(ACCOUNT_SIGNUPS).distinct(), table.read(), ["signup_id"])
-    table.append(with_surrogate_ids(waiting, ["submitted_at", "signup_id"], "account_id", table.read()))
+    with surrogate_ids(waiting, ["submitted_at", "signup_id"], "account_id", table.read()) as numbered:
+        table.append(numbered)
     return table.read()
 
 

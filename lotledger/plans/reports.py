@@ -97,7 +97,7 @@ def sale_history(
     """Write the ``<year>_Match`` report of the trades behind a year's sales, with their age, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
     order = ["code", "trade_date", "contract_note", "year_diff"]
-    return steps.write_report(Report(store, year, "Match"), _history(store, year, rules), store.trades(), order)
+    return steps.write_report(Report(store, year, "Match"), _history(store, year, rules), order)
 
 
 def history_by_age(
@@ -112,7 +112,7 @@ def history_by_age(
     """Write the ``<year>_GroupMatch`` report, which sums that history by security, side and age, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
     totals = history.totals_by_age(_history(store, year, rules), per_sale=per_sale)
-    return steps.write_report(Report(store, year, "GroupMatch"), totals, store.trades(), ["code", "side", "year_diff"])
+    return steps.write_report(Report(store, year, "GroupMatch"), totals, ["code", "side", "year_diff"])
 
 
 def _lines(store: Warehouse, year: int, rules: TaxRules) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.rows import unseen
+from lotledger.operators.rows import narrowed, unseen
 from lotledger.operators.statements import (
     as_ledger_trades,
     cash_flow_by_month,
@@ -20,11 +20,12 @@ from lotledger.plans.defaults import LOAD_DATE
 from lotledger.schemas import CASH_ENTRIES, EXPORT_FIELDS, LEDGER_KEY, STATEMENT_REJECTS, STATEMENT_TRADES
 from lotledger.sources.files import StatementFile, receive_statements
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise
+from lotledger.storage import materialise, releases_scratch
 
 STATEMENT_SOURCE = "cash statement"
 
 
+@releases_scratch
 def load_cash_statement(
     spark: SparkSession,
     data_dir: str,
@@ -53,6 +54,7 @@ def statement_rejects(
     return store.read(STATEMENT_REJECTS)
 
 
+@releases_scratch
 def append_statement_trades(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +66,7 @@ def append_statement_trades(
     """Fill gaps in the ledger with the trades that only cash statements show, and return those trades."""
     store = Warehouse(spark, data_dir, warehouse)
     stated = materialise(statement_trades(parse_entries(receive_statements(store, statements))))
-    new = as_ledger_trades(unseen(stated, store.trades(), LEDGER_KEY))
+    new = as_ledger_trades(unseen(stated, narrowed(store.trades(), stated, LEDGER_KEY), LEDGER_KEY))
     added = steps.append_trades(store, new.withColumn("source_file", F.lit(STATEMENT_SOURCE)), load_date, ["entry_id"])
     return added.select("account_id", *(name for name in EXPORT_FIELDS if name != "company"))
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import financial_year
 from lotledger.operators import exports, ledger, lodged, lots, reports
 from lotledger.operators.matching import match_sales, movements
-from lotledger.operators.ordered import Order, with_surrogate_ids
-from lotledger.operators.rows import unseen
+from lotledger.operators.ordered import Order, surrogate_ids
+from lotledger.operators.rows import narrowed, unseen
 from lotledger.operators.skew import measure_groups
 from lotledger.rules import TaxRules, TaxYear
 from lotledger.schemas import ALLOCATIONS, EXPORT_REJECTS, HOLDING, LEDGER_KEY, LODGED_ALLOCATIONS, TRADES
 from lotledger.sources.report_files import Report
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise
+from lotledger.storage import materialise, scratch_scope
 
 
 def parse_and_quarantine(store: Warehouse, uploads: exports.Uploads, *, numbered: bool = False) -> DataFrame:
@@ -25,15 +25,20 @@ def parse_and_quarantine(store: Warehouse, uploads: exports.Uploads, *, numbered
     return parsed
 
 
+def comparable_trades(store: Warehouse, parsed: DataFrame) -> DataFrame:
+    """The ledger, or at least those of its trades whose notes the parsed lines name."""
+    return narrowed(store.trades(), exports.accepted(parsed), LEDGER_KEY)
+
+
 def new_trades(store: Warehouse, parsed: DataFrame) -> DataFrame:
     """The first version of each parsed trade that the ledger does not hold yet."""
-    return unseen(exports.first_versions(exports.accepted(parsed)), store.trades(), LEDGER_KEY)
+    return unseen(exports.first_versions(exports.accepted(parsed)), comparable_trades(store, parsed), LEDGER_KEY)
 
 
 def append_trades(store: Warehouse, new: DataFrame, load_date: date, order: Order = exports.ARRIVAL_ORDER) -> DataFrame:
     """Append new trades to the ledger with ids that continue in ``order``, and return them as stored."""
-    numbered = with_surrogate_ids(new, order, "trade_id", store.trades())
-    return store.table(TRADES).append(ledger.stamped(numbered, load_date))
+    with surrogate_ids(new, order, "trade_id", store.trades()) as numbered:
+        return store.table(TRADES).append(ledger.stamped(numbered, load_date))
 
 
 def store_all_allocations(store: Warehouse, rules: TaxRules) -> DataFrame:
@@ -56,7 +61,9 @@ def match_against_lodged(store: Warehouse, moves: DataFrame, year: TaxYear, rule
     return match_sales(opening, rules=rules, holdings=measure_groups(moves, HOLDING), sold_on=year.covers)
 
 
-def write_report(report: Report, rows: DataFrame, trades: DataFrame, order: Order) -> DataFrame:
-    """Write rows derived from ``trades``, indexed in ``order`` within each account, and return them as read back."""
-    indexed = reports.in_report_order(rows, measure_groups(trades, ["account_id"]), order)
-    return report.write(indexed).select(rows.columns)
+def write_report(report: Report, rows: DataFrame, order: Order) -> DataFrame:
+    """Write rows, indexed in ``order`` within each account, and return them as read back."""
+    with scratch_scope(rows.sparkSession):
+        rows = materialise(rows)
+        indexed = reports.in_report_order(rows, measure_groups(rows, ["account_id"]), order)
+        return report.write(indexed).select(rows.columns)

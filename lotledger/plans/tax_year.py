@@ -1,14 +1,14 @@
 """The tax runs: from broker exports and stored allocations to a year's allocations and reports."""
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.dates import financial_year
 from lotledger.operators import gains, lots, reports
-from lotledger.operators.exports import accepted, first_versions
+from lotledger.operators.exports import accepted, first_versions, parse_exports, rejected
 from lotledger.operators.matching import DEAREST_SALE_FIRST, match_sales, movements
 from lotledger.operators.ordered import latest_first
 from lotledger.operators.skew import join_lookup, measure_groups
@@ -20,16 +20,18 @@ from lotledger.schemas import (
     HOLDING,
     LODGED_ALLOCATIONS,
     ONE_OFF_ALLOCATIONS,
+    ONE_OFF_REJECTS,
     ONE_OFF_TRADES,
     RESTATEMENTS,
     TRADES,
 )
-from lotledger.sources.files import ExportFile, receive_exports
+from lotledger.sources.files import ExportFile, read_exports, receive_exports
 from lotledger.sources.report_files import Report
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import cached, materialise
+from lotledger.storage import cached, materialise, releases_scratch, scratch_scope
 
 
+@releases_scratch
 def tax_year_run(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +61,7 @@ def tax_year_run(
         return reports.total_rows(Report(store, year, "GrandTotalProfitLoss").write(rows))
 
 
+@releases_scratch
 def tax_year_run_stateless(
     spark: SparkSession,
     data_dir: str,
@@ -70,10 +73,12 @@ def tax_year_run_stateless(
 ) -> DataFrame:
     """From broker exports alone, match a year's sales dearest first and write the detail and its summary by side.
 
-    The run replaces a ledger and allocations of its own, so no earlier run affects it. Returns the summary as written.
+    The given exports count in the order of the list and are not kept. The run replaces a quarantine, a ledger and
+    allocations of its own, so no earlier run affects it. Returns the summary as written.
     """
     store, window = Warehouse(spark, data_dir, warehouse), rules.tax_year(year)
-    parsed = steps.parse_and_quarantine(store, receive_exports(store, exports))
+    parsed = materialise(parse_exports(read_exports(store, exports) if exports else receive_exports(store, None)))
+    store.table(ONE_OFF_REJECTS).replace(rejected(parsed))
     trades = store.table(ONE_OFF_TRADES).replace(first_versions(accepted(parsed)))
 
     moves = lots.for_year_alone(reports.report_movements(trades, rules), window)
@@ -82,11 +87,12 @@ def tax_year_run_stateless(
 
     lines = reports.detail_lines(moves, matches, window, rules)
     latest_lines_first = ["code", latest_first("line_date"), "contract_note", "sell_note"]
-    steps.write_report(Report(store, year, "ProfitLoss"), lines, trades, latest_lines_first)
-    summary = reports.totals_by_side(lines)
-    return steps.write_report(Report(store, year, "GroupProfitLoss"), summary, trades, ["code", "line_type"])
+    written = steps.write_report(Report(store, year, "ProfitLoss"), lines, latest_lines_first)
+    summary = reports.totals_by_side(written)
+    return steps.write_report(Report(store, year, "GroupProfitLoss"), summary, ["code", "line_type"])
 
 
+@releases_scratch
 def match_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -112,23 +118,29 @@ def tax_years_backfill(
 ) -> DataFrame:
     """Match each financial year in turn against what the stored earlier years left open, and return the store.
 
-    Years that are already stored are skipped, so a stopped backfill resumes where it left off. A year in ``redo`` is
-    matched again and replaces only itself.
+    Each year is stored with a digest of the rules and of the trades up to its end, and is skipped while that still
+    holds. So a stopped backfill resumes where it left off, and after a change to the ledger it resumes at the earliest
+    year that the change touches. A year in ``redo`` is matched again and replaces only itself.
     """
     store = Warehouse(spark, data_dir, warehouse)
     allocations, everything = store.table(ALLOCATIONS), movements(store.trades())
-    holdings = measure_groups(everything, HOLDING)
-    sale_years = {row[0] for row in everything.where("is_sale").select(financial_year("date")).distinct().collect()}
-    for fy in sorted((sale_years - allocations.partitions()) | set(redo)):
-        if last_year is not None and fy > last_year:
-            break
-        window = TaxYear.july_to_june(fy)
-        moves = lots.for_year_alone(movements(store.trades(until=window.last_day)), window)
-        opening = lots.after_allocations(moves, allocations.read().where(F.col("fy") < fy))
-        allocations.replace_partition(fy, match_sales(opening, rules=rules, holdings=holdings, sold_on=window.covers))
+    stored = {batch.partition: batch.tag for batch in allocations.batches()}
+    years = sorted(lots.yearly_checksums(everything).collect())
+    with scratch_scope(spark):
+        holdings = measure_groups(everything, HOLDING)
+        for fy in sorted({year.fy for year in years if year.sales} | allocations.partitions() | set(redo)):
+            digest = hashlib.sha256(repr((rules, [year for year in years if year.fy <= fy])).encode()).hexdigest()[:16]
+            if (last_year is None or fy <= last_year) and (stored.get(fy) != digest or fy in redo):
+                window = TaxYear.july_to_june(fy)
+                moves = lots.for_year_alone(movements(store.trades(until=window.last_day)), window)
+                opening = lots.after_allocations(moves, allocations.read().where(F.col("fy") < fy))
+                with scratch_scope(spark):
+                    matches = match_sales(opening, rules=rules, holdings=holdings, sold_on=window.covers)
+                    allocations.replace_partition(fy, matches, digest)
     return allocations.read()
 
 
+@releases_scratch
 def late_trade_restatement(
     spark: SparkSession,
     data_dir: str,
@@ -157,5 +169,6 @@ def late_trade_restatement(
 
     written = store.table(RESTATEMENTS).replace_partition(store.table(TRADES).version(), changes)
     store.table(ALLOCATIONS).upsert(after)
+    store.table(ALLOCATIONS).compact_if_due()
     steps.append_trades(store, new, load_date)
     return written.drop(RESTATEMENTS.partition)

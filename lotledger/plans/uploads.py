@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotledger.operators import companies, ledger
 from lotledger.operators.exports import (
     ARRIVAL_ORDER,
+    Uploads,
     accepted,
     first_versions,
     latest_versions,
@@ -20,8 +21,9 @@ from lotledger.operators.exports import (
     rejected,
     repeated_uploads,
     upload_counts,
+    within_ids_of,
 )
-from lotledger.operators.ordered import with_surrogate_ids
+from lotledger.operators.ordered import surrogate_ids
 from lotledger.operators.skew import join_salted, measure_groups
 from lotledger.plans import steps
 from lotledger.plans.defaults import LOAD_DATE
@@ -37,7 +39,7 @@ from lotledger.schemas import (
 )
 from lotledger.sources.files import ExportFile, receive_exports
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise
+from lotledger.storage import materialise, releases_scratch
 
 
 class RepeatedNoteError(ValueError):
@@ -53,6 +55,7 @@ def read_broker_exports(
     return accepted(parsed).select("file_id", "line_no", "row_index", "account_id", "source_file", *EXPORT_FIELDS)
 
 
+@releases_scratch
 def export_rejects(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, exports: Sequence[ExportFile] | None = None
 ) -> DataFrame:
@@ -62,6 +65,7 @@ def export_rejects(
     return store.read(EXPORT_REJECTS)
 
 
+@releases_scratch
 def append_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +92,7 @@ def append_ledger(
     return stored.select(*columns, F.lit(False).alias("is_new")).union(added.select(*columns, F.lit(True)))
 
 
+@releases_scratch
 def upsert_amended_trades(
     spark: SparkSession,
     data_dir: str,
@@ -102,12 +107,16 @@ def upsert_amended_trades(
     """
     store = Warehouse(spark, data_dir, warehouse)
     parsed = steps.parse_and_quarantine(store, receive_exports(store, exports))
-    changes = materialise(ledger.amendments(latest_versions(accepted(parsed)), store.trades()))
-    inserted = with_surrogate_ids(changes.where("action = 'inserted'"), ARRIVAL_ORDER, "trade_id", store.trades())
-    store.table(TRADES).upsert(ledger.stamped(changes.where("action = 'updated'").unionByName(inserted), load_date))
-    return changes.select("account_id", "action", "file_id", *EXPORT_FIELDS)
+    changes = materialise(ledger.amendments(latest_versions(accepted(parsed)), steps.comparable_trades(store, parsed)))
+    table, updated = store.table(TRADES), changes.where("action = 'updated'")
+    with surrogate_ids(changes.where("action = 'inserted'"), ARRIVAL_ORDER, "trade_id", store.trades()) as inserted:
+        written = table.upsert(ledger.stamped(updated.unionByName(inserted), load_date))
+    table.compact_if_due()
+    action = F.when(F.isnull("amended_by"), "inserted").otherwise("updated").alias("action")
+    return written.select("account_id", action, F.coalesce("amended_by", "file_id").alias("file_id"), *EXPORT_FIELDS)
 
 
+@releases_scratch
 def load_account_trades(
     spark: SparkSession,
     data_dir: str,
@@ -125,26 +134,25 @@ def load_account_trades(
     """
     store = Warehouse(spark, data_dir, warehouse)
     uploads = receive_exports(store, exports)
-    parsed = steps.parse_and_quarantine(store, uploads)
-
-    def by_registration(rows: DataFrame, how: str) -> DataFrame:
-        return join_salted(rows, store.read(ACCOUNTS).select("account_id"), measure_groups(rows, ["account_id"]), how)
-
-    strangers = by_registration(uploads.files, "left_anti").withColumn("reason", F.lit("unknown_account"))
-    store.table(UPLOAD_REJECTS).append_unseen(strangers)
-
-    new = materialise(steps.new_trades(store, by_registration(parsed, "left_semi")))
-    store.table(COMPANIES).append(companies.placeholders(new, store.read(COMPANIES), load_date, ARRIVAL_ORDER))
-    inserted = steps.append_trades(store, ledger.unsigned(new, whole_dollars=whole_dollars), load_date)
-
-    from_uploads = store.trades().where("file_id IS NOT NULL")
-    log = upload_counts(by_registration(uploads.files, "left_semi"), parsed, from_uploads)
+    accounts = store.read(ACCOUNTS).select("account_id", F.lit(True).alias("is_known"))
+    files = materialise(join_salted(uploads.files, accounts, measure_groups(uploads.files, ["account_id"]), "left"))
+    registered, strangers = files.where("is_known"), files.where("is_known IS NULL")
+    store.table(UPLOAD_REJECTS).append_unseen(strangers.withColumn("reason", F.lit("unknown_account")))
+
+    parsed = steps.parse_and_quarantine(store, Uploads(registered, uploads.lines))
+    with surrogate_ids(steps.new_trades(store, parsed), ARRIVAL_ORDER, "trade_id", store.trades()) as new:
+        store.table(COMPANIES).append(companies.placeholders(new, store.read(COMPANIES), load_date, ARRIVAL_ORDER))
+        unsigned = ledger.unsigned(new, whole_dollars=whole_dollars)
+        inserted = store.table(TRADES).append(ledger.stamped(unsigned, load_date))
+
+    log = upload_counts(registered, parsed, store.trades().where(within_ids_of(registered)))
     store.table(FILE_LOADS).append_unseen(log.withColumn("load_date", F.lit(load_date)))
 
     values = [name for name in EXPORT_FIELDS if name != "company"]
     return inserted.select("trade_id", "account_id", *values, "source_file", F.lit(load_date).alias("load_date"))
 
 
+@releases_scratch
 def load_audit(
     spark: SparkSession,
     data_dir: str,
@@ -160,7 +168,7 @@ def load_audit(
     store = Warehouse(spark, data_dir, warehouse)
     uploads = receive_exports(store, exports)
     parsed = materialise(parse_exports(uploads).select("account_id", "contract_note", *ARRIVAL_ORDER, "reason"))
-    inserted = ledger.insertable(first_versions(accepted(parsed)), store.trades())
+    inserted = ledger.insertable(first_versions(accepted(parsed)), steps.comparable_trades(store, parsed))
     counts = upload_counts(uploads.files, parsed, inserted).withColumn("load_date", F.lit(load_date))
     store.table(LOAD_AUDIT).append_unseen(counts)
     return store.read(LOAD_AUDIT)

@@ -71,12 +71,16 @@ def ddl(columns: dict[str, str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its columns and their types, the key that merges go by, and its integer partition column."""
+    """A stored table: its columns and their types, the key that merges go by, and its integer partition column.
+
+    A table with ``shared_keys`` may have any number of rows per key, which a merge replaces together.
+    """
 
     name: str
     columns: dict[str, str]
     key: list[str]
     partition: str | None = None
+    shared_keys: bool = False
 
     @property
     def ddl(self) -> str:
@@ -123,8 +127,13 @@ ACCOUNT_SIGNUPS = TableSpec(
 
 # The records that the jobs maintain.
 
-# file_id names the upload that a trade came from, and is null for trades from anywhere else.
-TRADES = TableSpec("trades", {**TRADE_COLUMNS, "file_id": "bigint", "fy": "int"}, key=LEDGER_KEY, partition="fy")
+# file_id names the upload that inserted a trade, and amended_by the last one that changed it. Either may be null.
+TRADES = TableSpec(
+    "trades",
+    {**TRADE_COLUMNS, "file_id": "bigint", "amended_by": "bigint", "fy": "int"},
+    key=LEDGER_KEY,
+    partition="fy",
+)
 ACCOUNTS = TableSpec("accounts", {"account_id": "bigint", "signup_id": "bigint", **PERSON_COLUMNS}, key=["account_id"])
 COMPANIES = TableSpec(
     "companies",
@@ -180,7 +189,10 @@ EXPORT_REJECTS = TableSpec(
 UPLOAD_REJECTS = TableSpec(
     "upload_rejects",
     {"file_id": "bigint", "account_id": "bigint", "file_name": "string", "reason": "string"},
-    key=["file_id"],
+    key=["file_id", "reason"],
+)
+FILE_REJECTS = TableSpec(
+    "file_rejects", {"path": "string", "file_name": "string", "reason": "string"}, key=["path", "reason"]
 )
 STATEMENT_REJECTS = TableSpec(
     "statement_rejects",
@@ -206,7 +218,9 @@ STATEMENT_TRADES = TableSpec(
     },
     key=LEDGER_KEY,
 )
-ALLOCATIONS = TableSpec("allocations", {"fy": "int", **ALLOCATION_COLUMNS}, key=HOLDING, partition="fy")
+ALLOCATIONS = TableSpec(
+    "allocations", {"fy": "int", **ALLOCATION_COLUMNS}, key=HOLDING, partition="fy", shared_keys=True
+)
 OPTIMAL_ALLOCATIONS = TableSpec("optimal_allocations", LODGED_ALLOCATIONS.columns, key=HOLDING, partition="tax_year")
 TRADE_LINKS = TableSpec(
     "trade_links",
@@ -262,7 +276,8 @@ RESTATEMENTS = TableSpec(
     partition="ledger_version",
 )
 
-# The one-off tax run replaces its ledger and allocations every time, so it keeps them apart from the lasting ones.
+# The one-off tax run replaces its tables every time, so it keeps them apart from the lasting ones.
+ONE_OFF_REJECTS = TableSpec("one_off_rejects", EXPORT_REJECTS.columns, key=EXPORT_REJECTS.key)
 ONE_OFF_TRADES = TableSpec(
     "one_off_trades", {"account_id": "bigint", **EXPORT_FIELDS, "source_file": "string"}, key=LEDGER_KEY
 )
@@ -294,10 +309,10 @@ STREAMED_MOVEMENTS = TableSpec(
         "price": PRICE,
         "note": "bigint",
         "shares": "bigint",
-        "arrival": "int",
+        "bucket": "int",
     },
     key=["account_id", "note"],
-    partition="arrival",
+    partition="bucket",
 )
 HOLDING_GAINS = TableSpec(
     "holding_gains",

@@ -2,9 +2,12 @@
 
 A file is first stored as raw text, in the same tables that hold everything else received. Parsing is a separate step,
 so a line can always be traced back and a corrected parser can be run again. Receiving a file twice stores it once.
+
+Paths are taken literally, never as patterns. A file that has content but gives no lines goes to the table
+``file_rejects`` with a reason. That includes names that begin with ``_`` or ``.``, which Spark's readers pass over.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -12,13 +15,28 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from lotledger import storage
-from lotledger.operators.exports import Uploads
-from lotledger.operators.ordered import with_row_number, with_surrogate_ids
+from lotledger.functions.columns import first_that_applies
+from lotledger.operators.exports import Uploads, within_ids_of
+from lotledger.operators.ordered import surrogate_ids, with_row_number
 from lotledger.operators.rows import unseen
 from lotledger.operators.skew import join_lookup, measure_groups
-from lotledger.schemas import CASH_ENTRIES, EXPORT_FILES, EXPORT_LINES, LISTING_FIELDS, LISTING_ROWS, STATEMENT_FIELDS
+from lotledger.schemas import (
+    CASH_ENTRIES,
+    EXPORT_FILES,
+    EXPORT_LINES,
+    FILE_REJECTS,
+    LISTING_FIELDS,
+    LISTING_ROWS,
+    STATEMENT_FIELDS,
+)
 from lotledger.sources.warehouse import Warehouse
 
+Listing = Mapping[str, storage.FileDetails]
+
+# What reading as text can take away: a line ending from each line, and a byte-order mark from the file.
+LINE_ENDING_BYTES = 2
+BYTE_ORDER_MARK_BYTES = 3
+
 
 @dataclass(frozen=True)
 class ExportFile:
@@ -31,7 +49,7 @@ class ExportFile:
 
 @dataclass(frozen=True)
 class StatementFile:
-    """A statement of one cash account: a header, then date, reference, details, debit and credit."""
+    """A statement of one cash account: date, reference, details, debit and credit, with or without a header."""
 
     account_id: int
     path: str
@@ -45,8 +63,28 @@ class ListingFile:
     path: str
 
 
-def receive_exports(store: Warehouse, exports: Sequence[ExportFile] | None) -> Uploads:
-    """Store these exports and return them as uploads. Without any, return all the uploads already received.
+def read_exports(store: Warehouse, exports: Sequence[ExportFile], listing: Listing | None = None) -> Uploads:
+    """These exports as uploads, numbered from 1 by their position in the list, without storing them.
+
+    A file that is missing or cannot be read is an error, unless the caller has looked the files up in a ``listing``.
+    Such a file is then quarantined, and is an upload without lines.
+    """
+    carry_on, listing = listing is not None, listing or _existing(store, exports)
+    files = _described(store, exports, listing, "account_id bigint, path string, date_format string")
+    files = files.withColumnsRenamed({"position": "file_id", "modified_at": "uploaded_at"})
+    reader = store.spark.read.format("text").options(ignoreCorruptFiles=carry_on, ignoreMissingFiles=carry_on)
+    text = _scan(reader, listing)
+
+    read = text.groupBy("path").agg(F.sum(F.octet_length("value") + LINE_ENDING_BYTES).alias("bytes_read"))
+    is_whole = F.col("bytes_read") + BYTE_ORDER_MARK_BYTES >= F.col("size") if carry_on else F.lit(True)
+    whole = storage.materialise(files.join(read, "path").where(is_whole).select("path", "file_id"))
+    _quarantine_others(store, files, whole)
+    lines = join_lookup(_numbered(text), whole, ["path"]).selectExpr("file_id", "line_no", "value AS line")
+    return Uploads(files, lines)
+
+
+def receive_exports(store: Warehouse, exports: Sequence[ExportFile] | None, listing: Listing | None = None) -> Uploads:
+    """Store what :func:`read_exports` gives, with lasting ids. Without exports, return all uploads already received.
 
     A file is a new upload if its account, path, modification time or declared date format is new.
     """
@@ -57,29 +95,35 @@ def receive_exports(store: Warehouse, exports: Sequence[ExportFile] | None) -> U
     def identified(uploads: DataFrame) -> DataFrame:
         return uploads.withColumn("identity", F.struct("account_id", "path", "uploaded_at", "date_format"))
 
-    described = _described(store, exports, "account_id bigint, path string, date_format string")
-    offered = identified(described.withColumnRenamed("modified_at", "uploaded_at"))
+    given = read_exports(store, exports, listing)
+    offered = identified(given.files).withColumnRenamed("file_id", "position").dropDuplicates(["identity"])
     new = unseen(offered, identified(files.read()), ["identity"])
-    files.append(with_surrogate_ids(new, ["position"], "file_id", files.read()))
+    with surrogate_ids(new, ["position"], "file_id", files.read()) as numbered:
+        files.append(numbered)
 
     # The lines are stored second, so after a stop the upload already has its id and only lacks them.
-    received = storage.materialise(identified(files.read()).join(offered, "identity", "left_semi").drop("identity"))
-    unread = unseen(received, lines.read().select("file_id").distinct(), ["file_id"])
-    text = read_numbered(store.spark.read.format("text"), sorted({export.path for export in exports}))
-    lines.append(join_lookup(text.withColumnRenamed("value", "line"), unread.select("path", "file_id"), ["path"]))
-    return Uploads(received, join_lookup(lines.read(), received.select("file_id"), ["file_id"], "left_semi"))
+    received = identified(files.read()).join(offered.select("identity", "position"), "identity")
+    received = storage.materialise(received.drop("identity"))
+    is_near = within_ids_of(received)
+    unread = unseen(received, lines.read().where(is_near).select("file_id").distinct(), ["file_id"])
+    text = given.lines.withColumnRenamed("file_id", "position")
+    lines.append(join_lookup(text, unread.select("position", "file_id"), ["position"]))
+    stored = join_lookup(lines.read().where(is_near), received.select("file_id"), ["file_id"], "left_semi")
+    return Uploads(received.drop("position"), stored)
 
 
 def receive_statements(store: Warehouse, statements: Sequence[StatementFile] | None) -> DataFrame:
-    """Store the entries of these statements, with ids in file order, and return all entries received so far."""
+    """Store every row of these statements as an entry, with ids in file order, and return all entries received."""
     entries = store.table(CASH_ENTRIES)
     if statements:
-        delivery = ["account_id", "path", "received_at"]
-        offered = _described(store, statements, "account_id bigint, path string")
-        known = entries.read().select(delivery).distinct()
-        new = unseen(offered.withColumnRenamed("modified_at", "received_at"), known, delivery)
-        rows = join_lookup(_read_text_fields(store, statements, STATEMENT_FIELDS).where("line_no > 1"), new, ["path"])
-        entries.append(with_surrogate_ids(rows, ["position", "line_no"], "entry_id", entries.read()))
+        with storage.scratch_scope(store.spark):
+            offered, rows = _read_fields(store, statements, "account_id bigint, path string", STATEMENT_FIELDS)
+            delivery = ["account_id", "path", "received_at"]
+            known = entries.read().select(delivery).distinct()
+            new = unseen(offered.withColumnRenamed("modified_at", "received_at"), known, delivery)
+            rows = join_lookup(rows, new, ["path"])
+            with surrogate_ids(rows, ["position", "line_no"], "entry_id", entries.read()) as numbered:
+                entries.append(numbered)
     return entries.read()
 
 
@@ -89,40 +133,59 @@ def receive_listings(store: Warehouse, listings: Sequence[ListingFile] | None) -
     if listings:
         if len({listing.published_on for listing in listings}) < len(set(listings)):
             raise ValueError("two listings cannot be published on the same day")
-        offered = _described(store, listings, "published_on date, path string")
-        new = unseen(offered, table.read().select("published_on").distinct(), ["published_on"])
-        rows = join_lookup(_read_text_fields(store, listings, LISTING_FIELDS), new, ["path"])
-        table.append(rows.withColumnRenamed("file_name", "listing_file"))
+        with storage.scratch_scope(store.spark):
+            offered, rows = _read_fields(store, listings, "published_on date, path string", LISTING_FIELDS)
+            new = unseen(offered, table.read().select("published_on").distinct(), ["published_on"])
+            table.append(join_lookup(rows, new, ["path"]).withColumnRenamed("file_name", "listing_file"))
     return table.read()
 
 
-def read_numbered(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """The rows of text or CSV files with their ``path`` and ``line_no``, counted from 1.
+def _read_fields(store: Warehouse, files: Sequence, schema: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The files :func:`_described`, and their numbered rows of text fields."""
+    listing = _existing(store, files)
+    reader = store.spark.read.format("csv").schema(", ".join(f"{name} string" for name in fields)).option("escape", '"')
+    described, rows = _described(store, files, listing, schema), _scan(reader, listing)
+    _quarantine_others(store, described, rows.select("path").distinct())
+    return described, _numbered(rows)
 
-    A large file is read in several splits. The splits' byte offsets order them, and the scan orders each one's rows.
-    """
-    scanned = storage.materialise(
-        reader.load(list(paths)).select(
+
+def _existing(store: Warehouse, files: Sequence) -> Listing:
+    listing = storage.list_files(store.spark, (file.path for file in files))
+    if missing := sorted(location for location, details in listing.items() if details.size is None):
+        raise FileNotFoundError(f"no such file: {', '.join(missing)}")
+    return listing
+
+
+def _described(store: Warehouse, files: Sequence, listing: Listing, schema: str) -> DataFrame:
+    """What the caller and the file system say about each distinct file, with its ``position`` in the list."""
+    rows = [
+        asdict(file) | listing[file.path]._asdict() | {"position": position}
+        for position, file in enumerate(dict.fromkeys(files), 1)
+    ]
+    details = "file_name string, modified_at timestamp, size bigint, position bigint"
+    return store.spark.createDataFrame(rows, f"{schema}, {details}").coalesce(1)
+
+
+def _scan(reader: DataFrameReader, listing: Listing) -> DataFrame:
+    """The rows of the listed files with their ``path``, and what :func:`_numbered` needs."""
+    patterns = {details.path: storage.literally(location) for location, details in listing.items() if details.size}
+    return storage.materialise(
+        reader.load(sorted(patterns.values())).select(
             "*",
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("scanned"),
         )
     )
-    numbered = with_row_number(scanned, measure_groups(scanned, ["path"]), ["split", "scanned"], "line_no")
-    return numbered.drop("split", "scanned")
 
 
-def _read_text_fields(store: Warehouse, files: Sequence[StatementFile | ListingFile], fields: list[str]) -> DataFrame:
-    schema = ", ".join(f"{name} string" for name in fields)
-    reader = store.spark.read.format("csv").schema(schema).option("escape", '"')
-    return read_numbered(reader, sorted({file.path for file in files}))
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Count each file's ``line_no`` from 1. Byte offsets order a file's splits, and the scan each split's rows."""
+    files = measure_groups(scanned, ["path"])
+    return with_row_number(scanned, files, ["split", "scanned"], "line_no", data_type="int").drop("split", "scanned")
 
 
-def _described(store: Warehouse, files: Sequence[ExportFile | StatementFile | ListingFile], schema: str) -> DataFrame:
-    """What the caller and the file system say about each distinct file, with its ``position`` in the list."""
-    rows = [
-        asdict(file) | storage.file_details(store.spark, file.path)._asdict() | {"position": position}
-        for position, file in enumerate(dict.fromkeys(files))
-    ]
-    return store.spark.createDataFrame(rows, f"{schema}, file_name string, modified_at timestamp, position int")
+def _quarantine_others(store: Warehouse, files: DataFrame, read: DataFrame) -> None:
+    reasons = {"missing": "size IS NULL", "hidden_name": "file_name RLIKE '^[_.]'", "unreadable": "size > 0"}
+    unread = unseen(files, read, ["path"]).withColumn("reason", first_that_applies(reasons)).where("reason IS NOT NULL")
+    store.table(FILE_REJECTS).append_unseen(unread.select(*FILE_REJECTS.columns).distinct())

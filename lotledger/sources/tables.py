@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger import storage
 from lotledger.operators.rows import union_all, unseen
-from lotledger.operators.skew import join_salted, measure_groups
+from lotledger.operators.skew import Groups, join_salted, measure_groups
 from lotledger.schemas import TableSpec, ddl
 
 APPEND, UPSERT, REPLACE, PARTITION = "append", "upsert", "replace", "partition"
@@ -17,13 +17,18 @@ APPEND, UPSERT, REPLACE, PARTITION = "append", "upsert", "replace", "partition"
 # The columns that Spark reads from the names of a table's folders.
 FOLDER_COLUMNS = {"batch": "int", "change": "string"}
 
+# A table is compacted once it has this many batches, and the later ones have grown to this part of the first rows.
+COMPACT_AFTER_BATCHES = 8
+COMPACT_AFTER_GROWTH = 0.25
+
 
 class Batch(NamedTuple):
-    """One finished write. ``partition`` is the partition value that it replaces, if it replaces one."""
+    """One finished write, with the ``partition`` value that it replaces and its writer's ``tag``, if it has them."""
 
     number: int
     change: str
     partition: int | None
+    tag: str | None
     folder: str
 
 
@@ -33,6 +38,8 @@ class Table:
     A write goes to ``<folder>/batch=<number>/change=<kind>`` and counts once Spark has marked it as finished, so a
     job that stops halfway leaves the table as it was. Nothing is deleted: reading leaves out the rows that later
     writes superseded, and the old folders remain as an audit trail. A table takes one writer at a time.
+
+    A write may carry a ``tag`` of letters and digits, by which a later run can tell what it was made from.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, opening: str | None = None) -> None:
@@ -47,16 +54,19 @@ class Table:
         With ``stored_schema``, the columns and their types come from the files instead of the table's layout.
         """
         batches = self.batches()
-        keeps_opening = self.opening and not any(batch.change == REPLACE for batch in batches)
-        opening = _scan(self.spark.read, [self.opening], self.spec.columns, stored_schema) if keeps_opening else None
-        if not batches:
-            return opening if keeps_opening else self._conform(self.spark.range(0).select())
+        return self._without_superseded(self._all_versions(batches, stored_schema), batches).drop(*FOLDER_COLUMNS)
+
+    def amended(self) -> DataFrame | None:
+        """Every version, current or superseded, of the rows whose key an upsert has named; None without an upsert."""
+        batches, key = self.batches(), self.spec.key
+        if not any(batch.change == UPSERT for batch in batches):
+            return None
+        rows = self._all_versions(batches)
+        return rows.join(self._merged_keys(batches), key, "left_semi").drop(*FOLDER_COLUMNS)
 
-        reader = self.spark.read.option("basePath", self.folder)
-        rows = _scan(reader, [batch.folder for batch in batches], self.spec.columns | FOLDER_COLUMNS, stored_schema)
-        if keeps_opening:
-            rows = union_all([opening.withColumns({"batch": F.lit(0), "change": F.lit(REPLACE)}), rows])
-        return self._without_superseded(rows, batches).drop(*FOLDER_COLUMNS)
+    def generation(self) -> int:
+        """The number of the last write that replaced the whole table, 0 if none has."""
+        return max((batch.number for batch in self.batches() if batch.change == REPLACE), default=0)
 
     def exists(self) -> bool:
         """Whether the table has opening rows or has been written to."""
@@ -66,9 +76,9 @@ class Table:
         """The number of the last finished write, 0 before the first."""
         return max((batch.number for batch in self.batches()), default=0)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, creating the table if it is absent. Every write returns what it wrote, as read back."""
-        return self._write(rows, APPEND)
+        return self._write(rows, APPEND, tag)
 
     def append_unseen(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table does not hold yet, so that repeating the call adds nothing."""
@@ -78,13 +88,13 @@ class Table:
         """Add rows in place of all stored rows with the same key."""
         return self._write(rows, UPSERT)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(rows, REPLACE)
+        return self._write(rows, REPLACE, tag)
 
-    def replace_partition(self, value: int, rows: DataFrame) -> DataFrame:
+    def replace_partition(self, value: int, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make these rows, which may be none, the whole of one partition, and keep the other partitions."""
-        return self._write(rows.withColumn(self.spec.partition, F.lit(value)), f"{PARTITION}-{value}")
+        return self._write(rows.withColumn(self.spec.partition, F.lit(value)), f"{PARTITION}-{value}", tag)
 
     def partitions(self) -> set[int]:
         """The partition values that have been written in full, by either kind of replacement."""
@@ -101,16 +111,26 @@ class Table:
         """Rewrite the current rows as one batch, so that reading no longer has to resolve earlier merges."""
         self.replace(self.read())
 
+    def compact_if_due(self) -> None:
+        """Compact once the later writes are large enough to pay for it, which keeps the total cost linear."""
+        batches = self.batches()
+        if len(batches) >= COMPACT_AFTER_BATCHES:
+            first, *later = filter(None, [self._opening_of(batches), *(batch.folder for batch in batches)])
+            first_bytes, later_bytes = (storage.stored_bytes(self.spark, folders) for folders in ([first], later))
+            if later_bytes >= COMPACT_AFTER_GROWTH * first_bytes:
+                self.compact()
+
     def batches(self) -> list[Batch]:
         """The finished writes that still count, oldest first."""
-        finished = []
+        finished, layout = [], r"/batch=(\d+)/change=([a-z]+)(?:-(\d+))?(?:_(\w+))?$"
         for folder in storage.finished_folders(self.spark, f"{self.folder}/batch=*/change=*"):
-            number, change, value = re.search(r"/batch=(\d+)/change=([a-z]+)(?:-(\d+))?$", folder).groups()
-            finished.append(Batch(int(number), change, int(value) if value else None, folder))
+            number, change, value, tag = re.search(layout, folder).groups()
+            finished.append(Batch(int(number), change, int(value) if value else None, tag, folder))
         start = max((batch.number for batch in finished if batch.change == REPLACE), default=0)
         return sorted(batch for batch in finished if batch.number >= start)
 
-    def _write(self, rows: DataFrame, change: str) -> DataFrame:
+    def _write(self, rows: DataFrame, change: str, tag: str | None = None) -> DataFrame:
+        change += f"_{tag}" if tag else ""
         folder = f"{storage.next_numbered_folder(self.spark, self.folder, 'batch')}/change={change}"
         storage.marked_writer(self._conform(rows)).parquet(folder, partitionBy=self.spec.partition)
         return self.spark.read.schema(self.spec.ddl).parquet(folder)
@@ -121,11 +141,28 @@ class Table:
         columns = self.spec.columns.items()
         return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns))
 
+    def _opening_of(self, batches: list[Batch]) -> str | None:
+        return None if any(batch.change == REPLACE for batch in batches) else self.opening
+
+    def _all_versions(self, batches: list[Batch], stored_schema: bool = False) -> DataFrame:
+        parts = [self._scan_batches(batches, stored_schema)] if batches else []
+        if opening := self._opening_of(batches):
+            rows = _scan(self.spark.read, [opening], self.spec.columns, stored_schema)
+            parts.insert(0, rows.withColumn("batch", F.lit(0)) if batches else rows)
+        return union_all(parts) if parts else self._conform(self.spark.range(0).select())
+
+    def _scan_batches(self, batches: list[Batch], stored_schema: bool = False) -> DataFrame:
+        reader, columns = self.spark.read.option("basePath", self.folder), self.spec.columns | FOLDER_COLUMNS
+        return _scan(reader, [batch.folder for batch in batches], columns, stored_schema)
+
+    def _merged_keys(self, batches: list[Batch]) -> DataFrame:
+        upserts = self._scan_batches([batch for batch in batches if batch.change == UPSERT])
+        return upserts.groupBy(self.spec.key).agg(F.max("batch").alias("merged_in"))
+
     def _without_superseded(self, rows: DataFrame, batches: list[Batch]) -> DataFrame:
         if any(batch.change == UPSERT for batch in batches):
-            key = self.spec.key
-            merged = rows.where(F.col("change") == UPSERT).groupBy(key).agg(F.max("batch").alias("merged_in"))
-            current = join_salted(rows, merged, measure_groups(rows, key), "left")
+            keys = measure_groups(rows, self.spec.key) if self.spec.shared_keys else Groups(self.spec.key)
+            current = join_salted(rows, self._merged_keys(batches), keys, "left")
             rows = current.where("merged_in IS NULL OR batch >= merged_in").select(rows.columns)
         replaced_by = {batch.partition: batch.number for batch in batches if batch.change == PARTITION}
         if replaced_by:

@@ -2,9 +2,12 @@
 
 import functools
 import gc
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -14,16 +17,19 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+LISTING_THREADS = 32
+
 # The scratch folders made within the innermost `scratch_scope` of this thread.
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 class FileDetails(NamedTuple):
-    """A file's name and age. ``path`` has the form in which Spark's file sources report it."""
+    """What is known of a file; a missing one has no age or size. ``path`` is as Spark's file sources report it."""
 
     path: str
     file_name: str
-    modified_at: datetime
+    modified_at: datetime | None = None
+    size: int | None = None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,6 +83,17 @@ def stores_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return run
 
 
+def releases_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job remove the tables that it materialised. Its result must read only what it has stored for good."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **options)
+
+    return run
+
+
 def release_shuffle_files(spark: SparkSession) -> None:
     """Have executors free the disk that finished shuffles still take, ahead of another large step.
 
@@ -120,12 +137,21 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a place that does not exist yet."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
-    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
-        raise OSError(f"could not move {source} to {target}")
+def literally(location: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its scheme, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def stored_bytes(spark: SparkSession, locations: Iterable[str]) -> int:
+    """The size of some files and folders together."""
+    located = (_locate(spark, location) for location in locations)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -149,15 +175,24 @@ def folder_number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def file_details(spark: SparkSession, location: str) -> FileDetails:
-    """Look up one file, which must exist."""
-    file_system, path = _locate(spark, location)
-    if not file_system.isFile(path):
-        raise FileNotFoundError(f"no such file: {location}")
-    status = file_system.getFileStatus(path)
-    _, qualified = _locate(spark, status.getPath().toString())
-    modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-    return FileDetails(qualified.toUri().toString(), path.getName(), modified_at)
+def list_files(spark: SparkSession, locations: Iterable[str]) -> dict[str, FileDetails]:
+    """Look up files with one listing of each folder that they lie in, many folders at a time."""
+    found, wanted = {}, defaultdict(lambda: defaultdict(list))
+    for location in set(locations):
+        _, path = _locate(spark, qualified(spark, location))
+        found[location] = FileDetails(path.toUri().toString(), path.getName())
+        wanted[path.getParent().toString()][path.getName()].append(location)
+
+    def list_folder(folder: str) -> None:
+        file_system, path = _locate(spark, folder)
+        for status in file_system.listStatus(path) if file_system.exists(path) else []:
+            for location in wanted[folder].get(status.getPath().getName(), []) if status.isFile() else []:
+                modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+                found[location] = found[location]._replace(modified_at=modified_at, size=status.getLen())
+
+    with ThreadPoolExecutor(LISTING_THREADS) as pool:
+        list(pool.map(list_folder, list(wanted)))
+    return found
 
 
 def _locate(spark: SparkSession, location: str):

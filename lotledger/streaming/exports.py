@@ -1,22 +1,26 @@
 """Growing the ledger as broker exports arrive."""
 
+import math
+import re
 from collections.abc import Callable
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger import storage
 from lotledger.operators.exports import Uploads
 from lotledger.plans import steps
 from lotledger.plans.defaults import LOAD_DATE
-from lotledger.schemas import EXPORT_FIELDS, EXPORT_FILES, EXPORT_LINES
+from lotledger.schemas import EXPORT_FIELDS, EXPORT_FILES, EXPORT_LINES, FILE_REJECTS
 from lotledger.sources.files import ExportFile, receive_exports
 from lotledger.sources.warehouse import Warehouse
-from lotledger.streaming.inbox import DEFAULT_BATCHES, StreamJob
+from lotledger.streaming.inbox import DEFAULT_BATCH_BYTES, Feed, StreamJob, file_stream
 
 FILES_PER_BATCH = 10_000
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+QUANTILE_ERROR = 0.0001
 
 
 def ingest_exports_stream(
@@ -25,53 +29,73 @@ def ingest_exports_stream(
     *,
     warehouse: str | None = None,
     inbox: str | None = None,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     load_date: date = LOAD_DATE,
 ) -> DataFrame:
     """Stream the exports that arrived since the last run into the ledger, whole files at a time in order of arrival.
 
     They are the warehouse's uploads or, given an ``inbox``, the CSV files that appear as
-    ``<inbox>/<account id>/<name>``. A batch appends only the notes that the ledger lacks, so replaying one changes
-    nothing. Returns every trade that the ledger has taken from an upload.
+    ``<inbox>/<account id>/<name>``. Any other file there, and any that cannot be read, is quarantined. A load takes
+    about ``batch_bytes`` of text and appends only the notes that the ledger lacks, so replaying one changes nothing.
+    Returns every trade that an upload has inserted into the ledger.
     """
     store = Warehouse(spark, data_dir, warehouse)
 
     def load(uploads: Uploads) -> None:
-        steps.append_trades(store, steps.new_trades(store, steps.parse_and_quarantine(store, uploads)), load_date)
+        with storage.scratch_scope(spark):
+            steps.append_trades(store, steps.new_trades(store, steps.parse_and_quarantine(store, uploads)), load_date)
 
     if inbox:
-        _follow_folder(store, inbox, load)
+        _follow_folder(store, storage.qualified(spark, inbox), batch_bytes, load)
     else:
-        _follow_uploads(store, batches, load)
+        _follow_uploads(store, batch_bytes, load)
     return store.trades().where("file_id IS NOT NULL").select("account_id", *EXPORT_FIELDS, "file_id", "source_file")
 
 
-def _follow_uploads(store: Warehouse, batches: int, load: Callable[[Uploads], None]) -> None:
-    job, lines = StreamJob(store, "uploads"), store.read(EXPORT_LINES)
-    inbox = job.inbox("lines", lines.schema)
-    # A file source gives no order within a delivery, so the stream catches up after each one.
-    for delivery in _in_arrival_order(inbox.undelivered(lines, "file_id"), batches):
-        inbox.deliver(delivery)
-        job.catch_up(inbox.stream(), lambda arrived, _: load(Uploads(store.read(EXPORT_FILES), arrived)))
+def _follow_uploads(store: Warehouse, batch_bytes: int, load: Callable[[Uploads], None]) -> None:
+    """Stored files cut across uploads and have no order, so the stream takes all new ones and loads them by id."""
 
+    def load_in_order(arrived: DataFrame, _batch: int) -> None:
+        for is_due in _id_ranges(arrived, batch_bytes):
+            load(Uploads(store.read(EXPORT_FILES).where(is_due), store.read(EXPORT_LINES).where(is_due)))
 
-def _follow_folder(store: Warehouse, folder: str, load: Callable[[Uploads], None]) -> None:
-    """The stream only discovers the files. Each batch reads them as text, so that a large one is read in splits."""
+    lines = Feed(store.table(EXPORT_LINES), ["file_id", "line"])
+    StreamJob(store, "uploads", lines).catch_up(lines.stream(), load_in_order)
 
-    def receive(arrived: DataFrame, _batch: int) -> None:
-        paths = [row.path for row in sorted(arrived.collect())]
-        if paths:
-            load(receive_exports(store, [ExportFile(int(path.split("/")[-2]), path) for path in paths]))
 
-    reader = store.spark.readStream.format("binaryFile").option("maxFilesPerTrigger", FILES_PER_BATCH)
-    files = reader.schema(BINARY_FILE_SCHEMA).load(f"{folder}/[0-9]*/*").select("modificationTime", "path")
-    StreamJob(store, "export_folder").catch_up(files, receive)
+def _id_ranges(lines: DataFrame, batch_bytes: int) -> list[Column]:
+    """Consecutive ranges of whole uploads that each hold about ``batch_bytes`` of these lines."""
+    first, last, size = lines.agg(F.min("file_id"), F.max("file_id"), F.sum(F.octet_length("line"))).first()
+    if not size:
+        return []
+    parts = math.ceil(size / batch_bytes)
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = map(int, lines.approxQuantile("file_id", fractions, QUANTILE_ERROR)) if fractions else []
+    return [F.col("file_id").between(low + 1, high) for low, high in pairwise(sorted({first - 1, *cuts, last}))]
+
 
+def _follow_folder(store: Warehouse, folder: str, batch_bytes: int, load: Callable[[Uploads], None]) -> None:
+    """The stream only lists the files. Each load reads them as text, so that a large one is read in splits."""
+    spark, in_account = store.spark, re.compile(rf"{re.escape(folder)}/([0-9]{{1,18}})/[^/]+").fullmatch
 
-def _in_arrival_order(lines: DataFrame, parts: int) -> list[DataFrame]:
-    """The lines cut into up to ``parts`` consecutive ranges of whole uploads, and into one empty range if none."""
-    first, last = lines.agg(F.min("file_id"), F.max("file_id")).first()
-    if first is None:
-        return [lines]
-    bounds = sorted({first + (last + 1 - first) * part // parts for part in range(parts + 1)})
-    return [lines.where(F.col("file_id").between(low, high - 1)) for low, high in pairwise(bounds)]
+    def quarantine(paths: list[str], reason: str) -> None:
+        if paths:
+            rows = [(path, path.rpartition("/")[2], reason) for path in paths]
+            store.table(FILE_REJECTS).append_unseen(spark.createDataFrame(rows, FILE_REJECTS.ddl))
+
+    def receive(arrived: DataFrame, _batch: int) -> None:
+        in_order = sorted(arrived.collect(), key=lambda file: (file.modificationTime, file.path))
+        listing = {path: storage.FileDetails(*details) for path, *details in in_order}
+        quarantine([path for path in listing if not in_account(path)], "no_account")
+        loads, size = {}, 0
+        for match in filter(None, map(in_account, listing)):
+            loads.setdefault(size // batch_bytes, []).append(ExportFile(int(match[1]), match[0]))
+            size += listing[match[0]].size
+        for exports in loads.values():
+            load(receive_exports(store, exports, {export.path: listing[export.path] for export in exports}))
+
+    reader = file_stream(spark).format("binaryFile").options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
+    files = reader.schema(BINARY_FILE_SCHEMA).load(f"{storage.literally(folder)}/*")
+    details = files.select("path", "_metadata.file_path", F.substring_index("path", "/", -1), "modificationTime", "length")
+    StreamJob(store, "export_folder").catch_up(details, receive)
+    quarantine(storage.find(spark, f"{storage.literally(folder)}/*/[_.]*"), "hidden_name")

@@ -1,89 +1,131 @@
-"""Folders in which rows arrive for a stream, and running a stream until it has caught up."""
+"""Where a stream's rows arrive, and running a stream until it has caught up."""
 
 import math
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from lotledger import storage
+from lotledger.operators.rows import union_all
+from lotledger.schemas import ddl
+from lotledger.sources.tables import APPEND, REPLACE, Table
 from lotledger.sources.warehouse import Warehouse
 
-DEFAULT_BATCHES = 3
+DEFAULT_BATCH_BYTES = 64 << 30
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 1 << 30
+MIN_PARTITIONS = 8
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Some ``columns`` of the rows that are appended to a ``table``, or that arrive as Parquet files in an ``inbox``.
+
+    The files are read where they lie. A stream remembers which ones it has read, so rows may come in any order.
+    """
 
+    table: Table
+    columns: Sequence[str]
+    inbox: str | None = None
 
-class Inbox:
-    """A folder of Parquet files with a fixed schema, to which files are only ever added."""
+    @property
+    def name(self) -> str:
+        """Changes whenever the table is replaced, since all its rows are new then."""
+        return "inbox" if self.inbox else f"{self.table.spec.name}{self.table.generation()}"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows as a stream. A micro-batch takes whole files, and more than one only up to ``batch_bytes``."""
 
-    def contents(self) -> DataFrame:
-        """Everything that has arrived so far."""
-        return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+        def files_at(pattern: str, nested: bool) -> DataFrame:
+            reader = file_stream(self.table.spark).schema(self._schema).option("recursiveFileLookup", nested)
+            return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(pattern)
 
-    def undelivered(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The rows whose id is above all that have been delivered."""
-        if not storage.exists(self.spark, self.folder):
-            return rows
-        last_id = self.contents().agg(F.max(id_column)).first()[0]
-        return rows if last_id is None else rows.where(F.col(id_column) > last_id)
+        if self.inbox:
+            return files_at(self.inbox, nested=True)
+        finished = ",".join(["0", *(str(batch.number) for batch in self.table.batches())])
+        streams = [files_at(f"{self.table.folder}/batch={{{finished}}}/change={{{APPEND},{REPLACE}}}*", nested=True)]
+        if self._opening:
+            # A stream can follow a pattern or a folder, but not a single file.
+            folder, _, name = self._opening.rpartition("/")
+            streams.append(files_at(f"{folder}/{{{name}}}", nested=False))
+        return union_all(streams)
 
-    def deliver(self, rows: DataFrame, files: int = 1) -> None:
-        """Add rows in at least so many files. They are written aside and moved in, so that they arrive together."""
-        delivery = uuid.uuid4().hex
-        aside = f"{self.folder}-incoming/{delivery}"
-        rows_per_file = math.ceil(rows.count() / files) if files > 1 else 0
-        rows.select(self.schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(aside)
-        storage.move(self.spark, aside, f"{self.folder}/{delivery}")
+    def rows(self) -> DataFrame:
+        """The current rows, amendments included."""
+        if self.inbox:
+            return self.table.spark.read.schema(self._schema).parquet(self.inbox, recursiveFileLookup=True)
+        return self.table.read().select(*self.columns)
 
-    def stream(self, batches: int = 1) -> DataFrame:
-        """The rows as a stream, in which no micro-batch is larger than about 1 / ``batches`` of the inbox."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        if batches > 1:
-            reader = reader.option("maxFilesPerTrigger", max(1, round(len(self.contents().inputFiles()) / batches)))
-        return reader.parquet(self.folder)
+    def stored_bytes(self) -> int:
+        """The size of all that has arrived."""
+        folders = [self.inbox] if self.inbox else [self._opening, *(batch.folder for batch in self.table.batches())]
+        return storage.stored_bytes(self.table.spark, filter(None, folders))
+
+    @property
+    def _opening(self) -> str | None:
+        return None if self.table.generation() else self.table.opening
+
+    @property
+    def _schema(self) -> str:
+        return ddl({name: self.table.spec.columns[name] for name in self.columns})
 
 
 class StreamJob:
-    """One named stream's place in a warehouse: its inboxes, and the checkpoint from which it resumes."""
+    """One named stream's place in a warehouse, with the checkpoint from which it resumes for these feeds."""
 
-    def __init__(self, store: Warehouse, name: str) -> None:
+    def __init__(self, store: Warehouse, name: str, *feeds: Feed) -> None:
         self.spark = store.spark
-        self.folder = f"{store.folder}/streams/{name}"
+        self.feeds = feeds
+        self.folder = "/".join([store.folder, "streams", name, *(feed.name for feed in feeds)])
 
-    def inbox(self, name: str, schema: StructType) -> Inbox:
-        """An inbox of this job's own."""
-        return Inbox(self.spark, f"{self.folder}/{name}", schema)
+    def has_begun(self) -> bool:
+        """Whether the stream has run on these feeds before."""
+        return storage.exists(self.spark, self.folder)
 
-    def source(self, stored: DataFrame, id_column: str, inbox: str | None, batches: int) -> DataFrame:
-        """Stream the columns of ``stored`` from the files that arrive in ``inbox``.
-
-        Without an inbox the job follows the stored table: the rows added to it since the last run are streamed.
-        """
-        if inbox:
-            return Inbox(self.spark, inbox, stored.schema).stream(batches)
-        own = self.inbox(f"by_{id_column}", stored.schema)
-        own.deliver(own.undelivered(stored, id_column), files=batches)
-        return own.stream(batches)
+    def partitions(self) -> int:
+        """How many parts to keep state in: as many as the session names, or else by the size of the feeds."""
+        if named := self.spark.conf.get(SHUFFLE_PARTITIONS, None):
+            return int(named)
+        size = sum(feed.stored_bytes() for feed in self.feeds)
+        return max(MIN_PARTITIONS, math.ceil(size / INPUT_BYTES_PER_PARTITION))
 
     def catch_up(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch's new or changed rows, and its number, to ``handle_batch`` until none are left.
 
         After a stop the last batch may be handed over again, so handling it must be safe to repeat.
         """
+
+        def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+            with storage.scratch_scope(self.spark):
+                handle_batch(rows, batch)
+
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_sized_to_cluster(self.spark):
-            query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
+        with self._partitions_set():
+            query = writer.foreachBatch(handle_and_tidy).trigger(availableNow=True).start()
         query.awaitTermination()
 
+    @contextmanager
+    def _partitions_set(self) -> Iterator[None]:
+        """A stream copies the session's settings when it starts, and its checkpoint keeps the number for good."""
+        if self.spark.conf.get(SHUFFLE_PARTITIONS, None):
+            yield
+            return
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions())
+        try:
+            yield
+        finally:
+            self.spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark passes over one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, when it first arrives.
@@ -96,22 +138,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
+    if not stream.isStreaming:
+        return stream.distinct()
     nullable = ", ".join(f"{name} {kind}" for name, kind in stream.dtypes)
     return stream.mapInArrow(distinct_within_batches, nullable).dropDuplicates()
-
-
-@contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Streams started within get one partition per core, unless the session names a number.
-
-    Partitions of state are never coalesced and each commits files in every batch, so Spark's default of 200 suits
-    neither a small cluster nor a large one. A stream copies the session's settings when it starts.
-    """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -1,17 +1,21 @@
 """Figures that follow the ledger as its rows arrive.
 
 Each job follows the warehouse's own tables, unless it is given an inbox: a folder in which Parquet files of such rows
-arrive. It sees rows as they are added, and not later amendments to them.
+arrive. Appended rows are streamed. A running total cannot take a row back, so the groups that an amendment touches
+are worked out afresh from the ledger at the end of a run. When the whole ledger is replaced, the stream starts over.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger import storage
 from lotledger.functions.dates import financial_year, lodgement_deadline, utc_day
 from lotledger.operators.gains import holding_year_gains
 from lotledger.operators.matching import movements
 from lotledger.operators.positions import current_positions
-from lotledger.operators.rows import union_all
+from lotledger.operators.rows import union_all, unseen
 from lotledger.operators.skew import join_lookup
 from lotledger.operators.statements import referenced_note
 from lotledger.rules import STANDARD_RULES, TaxRules
@@ -24,9 +28,44 @@ from lotledger.schemas import (
     LEDGER_KEY,
     POSITIONS,
     STREAMED_MOVEMENTS,
+    TRADES,
+    TableSpec,
 )
+from lotledger.sources.tables import Table
 from lotledger.sources.warehouse import Warehouse
-from lotledger.streaming.inbox import DEFAULT_BATCHES, StreamJob, first_sightings
+from lotledger.streaming.inbox import DEFAULT_BATCH_BYTES, Feed, StreamJob, first_sightings
+
+
+class Figures:
+    """A table that a stream of ``trades``, and of any other feeds, keeps current."""
+
+    def __init__(self, store: Warehouse, spec: TableSpec, trades: Feed, *others: Feed) -> None:
+        self.table = store.table(spec)
+        self.trades = trades
+        self.job = StreamJob(store, spec.name, trades, *others)
+
+    def follow(self, stream: DataFrame, revised: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows) -> None:
+        """Merge into the table the figures that each micro-batch has ``revised``."""
+        if self.table.exists() and not self.job.has_begun():
+            self.table.replace(self.table.read().limit(0))
+
+        def merge(rows: DataFrame, batch: int) -> None:
+            self.table.upsert(revised(rows, batch))
+            self.table.compact_if_due()
+
+        self.job.catch_up(stream, merge)
+
+    def with_amendments(self, summarise: Callable[[DataFrame], DataFrame], *group: str, **derived: Column) -> DataFrame:
+        """Replace the figures of each group that has, or had, an amended trade, and return the table."""
+        ledger, keys = self.trades.table, [*group, *derived]
+        amended, tag = None if self.trades.inbox else ledger.amended(), f"ledger{ledger.version()}"
+        if amended is not None and tag not in [batch.tag for batch in self.table.batches()[-1:]]:
+            with storage.scratch_scope(ledger.spark):
+                groups = storage.materialise(amended.withColumns(derived).select(keys).distinct())
+                trades = join_lookup(self.trades.rows().withColumns(derived), groups, keys, "left_semi")
+                reworked = summarise(storage.materialise(trades))
+                self.table.replace(unseen(self.table.read(), groups, keys).unionByName(reworked), tag)
+        return self.table.read()
 
 
 def stream_positions(
@@ -35,15 +74,14 @@ def stream_positions(
     *,
     warehouse: str | None = None,
     inbox: str | None = None,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Keep every holding's share balance current."""
     store = Warehouse(spark, data_dir, warehouse)
-    job, table = StreamJob(store, POSITIONS.name), store.table(POSITIONS)
-    ledger = store.trades().select("trade_id", *HOLDING, "trade_date", "side", "quantity", "brokerage_gst")
-    trades = job.source(ledger, "trade_id", inbox, batches)
-    job.catch_up(current_positions(trades), lambda changed, _: table.upsert(changed))
-    return table.read()
+    trades = Feed(store.table(TRADES), [*HOLDING, "trade_date", "side", "quantity", "brokerage_gst"], inbox)
+    figures = Figures(store, POSITIONS, trades)
+    figures.follow(current_positions(trades.stream(batch_bytes)))
+    return figures.with_amendments(current_positions, *HOLDING)
 
 
 def stream_realised_gains(
@@ -52,26 +90,34 @@ def stream_realised_gains(
     *,
     warehouse: str | None = None,
     inbox: str | None = None,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep each holding's yearly gains current, revising them when a back-dated trade changes the lots.
 
     A late trade can change any later match, so every holding that a batch touches is matched again from its history.
-    That history is a table and not streaming state, where a large holding would be one huge value in one task.
+    That history is a table and not streaming state, where a large holding would be one huge value in one task. It is
+    partitioned into hash buckets of accounts, and a batch opens only the buckets that it touches.
     """
     store = Warehouse(spark, data_dir, warehouse)
-    job, table = StreamJob(store, HOLDING_GAINS.name), store.table(HOLDING_GAINS)
-    history = store.table(STREAMED_MOVEMENTS)
-
-    def revise(arrived: DataFrame, batch: int) -> None:
-        touched = history.replace_partition(batch, arrived).select(HOLDING).distinct()
-        moves = join_lookup(history.read().select(arrived.columns), touched, HOLDING, "left_semi")
-        table.upsert(holding_year_gains(moves, rules))
-
-    ledger = store.trades().select("trade_id", *LEDGER_KEY, "code", "trade_date", "side", "quantity", "unit_price")
-    job.catch_up(movements(job.source(ledger, "trade_id", inbox, batches)), revise)
-    return table.read()
+    trades = Feed(store.table(TRADES), [*LEDGER_KEY, "code", "trade_date", "side", "quantity", "unit_price"], inbox)
+    figures = Figures(store, HOLDING_GAINS, trades)
+    begun = storage.find(spark, f"{figures.job.folder}/buckets=*")
+    buckets = storage.folder_number(begun[0]) if begun else figures.job.partitions()
+    history = Table(spark, STREAMED_MOVEMENTS, f"{figures.job.folder}/buckets={buckets}")
+
+    def rematched(arrived: DataFrame, batch: int) -> DataFrame:
+        arrived = arrived.withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
+        if str(batch) not in [written.tag for written in history.batches()]:
+            history.compact_if_due()
+            history.append(arrived.hint("rebalance", "bucket"), str(batch))
+        added = spark.read.schema(STREAMED_MOVEMENTS.ddl).parquet(history.batches()[-1].folder)
+        touched = [row.bucket for row in added.select("bucket").distinct().collect()]
+        nearby = history.read().where(F.col("bucket").isin(touched)).drop("bucket")
+        return holding_year_gains(join_lookup(nearby, added.select(HOLDING).distinct(), HOLDING, "left_semi"), rules)
+
+    figures.follow(movements(trades.stream(batch_bytes)), rematched)
+    return figures.with_amendments(lambda amended: holding_year_gains(movements(amended), rules), *HOLDING)
 
 
 def stream_load_monitor(
@@ -80,14 +126,14 @@ def stream_load_monitor(
     *,
     warehouse: str | None = None,
     inbox: str | None = None,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily figures on ledger loads current, counting the trades that came after their return was due."""
     store = Warehouse(spark, data_dir, warehouse)
-    job, table = StreamJob(store, DAILY_LOADS.name), store.table(DAILY_LOADS)
-    ledger = store.trades().select("trade_id", "account_id", "source_file", "trade_date", "loaded_at")
-    job.catch_up(daily_loads(job.source(ledger, "trade_id", inbox, batches)), lambda changed, _: table.upsert(changed))
-    return table.read()
+    trades = Feed(store.table(TRADES), ["account_id", "source_file", "trade_date", "loaded_at"], inbox)
+    figures = Figures(store, DAILY_LOADS, trades)
+    figures.follow(daily_loads(trades.stream(batch_bytes)))
+    return figures.with_amendments(daily_loads, load_date=utc_day("loaded_at"))
 
 
 def stream_statement_confirmations(
@@ -97,20 +143,19 @@ def stream_statement_confirmations(
     warehouse: str | None = None,
     inbox: str | None = None,
     entry_inbox: str | None = None,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Confirm ledger trades against cash-statement entries, whichever arrives first and however long before."""
     store = Warehouse(spark, data_dir, warehouse)
-    job, table = StreamJob(store, CONFIRMATIONS.name), store.table(CONFIRMATIONS)
-    trades = job.source(store.trades().select("trade_id", *LEDGER_KEY, "loaded_at"), "trade_id", inbox, batches)
-    stored_entries = store.read(CASH_ENTRIES).select("entry_id", "account_id", "received_at", "reference")
-    entries = job.source(stored_entries, "entry_id", entry_inbox, batches)
-    job.catch_up(confirmations(trades, entries), lambda changed, _: table.upsert(changed))
-    return table.read()
+    trades = Feed(store.table(TRADES), ["trade_id", *LEDGER_KEY, "loaded_at"], inbox)
+    entries = Feed(store.table(CASH_ENTRIES), ["entry_id", "account_id", "received_at", "reference"], entry_inbox)
+    figures = Figures(store, CONFIRMATIONS, trades, entries)
+    figures.follow(confirmations(trades.stream(batch_bytes), entries.stream(batch_bytes)))
+    return figures.with_amendments(lambda amended: confirmations(amended, entries.rows()), *LEDGER_KEY)
 
 
 def daily_loads(trades: DataFrame) -> DataFrame:
-    """Per UTC day of loading, the trades, distinct files and late trades in a stream of ledger rows."""
+    """Per UTC day of loading, the trades, distinct files and late trades in a stream or table of ledger rows."""
     loaded = trades.withColumn("load_date", utc_day("loaded_at"))
     files = first_sightings(loaded.select("load_date", "account_id", "source_file"))
     is_late = F.col("load_date") > lodgement_deadline(financial_year("trade_date"))

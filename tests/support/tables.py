@@ -31,7 +31,7 @@ OPENING_TABLES = (
 
 # Columns that the jobs add to a table, and that opening tables therefore lack.
 ADDED_COLUMNS = {
-    "trades": ("file_id", "fy"),
+    "trades": ("file_id", "amended_by", "fy"),
     "export_files": ("path",),
     "cash_entries": ("path",),
     "lodged_allocations": ("tax_year",),
@@ -123,6 +123,16 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def in_several_files(data_dir: str, folder: Path, files: int) -> str:
+    """A copy of a folder of opening tables in which each table's rows are dealt over several files."""
+    for name in OPENING_TABLES:
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in range(files):
+            pq.write_table(table[part::files], folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -44,6 +44,33 @@ def test_a_missing_file_is_an_error(spark, tmp_path):
         uploads.append_ledger(spark, str(tmp_path), exports=[ExportFile(1, str(tmp_path / "missing.csv"))])
 
 
+def test_file_names_are_never_patterns_and_hidden_ones_are_quarantined(spark, tmp_path, warehouse):
+    names = ["trades[1].csv", "{a,b}.csv", "all*.csv", "who?.csv", "_2022.csv", ".2023.csv"]
+    save(tmp_path / "in" / "allowed.csv", HEADER, export_line("AAA", "1/2/21", 5, 2, 99))
+    exports = [
+        ExportFile(1, save(tmp_path / "in" / name, HEADER, export_line("AAA", "1/2/21", 5, 2, note)))
+        for note, name in enumerate(names)
+    ]
+    ledger = uploads.append_ledger(spark, str(tmp_path), warehouse=warehouse, exports=exports)
+    assert rows(ledger, "contract_note", "source_file") == list(enumerate(names[:4]))
+    quarantine = Warehouse(spark, str(tmp_path), warehouse).read("file_rejects")
+    assert rows(quarantine, "file_name", "reason") == [(".2023.csv", "hidden_name"), ("_2022.csv", "hidden_name")]
+
+
+def test_a_one_off_run_owes_nothing_to_earlier_ones(spark, tmp_path, warehouse):
+    def export(name: str, price: int) -> ExportFile:
+        lines = export_line("AAA", "1/8/21", 10, 2, 1), export_line("AAA", "1/9/21", -10, price, 2)
+        return ExportFile(1, save(tmp_path / name, HEADER, *lines))
+
+    def gain(*exports: ExportFile) -> list[tuple]:
+        summary = tax_year.tax_year_run_stateless(spark, str(tmp_path), warehouse=warehouse, exports=exports)
+        return rows(summary.where("line_type = 'Buy'"), "gain")
+
+    cheap, dear = export("cheap.csv", 3), export("dear.csv", 9)
+    assert (gain(cheap), gain(dear, cheap)) == ([(10,)], [(70,)])
+    assert not Warehouse(spark, str(tmp_path), warehouse).table("export_files").exists()
+
+
 def test_yearly_runs_from_files_alone_carry_lots_forward(spark, tmp_path, warehouse):
     def export_of(year: int) -> list[ExportFile]:
         terms = itemgetter("code", "trade_date", "quantity", "unit_price", "contract_note")
@@ -73,10 +100,17 @@ def test_a_statement_file_is_loaded_once(spark, tmp_path, warehouse):
     files = [StatementFile(4, save(tmp_path / "statement.csv", *lines))]
     for _ in range(2):
         trades = statements.load_cash_statement(spark, str(tmp_path), warehouse=warehouse, statements=files)
-        assert rows(trades, "account_id", "contract_note", "entry_id", "trade_value") == [(4, 101, 1, 1011)]
+        assert rows(trades, "account_id", "contract_note", "entry_id", "trade_value") == [(4, 101, 2, 1011)]
     store = Warehouse(spark, str(tmp_path), warehouse)
-    assert store.read("cash_entries").count() == 3
-    assert rows(store.read("statement_rejects"), "entry_id", "reason") == [(3, "bad_side")]
+    assert store.read("cash_entries").count() == 4
+    assert rows(store.read("statement_rejects"), "entry_id", "reason") == [(4, "bad_side")]
+
+
+def test_a_statement_without_a_header_is_loaded_whole(spark, tmp_path):
+    lines = ["03/08/2020,C101,B 100 AAA @ 10,1011,", "04/08/2020,C102,S 40 AAA @ 11,,429"]
+    files = [StatementFile(4, save(tmp_path / "statement.csv", *lines))]
+    trades = statements.load_cash_statement(spark, str(tmp_path), statements=files)
+    assert rows(trades, "contract_note", "quantity") == [(101, 100), (102, -40)]
 
 
 def test_a_listing_file_replaces_the_company_table(spark, tmp_path, warehouse):

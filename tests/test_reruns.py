@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from lotledger import Warehouse
+from lotledger import Warehouse, storage
 from lotledger.catalog import JOBS
 from lotledger.plans import ledger, lodged, lots, registers, tax_year, uploads
 from lotledger.schemas import ALLOCATION_COLUMNS, TABLES
+from lotledger.streaming.exports import ingest_exports_stream
 from tests.support import tables
 from tests.support.ahead import run_ahead
 from tests.support.stops import Stopped
@@ -112,6 +113,29 @@ def test_the_audit_is_the_same_before_and_after_loading(spark, awkward_dir, ware
     assert before.groupBy().sum("rows_inserted").first()[0] == added
 
 
+def test_an_amendment_is_not_counted_as_an_insertion(spark, tmp_path, warehouse):
+    amended = tables.uploads((1, [export_line("AAA", "1/2/21", 5, 3, 1)]))
+    stored = {"trades": [trade("AAA", "2021-02-01", 5, 2, 1)], "accounts": [{"account_id": 1}]}
+    data_dir = write_tables(tmp_path, **stored, **amended)
+    changes = uploads.upsert_amended_trades(spark, data_dir, warehouse=warehouse)
+    assert rows(changes, "action", "file_id") == [("updated", 1)]
+
+    assert rows(uploads.load_audit(spark, data_dir, warehouse=warehouse), "rows_repeated", "rows_inserted") == [(1, 0)]
+    assert uploads.load_account_trades(spark, data_dir, warehouse=warehouse).isEmpty()
+    assert rows(Warehouse(spark, data_dir, warehouse).read("file_loads"), "rows_read", "rows_inserted") == [(1, 0)]
+    assert ingest_exports_stream(spark, data_dir, warehouse=warehouse).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["tax_year_run", "load_account_trades", "ingest_exports_stream", "sale_history"])
+def test_a_job_leaves_no_intermediate_tables(spark, awkward_dir, warehouse, name):
+    def scratch() -> set[str]:
+        return set(storage.find(spark, f"{storage.shared_folder(spark)}/lotledger-scratch-*"))
+
+    before = scratch()
+    assert JOBS[name](spark, awkward_dir, warehouse=warehouse).count() > 0
+    assert scratch() <= before
+
+
 def test_replacing_the_ledger_drops_years_that_the_new_data_lacks(spark, tmp_path, warehouse):
     data_dir = write_tables(tmp_path, trades=[trade("AAA", f"{year}-02-01", 5, 2, year) for year in (2020, 2021)])
     fresh = write_tables(tmp_path / "fresh", trades=[trade("BBB", "2021-07-01", 7, 2, 1)])
@@ -150,6 +174,19 @@ def test_the_backfill_resumes_and_redoes_single_years(spark, awkward_dir, wareho
     assert bag(store.drop("fy")) == bag(lots.match_lots(spark, awkward_dir))
 
 
+def test_the_backfill_resumes_at_the_earliest_year_that_a_load_touched(spark, tmp_path, warehouse):
+    stored = [trade("AAA", "2019-01-01", 30, 1, 1), *(trade("AAA", f"{fy}-02-01", -5, 4, fy) for fy in (2020, 2021, 2022))]
+    late = [export_line("AAA", "1/1/21", 8, 3, 2), export_line("AAA", "1/3/21", -1, 4, 3)]
+    data_dir = write_tables(tmp_path, trades=stored, **tables.uploads((1, late)))
+    tax_year.tax_years_backfill(spark, data_dir, warehouse=warehouse)
+    uploads.append_ledger(spark, data_dir, warehouse=warehouse)
+    matched = tax_year.tax_years_backfill(spark, data_dir, warehouse=warehouse)
+    expected = [(3, 2, 1), (2020, 1, 5), (2021, 2, 5), (2022, 1, 3), (2022, 2, 2)]
+    assert rows(matched, "sell_note", "buy_note", "quantity") == expected
+    writes = Warehouse(spark, data_dir, warehouse).table("allocations").batches()
+    assert [batch.partition for batch in writes] == [2020, 2021, 2022, 2021, 2022]
+
+
 def test_restating_touched_holdings_equals_matching_everything_again(spark, sample_dir, warehouse):
     tax_year.late_trade_restatement(spark, sample_dir, warehouse=warehouse)
     table = Warehouse(spark, sample_dir, warehouse).table("allocations")

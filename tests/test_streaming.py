@@ -1,5 +1,6 @@
 """Streams end with the same table however their input is batched, and wherever they are stopped."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,32 +10,79 @@ from pyspark.errors import StreamingQueryException
 from lotledger import Warehouse
 from lotledger.catalog import JOBS
 from lotledger.plans import uploads
-from lotledger.streaming import exports, exports_sql, ledger, ledger_sql
+from lotledger.plans.ledger import replace_ledger
+from lotledger.streaming import exports, exports_sql, inbox, ledger, ledger_sql
 from tests.support import tables
-from tests.support.tables import arrow_table, bag, export_line, moment, rows, run_sql, trade, write_tables
-
-# Each stream's statement, and a write in the middle of its second batch.
-STREAMS = {
-    "ingest_exports_stream": (exports_sql.INGEST_EXPORTS_STREAM, 4),
-    "stream_positions": (ledger_sql.STREAM_POSITIONS, 2),
-    "stream_realised_gains": (ledger_sql.STREAM_REALISED_GAINS, 3),
-    "stream_load_monitor": (ledger_sql.STREAM_LOAD_MONITOR, 2),
-    "stream_statement_confirmations": (ledger_sql.STREAM_STATEMENT_CONFIRMATIONS, 2),
+from tests.support.ahead import run_ahead
+from tests.support.tables import arrow_table, bag, export_line, moment, read_table, rows, run_sql, trade, write_tables
+
+LEDGER_STREAMS = {
+    "stream_positions": ledger_sql.STREAM_POSITIONS,
+    "stream_realised_gains": ledger_sql.STREAM_REALISED_GAINS,
+    "stream_load_monitor": ledger_sql.STREAM_LOAD_MONITOR,
+    "stream_statement_confirmations": ledger_sql.STREAM_STATEMENT_CONFIRMATIONS,
 }
+STREAMS = {"ingest_exports_stream": exports_sql.INGEST_EXPORTS_STREAM, **LEDGER_STREAMS}
 
 
-def arrive(inbox: Path, table: str, *arrivals: dict) -> str:
-    inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, arrivals), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    return str(inbox)
+def arrive(folder: Path, table: str, *arrivals: dict) -> str:
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, arrivals), folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def after_a_stop(request, spark, awkward_dir, tmp_path_factory, writes_left):
+    """Each stream's result when it is stopped after the last write of its second batch, and run again."""
+
+    def stop_and_resume(name: str):
+        folder = tmp_path_factory.mktemp(name)
+        data_dir, warehouse = tables.in_several_files(awkward_dir, folder / "tables", 4), str(folder / "warehouse")
+        writes_left[warehouse] = 4 if name == "ingest_exports_stream" else 2
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            JOBS[name](spark, data_dir, warehouse=warehouse, batch_bytes=1000)
+        return bag(JOBS[name](spark, data_dir, warehouse=warehouse))
+
+    yield from run_ahead(request, stop_and_resume)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_dir, warehouse, writes_left, name):
-    statement, writes_left[warehouse] = STREAMS[name]
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        JOBS[name](spark, awkward_dir, warehouse=warehouse, batches=5)
-    assert bag(JOBS[name](spark, awkward_dir, warehouse=warehouse, batches=2)) == bag(run_sql(awkward_dir, statement))
+def test_a_batch_that_was_written_but_not_committed_counts_once(after_a_stop, awkward_dir, name):
+    assert after_a_stop[name].result() == bag(run_sql(awkward_dir, STREAMS[name]))
+
+
+@pytest.fixture(scope="module")
+def through_changes(request, spark, awkward_dir, tmp_path_factory):
+    """Each stream's result beside the expected one, after late rows, after amendments and after a replacement."""
+    stored, entries = read_table(awkward_dir, "trades"), read_table(awkward_dir, "cash_entries")
+
+    def follow_changes(name: str):
+        folder = tmp_path_factory.mktemp(name)
+        data_dir, warehouse = tables.in_several_files(awkward_dir, folder / "tables", 1), str(folder / "warehouse")
+        late = Path(data_dir, "trades.parquet", "late.parquet")
+        pq.write_table(arrow_table("trades", stored[100:]), late.with_stem("0"))
+
+        def outcome(step: str):
+            now = Warehouse(spark, data_dir, warehouse).trades().toArrow().to_pylist()
+            expected = run_sql(write_tables(folder / step, trades=now, cash_entries=entries), STREAMS[name])
+            return bag(JOBS[name](spark, data_dir, warehouse=warehouse)), bag(expected)
+
+        found = [outcome("first")]
+        pq.write_table(arrow_table("trades", stored[:100]), late)
+        os.utime(late, (1e9, 1e9))
+        found.append(outcome("late"))
+        uploads.upsert_amended_trades(spark, data_dir, warehouse=warehouse)
+        found.append(outcome("amended"))
+        replace_ledger(spark, data_dir, warehouse=warehouse, source=str(late))
+        return [*found, outcome("replaced")]
+
+    yield from run_ahead(request, follow_changes)
+
+
+@pytest.mark.parametrize("name", LEDGER_STREAMS)
+def test_old_rows_with_low_ids_amendments_and_a_new_ledger_all_get_through(through_changes, name):
+    found, expected = zip(*through_changes[name].result())
+    assert found == expected and all(before != after for before, after in zip(expected, expected[1:]))
 
 
 def test_exports_dropped_in_a_folder_join_the_ledger_once(spark, tmp_path, warehouse):
@@ -51,11 +99,29 @@ def test_exports_dropped_in_a_folder_join_the_ledger_once(spark, tmp_path, wareh
     assert Warehouse(spark, str(tmp_path), warehouse).read("export_files").count() == 2
 
 
+def test_stray_and_broken_files_do_not_stop_the_folder_stream(spark, tmp_path, warehouse):
+    # The contents are made up, and the last file only pretends to be compressed.
+    names = ["7/trades[1].csv", "7a/stray.csv", "loose.csv", "7/old/deep.csv", "7/_hidden.csv", "7/broken.csv.gz"]
+    for note, name in enumerate(names):
+        file = tmp_path / "inbox" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"{tables.HEADER}\n{export_line('AAA', '1/2/21', 5, 2, note)}")
+    loaded = exports.ingest_exports_stream(spark, str(tmp_path), warehouse=warehouse, inbox=str(tmp_path / "inbox"))
+    assert rows(loaded, "source_file") == [("trades[1].csv",)]
+    assert rows(Warehouse(spark, str(tmp_path), warehouse).read("file_rejects"), "file_name", "reason") == [
+        ("_hidden.csv", "hidden_name"),
+        ("broken.csv.gz", "unreadable"),
+        ("deep.csv", "no_account"),
+        ("loose.csv", "no_account"),
+        ("stray.csv", "no_account"),
+    ]
+
+
 def test_positions_follow_what_is_appended_to_the_ledger(spark, tmp_path, warehouse):
     stored = [trade("AAA", "2021-02-01", 10, 2, note) for note in (1, 2, 3)]
     data_dir = write_tables(tmp_path, trades=stored, **tables.uploads((1, [export_line("AAA", "1/1/19", -4, 2, 9)])))
     assert rows(ledger.stream_positions(spark, data_dir, warehouse=warehouse), "trades", "position") == [(3, 30)]
-    assert len(Warehouse(spark, data_dir, warehouse).table("positions").batches()) == 3
+    assert not list(Path(warehouse, "streams").rglob("*.parquet"))
 
     uploads.append_ledger(spark, data_dir, warehouse=warehouse)
     for _ in range(2):
@@ -64,8 +130,8 @@ def test_positions_follow_what_is_appended_to_the_ledger(spark, tmp_path, wareho
 
 def test_a_back_dated_purchase_revises_only_its_holding(spark, tmp_path, warehouse):
     def gains_after(*arrivals: dict) -> list[tuple]:
-        inbox = arrive(tmp_path / "inbox", "trades", *arrivals)
-        gains = ledger.stream_realised_gains(spark, str(tmp_path), warehouse=warehouse, inbox=inbox)
+        folder = arrive(tmp_path / "inbox", "trades", *arrivals)
+        gains = ledger.stream_realised_gains(spark, str(tmp_path), warehouse=warehouse, inbox=folder)
         return rows(gains, "code", "gain")
 
     assert gains_after(
@@ -78,6 +144,19 @@ def test_a_back_dated_purchase_revises_only_its_holding(spark, tmp_path, warehou
     assert rows(spark.read.parquet(last_write.folder), "code") == [("AAA",)]
 
 
+def test_a_batch_opens_only_the_history_of_the_buckets_it_touches(spark, tmp_path, warehouse):
+    def gains_after(*arrivals: dict) -> list[tuple]:
+        folder = arrive(tmp_path / "inbox", "trades", *arrivals)
+        return rows(ledger.stream_realised_gains(spark, str(tmp_path), warehouse=warehouse, inbox=folder), "gain")
+
+    assert gains_after(*(trade("AAA", "2021-02-01", 10, 2, 1, account_id=account) for account in range(1, 40))) == []
+    history = Path(warehouse, "streams").rglob("bucket=*/*.parquet")
+    untouched = [file for file in history if 1 not in pq.ParquetFile(file).read()["account_id"].to_pylist()]
+    for file in untouched:
+        file.write_text("deliberately unreadable")
+    assert untouched and gains_after(trade("AAA", "2021-03-01", -10, 5, 2)) == [(30,)]
+
+
 def test_a_confirmation_waits_for_its_trade_and_follows_later_entries(spark, tmp_path, warehouse):
     def entry(entry_id: int, received: str) -> dict:
         return {"entry_id": entry_id, "account_id": 1, "received_at": moment(received), "reference": " C007"}
@@ -95,11 +174,13 @@ def test_a_confirmation_waits_for_its_trade_and_follows_later_entries(spark, tmp
     assert confirmed_after([], [entry(2, "2024-01-01")]) == [(2, 2, False)]
 
 
-def test_state_gets_a_partition_per_core_unless_the_session_names_a_number(spark, tmp_path, warehouse):
+def test_state_is_partitioned_by_the_size_of_the_input_unless_the_session_names_a_number(
+    spark, tmp_path, warehouse, monkeypatch
+):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
     data_dir = write_tables(tmp_path, trades=[trade("AAA", "2021-02-01", 10, 2, 1)])
+    monkeypatch.setattr(inbox, "INPUT_BYTES_PER_PARTITION", Path(data_dir, "trades.parquet").stat().st_size / 10.5)
     assert rows(ledger.stream_positions(session, data_dir, warehouse=warehouse), "position") == [(10,)]
-    partitions = list(Path(warehouse, "streams/positions/checkpoint/state/0").glob("[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert len(list(Path(warehouse, "streams/positions").glob("*/checkpoint/state/0/[0-9]*"))) == 11
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None

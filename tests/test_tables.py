@@ -8,10 +8,10 @@ import pytest
 from lotledger import Warehouse, storage
 from lotledger.operators.skew import measure_groups
 from lotledger.schemas import TableSpec
-from lotledger.sources.tables import Table
+from lotledger.sources.tables import COMPACT_AFTER_BATCHES, Table
 from tests.support.tables import rows
 
-NOTES = TableSpec("notes", {"id": "bigint", "text": "string", "year": "int"}, key=["id"], partition="year")
+NOTES = TableSpec("notes", {"id": "bigint", "text": "string", "year": "int"}, ["id"], "year", shared_keys=True)
 
 
 @pytest.fixture
@@ -47,6 +47,14 @@ def test_the_latest_upsert_wins_even_across_partitions(table, notes):
     assert rows(table.read()) == expected and len(table.batches()) == 1
 
 
+def test_many_merges_are_folded_into_one_write(table, notes):
+    for edition in range(COMPACT_AFTER_BATCHES):
+        assert len(table.batches()) == edition
+        table.upsert(notes((2, f"edition {edition}", 2021)))
+        table.compact_if_due()
+    assert len(table.batches()) == 1 and rows(table.read(), "text") == [(f"edition {edition}",), ("opening",)]
+
+
 def test_an_upsert_replaces_all_rows_of_a_hot_key(table, notes, tiny_tasks):
     table.append(notes(*((key, f"copy {copy}", 2020) for key in (1, 2) for copy in range(50))))
     table.upsert(notes((1, "merged", 2020)))
