@@ -13,8 +13,8 @@ from lotledger.rules import TaxRules
 from lotledger.schemas import HOLDING
 from lotledger.storage import materialise
 
-# With fewer matches than this, a security's own holding period is too uncertain and the whole ledger's is used.
-MIN_MATCHES = 5
+# Beside a security's own matches, the whole ledger's holding period weighs as much as this many.
+LEDGER_WEIGHT = 5
 
 
 def estimated_lots(trades: DataFrame, rules: TaxRules) -> DataFrame:
@@ -52,18 +52,15 @@ def estimated_lots(trades: DataFrame, rules: TaxRules) -> DataFrame:
 def _purchase_days(sold: DataFrame, uncovered: DataFrame) -> DataFrame:
     """The likely ``buy_date`` for each security and day with an uncovered sale.
 
-    An exact median is safe here: it keeps one counter per distinct number of days.
+    The security's median holding period is blended with the ledger's, and counts for more the more matches it rests
+    on. An exact median is safe here: it keeps one counter per distinct number of days.
     """
-    typical = F.floor(F.median("held")).cast("int")
-    overall = sold.agg(typical).first()[0]
-    fallback = "none" if overall is None else "ledger"
-    by_security = sold.groupBy("code").agg(F.when(F.count("held") >= MIN_MATCHES, typical).alias("days"))
-    return join_lookup(uncovered.select("code", "sell_date").distinct(), by_security, ["code"]).select(
-        "code",
-        "sell_date",
-        F.date_sub("sell_date", F.coalesce("days", F.lit(overall or 0))).alias("buy_date"),
-        F.when(F.isnotnull("days"), "security").otherwise(fallback).alias("period_basis"),
-    )
+    overall, matches = sold.agg(F.median("held")).first()[0], F.count("held")
+    blended = (matches * F.zeroifnull(F.median("held")) + LEDGER_WEIGHT * (overall or 0)) / (matches + LEDGER_WEIGHT)
+    basis = F.when(matches > 0, "security").otherwise("none" if overall is None else "ledger")
+    by_security = sold.groupBy("code").agg(F.floor(blended).cast("int").alias("days"), basis.alias("period_basis"))
+    sale_days = join_lookup(uncovered.select("code", "sell_date").distinct(), by_security, ["code"])
+    return sale_days.select("code", "sell_date", F.date_sub("sell_date", "days").alias("buy_date"), "period_basis")
 
 
 def _with_market_price(purchases: DataFrame, daily: DataFrame) -> DataFrame:

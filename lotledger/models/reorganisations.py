@@ -5,7 +5,11 @@ tenth of the price, which shows a false profit and leaves nine tenths of the lot
 """
 
 import math
+from fractions import Fraction
+from itertools import accumulate
+from operator import mul
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +34,10 @@ DRIFT_PER_ROOT_DAY = 0.125
 # A sale is evidence for a ratio only within this factor of the price jump, which tells selling out from selling half.
 RATIO_TOLERANCE = 1.4
 
-# A security whose ratios multiply to more than this has erratic prices, not a history of reorganisations.
-MAX_COMBINED_RATIO = 1_000_000
+# A security whose shares would differ in size by more than this probably has erratic prices, and is flagged.
+PLAUSIBLE_COMBINED_RATIO = 1_000_000
+
+LARGEST_BIGINT = 2**63 - 1
 
 FIGURES = ["gain", "taxable_gain", "closing_shares", "closing_cost"]
 
@@ -40,7 +46,8 @@ def inferred_reorganisations(trades: DataFrame) -> DataFrame:
     """The ``kind``, ``effective_date`` and ``ratio`` of each consolidation or split that the prices reveal.
 
     ``ratio_basis`` says whether holders who sold out just afterwards revealed the exact ratio, or whether it is only
-    the customary one nearest to the jump in price.
+    the customary one nearest to the jump in price. ``is_erratic`` flags all events of a security whose ratios, taken
+    together, are implausibly large.
     """
     jumps = materialise(_level_shifts(daily_prices(trades)))
 
@@ -48,14 +55,17 @@ def inferred_reorganisations(trades: DataFrame) -> DataFrame:
         return F.struct(F.abs(F.ln(ratio) - F.abs("jump")), ratio.alias("ratio"))
 
     customary = F.array_min(F.transform(F.lit(list(CUSTOMARY_RATIOS)), distance))["ratio"]
+    security = Window.partitionBy("code")
+    log_size = F.sum(F.signum("jump") * F.ln("ratio")).over(security.orderBy("effective_date"))
+    spread = F.greatest(F.max("log_size").over(security), F.lit(0)) - F.least(F.min("log_size").over(security), F.lit(0))
     return (
         jumps.join(_ratios_from_sell_outs(trades, jumps), ["code", "effective_date"], "left")
         .withColumn("ratio_basis", F.when(F.isnull("ratio"), "prices").otherwise("sell_outs"))
         .withColumn("ratio", F.coalesce("ratio", customary))
-        .withColumn("combined", F.product("ratio").over(Window.partitionBy("code")))
-        .where(F.col("combined") <= MAX_COMBINED_RATIO)
+        .withColumn("log_size", log_size)
+        .withColumn("is_erratic", F.round(F.exp(spread)) > PLAUSIBLE_COMBINED_RATIO)
         .withColumn("kind", F.when(F.col("jump") > 0, "consolidation").otherwise("split"))
-        .select("code", "effective_date", "kind", "ratio", "ratio_basis", "price_before", "price_after")
+        .select("code", "effective_date", "kind", "ratio", "ratio_basis", "price_before", "price_after", "is_erratic")
     )
 
 
@@ -63,17 +73,18 @@ def restated_gains(trades: DataFrame, reorganisations: DataFrame, last_fy: int,
     """Each holding's gains and closing balance per financial year, as recorded and as adjusted.
 
     The trades of a reorganised security are converted to *units*, a fraction of a share small enough to make every
-    quantity whole, and matched again. Adjusted closing shares are counted as they stood at that year end.
+    quantity whole, and matched again. Adjusted closing shares are counted as they stood at that year end. If a
+    security's units are too many for a bigint, its rows have ``is_restated`` and the adjusted figures null.
     """
-    event = F.struct("effective_date", "kind", "ratio")
-    events = materialise(reorganisations.groupBy("code").agg(F.collect_list(event).alias("events")))
     trades = trades.where(financial_year("trade_date") <= last_fy)
     as_traded = movements(trades, paid="unit_price", units=F.lit(1).cast("bigint"))
-    holdings = measure_groups(as_traded, HOLDING)
+    events, holdings = materialise(_share_sizes(reorganisations, as_traded)), measure_groups(as_traded, HOLDING)
+    # Matching only compares prices, and a logarithmic scale keeps them apart however small a unit is.
+    price_rank = F.asinh((F.col("price") * 100_000).cast("double") / F.col("units") * 2.0**63).cast("decimal(18,15)")
     in_units = (
-        join_lookup(as_traded, events, ["code"])
+        join_lookup(as_traded, events.where("sizes IS NOT NULL"), ["code"])
         .withColumn("units", _units_per_share(F.col("date")))
-        .withColumns({"shares": F.expr("shares * units"), "price": F.expr("CAST(price / units AS decimal(18,7))")})
+        .withColumns({"shares": F.expr("shares * units"), "price": price_rank})
         .select(as_traded.columns)
     )
 
@@ -88,14 +99,42 @@ def restated_gains(trades: DataFrame, reorganisations: DataFrame, last_fy: int,
         .agg(*(money_sum(name).alias(name) for name in names))
     )
     closing_shares = money(F.col("adjusted_closing_shares") / _units_per_share(year_end("fy")))
+    is_restated = F.when(F.isnull("days"), False).when(F.isnotnull("sizes"), True)
+    chosen = "CASE is_restated WHEN true THEN adjusted_{0} WHEN false THEN recorded_{0} END"
     return (
         join_lookup(side_by_side, events, ["code"], "left")
-        .withColumns({"is_restated": F.isnotnull("events"), "adjusted_closing_shares": closing_shares})
-        .withColumns({f"adjusted_{x}": F.expr(f"if(is_restated, adjusted_{x}, recorded_{x})") for x in FIGURES})
+        .withColumns({"is_restated": is_restated, "adjusted_closing_shares": closing_shares})
+        .withColumns({f"adjusted_{x}": F.expr(chosen.format(x)) for x in FIGURES})
         .select(*HOLDING, "fy", "is_restated", *names)
     )
 
 
+def _share_sizes(reorganisations: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each security's event ``days``, and the ``sizes`` of a share, in units, before the first and after each.
+
+    The unit is the largest that makes all sizes whole, so a split cancels a consolidation instead of adding to it.
+    """
+
+    def whole_sizes(events: list[dict], volume: int) -> list[int] | None:
+        steps = (Fraction(event["ratio"]) ** (1 if event["kind"] == "consolidation" else -1) for event in events)
+        sizes = list(accumulate(steps, mul, initial=Fraction(1)))
+        units = math.lcm(*(size.denominator for size in sizes))
+        return [int(size * units) for size in sizes] if max(sizes) * units * max(volume, 1) <= LARGEST_BIGINT else None
+
+    @F.arrow_udf("array<bigint>")
+    def sizes_of(events: pa.Array, volumes: pa.Array) -> pa.Array:
+        return pa.array(map(whole_sizes, events.to_pylist(), map(int, volumes.to_pylist())), pa.list_(pa.int64()))
+
+    events = F.sort_array(F.collect_list(F.struct("effective_date", "kind", "ratio"))).alias("events")
+    by_holding = moves.groupBy(HOLDING).agg(F.sum(F.col("shares").cast("decimal(28,0)")).alias("volume"))
+    return (
+        reorganisations.groupBy("code")
+        .agg(events)
+        .join(by_holding.groupBy("code").agg(F.max("volume").alias("volume")), "code")
+        .select("code", F.col("events.effective_date").alias("days"), sizes_of("events", "volume").alias("sizes"))
+    )
+
+
 def _level_shifts(daily: DataFrame) -> DataFrame:
     """The days on which a median price moved to a new level, further than drift explains, with the log of the ``jump``.
 
@@ -140,13 +179,7 @@ def _ratios_from_sell_outs(trades: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 def _units_per_share(day: Column) -> Column:
-    """A share is worth ``ratio`` times more units after a consolidation, and before a split."""
-
-    def scaled(units: Column, event: Column) -> Column:
-        is_larger = (day >= event["effective_date"]) == (event["kind"] == "consolidation")
-        return F.when(is_larger, units * event["ratio"]).otherwise(units)
-
-    return F.aggregate("events", F.lit(1).cast("bigint"), scaled)
+    return F.get("sizes", F.size(F.filter("days", lambda effective: effective <= day)))
 
 
 def _yearly_figures(pieces: DataFrame, version: str, last_fy: int, rules: TaxRules) -> DataFrame:

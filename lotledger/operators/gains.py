@@ -14,6 +14,9 @@ from lotledger.operators.skew import Groups, join_lookup
 from lotledger.rules import TaxRules
 from lotledger.schemas import HOLDING, UNKNOWN_INDUSTRY
 
+# Leaves a product the digits that it needs to stay exact.
+ROOMY_MONEY = "decimal(32,6)"
+
 
 def with_gains(pieces: DataFrame, rules: TaxRules) -> DataFrame:
     """Add the sale's ``fy``, ``days_held``, ``gain`` and ``taxable_gain`` to matched pieces. Fees are left out."""
@@ -109,7 +112,13 @@ def schedule_by_group(schedule: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def gains_after_fees(trades: DataFrame, rules: TaxRules) -> DataFrame:
-    """Yearly gains when each match bears its share of the brokerage on both its trades."""
+    """Yearly gains when each match bears its share of the brokerage on both its trades.
+
+    A net gain has six decimal places and half of it seven, so the discount is applied to the sum and rounded once.
+    """
+    discounted = is_discounted("net_gain", "days_held", rules)
+    in_full, in_part = (sum_or_zero(F.when(kind, F.col("net_gain"))) for kind in (~discounted, discounted))
+    net_taxable = in_full.cast(ROOMY_MONEY) + in_part.cast(ROOMY_MONEY) * rules.taxed_part
     return (
         matched_gains(movements(trades, fee="brokerage_gst"), rules)
         .withColumn("buy_fees", pro_rata("buy_fee", "quantity", "buy_shares"))
@@ -119,7 +128,7 @@ def gains_after_fees(trades: DataFrame, rules: TaxRules) -> DataFrame:
         .agg(
             money_sum("gain").alias("gross_gain"),
             *(money_sum(name).alias(name) for name in ("buy_fees", "sell_fees", "net_gain")),
-            money_sum(taxable("net_gain", "days_held", rules)).alias("net_taxable_gain"),
+            money(net_taxable).alias("net_taxable_gain"),
         )
     )
 

@@ -49,7 +49,7 @@ borne AS (
     FROM matches)
 SELECT account_id, fy, {sql.total("gain")} AS gross_gain, {sql.total("on_lot")} AS buy_fees,
        {sql.total("on_sale")} AS sell_fees, {sql.total("net")} AS net_gain,
-       {sql.total(sql.taxable("net", "days_held"))} AS net_taxable_gain
+       {sql.half("sum(if(net > 0 AND days_held > 364, net, net + net))")} AS net_taxable_gain
 FROM borne GROUP BY ALL"""
 
 YEAR_BOUNDARY_SALES = f"""

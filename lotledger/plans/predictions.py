@@ -5,12 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.functions.dates import financial_year
 from lotledger.functions.trades import is_purchase_or_sale
 from lotledger.models import industry, missing_cost, propensity, reorganisations
 from lotledger.models.brokerage import FeeModel
 from lotledger.models.segments import trading_profiles, with_segments
 from lotledger.operators.ledger import sales_in
-from lotledger.plans.defaults import LAST_YEAR_END, TAX_YEAR
+from lotledger.plans.defaults import TAX_YEAR
 from lotledger.rules import STANDARD_RULES, TaxRules, TaxYear
 from lotledger.schemas import COMPANIES, HOLDING, LISTING_ROWS
 from lotledger.sources.warehouse import Warehouse
@@ -71,9 +72,14 @@ def consolidation_adjusted_gains(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    last_year: int = LAST_YEAR_END,
+    last_year: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Restate every holding's yearly gains and closing lots across the inferred consolidations and splits."""
-    events = share_reorganisations(spark, data_dir, warehouse=warehouse)
-    return reorganisations.restated_gains(Warehouse(spark, data_dir, warehouse).trades(), events, last_year, rules)
+    """Restate every holding's yearly gains and closing lots across the inferred consolidations and splits.
+
+    The years run to the ledger's last, unless ``last_year`` names another.
+    """
+    trades = Warehouse(spark, data_dir, warehouse).trades()
+    if last_year is None:
+        last_year = trades.agg(F.zeroifnull(financial_year(F.max("trade_date")))).first()[0]
+    return reorganisations.restated_gains(trades, reorganisations.inferred_reorganisations(trades), last_year, rules)

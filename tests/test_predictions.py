@@ -1,8 +1,9 @@
 """Models are accurate on data that they have not seen, and blind to what they must not see."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import cycle
 from statistics import mean, median
 
 import numpy as np
@@ -111,6 +112,18 @@ def test_a_missing_lot_takes_the_usual_period_and_the_price_of_that_day(spark, t
     ]
 
 
+def test_few_matches_move_a_securitys_period_only_part_of_the_way(spark, tmp_path):
+    usual = [("AAA", "2020-01-01", "2020-04-10")] * 9
+    trades = [
+        trade(code, day, shares, 1, shares + 2, account_id=account)
+        for account, (code, *days) in enumerate([*usual, ("ZZZ", "2019-01-01", "2020-12-01")], 2)
+        for day, shares in zip(days, (1, -1))
+    ]
+    data_dir = write_tables(tmp_path, trades=[*trades, trade("ZZZ", "2021-07-20", -1, 1, 1)])
+    # One match of 700 days against the ledger's 100, which weighs five, gives 200.
+    assert rows(predictions.estimate_missing_cost(spark, data_dir), "estimated_buy_date") == [(date(2021, 1, 1),)]
+
+
 def market(code: str, *prices: str) -> list[dict]:
     """Another account's purchases on successive days from 1 September 2021."""
     days = (date(2021, 9, 1) + timedelta(days=day) for day in range(len(prices)))
@@ -145,6 +158,44 @@ def test_consolidations_and_splits_are_undone_and_a_miskeyed_price_is_not(spark,
     ]
 
 
+def test_any_number_of_large_events_is_kept_and_the_latest_year_is_restated(spark, tmp_path):
+    trades = [
+        *market("BIG", *["1", "1", "100", "100"] * 2, "1", "1"),
+        trade("BIG", "2021-09-03", 3, 100, 1),
+        trade("BIG", "2023-09-01", -300, 2, 2),
+        *market("WILD", *(price for power in range(5) for price in [f"1E{3 * power - 4}"] * 2)),
+    ]
+    data_dir = write_tables(tmp_path, trades=trades)
+    found = bag(predictions.share_reorganisations(spark, data_dir), "code", "ratio", "is_erratic")
+    assert found == {("BIG", 100, False): 4, ("WILD", 1000, True): 4}
+    restated = predictions.consolidation_adjusted_gains(spark, data_dir).where("account_id = 1 AND fy = 2024")
+    assert rows(restated, "is_restated", "recorded_gain", "adjusted_gain") == [(True, -294, 300)]
+
+
+def test_events_injected_into_the_sample_ledger_are_found(spark, sample_dir, tmp_path):
+    stored = read_table(sample_dir, "trades")
+    eventful = {code for (code,) in rows(predictions.share_reorganisations(spark, sample_dir), "code")}
+    days = defaultdict(set)
+    for row in stored:
+        days[row["code"]].add(row["trade_date"])
+    codes = sorted(code for code in days if len(days[code]) >= 20 and code not in eventful)
+    factors = cycle(map(Decimal, ["5", "10", "20", "50", "100", "0.25", "0.2", "0.1"]))
+    injected = {code: (sorted(days[code])[len(days[code]) // 2], next(factors)) for code in codes}
+    for row in stored:
+        day, factor = injected.get(row["code"], (date.max, 1))
+        if row["trade_date"] >= day:
+            row |= {"unit_price": round(row["unit_price"] * factor, 5), "quantity": int(row["quantity"] / factor)}
+
+    found = predictions.share_reorganisations(spark, write_tables(tmp_path, trades=stored)).collect()
+    found = [event for event in found if event.code not in eventful]
+    hits = [event for event in found if event.effective_date == injected[event.code][0]]
+    exact = [event for event in hits if event.ratio == max(injected[event.code][1], 1 / injected[event.code][1])]
+    assert len(injected) >= 50
+    assert len(hits) >= 0.9 * len(injected), "recall"
+    assert len(found) - len(hits) <= 0.05 * len(injected), "false alarms"
+    assert len(exact) >= 0.7 * len(hits), "exact ratios"
+
+
 def test_holders_who_sell_out_reveal_an_uncustomary_ratio(spark, tmp_path):
     trades = market("ODD", "1", "1", "7.8", "7.9")
     for account, held, sold in ((3, 7003, 1000), (4, 1400, 200), (5, 1400, 100)):
