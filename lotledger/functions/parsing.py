@@ -45,8 +45,13 @@ def split_csv(line: ColumnOrName, fields: int) -> Column:
         return as_column(line).rlike("^" + ",".join([field] * fields) + r"\z")
 
     plain = F.split(F.replace(line, F.lit('"')), ",")
-    general = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_CONTENT))
-    return F.when(consists_of(PLAIN_CSV_FIELD), plain).when(consists_of(CSV_FIELD), general)
+    return F.when(consists_of(PLAIN_CSV_FIELD), plain).when(consists_of(CSV_FIELD), _cut_at_commas(line))
+
+
+def split_any_csv(line: ColumnOrName) -> Column:
+    """The trimmed texts of a CSV line with any number of fields, or null unless they are all well quoted."""
+    texts = F.transform(_cut_at_commas(line), lambda field: F.trim(F.replace(field, F.lit('""'), F.lit('"'))))
+    return F.when(as_column(line).rlike(rf"^(?:{CSV_FIELD},)*+{CSV_FIELD}\z"), texts)
 
 
 def csv_field(fields: ColumnOrName, position: int) -> Column:
@@ -105,6 +110,10 @@ def date_from_parts(parts: ColumnOrName) -> Column:
     )
 
 
+def _cut_at_commas(line: ColumnOrName) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_CONTENT))
+
+
 def _cast_if_like(text: ColumnOrName, pattern: str, data_type: str) -> Column:
     text = as_column(text)
     return F.when(text.rlike(pattern), text.try_cast(data_type))

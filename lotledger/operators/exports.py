@@ -11,7 +11,7 @@ from lotledger.functions.trades import is_purchase_or_sale
 from lotledger.operators.ordered import with_row_number
 from lotledger.operators.rows import evaluated_once, first_per_key, last_per_key
 from lotledger.operators.skew import Groups, join_salted, measure_groups
-from lotledger.schemas import EXPORT_FIELDS, EXPORT_REJECTS, LEDGER_KEY
+from lotledger.schemas import EXPORT_FIELDS, EXPORT_HEADER, EXPORT_REJECTS, LEDGER_KEY
 from lotledger.storage import materialise
 
 OPTIONAL_FIELDS = ("company", "gst", "total_value")
@@ -97,6 +97,32 @@ def upload_counts(files: DataFrame, parsed: DataFrame, inserted: DataFrame) -> D
     )
 
 
+def screened(uploads: Uploads) -> DataFrame:
+    """Each upload's ``status``, with how many header names are missing or moved and how many of its rows are trades."""
+    text = F.regexp_replace("line", "^\ufeff", "")
+    headers = uploads.lines.where("line_no = 1 AND trim(line) <> ''")
+    headers = headers.select("file_id", F.coalesce(parsing.split_any_csv(text), F.array()).alias("names"))
+    counts = F.count("*").alias("rows_read"), F.count_if(F.isnull("reason")).alias("rows_accepted")
+    expected, names = F.lit(EXPORT_HEADER), F.coalesce("names", F.array())
+    moved = F.filter(expected, lambda name, place: F.array_contains(names, name) & ~name.eqNullSafe(F.get(names, place)))
+    statuses = {
+        "unreadable": "names IS NULL AND rows_read = 0",
+        "wrong_columns": f"missing_columns > 0 OR size(names) > {len(EXPORT_HEADER)}",
+        "wrong_order": "moved_columns > 0",
+        "no_rows": "rows_read = 0",
+        "all_rejected": "rows_accepted = 0",
+        "ok": "true",
+    }
+    figures = ["missing_columns", "moved_columns", "rows_read", "rows_accepted"]
+    return (
+        uploads.files.join(headers, "file_id", "left")
+        .join(parse_exports(uploads).groupBy("file_id").agg(*counts), "file_id", "left")
+        .fillna(0, ["rows_read", "rows_accepted"])
+        .withColumns({"missing_columns": F.size(F.array_except(expected, names)), "moved_columns": F.size(moved)})
+        .select("file_id", "account_id", "file_name", first_that_applies(statuses).alias("status"), *figures)
+    )
+
+
 def repeated_uploads(uploads: Uploads) -> DataFrame:
     """The uploads whose content, header aside, equals that of an upload with a lower id."""
     owners = uploads.files.select("file_id", "account_id")

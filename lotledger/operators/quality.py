@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.columns import all_that_apply, first_that_applies
 from lotledger.functions.dates import financial_year, swap_day_and_month
-from lotledger.functions.trades import is_purchase, is_purchase_or_sale, is_sale
+from lotledger.functions.trades import is_purchase, is_purchase_or_sale, is_sale, shares
 from lotledger.operators.ledger import with_financial_year
 from lotledger.operators.ordered import with_neighbours
 from lotledger.operators.rows import union_all
-from lotledger.operators.skew import join_lookup, measure_groups
-from lotledger.schemas import LEDGER_KEY, MAX_LENGTHS
+from lotledger.operators.skew import join_lookup, join_salted, measure_groups
+from lotledger.schemas import BUY, HOLDING, LEDGER_KEY, MAX_LENGTHS, SELL
 
 # For a column and a rule, the condition under which a row breaks it.
 Breaches = dict[tuple[str, str], Column]
@@ -154,18 +154,58 @@ def missing_years(trades: DataFrame) -> DataFrame:
     )
 
 
+def with_proposed_dates(trades: DataFrame) -> DataFrame:
+    """Add ``proposed_date`` where a trade is out of order among its account's notes until its day and month swap."""
+    ordered = with_neighbours(trades, measure_groups(trades, ["account_id"]), ["contract_note"], "trade_date")
+    neighbours, swapped = (F.col("previous_trade_date"), F.col("next_trade_date")), swap_day_and_month("trade_date")
+    is_suspect = ~F.col("trade_date").between(*neighbours) & swapped.between(*neighbours)
+    return ordered.select(*trades.columns, F.when(is_suspect, swapped).alias("proposed_date"))
+
+
 def swapped_dates(trades: DataFrame) -> DataFrame:
-    """The trades that are out of date order among their account's notes, and in order once day and month swap."""
-    dated = trades.select(*LEDGER_KEY, "code", "trade_date")
-    ordered = with_neighbours(dated, measure_groups(dated, ["account_id"]), ["contract_note"], "trade_date")
-    in_order = "BETWEEN previous_trade_date AND next_trade_date"
-    return (
-        ordered.where(f"trade_date NOT {in_order}")
-        .withColumn("proposed_date", swap_day_and_month("trade_date"))
-        .where(f"proposed_date {in_order}")
-        .withColumn("changes_year", financial_year("trade_date") != financial_year("proposed_date"))
-        .select(*dated.columns, "proposed_date", "changes_year")
+    """The trades that have a date proposed by :func:`with_proposed_dates`, and whether it changes their year."""
+    suspects = with_proposed_dates(trades.select(*LEDGER_KEY, "code", "trade_date")).where("proposed_date IS NOT NULL")
+    return suspects.withColumn("changes_year", financial_year("trade_date") != financial_year("proposed_date"))
+
+
+def stale_matches(
+    links: DataFrame, gains: DataFrame, trades: DataFrame, accounts: DataFrame, companies: DataFrame
+) -> DataFrame:
+    """One row for each stored link or gain and way in which it no longer agrees with the ledger or the registers.
+
+    Each stored row becomes one row per trade that it names, so both tables and both sides share one join with the
+    ledger. That join is salted where very many matches name one trade.
+    """
+    match = ["sell_trade_id", "buy_trade_id"]
+
+    def legs(stored: DataFrame, table: str, terms: Sequence[str]) -> DataFrame:
+        both = (
+            F.struct(F.lit(side).alias("side"), *(F.col(f"{prefix}_{term}").alias(term) for term in ["trade_id", *terms]))
+            for prefix, side in (("sell", SELL), ("buy", BUY))
+        )
+        return stored.select(F.lit(table).alias("table_name"), *match, *HOLDING, F.inline(F.array(*both)))
+
+    stated = union_all(
+        [legs(links, "trade_mapping", ["date"]), legs(gains, "realised_gains", ["date", "shares", "price", "value"])]
     )
+    amounts = F.struct(shares().alias("shares"), F.col("unit_price").alias("price"), F.abs("trade_value").alias("value"))
+    current = trades.select("trade_id", *HOLDING, "side", "trade_date", amounts.alias("amounts"))
+    checked = join_lookup(stated, companies.selectExpr("code", "true AS is_listed"), ["code"], "left")
+    registered = accounts.selectExpr("account_id", "true AS is_registered")
+    checked = join_salted(checked, registered, measure_groups(stated, ["account_id"]), "left")
+    checked = join_salted(checked, current, measure_groups(stated, ["trade_id"]), "left", also_on=[*HOLDING, "side"])
+
+    is_link, is_gone = F.col("table_name") == "trade_mapping", F.isnull("amounts")
+    has_changed = F.expr("date <> trade_date") | (~is_link & (F.struct("shares", "price", "value") != F.col("amounts")))
+    findings = {
+        "unknown_account": is_sale() & F.isnull("is_registered"),
+        "unknown_code": is_sale() & is_link & F.isnull("is_listed"),
+        "no_sale": is_sale() & is_gone,
+        "sale_changed": is_sale() & has_changed,
+        "no_lot": is_purchase() & is_gone,
+        "lot_changed": is_purchase() & has_changed,
+    }
+    return checked.select("table_name", *match, F.explode(all_that_apply(findings)).alias("finding"), *HOLDING)
 
 
 def _key_text(key: Sequence[str]) -> Column:

@@ -23,6 +23,7 @@ TYPE_ORDER = {SELL: 0, BUY: 1, TOTALS: 3, GRAND_TOTALS: 4}
 
 QUANTITIES = ["sell_quantity", "buy_quantity", "net_quantity"]
 TOTALLED = ["expenses", "gain", "taxable_gain"]
+CONTROL_COLUMNS = ["line_type", *(f"total_{name}" for name in TOTALLED)]
 REPORT_NUMBERS = [
     "net_quantity",
     "sell_quantity",
@@ -157,6 +158,16 @@ def total_rows(report: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(written: DataFrame) -> DataFrame:
+    """Row counts and summed security totals per account and ``file_name``, from the ``CONTROL_COLUMNS`` of reports."""
+    kind, counted = F.col("line_type"), {"sale_lines": SELL, "lot_lines": BUY, "securities": TOTALS}
+    return written.groupBy("account_id", "file_name").agg(
+        F.count("*").alias("report_rows"),
+        *(F.count_if(kind == line_type).alias(name) for name, line_type in counted.items()),
+        *(money_sum(F.when(kind == TOTALS, F.col(f"total_{name}"))).alias(f"total_{name}") for name in TOTALLED),
+    )
+
+
 def in_report_order(rows: DataFrame, accounts: Groups, order: Order) -> DataFrame:
     """Number each account's rows from 0 in ``row_index``, and sort the rows by account and that index.
 

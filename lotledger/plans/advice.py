@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators import advice
+from lotledger.operators.returns import account_returns
 from lotledger.plans.defaults import HARVEST_DAY, VALUATION_DAY
 from lotledger.rules import STANDARD_RULES, TaxRules
 from lotledger.sources.warehouse import Warehouse
@@ -22,6 +23,18 @@ def unrealised_gains(
     return advice.valued_holdings(Warehouse(spark, data_dir, warehouse).trades(until=today), today, rules)
 
 
+def portfolio_returns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    today: date = VALUATION_DAY,
+    rules: TaxRules = STANDARD_RULES,
+) -> DataFrame:
+    """Give each taxpayer's overall profit and money-weighted yearly return, over shares sold and shares still held."""
+    return account_returns(Warehouse(spark, data_dir, warehouse).trades(until=today), today, rules)
+
+
 def loss_harvest_candidates(
     spark: SparkSession,
     data_dir: str,

@@ -1,13 +1,15 @@
-"""Jobs that check the stored and waiting data before it reaches a tax report."""
+"""Jobs that check the stored and waiting data, or correct it, before it reaches a tax report."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import exports, quality
+from lotledger.operators import exports, quality, repairs
+from lotledger.operators.ledger import with_financial_year
 from lotledger.operators.rows import union_all
 from lotledger.schemas import (
     ACCOUNTS,
     COMPANIES,
+    CORRECTED_TRADES,
     EXPORT_FIELDS,
     EXPORT_FILES,
     EXPORT_LINES,
@@ -16,10 +18,15 @@ from lotledger.schemas import (
     LISTING_FIELDS,
     LISTING_ROWS,
     LODGED_ALLOCATIONS,
+    REALISED_GAINS,
+    REPAIR_LOG,
+    TRADE_LINKS,
+    TRADE_REJECTS,
     TRADES,
 )
 from lotledger.sources.files import receive_exports
 from lotledger.sources.warehouse import Warehouse
+from lotledger.storage import materialise
 
 
 def constraint_violations(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -68,3 +75,27 @@ def missing_export_years(spark: SparkSession, data_dir: str, *, warehouse: str |
 def swapped_date_suspects(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Find the trades whose day and month were probably swapped on loading, from the order of contract notes."""
     return quality.swapped_dates(Warehouse(spark, data_dir, warehouse).trades())
+
+
+def repair_ledger(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Write a corrected copy of the ledger, a log of every change, and a quarantine of the trades beyond repair.
+
+    It mends miswritten sides and codes, lost signs, prices keyed in cents and swapped dates, which would otherwise
+    keep trades out of the matching or distort it. The stored ledger stays as it is. Returns every trade's outcome.
+    """
+    store = Warehouse(spark, data_dir, warehouse)
+    trades = materialise(repairs.repaired(store.trades()))
+    store.table(CORRECTED_TRADES).replace(with_financial_year(trades.where("reason IS NULL")))
+    store.table(REPAIR_LOG).replace(repairs.change_log(trades))
+    store.table(TRADE_REJECTS).replace(trades.where("reason IS NOT NULL"))
+    return trades.select("trade_id", *LEDGER_KEY, *repairs.REPAIRED_COLUMNS, "status", "repairs")
+
+
+def audit_stored_gains(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Check the stored link and gains tables against the current ledger for broken references and stale figures.
+
+    Run it after the ledger was amended or replaced, to learn whether ``trade_mapping`` and ``realised_gains`` need to
+    run again. Nothing is matched or written.
+    """
+    store = Warehouse(spark, data_dir, warehouse)
+    return quality.stale_matches(*map(store.read, (TRADE_LINKS, REALISED_GAINS, TRADES, ACCOUNTS, COMPANIES)))

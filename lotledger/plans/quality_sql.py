@@ -107,3 +107,28 @@ SELECT account_id, contract_note, code, trade_date,
 FROM trades WINDOW notes AS (PARTITION BY account_id ORDER BY contract_note)
 QUALIFY trade_date NOT BETWEEN lag(trade_date) OVER notes AND lead(trade_date) OVER notes
         AND proposed_date BETWEEN lag(trade_date) OVER notes AND lead(trade_date) OVER notes"""
+
+REPAIRABLE = ["code", "trade_date", "side", "quantity", "unit_price", "trade_value", "total_value"]
+
+REPAIR_LEDGER = f"""
+WITH corrected AS (
+    SELECT trade_id, if(lower(trim(t.side, ' ')) = 'buy', 1, -1) AS sign, if(sign = 1, 'Buy', 'Sell') AS side,
+           translate(trim(t.code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code,
+           sign * abs(t.quantity) AS quantity, (sign * abs(t.trade_value))::DECIMAL(16,5) AS trade_value,
+           if(sign * t.trade_value < 0, -t.total_value, t.total_value) AS total_value,
+           if(t.trade_value <> 0
+              AND abs(t.quantity) * t.unit_price BETWEEN 90 * abs(t.trade_value) AND 110 * abs(t.trade_value),
+              round(t.unit_price * 0.01, 5), t.unit_price)::DECIMAL(16,5) AS unit_price,
+           coalesce(s.proposed_date, t.trade_date) AS trade_date
+    FROM trades t LEFT JOIN ({SWAPPED_DATE_SUSPECTS}) s USING (account_id, contract_note)
+    WHERE t.quantity <> 0 AND lower(trim(t.side, ' ')) IN ('buy', 'sell')),
+compared AS (
+    SELECT c.*, account_id, contract_note,
+           concat_ws(',', {", ".join(f"if(c.{x} <> t.{x}, '{x}', NULL)" for x in sorted(REPAIRABLE))}) AS repairs
+    FROM corrected c JOIN trades t USING (trade_id))
+SELECT trade_id, account_id, contract_note, {", ".join(REPAIRABLE)}, if(repairs = '', 'clean', 'repaired') AS status,
+       repairs
+FROM compared
+UNION ALL
+SELECT trade_id, account_id, contract_note, {", ".join(REPAIRABLE)}, 'quarantined', ''
+FROM trades ANTI JOIN corrected USING (trade_id)"""

@@ -1,13 +1,19 @@
-"""A tax year's reports, worked out from the ledger alone by replaying all earlier sales."""
+"""A tax year's reports, worked out from the ledger alone by replaying all earlier sales.
+
+Each covers all taxpayers or, given an ``account_id``, reads only that one's trades.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.operators import history, reports
 from lotledger.plans import steps
 from lotledger.plans.defaults import TAX_YEAR
-from lotledger.rules import STANDARD_RULES, TaxRules
+from lotledger.rules import STANDARD_RULES, TaxRules, TaxYear
 from lotledger.sources.report_files import Report
+from lotledger.sources.taxpayer_files import write_taxpayer_files
 from lotledger.sources.warehouse import Warehouse
+from lotledger.storage import cached, materialise, releases_scratch
 
 
 def profit_loss_lines(
@@ -16,10 +22,11 @@ def profit_loss_lines(
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Give a line for each sale of a tax year and for each lot it used, with gain, expenses and taxable gain."""
-    return _lines(Warehouse(spark, data_dir, warehouse), year, rules)
+    return _lines(Warehouse(spark, data_dir, warehouse), year, account_id, rules)
 
 
 def security_totals(
@@ -28,10 +35,11 @@ def security_totals(
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Give each taxpayer's gain, taxable gain, expenses and unmatched shares per security for a tax year."""
-    return reports.totals_by_security(_lines(Warehouse(spark, data_dir, warehouse), year, rules))
+    return reports.totals_by_security(_lines(Warehouse(spark, data_dir, warehouse), year, account_id, rules))
 
 
 def side_totals(
@@ -40,10 +48,11 @@ def side_totals(
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Sum a tax year's sale lines and lot lines apart for each holding, which sets proceeds against cost."""
-    return reports.totals_by_side(_lines(Warehouse(spark, data_dir, warehouse), year, rules))
+    return reports.totals_by_side(_lines(Warehouse(spark, data_dir, warehouse), year, account_id, rules))
 
 
 def grand_totals(
@@ -52,38 +61,65 @@ def grand_totals(
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Give each taxpayer's bottom line for a tax year, over all securities."""
-    return reports.totals_by_account(security_totals(spark, data_dir, warehouse=warehouse, year=year, rules=rules))
+    lines = _lines(Warehouse(spark, data_dir, warehouse), year, account_id, rules)
+    return reports.totals_by_account(reports.totals_by_security(lines))
 
 
+@releases_scratch
 def profit_loss_report(
     spark: SparkSession,
     data_dir: str,
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the ``<year>_ProfitLoss`` report of sale lines, lot lines and a total per security, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
-    rows = reports.without_grand_totals(reports.report_rows(_lines(store, year, rules)))
-    return Report(store, year, "ProfitLoss").write(rows)
+    rows = reports.without_grand_totals(reports.report_rows(_lines(store, year, account_id, rules)))
+    return Report(store, year, "ProfitLoss", account_id).write(rows)
 
 
+@releases_scratch
 def grand_total_report(
     spark: SparkSession,
     data_dir: str,
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the ``<year>_GrandTotalProfitLoss`` report, which adds a grand total per taxpayer, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
-    rows = reports.report_rows(_lines(store, year, rules))
-    return Report(store, year, "GrandTotalProfitLoss").write(rows)
+    rows = reports.report_rows(_lines(store, year, account_id, rules))
+    return Report(store, year, "GrandTotalProfitLoss", account_id).write(rows)
+
+
+def taxpayer_report_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    year: int = TAX_YEAR,
+    account_id: int | None = None,
+    rules: TaxRules = STANDARD_RULES,
+) -> DataFrame:
+    """Give each taxpayer with a sale in a tax year both reports as files of their own, and return control totals.
+
+    The files are ``<year>_ProfitLoss.csv`` and ``<year>_GrandTotalProfitLoss.csv`` in the warehouse's folder
+    ``taxpayers/<account id>``. A rerun replaces the files that it covers.
+    """
+    store = Warehouse(spark, data_dir, warehouse)
+    with cached(reports.report_rows(_lines(store, year, account_id, rules))) as rows:
+        files = {f"{year}_ProfitLoss.csv": reports.without_grand_totals(rows), f"{year}_GrandTotalProfitLoss.csv": rows}
+        written = write_taxpayer_files(files, f"{store.folder}/taxpayers", reports.CONTROL_COLUMNS)
+        return materialise(reports.control_totals(written))
 
 
 def sale_history(
@@ -92,12 +128,13 @@ def sale_history(
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the ``<year>_Match`` report of the trades behind a year's sales, with their age, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
     order = ["code", "trade_date", "contract_note", "year_diff"]
-    return steps.write_report(Report(store, year, "Match"), _history(store, year, rules), order)
+    return steps.write_report(Report(store, year, "Match", account_id), _history(store, year, account_id, rules), order)
 
 
 def history_by_age(
@@ -106,20 +143,26 @@ def history_by_age(
     *,
     warehouse: str | None = None,
     year: int = TAX_YEAR,
+    account_id: int | None = None,
     per_sale: bool = False,
     rules: TaxRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the ``<year>_GroupMatch`` report, which sums that history by security, side and age, and read it back."""
     store = Warehouse(spark, data_dir, warehouse)
-    totals = history.totals_by_age(_history(store, year, rules), per_sale=per_sale)
-    return steps.write_report(Report(store, year, "GroupMatch"), totals, ["code", "side", "year_diff"])
+    totals = history.totals_by_age(_history(store, year, account_id, rules), per_sale=per_sale)
+    return steps.write_report(Report(store, year, "GroupMatch", account_id), totals, ["code", "side", "year_diff"])
 
 
-def _lines(store: Warehouse, year: int, rules: TaxRules) -> DataFrame:
+def _lines(store: Warehouse, year: int, account_id: int | None, rules: TaxRules) -> DataFrame:
     window = rules.tax_year(year)
-    return reports.year_lines(store.trades(until=window.last_day), window, rules)
+    return reports.year_lines(_trades(store, window, account_id), window, rules)
 
 
-def _history(store: Warehouse, year: int, rules: TaxRules) -> DataFrame:
+def _history(store: Warehouse, year: int, account_id: int | None, rules: TaxRules) -> DataFrame:
     window = rules.tax_year(year)
-    return history.related_trades(store.trades(until=window.last_day), window, rules)
+    return history.related_trades(_trades(store, window, account_id), window, rules)
+
+
+def _trades(store: Warehouse, year: TaxYear, account_id: int | None) -> DataFrame:
+    trades = store.trades(until=year.last_day)
+    return trades if account_id is None else trades.where(F.col("account_id") == account_id)

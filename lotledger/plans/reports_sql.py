@@ -44,6 +44,15 @@ PROFIT_LOSS_REPORT = f"{NUMBERED_REPORT} WHERE line_type <> 'Grand Totals'"
 
 GRAND_TOTAL_REPORT = NUMBERED_REPORT
 
+TAXPAYER_REPORT_FILES = f"""
+{WITH_LINES}
+SELECT account_id, file_name, count(*) + count(DISTINCT code) + grand_totals AS report_rows,
+       count(*) FILTER (line_type = 'Sell') AS sale_lines, count(*) FILTER (line_type = 'Buy') AS lot_lines,
+       count(DISTINCT code) AS securities, {sql.total("expenses")} AS total_expenses, {sql.total("gain")} AS total_gain,
+       {sql.total("taxable_gain")} AS total_taxable_gain
+FROM lines, (VALUES ('2022_ProfitLoss.csv', 0), ('2022_GrandTotalProfitLoss.csv', 1)) files (file_name, grand_totals)
+GROUP BY account_id, file_name, grand_totals"""
+
 HISTORY = f"""
 history AS (
     SELECT t.account_id, t.code, t.contract_note, (year(s.trade_date) - year(t.trade_date))::INT AS year_diff,

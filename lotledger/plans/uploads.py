@@ -20,6 +20,7 @@ from lotledger.operators.exports import (
     parse_exports,
     rejected,
     repeated_uploads,
+    screened,
     upload_counts,
     within_ids_of,
 )
@@ -39,13 +40,28 @@ from lotledger.schemas import (
 )
 from lotledger.sources.files import ExportFile, receive_exports
 from lotledger.sources.warehouse import Warehouse
-from lotledger.storage import materialise, releases_scratch
+from lotledger.storage import list_files, materialise, releases_scratch
 
 
 class RepeatedNoteError(ValueError):
     """An upload repeats a contract note, and the caller asked for that to be an error."""
 
 
+def screen_uploads(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, exports: Sequence[ExportFile] | None = None
+) -> DataFrame:
+    """Check each upload's header by column name, and quarantine those that are unreadable, misarranged or of no use.
+
+    Loading goes by position, so it would not notice two numeric columns changing places. A file that is missing or
+    cannot be opened is ``unreadable`` and does not hold up the others. Returns the status of every upload.
+    """
+    store = Warehouse(spark, data_dir, warehouse)
+    listing = list_files(spark, (export.path for export in exports or []))
+    statuses = materialise(screened(receive_exports(store, exports, listing)))
+    store.table(UPLOAD_REJECTS).append_unseen(statuses.where("status <> 'ok'").withColumnRenamed("status", "reason"))
+    return statuses
+
+
 def read_broker_exports(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, exports: Sequence[ExportFile] | None = None
 ) -> DataFrame:

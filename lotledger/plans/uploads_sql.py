@@ -1,6 +1,29 @@
 """The results of the upload jobs in DuckDB SQL, for their default parameters."""
 
 from lotledger.plans import common_sql as sql
+from lotledger.schemas import EXPORT_HEADER
+
+SCREEN_UPLOADS = f"""
+WITH {sql.EXPORTS},
+headers AS (
+    SELECT file_id, if(line[1] = chr(65279), line[2:], line) || ',' AS header,
+           if(regexp_full_match(header, '(?:{sql.CSV_FIELD})+'),
+              [trim(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), ' ')
+               FOR x IN regexp_extract_all(header, '{sql.CSV_FIELD}', 1)], []) AS names
+    FROM export_files LEFT JOIN (FROM export_lines WHERE line_no = 1) USING (file_id)),
+counted AS (
+    SELECT *, len([x FOR x IN {EXPORT_HEADER} IF NOT list_contains(names, x)])::INT AS missing_columns,
+           len([i FOR i IN range(1, 12) IF names[i] = {EXPORT_HEADER}[i]]) AS in_place,
+           (11 - missing_columns - in_place)::INT AS moved_columns,
+           (SELECT count(*) FROM parsed p WHERE p.file_id = u.file_id) AS rows_read,
+           (SELECT count(*) FROM accepted a WHERE a.file_id = u.file_id) AS rows_accepted
+    FROM export_files u JOIN headers USING (file_id))
+SELECT file_id, account_id, file_name,
+       CASE WHEN file_id NOT IN (SELECT file_id FROM export_lines WHERE trim(line, ' ') <> '') THEN 'unreadable'
+            WHEN missing_columns > 0 OR len(names) > 11 THEN 'wrong_columns' WHEN moved_columns > 0 THEN 'wrong_order'
+            WHEN rows_read = 0 THEN 'no_rows' WHEN rows_accepted = 0 THEN 'all_rejected' ELSE 'ok' END AS status,
+       missing_columns, moved_columns, rows_read, rows_accepted
+FROM counted"""
 
 READ_BROKER_EXPORTS = f"""
 WITH {sql.EXPORTS} SELECT file_id, line_no, row_index, account_id, source_file, {sql.EXPORT_FIELDS} FROM accepted"""

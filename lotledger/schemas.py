@@ -32,6 +32,21 @@ EXPORT_FIELDS = {
     "total_value": PRICE,
 }
 
+# The names that the header of a broker export gives those fields.
+EXPORT_HEADER = [
+    "Code",
+    "Company",
+    "Date",
+    "Type",
+    "Quantity",
+    "Unit Price ($)",
+    "Trade Value ($)",
+    "Brokerage+GST ($)",
+    "GST ($)",
+    "Contract Note",
+    "Total Value ($)",
+]
+
 # The text fields of a cash statement and of an exchange listing, in file order.
 STATEMENT_FIELDS = ["entry_date", "reference", "details", "debit", "credit"]
 LISTING_FIELDS = ["code", "company", "listing_date", "industry_group", "market_cap"]
@@ -200,9 +215,16 @@ STATEMENT_REJECTS = TableSpec(
     key=["entry_id"],
 )
 LISTING_REJECTS = TableSpec("listing_rejects", {**LISTING_ROWS.columns, "reason": "string"}, key=LISTING_ROWS.key)
+TRADE_REJECTS = TableSpec("trade_rejects", {**TRADE_COLUMNS, "reason": "string"}, key=["trade_id"])
 
 # Results.
 
+CORRECTED_TRADES = TableSpec("corrected_trades", TRADES.columns, key=LEDGER_KEY, partition="fy")
+REPAIR_LOG = TableSpec(
+    "repair_log",
+    {"trade_id": "bigint", "column_name": "string", "old_value": "string", "new_value": "string"},
+    key=["trade_id", "column_name"],
+)
 STATEMENT_TRADES = TableSpec(
     "statement_trades",
     {

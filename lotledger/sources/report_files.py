@@ -56,6 +56,11 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """A report's columns as its files have them, the index first."""
+    return rows.select("row_index", *(name for name in rows.columns if name != "row_index"))
+
+
 @dataclass(frozen=True)
 class Report:
     """One yearly report, such as ``2022_ProfitLoss``. Each run adds a numbered edition and keeps the earlier ones."""
@@ -63,11 +68,13 @@ class Report:
     store: Warehouse
     year: int
     title: str
+    account_id: int | None = None
 
     @property
     def folder(self) -> str:
-        """The folder that holds all editions."""
-        return f"{self.store.folder}/reports/{self.year}_{self.title}"
+        """The folder that holds all editions. A report on one account is kept apart from that on all."""
+        parent = "reports" if self.account_id is None else f"taxpayers/{self.account_id}"
+        return f"{self.store.folder}/{parent}/{self.year}_{self.title}"
 
     def latest_edition(self) -> str | None:
         """The folder of the newest edition that was written to the end."""
@@ -81,10 +88,9 @@ class Report:
         """
         spark = self.store.spark
         edition = storage.next_numbered_folder(spark, self.folder, "edition")
-        in_file_order = rows.select("row_index", *(name for name in rows.columns if name != "row_index"))
-        headed = in_file_order.withColumnsRenamed(HEADINGS)
+        headed = in_file_order(rows).withColumnsRenamed(HEADINGS)
         storage.marked_writer(headed).options(maxRecordsPerFile=ROWS_PER_FILE, **DIALECT).csv(edition)
 
         written = spark.read.schema(headed.schema).options(multiLine="true", **DIALECT).csv(edition)
         # CSV reads an empty text as null, and no text in a report is null.
-        return written.toDF(*in_file_order.columns).fillna("").select(rows.columns)
+        return written.toDF(*in_file_order(rows).columns).fillna("").select(rows.columns)

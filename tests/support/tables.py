@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.schemas import TABLES
+from lotledger.schemas import EXPORT_HEADER, TABLES
 
-HEADER = "Code,Company,Date,Type,Quantity,Unit Price,Trade Value,Brokerage+GST,GST,Contract Note,Total Value"
+HEADER = ",".join(EXPORT_HEADER)
 
 OPENING_TABLES = (
     "trades",

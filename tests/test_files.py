@@ -57,6 +57,35 @@ def test_file_names_are_never_patterns_and_hidden_ones_are_quarantined(spark, tm
     assert rows(quarantine, "file_name", "reason") == [(".2023.csv", "hidden_name"), ("_2022.csv", "hidden_name")]
 
 
+def test_screening_judges_each_file_on_its_own(spark, tmp_path, warehouse):
+    good, names = export_line("AAA", "1/2/21", 5, 2, 1), HEADER.split(",")
+    swapped = ",".join([*names[:4], names[5], names[4], *names[6:]])
+    contents = {
+        ("ok", 0, 0, 2, 1): ["\ufeff" + ",".join(f'" {name}"' for name in names), good, "", "footer"],
+        ("wrong_order", 0, 2, 1, 1): [swapped, good],
+        ("wrong_columns", 1, 0, 1, 1): [HEADER.replace("Code", "code"), good],
+        ("wrong_columns", 0, 0, 0, 0): [HEADER + ","],
+        ("wrong_columns", 11, 0, 1, 1): [HEADER + '"', good],
+        ("no_rows", 0, 0, 0, 0): [HEADER, " "],
+        ("all_rejected", 0, 0, 1, 0): [HEADER, "footer"],
+        ("unreadable", 11, 0, 0, 0): [" ", ""],
+    }
+    paths = [save(tmp_path / f"{number}.csv", *lines) for number, lines in enumerate(contents.values())]
+    paths += [str(tmp_path / "gone" / "missing.csv"), save(tmp_path / "not_compressed.csv.gz", HEADER, good)]
+    exports = [ExportFile(1, path) for path in paths]
+    expected = list(enumerate([*contents, *[("unreadable", 11, 0, 0, 0)] * 2], 1))
+    for _ in range(2):
+        statuses = uploads.screen_uploads(spark, str(tmp_path), warehouse=warehouse, exports=exports)
+        assert [(row[0], row[3:]) for row in rows(statuses)] == expected
+    quarantine = Warehouse(spark, str(tmp_path), warehouse).read("upload_rejects")
+    assert rows(quarantine, "file_id", "reason") == [(file_id, row[0]) for file_id, row in expected[1:]]
+
+
+def test_screening_a_single_missing_file(spark, tmp_path):
+    exports = [ExportFile(1, str(tmp_path / "missing.csv"))]
+    assert rows(uploads.screen_uploads(spark, str(tmp_path), exports=exports), "status") == [("unreadable",)]
+
+
 def test_a_one_off_run_owes_nothing_to_earlier_ones(spark, tmp_path, warehouse):
     def export(name: str, price: int) -> ExportFile:
         lines = export_line("AAA", "1/8/21", 10, 2, 1), export_line("AAA", "1/9/21", -10, price, 2)

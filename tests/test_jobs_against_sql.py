@@ -42,6 +42,7 @@ SPLITTING_JOBS = [
     "orphan_rows",
     "swapped_date_suspects",
     "price_outliers",
+    "repair_ledger",
 ]
 
 

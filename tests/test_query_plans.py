@@ -57,8 +57,10 @@ def test_filters_and_columns_reach_the_scan_below_the_matcher(spark, sample_dir,
     assert not re.search("ReadSchema: .*(company|source_file|total_value)", plan)
 
 
-def test_one_account_is_filtered_in_the_scan(spark, sample_dir, plan_of):
-    assert "EqualTo(account_id,7)" in plan_of(JOBS["account_trades"](spark, sample_dir, account_id=7))
+@pytest.mark.parametrize("name", ["account_trades", "profit_loss_lines", "grand_totals"])
+def test_one_account_is_filtered_in_the_scan(spark, sample_dir, plan_of, name):
+    pushed = re.findall("PushedFilters: .*", plan_of(JOBS[name](spark, sample_dir, account_id=7)))
+    assert pushed and all("EqualTo(account_id,7)" in filters for filters in pushed)
 
 
 def test_top_places_are_cut_before_the_shuffle(spark, sample_dir, plan_of):

@@ -111,3 +111,29 @@ def test_any_code_reads_back_unchanged(spark, tmp_path, warehouse):
         latest = Report(Warehouse(spark, data_dir, warehouse), 2022, "ProfitLoss").latest_edition()
         assert latest.endswith(f"2022_ProfitLoss/edition={edition}")
     assert any('"A""B"' in file.read_text() for file in Path(warehouse).rglob("part-*.csv"))
+
+
+def test_each_taxpayer_gets_their_own_rows_of_both_reports(spark, awkward_dir, warehouse, tiny_tasks):
+    reports.taxpayer_report_files(spark, awkward_dir, warehouse=warehouse)
+    for title, job in (("ProfitLoss", reports.profit_loss_report), ("GrandTotalProfitLoss", reports.grand_total_report)):
+        expected = [[str(index), str(account), *map(str, rest)] for account, index, *rest in rows(job(spark, awkward_dir))]
+        for account, own_rows in groupby(expected, key=lambda row: row[1]):
+            with Path(warehouse, "taxpayers", account, f"2022_{title}.csv").open(newline="", encoding="utf-8") as file:
+                heading, *lines = csv.reader(file)
+            assert heading[:4] == ["index", "Account", "Code", "Date"] and lines == list(own_rows)
+
+
+def test_a_run_for_one_taxpayer_replaces_only_their_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trades=[*LEDGER, *(row | {"account_id": 2} for row in LEDGER[:4])])
+    warehouse = str(tmp_path / "a warehouse")
+
+    def files() -> dict[Path, str]:
+        return {file: file.read_text() for file in Path(warehouse, "taxpayers").glob("*/*")}
+
+    everyone = rows(reports.taxpayer_report_files(spark, data_dir, warehouse=warehouse))
+    original = files()
+    for file in original:
+        file.write_text("outdated")
+    assert rows(reports.taxpayer_report_files(spark, data_dir, warehouse=warehouse, account_id=2)) == everyone[2:]
+    assert everyone[3] == (2, "2022_ProfitLoss.csv", 4, 1, 2, 1, Decimal("32.4"), 40, -30)
+    assert files() == {file: text if file.parent.name == "2" else "outdated" for file, text in original.items()}
