@@ -110,7 +110,9 @@ def test_a_date_that_fits_its_notes_only_when_swapped(spark, tmp_path):
     days = {9: "2022-05-01", 10: "2022-11-05", 11: "2022-05-11", 12: "2022-12-07", 100: "2022-06-01", 101: "2022-02-06"}
     trades = [trade("AAA", day, 1, 1, note) for note, day in days.items()]
     found = quality.swapped_date_suspects(spark, write_tables(tmp_path, trades=trades))
-    assert rows(found) == [(1, 10, "AAA", date(2022, 11, 5), date(2022, 5, 11), True)]
+    # Both swaps land exactly on a neighbour's date. Note 100 lies between dates in reverse order, and 101 comes last.
+    november, may = date(2022, 11, 5), date(2022, 5, 11)
+    assert rows(found) == [(1, 10, "AAA", november, may, True), (1, 11, "AAA", may, november, True)]
 
 
 def test_statements_beside_the_ledger(spark, tmp_path):
