@@ -1,22 +1,31 @@
 """Identifying languages by compression: a text shrinks most with a dictionary of its own language."""
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.kernels.arrays import from_binary, item_sums, offsets_of, to_binary
 from lotledger.llm.kernels.words import letters_only
 from lotledger.llm.tasks import blockwise_udf, share, struct_array, text_bytes, with_fields
+from lotledger.storage import materialise, scratch_scope
 
 UNDETERMINED = "und"
-EXCERPT_CHARACTERS = 512
 COMPRESSION_LEVEL = 4
 
+# A dictionary entry: a word, or a stretch of a script that is written without spaces.
+WORD = r"[\p{L}\p{M}]{1,24}"
+
+# Words are ranked by the texts that have them, counted up to a ceiling, and then by a hash that breaks ties.
+COUNT_CEILING = 255
+TIE_BREAKS = 256
+
 # A long text would soon become its own dictionary, so it is compressed in pieces of this size.
 PIECE_BYTES = 2048
 
@@ -25,10 +34,10 @@ HALF_SCORE_MARGIN = 0.02
 
 
 class Dictionaries:
-    """A zstandard raw-content dictionary for each language, made of sample text."""
+    """A zstandard raw-content dictionary for each language, made of sample text. Ties go to earlier languages."""
 
     def __init__(self, samples: Mapping[str, str]) -> None:
-        self.languages = sorted(samples)
+        self.languages = list(samples)
         self.contents = _plain(pa.array([samples[language] for language in self.languages], pa.string()))
 
     def compressed_sizes(self, texts: pa.Array) -> np.ndarray:
@@ -63,29 +72,47 @@ class Dictionaries:
 
 
 def fit_dictionaries(
-    docs: DataFrame, *, excerpts: int = 200, max_languages: int = 500, lang_col: str = "lang", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    examples_per_language: int = 3000,
+    dictionary_bytes: int = 250_000,
+    max_languages: int = 200,
+    lang_col: str = "lang",
+    text_col: str = "text",
 ) -> Dictionaries:
-    """Build each language's dictionary from a hash sample of at most ``excerpts`` of its distinct texts.
+    """Fill each language's dictionary with its most widespread words, the commonest last, where a match costs least.
 
-    Each sampled text gives one excerpt, from a place chosen by its hash. Rows without a language or without a letter
-    are ignored, and repeated texts count once. More than ``max_languages`` languages are an error, which bounds what
-    is collected and broadcast.
+    Spark counts the words in the whole texts of a hash sample of about ``examples_per_language`` rows at most. A word
+    counts once per text, so neither repetition nor a few mislabelled texts get it in. Rows without a language or
+    without a letter are ignored, and repeated texts count once. The languages are ordered by their number of rows,
+    then by code point. More than ``max_languages`` are an error, which bounds what is collected and broadcast.
     """
-    text, draw = F.col(text_col), F.xxhash64(text_col)
-    start = 1 + F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARACTERS, F.lit(1))).cast("int")
-    known = docs.where(F.isnotnull(lang_col) & _has_letter(text_col)).select(
-        F.col(lang_col).cast("string").alias("language"),
-        draw.alias("draw"),
-        text.substr(start, F.lit(EXCERPT_CHARACTERS)).alias("excerpt"),
-    )
-    # Spark applies a limit on a rank before the shuffle too, so a common language never gathers in one task.
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "excerpt"))
-    sample = known.distinct().withColumn("rank", rank).where(F.col("rank") <= excerpts)
-    content = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "excerpt")))["excerpt"], " ")
-    samples = sample.groupBy("language").agg(content).limit(max_languages + 1).collect()
-    if len(samples) > max_languages:
+    known = docs.where(F.isnotnull(lang_col) & _has_letter(text_col))
+    known = known.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text"))
+    rows = dict(known.groupBy("language").count().orderBy(F.desc("count"), "language").take(max_languages + 1))
+    if len(rows) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values; raise max_languages if they are languages")
-    return Dictionaries(dict(samples))
+    if not rows:
+        return Dictionaries({})
+
+    sample = known.where(F.pmod(F.xxhash64("text"), _by_language(rows)) < examples_per_language).distinct()
+    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    rank = F.least(F.count("*"), F.lit(COUNT_CEILING)) * TIE_BREAKS + F.pmod(F.xxhash64("word"), F.lit(TIE_BREAKS))
+    with scratch_scope(docs.sparkSession):
+        occurrences = sample.select("language", F.explode(F.array_distinct(words)).alias("word"))
+        ranked = materialise(occurrences.groupBy("language", "word").agg(rank.alias("rank")))
+        histogram = ranked.groupBy("rank", "language").agg(F.sum(F.octet_length("word") + 1)).collect()
+        filled, first_misfit = Counter(), dict.fromkeys(rows, 0)
+        for rank, language, size in sorted(histogram, reverse=True):
+            filled[language] += size
+            if filled[language] > dictionary_bytes:
+                first_misfit[language] = max(first_misfit[language], rank)
+        kept = ranked.where(F.col("rank") > _by_language(first_misfit)).toArrow()
+
+    entries = defaultdict(list)
+    for entry in kept.sort_by([("rank", "ascending"), ("word", "ascending")]).to_pylist():
+        entries[entry["language"]].append(entry["word"])
+    return Dictionaries({language: " ".join([*entries[language], ""]) for language in rows})
 
 
 def identify_language(
@@ -94,7 +121,7 @@ def identify_language(
     """Compress every whole text with every dictionary and choose the smallest result, without a shuffle.
 
     Case of A to Z, digits and punctuation are ignored. A null text, or one without a letter, is ``und`` with a score
-    of 0, as is every text if no language was learned. A tie goes to the first language in code-point order and has
+    of 0, as is every text if no language was learned. A tie goes to the more common language and has
     no margin; with a single language the margin is 1. Only the text is read, so repeated texts agree. Texts of any
     length are processed whole. An empty table gives an empty result.
 
@@ -120,6 +147,10 @@ def identify_language(
     return found.withColumn("language", F.when(is_clear, F.col("best_language")).otherwise(UNDETERMINED))
 
 
+def _by_language(values: Mapping[str, int]) -> Column:
+    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col("language")]
+
+
 def _has_letter(text_col: str) -> Column:
     return F.col(text_col).rlike(r"\p{L}")
 

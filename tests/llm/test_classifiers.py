@@ -129,7 +129,13 @@ def test_languages_of_unseen_and_odd_rows(spark):
         fit_dictionaries(frame(spark, rows, WITH_LANGUAGE), max_languages=2)
 
 
-@pytest.mark.parametrize(("samples", "expected"), [(["b", "a"], ("a", 0.0, "und")), (["a"], ("a", 1.0, "a"))])
+def test_a_dictionary_holds_the_most_widespread_words_that_fit(spark):
+    rows = [(1, "Often rare", "yy"), (2, "often twice", "yy"), (3, "OFTEN, twice; " + "spam " * 99, "yy"), (4, "x", "xx")]
+    dictionaries = fit_dictionaries(frame(spark, [*rows, rows[0], rows[0]], WITH_LANGUAGE), dictionary_bytes=15)
+    assert (dictionaries.languages, dictionaries.contents) == (["yy", "xx"], [b"twice often ", b"x "])
+
+
+@pytest.mark.parametrize(("samples", "expected"), [(["b", "a"], ("b", 0.0, "und")), (["a"], ("a", 1.0, "a"))])
 def test_tied_languages_and_a_single_one(spark, samples, expected):
     found = identify_language(frame(spark, [(1, "word")]), Dictionaries(dict.fromkeys(samples, "x")))
     assert found.select("best_language", "margin", "language").first() == expected
