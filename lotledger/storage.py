@@ -15,8 +15,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from lotledger.session import session_setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a query's shuffle files take up disk until the JVM happens to collect its plan.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 LISTING_THREADS = 32
 
 # The scratch folders made within the innermost `scratch_scope` of this thread.
@@ -51,8 +56,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and read them from there.
 
-    The result survives the loss of executors, and later steps get column pruning and its true size. The table is
-    removed at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
+    The result survives the loss of executors, and later steps get column pruning and its true size. The shuffle files
+    behind it are freed at once. The table is removed at the end of the enclosing :func:`scratch_scope`, or else when
+    the application ends.
     """
     return _store(rows, _scope.get())
 
@@ -109,7 +115,8 @@ def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     folder = new_folder(spark, "scratch")
     if scope is not None:
         scope.append(folder)
-    rows.write.parquet(folder)
+    with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(folder)
     if scope is None:
         file_system, path = _locate(spark, folder)
         file_system.deleteOnExit(path)

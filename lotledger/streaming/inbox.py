@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from lotledger import storage
 from lotledger.operators.rows import union_all
 from lotledger.schemas import ddl
+from lotledger.session import session_setting
 from lotledger.sources.tables import APPEND, REPLACE, Table
 from lotledger.sources.warehouse import Warehouse
 
@@ -105,22 +105,11 @@ class StreamJob:
                 handle_batch(rows, batch)
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        with self._partitions_set():
+        # A stream copies the session's settings when it starts, and its checkpoint keeps this one for good.
+        with session_setting(self.spark, SHUFFLE_PARTITIONS, self.partitions()):
             query = writer.foreachBatch(handle_and_tidy).trigger(availableNow=True).start()
         query.awaitTermination()
 
-    @contextmanager
-    def _partitions_set(self) -> Iterator[None]:
-        """A stream copies the session's settings when it starts, and its checkpoint keeps the number for good."""
-        if self.spark.conf.get(SHUFFLE_PARTITIONS, None):
-            yield
-            return
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions())
-        try:
-            yield
-        finally:
-            self.spark.conf.unset(SHUFFLE_PARTITIONS)
-
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file. By default Spark passes over one that is a week older than the newest."""
