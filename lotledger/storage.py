@@ -1,7 +1,6 @@
 """Folders on the cluster's shared storage, and intermediate results kept there."""
 
 import functools
-import gc
 import re
 import tempfile
 import uuid
@@ -100,16 +99,6 @@ def releases_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]
     return run
 
 
-def release_shuffle_files(spark: SparkSession) -> None:
-    """Have executors free the disk that finished shuffles still take, ahead of another large step.
-
-    Spark removes a shuffle's files once its plan has been garbage-collected, which it otherwise forces only every
-    half hour.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
