@@ -16,7 +16,7 @@ from lotledger.storage import materialise, stores_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the model of the folder's labels scores as toxic. Null and empty texts are scored too."""
+    """Remove what the model of the folder's labels scores as toxic. Null and empty texts are scored too."""
     scored = score_toxicity(_beside_row(docs, "text"), jobs.toxicity_model(spark, sf_dir))
     return scored.where(F.col("predicted") == 0).select("row.*")
 

@@ -60,8 +60,8 @@ def group_near_vectors(
     key = F.when(is_usable(vector_col), _vector_key(vector_col)).otherwise(F.lit(b""))
     rows = vectors.where(is_usable(vector_col)).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     groups = _group(rows, min_cosine, recall, vectors_per_filter, chunk_size, seed)
-    grouped = with_results(vectors, key, groups, hot_keys=True)
-    grouped = grouped.withColumns({"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", id_col)})
+    grouped = with_results(vectors, key, groups, hot_keys=True).withColumn("n_links", F.zeroifnull("n_links"))
+    grouped = grouped.withColumn("component_id", F.coalesce("component_id", id_col))
     return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col(id_col)))
 
 
@@ -90,8 +90,8 @@ def _group(rows: DataFrame, cosine: float, recall: float, per_filter: int, chunk
 
     decoded = materialise(distinct.mapInArrow(list_decode, f"{distinct.schema.toDDL()}, filters array<bigint>"))
     tiles = _tiles(decoded.drop("id"), chunk_size).repartition(shuffle_partitions(rows.sparkSession), *TILE)
-    found = tiles.groupBy(*TILE).applyInArrow(lambda tile: _verify(tile, cosine), "node binary, other binary, links bigint")
-    found = materialise(found)
+    schema = "node binary, other binary, links bigint"
+    found = materialise(tiles.groupBy(*TILE).applyInArrow(lambda tile: _verify(tile, cosine), schema))
 
     linked = materialise(
         distinct.select("node", "id", "copies")
@@ -142,8 +142,8 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
                 links[right] += copies[left] @ is_close
                 pairs = np.nonzero(is_close)
                 root = unite(root, left[pairs[0]], right[pairs[1]])
-    linked = np.flatnonzero(links)
-    return pa.table({"node": tile["node"].take(linked), "other": tile["node"].take(root[linked]), "links": links[linked]})
+    linked, nodes = np.flatnonzero(links), tile["node"]
+    return pa.table({"node": nodes.take(linked), "other": nodes.take(root[linked]), "links": links[linked]})
 
 
 def _steps(left: np.ndarray, right: np.ndarray, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -3,7 +3,15 @@
 import numpy as np
 import pyarrow as pa
 
-from lotledger.llm.kernels.arrays import distinct_within, from_binary, item_sums, offsets_of, owners, ranges, run_offsets
+from lotledger.llm.kernels.arrays import (
+    distinct_within,
+    from_binary,
+    item_sums,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+)
 from lotledger.llm.kernels.words import Words, between, is_space, lower_ascii, rolling_hashes
 
 SHORT_WORD_BYTES = 3

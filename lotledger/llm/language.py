@@ -142,7 +142,8 @@ def identify_language(
         return struct_array(best_language=names.take(best), margin=margin, score=margin / (margin + HALF_SCORE_MARGIN))
 
     text = F.when(_has_letter(text_col), text_bytes(text_col)).otherwise(F.lit(b""))
-    found = with_fields(docs, blockwise_udf(smallest_encoding, "best_language string, margin double, score double")(text))
+    fields = "best_language string, margin double, score double"
+    found = with_fields(docs, blockwise_udf(smallest_encoding, fields)(text))
     is_clear = F.col("margin") >= min_margin
     return found.withColumn("language", F.when(is_clear, F.col("best_language")).otherwise(UNDETERMINED))
 

@@ -92,7 +92,12 @@ def search(
 
 
 def exact_search(
-    index: GraphIndex, queries: DataFrame, *, neighbours: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
+    index: GraphIndex,
+    queries: DataFrame,
+    *,
+    neighbours: int = 20,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> DataFrame:
     """What :func:`search` would return if it missed nothing, by scoring every node. For measuring :func:`recall`."""
 

@@ -111,7 +111,9 @@ def fit_toxicity_model(
     return replace(model, slope=slope, intercept=intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_col: str = "text"
+) -> DataFrame:
     """Score every whole text, without a shuffle. Only the text is read, so repeated texts score alike.
 
     A null or empty text, or one without letters, has no evidence either way and gets the score of such texts. Texts

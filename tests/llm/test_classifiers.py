@@ -130,7 +130,8 @@ def test_languages_of_unseen_and_odd_rows(spark):
 
 
 def test_a_dictionary_holds_the_most_widespread_words_that_fit(spark):
-    rows = [(1, "Often rare", "yy"), (2, "often twice", "yy"), (3, "OFTEN, twice; " + "spam " * 99, "yy"), (4, "x", "xx")]
+    texts = ["Often rare", "often twice", "OFTEN, twice; " + "spam " * 99]
+    rows = [*((None, text, "yy") for text in texts), (None, "x", "xx")]
     dictionaries = fit_dictionaries(frame(spark, [*rows, rows[0], rows[0]], WITH_LANGUAGE), dictionary_bytes=15)
     assert (dictionaries.languages, dictionaries.contents) == (["yy", "xx"], [b"twice often ", b"x "])
 

@@ -48,17 +48,19 @@ def corpus() -> list[tuple]:
 def test_groups_equal_brute_force(spark, size, percent, chunk_shingles):
     rows = corpus()
     docs = with_clashes(frame(spark, rows), "component_id")
-    found = group_near_duplicates(docs, shingle_words=size, threshold=percent / 100, chunk_shingles=chunk_shingles).collect()
-    assert Counter((row.doc_id, row.text, row.n_shingles, row.component_id) for row in found) == brute_force(rows, size, percent)
+    grouped = group_near_duplicates(docs, shingle_words=size, threshold=percent / 100, chunk_shingles=chunk_shingles)
+    found, expected = grouped.collect(), brute_force(rows, size, percent)
+    assert Counter((row.doc_id, row.text, row.n_shingles, row.component_id) for row in found) == expected
     assert_clashes_survive(found)
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [("c", text), ("b", edited(text, 1, 1)), (None, text), ("d", other), ("d", other), ("e", None), ("f", None)]
-    found = drop_near_duplicates(with_clashes(frame(spark, rows, "url string, body string")), id_col="url", text_col="body")
+    docs = with_clashes(frame(spark, rows, "url string, body string"))
+    found = drop_near_duplicates(docs, id_col="url", text_col="body")
     assert sorted(row.url for row in found.collect()) == ["b", "d", "e", "f"]
-    assert found.columns == with_clashes(frame(spark, rows, "url string, body string")).columns
+    assert found.columns == docs.columns
 
 
 def test_an_empty_table(spark):

@@ -51,9 +51,11 @@ def test_the_encoder_equals_the_tokenizer_even_when_its_cache_overflows(monkeypa
 
 
 def test_sequences_give_back_every_document(spark):
-    texts = [*ODD_TEXTS, *AWKWARD_TEXTS, "a " * 63, "a " * 64, *(prose(seed, seed) for seed in range(60)), prose(1, 5000)]
+    texts = [*ODD_TEXTS, *AWKWARD_TEXTS, "a " * 63, "a " * 64]
+    texts += [*(prose(seed, seed) for seed in range(60)), prose(1, 5000)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
-    placed = pack_pieces(cut_into_pieces(with_clashes(frame(spark, rows), "ids"), jobs.TOKENIZER_FILE, capacity=64), capacity=64)
+    docs = with_clashes(frame(spark, rows), "ids")
+    placed = pack_pieces(cut_into_pieces(docs, jobs.TOKENIZER_FILE, capacity=64), capacity=64)
     sequences, pieces = dict(assemble_sequences(placed).select("sequence_id", "ids").collect()), placed.collect()
     count_valid_sequences(pieces, 64)
     assert Counter(
@@ -69,7 +71,7 @@ def test_exchanges_save_sequences(spark):
     chooser = random.Random(1)
     pieces = frame(spark, [(chooser.randint(100, 700),) for _ in range(3000)], "length int")
     alone, exchanged = (
-        pack_pieces(pieces, capacity=1000, pieces_per_partition=150, exchanges=exchanges).collect() for exchanges in (0, 3)
+        pack_pieces(pieces, capacity=1000, pieces_per_partition=150, exchanges=rounds).collect() for rounds in (0, 3)
     )
     assert len(exchanged) == 3000 and not all(row.certified for row in alone)
     assert count_valid_sequences(exchanged, 1000) < count_valid_sequences(alone, 1000)

@@ -10,7 +10,16 @@ import pytest
 from lotledger.llm import jobs, jobs_sql
 from lotledger.llm.substring_dedup import remove_repeated_windows
 from lotledger.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, edited, frame, prose, stored_rows, with_clashes, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    edited,
+    frame,
+    prose,
+    stored_rows,
+    with_clashes,
+    words_of,
+)
 from tests.llm.sql import run_sql
 
 
@@ -62,8 +71,9 @@ def test_repeated_bytes_equal_brute_force(spark, length, bucket_bytes):
     docs = with_clashes(frame(spark, rows), "removed", "KEPT_TEXT")
     found = remove_repeated_bytes(docs, min_length=length, bucket_bytes=bucket_bytes).collect()
     texts = [(text or "").encode() for _, text in rows]
-    expected = [(*row, spans_of(mask), bytes(kept(text, mask))) for row, text, mask in zip(rows, texts, covered(texts, length))]
-    assert Counter((row.doc_id, row.text, tuple(row.removed), bytes(row.kept_bytes)) for row in found) == Counter(expected)
+    cases = zip(rows, texts, covered(texts, length))
+    expected = Counter((*row, spans_of(mask), bytes(kept(text, mask))) for row, text, mask in cases)
+    assert Counter((row.doc_id, row.text, tuple(row.removed), bytes(row.kept_bytes)) for row in found) == expected
     assert all(not Counter(row.kept_text) - Counter(row.text) for row in found)
     assert all(row.kept_text == (row.text or "") for row in found if not row.removed)
     assert_clashes_survive(found)
@@ -76,7 +86,8 @@ def test_repeated_windows_equal_brute_force(spark, window, block_bytes):
     found = remove_repeated_windows(docs, window=window, block_bytes=block_bytes).collect()
     texts = [tuple(words_of(text)) for _, text in rows]
     assert Counter(
-        (row.doc_id, row.text, row.n_words, row.n_removed, tuple(row.removed), *words_of(row.kept_text)) for row in found
+        (row.doc_id, row.text, row.n_words, row.n_removed, tuple(row.removed), *words_of(row.kept_text))
+        for row in found
     ) == Counter(
         (*row, len(words), sum(mask), spans_of(mask), *kept(words, mask))
         for row, words, mask in zip(rows, texts, covered(texts, window))

@@ -31,7 +31,8 @@ def test_recall_with_uneven_lengths_and_a_crowd_of_near_copies(spark):
     assert index.shards == 1 and index.nodes.count() == len(vectors)
     assert set(exact.select("query_id", "vec_id").collect()) == best_by_inner_product(vectors, range(0, 3000, 20), 20)
     assert neighbours.recall(found, exact) >= 0.95
-    assert all(row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12) for row in found.collect())
+    for row in found.collect():
+        assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12)
 
 
 def test_ties_copies_and_odd_vectors(spark, monkeypatch):
