@@ -57,7 +57,8 @@ def inferred_reorganisations(trades: DataFrame) -> DataFrame:
     customary = F.array_min(F.transform(F.lit(list(CUSTOMARY_RATIOS)), distance))["ratio"]
     security = Window.partitionBy("code")
     log_size = F.sum(F.signum("jump") * F.ln("ratio")).over(security.orderBy("effective_date"))
-    spread = F.greatest(F.max("log_size").over(security), F.lit(0)) - F.least(F.min("log_size").over(security), F.lit(0))
+    largest, smallest = F.max("log_size").over(security), F.min("log_size").over(security)
+    spread = F.greatest(largest, F.lit(0)) - F.least(smallest, F.lit(0))
     return (
         jumps.join(_ratios_from_sell_outs(trades, jumps), ["code", "effective_date"], "left")
         .withColumn("ratio_basis", F.when(F.isnull("ratio"), "prices").otherwise("sell_outs"))

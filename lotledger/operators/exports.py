@@ -104,7 +104,7 @@ def screened(uploads: Uploads) -> DataFrame:
     headers = headers.select("file_id", F.coalesce(parsing.split_any_csv(text), F.array()).alias("names"))
     counts = F.count("*").alias("rows_read"), F.count_if(F.isnull("reason")).alias("rows_accepted")
     expected, names = F.lit(EXPORT_HEADER), F.coalesce("names", F.array())
-    moved = F.filter(expected, lambda name, place: F.array_contains(names, name) & ~name.eqNullSafe(F.get(names, place)))
+    moved = F.filter(expected, lambda name, at: F.array_contains(names, name) & ~name.eqNullSafe(F.get(names, at)))
     statuses = {
         "unreadable": "names IS NULL AND rows_read = 0",
         "wrong_columns": f"missing_columns > 0 OR size(names) > {len(EXPORT_HEADER)}",

@@ -41,7 +41,7 @@ def unsigned(trades: DataFrame, *, whole_dollars: bool) -> DataFrame:
 def amendments(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     """The offered trades that the ledger lacks or states differently, with their ``action``, as they are to be stored.
 
-    An updated trade keeps its ``trade_id`` and the ``file_id`` that inserted it, and names the upload in ``amended_by``.
+    An updated trade keeps its ``trade_id`` and the ``file_id`` that inserted it. Its upload is ``amended_by``.
     """
     stored = ledger.select(*LEDGER_KEY, "trade_id", F.struct(F.struct(TERMS).alias("terms"), "file_id").alias("stored"))
     is_new = F.isnull("stored")

@@ -180,16 +180,15 @@ def stale_matches(
 
     def legs(stored: DataFrame, table: str, terms: Sequence[str]) -> DataFrame:
         both = (
-            F.struct(F.lit(side).alias("side"), *(F.col(f"{prefix}_{term}").alias(term) for term in ["trade_id", *terms]))
+            F.struct(F.lit(side).alias("side"), *(F.col(f"{prefix}_{term}").alias(term) for term in terms))
             for prefix, side in (("sell", SELL), ("buy", BUY))
         )
         return stored.select(F.lit(table).alias("table_name"), *match, *HOLDING, F.inline(F.array(*both)))
 
-    stated = union_all(
-        [legs(links, "trade_mapping", ["date"]), legs(gains, "realised_gains", ["date", "shares", "price", "value"])]
-    )
-    amounts = F.struct(shares().alias("shares"), F.col("unit_price").alias("price"), F.abs("trade_value").alias("value"))
-    current = trades.select("trade_id", *HOLDING, "side", "trade_date", amounts.alias("amounts"))
+    link_legs = legs(links, "trade_mapping", ["trade_id", "date"])
+    stated = union_all([link_legs, legs(gains, "realised_gains", ["trade_id", "date", "shares", "price", "value"])])
+    amounts = shares().alias("shares"), F.col("unit_price").alias("price"), F.abs("trade_value").alias("value")
+    current = trades.select("trade_id", *HOLDING, "side", "trade_date", F.struct(*amounts).alias("amounts"))
     checked = join_lookup(stated, companies.selectExpr("code", "true AS is_listed"), ["code"], "left")
     registered = accounts.selectExpr("account_id", "true AS is_registered")
     checked = join_salted(checked, registered, measure_groups(stated, ["account_id"]), "left")

@@ -53,7 +53,8 @@ def change_log(rows: DataFrame) -> DataFrame:
         )
         for name in REPAIRED_COLUMNS
     )
-    return rows.where("status = 'repaired'").select("trade_id", F.inline(F.array(*changes))).where("old_value <> new_value")
+    compared = rows.where("status = 'repaired'").select("trade_id", F.inline(F.array(*changes)))
+    return compared.where("old_value <> new_value")
 
 
 def _has_changed(name: str) -> Column:

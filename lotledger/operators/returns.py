@@ -39,7 +39,8 @@ def account_returns(trades: DataFrame, today: date, rules: TaxRules) -> DataFram
         market_value=F.when(is_open(), value_of("quantity", "mark_price")),
     )
     sums, net = [money_sum(name).alias(name) for name in AMOUNTS], F.expr("returned + market_value - invested")
-    flow = F.struct((F.datediff(F.lit(today), "day") / DAYS_PER_YEAR).alias("years"), net.cast("double").alias("amount"))
+    years_ago = F.datediff(F.lit(today), "day") / DAYS_PER_YEAR
+    flow = F.struct(years_ago.alias("years"), net.cast("double").alias("amount"))
     accounts = (
         join_lookup(pieces, mark_prices(trades), ["code"], "left")
         .select("account_id", F.inline(F.array(paid, received)))

@@ -94,8 +94,8 @@ def _follow_folder(store: Warehouse, folder: str, batch_bytes: int, load: Callab
         for exports in loads.values():
             load(receive_exports(store, exports, {export.path: listing[export.path] for export in exports}))
 
-    reader = file_stream(spark).format("binaryFile").options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
-    files = reader.schema(BINARY_FILE_SCHEMA).load(f"{storage.literally(folder)}/*")
-    details = files.select("path", "_metadata.file_path", F.substring_index("path", "/", -1), "modificationTime", "length")
-    StreamJob(store, "export_folder").catch_up(details, receive)
+    reader = file_stream(spark).options(maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True)
+    files = reader.load(f"{storage.literally(folder)}/*", "binaryFile", BINARY_FILE_SCHEMA)
+    details = "_metadata.file_path", F.substring_index("path", "/", -1), "modificationTime", "length"
+    StreamJob(store, "export_folder").catch_up(files.select("path", *details), receive)
     quarantine(storage.find(spark, f"{storage.literally(folder)}/*/[_.]*"), "hidden_name")

@@ -115,8 +115,10 @@ def test_any_code_reads_back_unchanged(spark, tmp_path, warehouse):
 
 def test_each_taxpayer_gets_their_own_rows_of_both_reports(spark, awkward_dir, warehouse, tiny_tasks):
     reports.taxpayer_report_files(spark, awkward_dir, warehouse=warehouse)
-    for title, job in (("ProfitLoss", reports.profit_loss_report), ("GrandTotalProfitLoss", reports.grand_total_report)):
-        expected = [[str(index), str(account), *map(str, rest)] for account, index, *rest in rows(job(spark, awkward_dir))]
+    shared_reports = {"ProfitLoss": reports.profit_loss_report, "GrandTotalProfitLoss": reports.grand_total_report}
+    for title, job in shared_reports.items():
+        everyones = rows(job(spark, awkward_dir))
+        expected = [[str(index), str(account), *map(str, rest)] for account, index, *rest in everyones]
         for account, own_rows in groupby(expected, key=lambda row: row[1]):
             with Path(warehouse, "taxpayers", account, f"2022_{title}.csv").open(newline="", encoding="utf-8") as file:
                 heading, *lines = csv.reader(file)

@@ -175,7 +175,8 @@ def test_the_backfill_resumes_and_redoes_single_years(spark, awkward_dir, wareho
 
 
 def test_the_backfill_resumes_at_the_earliest_year_that_a_load_touched(spark, tmp_path, warehouse):
-    stored = [trade("AAA", "2019-01-01", 30, 1, 1), *(trade("AAA", f"{fy}-02-01", -5, 4, fy) for fy in (2020, 2021, 2022))]
+    stored = [trade("AAA", "2019-01-01", 30, 1, 1)]
+    stored += [trade("AAA", f"{fy}-02-01", -5, 4, fy) for fy in (2020, 2021, 2022)]
     late = [export_line("AAA", "1/1/21", 8, 3, 2), export_line("AAA", "1/3/21", -1, 4, 3)]
     data_dir = write_tables(tmp_path, trades=stored, **tables.uploads((1, late)))
     tax_year.tax_years_backfill(spark, data_dir, warehouse=warehouse)

@@ -78,7 +78,8 @@ def test_amounts_just_inside_and_outside_their_tolerance(spark, tmp_path):
         trade("AAA", "2021-01-01", 5, 1, 3, side="Sell"),
         trade("AAA", "2021-01-01", 0, 0, 4, side="buy"),
     ]
-    assert rows(quality.trade_arithmetic_checks(spark, write_tables(tmp_path, trades=trades)), "trade_id", "finding") == [
+    found = quality.trade_arithmetic_checks(spark, write_tables(tmp_path, trades=trades))
+    assert rows(found, "trade_id", "finding") == [
         *((2, f"{name}_mismatch") for name in ("gst", "total", "value")),
         (3, "wrong_sign"),
         *((4, finding) for finding in ("no_price", "unknown_side", "zero_quantity")),
@@ -116,9 +117,9 @@ def test_a_date_that_fits_its_notes_only_when_swapped(spark, tmp_path):
 
 
 def test_statements_beside_the_ledger(spark, tmp_path):
-    stated = {1: ("1/3", 10, "31"), 2: ("2/3", 11, "31"), 3: ("4/3", 10, "31"), 4: ("4/3", 10, "30"), 9: ("5/3", 10, "")}
+    stated = {1: (1, 10, "31"), 2: (2, 11, "31"), 3: (4, 10, "31"), 4: (4, 10, "30"), 9: (5, 10, "")}
     entries = [
-        {"entry_id": note, "account_id": 1, "received_at": moment("2021-04-01"), "entry_date": f"{day}/2021"}
+        {"entry_id": note, "account_id": 1, "received_at": moment("2021-04-01"), "entry_date": f"{day}/3/2021"}
         | {"reference": f"C{note}", "details": f"B {shares} AAA @ 2", "debit": debit}
         for note, (day, shares, debit) in stated.items()
     ]
@@ -168,16 +169,13 @@ def test_each_kind_of_repair_is_made_and_logged(spark, tmp_path, warehouse):
 
 
 def test_stored_gains_go_stale_when_the_ledger_changes(spark, tmp_path, warehouse):
-    terms = [("1/1/21", 10, 2), ("2/1/21", 10, 1), ("1/3/21", -10, 5), ("2/3/21", -10, 5)]
-    trades = [
-        trade("AAA", date(2021, int(day[2]), int(day[0])), shares, price, note)
-        for note, (day, shares, price) in enumerate(terms, 1)
-    ]
+    terms = [("2021-01-01", 10, 2), ("2021-01-02", 10, 1), ("2021-03-01", -10, 5), ("2021-03-02", -10, 5)]
+    trades = [trade("AAA", *term, note) for note, term in enumerate(terms, 1)]
     amended = [
         export_line("AAA", "1/1/21", 10, 3, 1),
-        export_line("AAA", *terms[1], 2).replace(",11,1,", ",22,2,"),
+        export_line("AAA", "2/1/21", 10, 1, 2).replace(",11,1,", ",22,2,"),
         export_line("AAA", "5/3/21", -10, 5, 3),
-        export_line("BBB", *terms[3], 4),
+        export_line("BBB", "2/3/21", -10, 5, 4),
         export_line("AAA", "1/1/20", 10, 9, 5),
     ]
     registers = {"accounts": [{"account_id": 1}], "companies": [{"code": "AAA"}]}

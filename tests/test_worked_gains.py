@@ -50,7 +50,7 @@ def test_halves_of_net_gains_are_not_rounded_one_by_one(spark, tmp_path):
 
 def test_losses_move_forward_over_empty_years_and_never_back(spark, tmp_path):
     prices = {2019: 13, 2020: 2, 2022: 15, 2023: 17}
-    trips = ((f"Y{fy}", f"{fy}-01-01", shares, price) for fy in prices for shares, price in ((10, 10), (-10, prices[fy])))
+    trips = ((f"Y{fy}", f"{fy}-01-01", *leg) for fy in prices for leg in ((10, 10), (-10, prices[fy])))
     assert rows(gains.loss_carry_forward(spark, write_tables(tmp_path, trades=numbered(*trips)))) == [
         (1, 2019, 30, 0, 30, 0),
         (1, 2020, -80, 0, 0, 80),
@@ -107,7 +107,8 @@ def test_discounts_just_missed_and_soon_due(spark, tmp_path):
     )
     data_dir = write_tables(tmp_path, trades=trades)
     assert rows(advice.missed_discounts(spark, data_dir)) == [(1, "OUT", 5, date(2022, 1, 1), 2, 20, 20, 30)]
-    assert rows(advice.discount_countdown(spark, data_dir), "buy_note", "days_to_wait", "taxable_saving") == [(7, 60, 15)]
+    soon = advice.discount_countdown(spark, data_dir)
+    assert rows(soon, "buy_note", "days_to_wait", "taxable_saving") == [(7, 60, 15)]
 
 
 def test_returns_on_shares_sold_and_held(spark, tmp_path):
@@ -135,7 +136,8 @@ def test_each_return_makes_its_payments_worth_nothing(spark, request, tables):
     for account, sale, lot, quantity in brute_force.pieces(trades, "highest_cost", STANDARD_RULES):
         for note, sign in ((lot, -1), (sale, 1)):
             if None not in (lot, note):
-                pay(account, by_note[account, note]["trade_date"], sign * quantity * by_note[account, note]["unit_price"])
+                row = by_note[account, note]
+                pay(account, row["trade_date"], sign * quantity * row["unit_price"])
     for account, value in rows(advice.unrealised_gains(spark, data_dir), "account_id", "market_value"):
         pay(account, today, value or 0)
 
