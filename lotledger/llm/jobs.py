@@ -13,7 +13,7 @@ from lotledger.llm.examples import fold
 from lotledger.llm.jaccard_join import group_near_duplicates
 from lotledger.llm.language import fit_dictionaries, identify_language
 from lotledger.llm.mixing import mix_sources
-from lotledger.llm.packing import cut_into_pieces, ids_checksum, pack_pieces
+from lotledger.llm.packing import cut_into_pieces, pack_pieces
 from lotledger.llm.quality import fit_quality_model, score_quality
 from lotledger.llm.substring_dedup import remove_repeated_windows
 from lotledger.llm.suffix_dedup import remove_repeated_bytes
@@ -80,9 +80,14 @@ def repeated_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of ``docs`` in sequences of 4096 tokens, with a checksum in place of its ids."""
     pieces = cut_into_pieces(
-        docs, TOKENIZER_FILE, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID, tokenizer_dir=tokenizer_dir
+        docs,
+        TOKENIZER_FILE,
+        capacity=SEQUENCE_TOKENS,
+        end_id=END_OF_DOCUMENT_ID,
+        keep_ids=False,
+        tokenizer_dir=tokenizer_dir,
     )
-    return pack_pieces(pieces.withColumn("ids_crc32", ids_checksum()).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return pack_pieces(pieces, capacity=SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,15 +4,15 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.kernels.arrays import offsets_of, owners, ranges, run_offsets, whole
+from lotledger.llm.kernels.arrays import offsets_of, owners, ranges, run_offsets
 from lotledger.llm.kernels.bin_packing import best_fit_decreasing, lower_bound
 from lotledger.llm.kernels.tokens import Encoder
 from lotledger.llm.tasks import share, task_count, text_blocks, text_bytes, unused_name, with_results
@@ -31,11 +31,12 @@ def cut_into_pieces(
     *,
     capacity: int = 4096,
     end_id: int = 1,
+    keep_ids: bool = True,
     tokenizer_dir: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Tokenise each text, append ``end_id``, and cut only what is longer than ``capacity``, into full pieces and a rest.
+    """Tokenise each text, append ``end_id``, and cut only what exceeds ``capacity``, into full pieces and a rest.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file. A relative path is looked up in ``tokenizer_dir``, by default
     the environment's ``TOKENIZER_DIR``. It is read here and broadcast, so executors need no copy.
@@ -45,7 +46,8 @@ def cut_into_pieces(
     An empty table gives an empty result.
 
     Returns:
-        The id, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``.
+        The id, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of the ids as
+        little-endian unsigned 32-bit numbers) and, with ``keep_ids``, the ``ids`` themselves.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -62,23 +64,15 @@ def cut_into_pieces(
             document, piece = owners(offsets_of(counts)), ranges(0, counts)
             lengths = np.minimum(capacity, sizes[document] - piece * capacity)
             columns = {"id": block["id"].take(document), "piece": piece.astype(np.int32), "start": piece * capacity}
-            ids = pa.ListArray.from_arrays(offsets_of(lengths), ids)
-            yield pa.record_batch({**columns, "length": lengths, "ids": ids})
+            bounds, ids = offsets_of(lengths), ids.astype("<i4", copy=False)
+            checksums = np.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds.tolist())], np.int64)
+            contents = {"ids": pa.ListArray.from_arrays(bounds, ids)} if keep_ids else {}
+            yield pa.record_batch({**columns, "length": lengths, "ids_crc32": checksums, **contents})
 
     texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    schema = f"id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids array<int>"
-    return texts.mapInArrow(tokenise_and_cut, schema).withColumnRenamed("id", id_col)
-
-
-def ids_checksum(ids_col: str = "ids") -> Column:
-    """The CRC-32 of an array of token ids, taken as little-endian unsigned 32-bit numbers."""
-
-    def crc32(ids: pa.Array) -> pa.Array:
-        values = whole(ids).flatten().to_numpy().astype("<u4")
-        bounds = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy()).tolist()
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in zip(bounds, bounds[1:])], pa.int64())
-
-    return F.arrow_udf(crc32, "bigint")(ids_col)
+    schema = f"id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids_crc32 bigint"
+    pieces = texts.mapInArrow(tokenise_and_cut, f"{schema}, ids array<int>" if keep_ids else schema)
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def pack_pieces(
@@ -115,7 +109,7 @@ def assemble_sequences(placed: DataFrame, *, ids_col: str = "ids") -> DataFrame:
     """One row per sequence of :func:`pack_pieces`: its ``ids``, and the ``offsets`` at which its pieces begin."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", F.col(ids_col).alias("ids"))))
     sequences = placed.where(F.isnotnull("sequence_id")).groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return sequences.select("sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.selectExpr("sequence_id", "flatten(pieces.ids) AS ids", "pieces.offset AS offsets")
 
 
 @stores_result
