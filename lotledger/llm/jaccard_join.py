@@ -2,9 +2,9 @@
 
 1. Every n-gram is counted over the corpus, which orders all sets alike, rarest first. Similar sets must share one of
    their first few n-grams, their *prefix*. A set whose prefix is all its own, as most are, is finished here.
-2. Equal sets become one. Each other n-gram has a *cell*, named after one document that contains it, and a set goes to
-   the cells of its prefix. N-grams that occur together share a cell, so a set is sent a few times and not once per
-   n-gram, yet any two similar sets meet.
+2. Sets of one size that differ only in n-grams of their own, copies among them, become one *node*. Each shared n-gram
+   has a *cell*, named after one document that contains it, and a node goes to the cells of its prefix. N-grams that
+   occur together share a cell, so a node is sent a few times and not once per n-gram, yet any two similar sets meet.
 3. Each cell is joined on a prefix tree, which reports only the links that join groups not yet connected.
 4. A cell too large for one task is dealt into overlapping chunks, which connects a crowd of near copies at linear
    cost. Sets that then lie outside the cell's largest group are compared with every chunk, so no link is lost. Only
@@ -97,15 +97,16 @@ def _group(docs: DataFrame, words: int, threshold: float, id_col: str, text_col:
         docs.select(key.alias("key"), F.col(id_col).alias("id"), text_bytes(text_col).alias("text")),
         partial(_hash_shingles, shingle_words=words),
         partial(_order_sets, threshold=fraction),
-        f"key binary, id {id_type}, size bigint, node binary, tokens binary, cells array<bigint>",
+        f"key binary, id {id_type}, size bigint, node binary, is_clique boolean, tokens binary, cells array<bigint>",
         details=True,
     )
     rows = materialise(rows)
 
-    sets = materialise(rows.where(F.size("cells") > 0).drop("key", "id").dropDuplicates(["node"]))
+    sets = materialise(rows.where(F.size("cells") > 0).drop("key", "id", "is_clique").dropDuplicates(["node"]))
     components = _join_cells(sets, fraction, chunk_shingles)
-    rows = rows.select("key", "id", "size", "node").distinct()
-    rows = materialise(join_lookup(rows, components, ["node"], "left"))
+    rows = join_lookup(rows.select("key", "id", "size", "node", "is_clique").distinct(), components, ["node"], "left")
+    # A node's sets all have the same links to other nodes. Without any, they are a group only if they link directly.
+    rows = materialise(rows.withColumn("component", F.coalesce("component", F.expr("if(is_clique, node, NULL)"))))
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", "key")
     grouped, alone = rows.where(F.isnotnull("component")), rows.where(F.isnull("component"))
     grouped = join_lookup(grouped, grouped.groupBy("component").agg(F.min(rank).alias("first")), ["component"])
@@ -192,12 +193,16 @@ def _hash_shingles(block: pa.RecordBatch, shingle_words: int) -> Occurrences:
 
 
 def _order_sets(documents: pa.Table, repeats: Repeats, threshold: Fraction) -> pa.Table:
-    """Add each set's ``node``, which equal sets share, its shared ``tokens`` in order, and its prefix's ``cells``.
+    """Add each set's ``node``, its shared ``tokens`` in order, and its prefix's ``cells``.
 
-    A set that shares too few shingles with the whole corpus to be similar to anything gets no tokens or cells.
+    ``is_clique`` says whether the sets of that node are similar to each other. A set that shares too few shingles
+    with the whole corpus to be similar to anything gets no tokens or cells.
     """
     sizes = documents["size"].to_numpy()
-    least_overlap = np.maximum(1, -(-sizes * threshold.numerator // threshold.denominator))
+    least_overlap, overlap_with_equal = (
+        np.maximum(1, -(-sizes * part.numerator // part.denominator))
+        for part in (threshold, 2 * threshold / (1 + threshold))
+    )
     shared = np.bincount(repeats.places, minlength=len(sizes))
     shared[shared < least_overlap] = 0
     places, fingerprints, counts, origins = (column[shared[repeats.places] > 0] for column in repeats)
@@ -209,7 +214,8 @@ def _order_sets(documents: pa.Table, repeats: Repeats, threshold: Fraction) -> p
     cells, cell_offsets = distinct_within(origins[order[ranges(offsets[:-1], prefixes)]], offsets_of(prefixes))
 
     nodes = documents["key"].to_pylist()
-    for row in np.flatnonzero((shared == sizes) & (sizes > 0)):
-        nodes[row] = xxhash.xxh3_128_digest(tokens[row].as_py())
-    added = {"node": nodes, "tokens": tokens, "cells": pa.ListArray.from_arrays(cell_offsets, cells.view(np.int64))}
+    for row in np.flatnonzero(shared):
+        nodes[row] = xxhash.xxh3_128_digest(tokens[row].as_py(), seed=int(sizes[row]))
+    cells = pa.ListArray.from_arrays(cell_offsets, cells.view(np.int64))
+    added = {"node": nodes, "is_clique": shared >= overlap_with_equal, "tokens": tokens, "cells": cells}
     return pa.table({**{name: documents[name] for name in documents.column_names}, **added})

@@ -63,6 +63,11 @@ def test_one_row_of_each_group_stays(spark):
     assert found.columns == docs.columns
 
 
+def test_copies_are_a_group_even_without_a_near_copy(spark):
+    rows = [(1, prose(1, 50)), (2, prose(2, 50)), (3, prose(1, 50).upper()), (4, "short one"), (5, "Short  one")]
+    assert sorted(row.doc_id for row in drop_near_duplicates(frame(spark, rows)).collect()) == [1, 2, 4]
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(frame(spark, [])).collect() == []
 
