@@ -129,8 +129,10 @@ def _tied_contexts(batches: Iterator[pa.RecordBatch], length: int, lead: int) ->
     for block in text_blocks(batches):
         anchors, offsets = sample_anchors(block["text"], length, lead), from_binary(block["text"])[1]
         text_starts = np.repeat(offsets[:-1], pc.list_value_length(block["spans"]).to_numpy())
-        tied = text_starts + block["spans"].flatten().field("start").to_numpy()
-        is_tied = np.isin(offsets[anchors.texts] + anchors.positions, tied)
+        starts, stops = (text_starts + ends.to_numpy() for ends in block["spans"].flatten().flatten())
+        # Tied leads that overlap may have been merged, so an anchor need not be at the start of its span.
+        places, reached = offsets[anchors.texts] + anchors.positions, np.maximum.accumulate(np.append(0, stops))
+        is_tied = reached[np.searchsorted(starts, places, "right")] >= places + lead
         yield _cut_stretches(block, Anchors(*(column[is_tied] for column in anchors)))
 
 
