@@ -12,28 +12,26 @@ POINTS_PER_BATCH = 512
 # Searches start from this many nodes, so that one dense cluster cannot trap them.
 ENTRY_POINTS = 16
 
-
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale vectors alike and add a coordinate that makes them unit vectors.
-
-    For a query with a 0 there, the nearest point is then the one with the largest inner product.
-    """
-    squares = (vectors**2).sum(axis=1)
-    return (np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+# Keeps the inversion of a very short vector finite.
+SMALLEST_SQUARE = 1e-12
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
-    """Insert unit vectors, which must come in random order, in batches of doubling size.
+    """Insert vectors, which must come in random order, in batches of doubling size.
 
     The nodes that a greedy search for a new point passes are pruned to its neighbours, and each neighbour prunes its
     own again with the new point among them. A last edge to the next node keeps every node reachable.
+
+    Distances for pruning are taken after inversion in the unit sphere. That leaves vectors of one length as they are,
+    and otherwise brings the long ones, which win most inner products, close enough to link with each other.
     """
+    inverted = points / np.maximum((points**2).sum(axis=1, keepdims=True), SMALLEST_SQUARE)
     nodes = np.arange(len(points), dtype=np.int32)
     edges, inserted = np.repeat(nodes[:, None], degree, axis=1), 1
     while inserted < len(points):
         new = nodes[inserted : inserted + min(inserted, POINTS_PER_BATCH)]
         passed = beam_search(points[:inserted], edges, points[new], beam)
-        edges[new] = robust_prune(points, new, passed, degree, relaxation)
+        edges[new] = robust_prune(inverted, new, passed, degree, relaxation)
 
         sources, slots = np.nonzero(edges[new] != new[:, None])
         order = np.argsort(edges[new[sources], slots], kind="stable")
@@ -44,7 +42,7 @@ def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -
             linked = targets[this_turn][runs[:-1]]
             offered = np.repeat(linked[:, None], np.diff(runs).max(), axis=1)
             offered[owners(runs), ranges(0, np.diff(runs))] = sources[this_turn]
-            edges[linked] = robust_prune(points, linked, np.hstack([edges[linked], offered]), degree, relaxation)
+            edges[linked] = robust_prune(inverted, linked, np.hstack([edges[linked], offered]), degree, relaxation)
         inserted += len(new)
     return np.column_stack([edges, np.roll(nodes, -1)])
 

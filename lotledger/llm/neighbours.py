@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.kernels.arrays import whole
-from lotledger.llm.kernels.pruned_graph import POINTS_PER_BATCH, beam_search, build_graph, on_sphere
+from lotledger.llm.kernels.pruned_graph import POINTS_PER_BATCH, beam_search, build_graph
 from lotledger.llm.tasks import shuffle_partitions, task_count
 from lotledger.llm.vectors import as_matrix, is_usable, rescaled
 from lotledger.storage import materialise, stores_result
@@ -18,7 +18,7 @@ from lotledger.storage import materialise, stores_result
 SHARD = ("dimensions", "shard")
 QUERIES_PER_BLOCK = 16_384
 
-# Proposes nodes for each of a batch of queries, given a shard's points on the sphere and its edges.
+# Proposes nodes for each of a batch of queries, given a shard's points and its edges.
 Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -85,8 +85,7 @@ def search(
     """
 
     def walk_graph(points: np.ndarray, edges: np.ndarray, batch: np.ndarray) -> np.ndarray:
-        directions = np.pad(rescaled(batch, axis=1), ((0, 0), (0, 1))).astype(np.float32)
-        return beam_search(points, edges, directions, max(beam, neighbours + 1))
+        return beam_search(points, edges, rescaled(batch, axis=1).astype(np.float32), max(beam, neighbours + 1))
 
     return _best_of_shards(index, _usable(queries, id_col, vector_col), neighbours, walk_graph, id_col)
 
@@ -131,7 +130,7 @@ def _build_nodes(rows: DataFrame, most: int, degree: int, beam: int, relaxation:
 
     def build_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        edges = build_graph(on_sphere(rescaled(as_matrix(shard["vector"]), None)), degree, beam, relaxation)
+        edges = build_graph(rescaled(as_matrix(shard["vector"]), None).astype(np.float32), degree, beam, relaxation)
         lists = pa.ListArray.from_arrays(np.arange(len(edges) + 1) * edges.shape[1], edges.ravel())
         return shard.append_column("node", pa.array(range(len(edges)), pa.int32())).append_column("edges", lists)
 
@@ -151,7 +150,7 @@ def _best_of_shards(index: GraphIndex, queries: DataFrame, wanted: int, propose:
         shard, askers, nodes, scores = shard.sort_by("node"), [], [], []
         if len(shard) and len(block):
             vectors, asked = as_matrix(shard["vector"]), as_matrix(block["vector"])
-            points = on_sphere(rescaled(vectors, None))
+            points = rescaled(vectors, None).astype(np.float32)
             edges = whole(shard["edges"]).flatten().to_numpy().reshape(len(shard), -1)
             for start in range(0, len(asked), POINTS_PER_BATCH):
                 for row, found in enumerate(propose(points, edges, asked[start : start + POINTS_PER_BATCH]), start):

@@ -14,7 +14,7 @@ from lotledger.llm.kernels import arrays, bin_packing, suffixes
 from lotledger.llm.kernels.boosting import fit_boosted_trees
 from lotledger.llm.kernels.prefix_tree import PrefixTree
 from lotledger.llm.kernels.product_code import ProductCode
-from lotledger.llm.kernels.pruned_graph import build_graph, on_sphere, robust_prune
+from lotledger.llm.kernels.pruned_graph import build_graph, robust_prune
 from lotledger.llm.kernels.statistics import text_statistics
 from lotledger.llm.kernels.words import Words, rolling_hashes
 from tests.llm.corpora import smallest_reachable
@@ -135,7 +135,7 @@ def test_pruning_prefers_new_directions_and_relaxation_keeps_long_edges():
 
 @pytest.mark.parametrize("count", [1, 2, 300])
 def test_the_graph_has_bounded_degree_and_reaches_every_node(count):
-    edges = build_graph(on_sphere(np.random.default_rng(3).normal(size=(count, 6))), 4, 8, 1.2)
+    edges = build_graph(np.random.default_rng(3).normal(size=(count, 6)).astype(np.float32), 4, 8, 1.2)
     reached = {0}
     while len(wider := reached | set(edges[list(reached)].ravel())) > len(reached):
         reached = wider
