@@ -5,7 +5,9 @@
 2. Sets of one size that differ only in n-grams of their own, copies among them, become one *node*. Each shared n-gram
    has a *cell*, named after one document that contains it, and a node goes to the cells of its prefix. N-grams that
    occur together share a cell, so a node is sent a few times and not once per n-gram, yet any two similar sets meet.
-3. Each cell is joined on a prefix tree, which reports only the links that join groups not yet connected.
+3. Each cell is joined on a prefix tree, which reports only the links that join groups not yet connected. The smaller
+   of two similar sets has the shared n-gram in an even shorter prefix, so a node is stored only in those cells, its
+   *homes*, and merely probes the others. A cell that is nobody's home is dropped.
 4. A cell too large for one task is dealt into overlapping chunks, which connects a crowd of near copies at linear
    cost. Sets that then lie outside the cell's largest group are compared with every chunk, so no link is lost. Only
    that step grows faster than the input: with the number of such strays times the size of their cell.
@@ -27,12 +29,14 @@ from lotledger.llm.kernels.arrays import distinct_within, offsets_of, owners, ra
 from lotledger.llm.kernels.prefix_tree import PrefixTree
 from lotledger.llm.kernels.words import Words, lower_ascii, rolling_hashes
 from lotledger.llm.tasks import row_groups, row_key, shuffle_partitions, text_bytes, unused_name, with_results
+from lotledger.operators.rows import union_all
 from lotledger.operators.skew import join_lookup
 from lotledger.storage import materialise, stores_result
 
 CHUNK_SHINGLES = 250_000
 MIN_SETS_PER_CHUNK = 16
 TILE = ("cell", "row", "column")
+ORDERED_SET = "node binary, is_clique boolean, tokens binary, cells array<bigint>, homes array<bigint>"
 
 # A token is an n-gram's hash under eight bits of rarity: this many steps for each doubling of its count.
 RARITY_STEPS = 4
@@ -97,7 +101,7 @@ def _group(docs: DataFrame, words: int, threshold: float, id_col: str, text_col:
         docs.select(key.alias("key"), F.col(id_col).alias("id"), text_bytes(text_col).alias("text")),
         partial(_hash_shingles, shingle_words=words),
         partial(_order_sets, threshold=fraction),
-        f"key binary, id {id_type}, size bigint, node binary, is_clique boolean, tokens binary, cells array<bigint>",
+        f"key binary, id {id_type}, size bigint, {ORDERED_SET}",
         details=True,
     )
     rows = materialise(rows)
@@ -120,16 +124,17 @@ def _group(docs: DataFrame, words: int, threshold: float, id_col: str, text_col:
 
 def _join_cells(sets: DataFrame, threshold: Fraction, chunk_shingles: int) -> DataFrame:
     """The ``component`` of every set that is similar to another."""
-    members = sets.select("node", "size", F.explode("cells").alias("cell"))
+    members = sets.withColumn("cell", F.explode("cells"))
+    members = members.select("node", "size", "cell", F.array_contains("homes", F.col("cell")).alias("is_home"))
     fair_share = (members.agg(F.sum("size")).first()[0] or 0) // shuffle_partitions(sets.sparkSession)
-    chunks = _chunk_count(max(1, min(chunk_shingles, fair_share)))
-    cells = members.groupBy("cell").agg(F.count("*").alias("sets"), chunks.alias("chunks"))
-    members = materialise(join_lookup(members, cells.where("sets > 1").drop("sets"), ["cell"]))
+    chunks = _chunk_count(max(1, min(chunk_shingles, fair_share))).alias("chunks")
+    cells = members.groupBy("cell").agg(((F.count("*") > 1) & F.max("is_home")).alias("can_link"), chunks)
+    members = materialise(join_lookup(members, cells.where("can_link").drop("can_link"), ["cell"]))
 
     dealt = members.withColumn("row", F.explode(F.array_distinct(F.array(_chunk("chunks", 1), _chunk("chunks", 2)))))
-    roles = {"column": F.col("row"), "component": F.col("node"), "stored": F.lit(True), "probes": F.lit(True)}
+    roles = {"column": F.col("row"), "component": F.col("node"), "stored": F.col("is_home"), "probes": F.lit(True)}
     components = connected_components(_join_tiles(dealt.withColumns(roles), sets, threshold))
-    split = members.where("chunks > 1")
+    split = members.where("chunks > 1").drop("chunks")
     if split.isEmpty():
         return components
     more_links = _join_tiles(_stray_tiles(split, components, chunks), sets, threshold)
@@ -137,20 +142,29 @@ def _join_cells(sets: DataFrame, threshold: Fraction, chunk_shingles: int) -> Da
 
 
 def _stray_tiles(split: DataFrame, components: DataFrame, chunks: Column) -> DataFrame:
-    """Set each chunk of the sets outside a split cell's largest group against each chunk of the whole cell."""
+    """Set each chunk of the sets outside a split cell's largest group against each chunk of those they could match.
+
+    Strays at home could match the whole cell, and the others only those at home. Each kind gets a cell of its own.
+    """
     split = materialise(split.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     by_size = F.max_by("component", F.struct("count", "component"))
     largest = split.groupBy("cell", "component").count().groupBy("cell").agg(by_size.alias("largest"))
-    split = join_lookup(split, largest, ["cell"]).withColumn("is_stray", F.col("component") != F.col("largest"))
-    split = join_lookup(split, split.where("is_stray").groupBy("cell").agg(chunks.alias("stray_chunks")), ["cell"])
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    stored = split.where("is_stray").withColumns({"row": _chunk("stray_chunks", 3), "stored": F.lit(True)})
-    probes = split.withColumns({"column": _chunk("chunks", 1), "stored": F.lit(False)})
-    tiles = stored.withColumn("column", every("chunks")).unionByName(probes.withColumn("row", every("stray_chunks")))
-    return tiles.withColumn("probes", ~F.col("stored"))
+    strays = join_lookup(split, largest, ["cell"]).where("component != largest").drop("largest")
+
+    def side(rows: DataFrame, strays_at_home: Column, stored: bool) -> DataFrame:
+        return rows.withColumns({"cell": F.xxhash64("cell", strays_at_home), "stored": F.lit(stored)})
+
+    probes = [side(split, F.lit(True), False), side(split.where("is_home"), F.lit(False), False)]
+    sides, stored = union_all([side(strays, F.col("is_home"), True), *probes]), F.col("stored")
+    counts = sides.groupBy("cell", "stored").agg(chunks)
+    counts = counts.join(counts.selectExpr("cell", "NOT stored AS stored", "chunks AS opposite"), ["cell", "stored"])
+    own, other = _chunk("chunks", 3), F.col("other")
+    return (
+        join_lookup(sides, counts, ["cell", "stored"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("opposite") - 1)))
+        .withColumns({"row": F.when(stored, own).otherwise(other), "column": F.when(stored, other).otherwise(own)})
+        .withColumn("probes", ~stored)
+    )
 
 
 def _chunk_count(chunk_shingles: int) -> Column:
@@ -175,7 +189,7 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
                     ends = [[tile[at]["component"] for at in side] for side in zip(*links)]
                     yield pa.record_batch(ends, ["node", "other"])
 
-    filled = tiles.select(*TILE, "node", "component", "stored", "probes").join(sets.drop("cells"), "node")
+    filled = tiles.select(*TILE, "node", "component", "stored", "probes").join(sets.drop("cells", "homes"), "node")
     ordered = filled.drop("node").repartition(shuffle_partitions(sets.sparkSession), *TILE).sortWithinPartitions(*TILE)
     return ordered.mapInArrow(join_on_prefix_trees, "node binary, other binary")
 
@@ -193,7 +207,7 @@ def _hash_shingles(block: pa.RecordBatch, shingle_words: int) -> Occurrences:
 
 
 def _order_sets(documents: pa.Table, repeats: Repeats, threshold: Fraction) -> pa.Table:
-    """Add each set's ``node``, its shared ``tokens`` in order, and its prefix's ``cells``.
+    """Add each set's ``node``, its shared ``tokens`` in order, its prefix's ``cells``, and its ``homes``.
 
     ``is_clique`` says whether the sets of that node are similar to each other. A set that shares too few shingles
     with the whole corpus to be similar to anything gets no tokens or cells.
@@ -210,12 +224,15 @@ def _order_sets(documents: pa.Table, repeats: Repeats, threshold: Fraction) -> p
     tokens = (RARITY_STEPS * np.log2(counts)).astype(np.uint64) << 56 | fingerprints >> 8
     order, offsets = np.lexsort((tokens, places)), offsets_of(shared)
     tokens = to_binary(tokens[order].astype(">u8"), offsets)
-    prefixes = np.maximum(0, shared - least_overlap + 1)
-    cells, cell_offsets = distinct_within(origins[order[ranges(offsets[:-1], prefixes)]], offsets_of(prefixes))
+
+    def cells_for(overlap: np.ndarray) -> pa.Array:
+        prefixes = np.maximum(0, shared - overlap + 1)
+        cells, bounds = distinct_within(origins[order[ranges(offsets[:-1], prefixes)]], offsets_of(prefixes))
+        return pa.ListArray.from_arrays(bounds, cells.view(np.int64))
 
     nodes = documents["key"].to_pylist()
     for row in np.flatnonzero(shared):
         nodes[row] = xxhash.xxh3_128_digest(tokens[row].as_py(), seed=int(sizes[row]))
-    cells = pa.ListArray.from_arrays(cell_offsets, cells.view(np.int64))
-    added = {"node": nodes, "is_clique": shared >= overlap_with_equal, "tokens": tokens, "cells": cells}
+    added = {"node": nodes, "is_clique": shared >= overlap_with_equal, "tokens": tokens}
+    added |= {"cells": cells_for(least_overlap), "homes": cells_for(overlap_with_equal)}
     return pa.table({**{name: documents[name] for name in documents.column_names}, **added})

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from lotledger.llm import jobs, jobs_sql
+from lotledger.llm import jaccard_join, jobs, jobs_sql
 from lotledger.llm.components import connected_components
 from lotledger.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, edited, frame, prose, smallest_reachable, with_clashes
@@ -35,6 +35,8 @@ def corpus() -> list[tuple]:
         *(edited(prose(2, 120), seed % 7, seed) for seed in range(160)),
         *(edited(prose(3, 80), 2, seed) for seed in range(120)),
         *(f"{template} {prose(1000 + seed // 2, 13)} end{seed}" for seed in range(100)),
+        *(f"{prose(40, 70)} {prose(2000 + seed, seed % 30)}" for seed in range(1, 90)),
+        *(f"{prose(41, 70)} {prose(3000 + seed, 15)}" for seed in range(5)),
         *(prose(seed, 60) for seed in range(10, 30)),
         *["a b c d e f g", "A b\tc d e f g h", "É b c", "é b c", "one two", "ONE\ntwo", "la " * 50, "la " * 5],
         *[prose(5, 20_000), edited(prose(5, 20_000), 300, 6)],
@@ -68,6 +70,22 @@ def test_copies_are_a_group_even_without_a_near_copy(spark):
     assert sorted(row.doc_id for row in drop_near_duplicates(frame(spark, rows)).collect()) == [1, 2, 4]
 
 
+def test_a_template_that_is_too_short_to_link_texts_costs_no_more_than_its_texts(spark, monkeypatch):
+    fillers = [(prose(1000 + seed // 2, 19), seed) for seed in range(600)]
+    docs = frame(spark, [(seed, f"{prose(1, 80)} {filler} end{seed}") for filler, seed in fillers])
+    sent, join_tiles = [], jaccard_join._join_tiles
+
+    def counted(tiles, *arguments):
+        sent.append(tiles.count())
+        return join_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counted)
+    found = group_near_duplicates(docs, chunk_shingles=500).select("doc_id", "component_id")
+    assert sorted(found.collect()) == [(seed, seed - seed % 2) for seed in range(600)]
+    # Setting the template's 19 chunks against each other would send twenty rows per text.
+    assert sum(sent) <= 3 * 600
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(frame(spark, [])).collect() == []
 
