@@ -5,10 +5,13 @@
    There are more filters for more vectors, so the number of vectors per filter stays the same.
 3. Vectors are joined on their filters and verified by their exact cosine. A vector travels once per *stem*, a set of
    filters that differ in their last word, and a pair is counted only in the first filter that it shares.
-4. A stem with too many vectors is dealt into chunks, and each pair of chunks is a task. Tasks report link counts and
-   a spanning forest, never the pairs, so a crowd of near copies costs arithmetic but no rows.
+4. A stem with too many vectors picks one of them. Those within half the linking angle of it are a *crowd*: they all
+   link with each other, which is counted without comparing them.
+5. Such a stem is dealt into chunks, and each pair of chunks is a task, unless both are of its largest crowd. Tasks
+   report link counts and a spanning forest, never the pairs.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +28,13 @@ from lotledger.llm.vectors import as_matrix, is_usable, rescaled
 from lotledger.operators.skew import join_lookup
 from lotledger.storage import materialise, stores_result
 
-TILE = ("dimensions", "stem", "row", "column")
+STEM = ["dimensions", "stem"]
+TILE = [*STEM, "row", "column"]
 VECTORS_PER_STEP = 1024
 
+# Keeps rounding from letting a pair below the threshold into a crowd.
+CROWD_MARGIN = 1e-9
+
 
 def group_near_vectors(
     vectors: DataFrame,
@@ -44,7 +51,7 @@ def group_near_vectors(
 
     No pair below ``min_cosine`` is linked. A pair exactly at it is found with probability ``recall``, and closer
     pairs more surely. ``vectors_per_filter`` trades arithmetic against copies shuffled; ``chunk_size`` bounds a task
-    and never changes the result.
+    and loses no link.
 
     A vector that is null or zero, or holds a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Equal vectors always link. Every row is a vector of its own, even if it is repeated
@@ -84,42 +91,86 @@ def _group(rows: DataFrame, cosine: float, recall: float, per_filter: int, chunk
                 if dimensions not in codes:
                     codes[dimensions] = ProductCode.design(dimensions, per_filter, count, cosine, recall, seed)
                 part = batch.filter(pc.equal(batch["dimensions"], dimensions))
-                matrix = rescaled(as_matrix(part["vector"]), axis=1)
-                filters, offsets = codes[dimensions].decode(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+                filters, offsets = codes[dimensions].decode(_directions(part["vector"]))
                 yield part.append_column("filters", pa.ListArray.from_arrays(offsets, filters))
 
     decoded = materialise(distinct.mapInArrow(list_decode, f"{distinct.schema.toDDL()}, filters array<bigint>"))
+    decoded = _with_crowds(decoded, cosine, chunk_size)
     tiles = _tiles(decoded.drop("id"), chunk_size).repartition(shuffle_partitions(rows.sparkSession), *TILE)
     schema = "node binary, other binary, links bigint"
     found = materialise(tiles.groupBy(*TILE).applyInArrow(lambda tile: _verify(tile, cosine), schema))
 
+    crowds = decoded.groupBy("crowd").agg(F.sum("copies").alias("crowd_size"), F.min("node").alias("other"))
+    nodes = decoded.select("node", "id", "copies", F.coalesce("crowd", "node").alias("crowd"))
+    nodes = join_lookup(nodes, crowds, ["crowd"], "left")
+    links = found.select("node", "other").union(nodes.select("node", "other")).where("node != other")
     linked = materialise(
-        distinct.select("node", "id", "copies")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+        nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("n_links", F.coalesce("crowd_size", "copies") - 1 + F.zeroifnull("links"))
         .where("n_links > 0")
-        .join(connected_components(found.where("node != other")), "node", "left")
+        .join(connected_components(links), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     smallest = linked.groupBy("component").agg(F.min("id").alias("component_id"))
     return join_lookup(linked, smallest, ["component"]).select(F.col("node").alias("key"), "n_links", "component_id")
 
 
-def _tiles(decoded: DataFrame, chunk_size: int) -> DataFrame:
-    """Send each vector to its stems, and within a split stem to every pair of chunks that includes its own."""
+def _in_stems(decoded: DataFrame) -> DataFrame:
     stems = F.array_distinct(F.transform("filters", lambda number: number - number % LAST_BLOCK_WORDS))
-    members = decoded.withColumn("stem", F.explode(stems))
-    sizes = members.groupBy("dimensions", "stem").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
+    return decoded.withColumn("stem", F.explode(stems))
+
+
+def _with_crowds(decoded: DataFrame, min_cosine: float, chunk_size: int) -> DataFrame:
+    """Add each vector's ``crowd``: the first pick of an overfull stem that it is near, or null."""
+    stems = _in_stems(decoded).groupBy(STEM).agg(F.count("*").alias("vectors"), F.min("node").alias("pick"))
+    overfull = materialise(stems.where(F.col("vectors") > chunk_size).drop("vectors"))
+    if overfull.isEmpty():
+        return decoded.withColumn("crowd", F.lit(None).cast("binary"))
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        lengths, cosines = pc.list_value_length(vectors).to_numpy(), np.empty(len(vectors))
+        for alike in (lengths == length for length in np.unique(lengths)):
+            cosines[alike] = (_directions(vectors.filter(alike)) * _directions(centres.filter(alike))).sum(axis=1)
+        return pa.array(cosines)
+
+    picks = overfull.join(decoded.selectExpr("node AS pick", "vector AS centre"), "pick")
+    is_near = cosine("vector", "centre") >= math.sqrt((1 + min_cosine) / 2) + CROWD_MARGIN
+    near = join_lookup(_in_stems(decoded), picks, STEM).where(is_near)
+    return materialise(decoded.join(near.groupBy("node").agg(F.min("pick").alias("crowd")), "node", "left"))
+
+
+def _tiles(decoded: DataFrame, chunk_size: int) -> DataFrame:
+    """Send each vector to its stems, and within a split stem to every pair of chunks that it must take part in.
+
+    The chunks of a stem's largest crowd are numbered after the ``mixed`` chunks of all its other vectors.
+    """
+    members, count = _in_stems(decoded), F.col("count")
+    largest = F.max(F.when(F.isnotnull("crowd"), F.struct(count, "crowd")))
+    crowds = members.groupBy(*STEM, "crowd").count()
+    layouts = crowds.groupBy(STEM).agg(
+        (F.sum(count) > chunk_size).alias("is_split"),
+        largest["crowd"].alias("largest"),
+        F.ceil((F.sum(count) - F.zeroifnull(largest["count"])) / chunk_size).alias("mixed"),
+        F.ceil(largest["count"] / chunk_size).alias("crowded"),
+    )
+    is_crowded, draw, mixed = F.col("crowd") == F.col("largest"), F.xxhash64("node"), F.coalesce("mixed", F.lit(1))
+    chunk = F.when(is_crowded, mixed + F.pmod(draw, "crowded")).otherwise(F.pmod(draw, mixed))
+    partners = F.when(is_crowded, mixed).otherwise(mixed + F.zeroifnull("crowded"))
     return (
-        join_lookup(members, sizes.where("chunks > 1"), ["dimensions", "stem"], "left")
-        .fillna(1, ["chunks"])
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        join_lookup(members, layouts.where("is_split"), STEM, "left")
+        .where(partners > 0)
+        .select(*members.columns, chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .withColumns({"row": F.least("chunk", "partner"), "column": F.greatest("chunk", "partner")})
-        .drop("chunks", "partner")
+        .drop("partner")
     )
 
 
+def _directions(vectors: pa.Array) -> np.ndarray:
+    matrix = rescaled(as_matrix(vectors), axis=1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each vector of a tile that has links there: their number, and the root of its group."""
     stem, row, column = (tile[name][0].as_py() for name in ("stem", "row", "column"))
@@ -127,11 +178,13 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     squares, filters = (matrix**2).sum(axis=1), whole(tile["filters"]).flatten().to_numpy()
     offsets = offsets_of(pc.list_value_length(tile["filters"]).to_numpy())
     holders, links, root = owners(offsets), np.zeros(len(tile), np.int64), np.arange(len(tile))
+    crowd = whole(pc.coalesce(tile["crowd"], tile["node"])).dictionary_encode().indices.to_numpy()
 
     for number in range(stem, stem + LAST_BLOCK_WORDS):
         passing = holders[filters == number]
         for left, right in _steps(passing[chunk[passing] == row], passing[chunk[passing] == column], row == column):
             is_close = matrix[left] @ matrix[right].T / np.sqrt(np.outer(squares[left], squares[right])) >= min_cosine
+            is_close &= crowd[left, None] != crowd[right]
             if row == column:
                 is_close &= left[:, None] < right
             has_left, has_right = is_close.any(axis=1), is_close.any(axis=0)

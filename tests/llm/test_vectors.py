@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lotledger.llm import jobs, neighbours
+from lotledger.llm import embedding_dedup, jobs, neighbours
 from lotledger.llm.embedding_dedup import group_near_vectors
 from tests.llm.corpora import assert_clashes_survive, frame, smallest_reachable, stored_rows, with_clashes
 
@@ -76,6 +76,26 @@ def test_near_vectors_equal_brute_force(spark, chunk_size):
     assert_clashes_survive(found)
 
 
+@pytest.mark.parametrize(("noise", "rows_per_vector"), [(0.02, 30), (0.2, math.inf)])
+def test_a_tight_crowd_is_not_compared_with_itself_and_a_loose_one_loses_nothing(
+    spark, monkeypatch, noise, rows_per_vector
+):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(1200, 32))
+    vectors[:1100] = vectors[0] + random.normal(0, noise, (1100, 32)) * random.random((1100, 1))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    sent, tiles = [], embedding_dedup._tiles
+
+    def counted(*arguments):
+        sent.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
+    found = group_near_vectors(frame(spark, enumerate(vectors.tolist()), SCHEMA), vectors_per_filter=40, chunk_size=50)
+    assert sorted(found.select("vec_id", "n_links").collect()) == list(enumerate((units @ units.T >= 0.9).sum(1) - 1))
+    assert sent[0] <= rows_per_vector * len(vectors)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     basis = np.linalg.qr(np.random.default_rng(3).normal(size=(1000, 64, 2)))[0]
     cosines = np.where(np.arange(1000) < 700, 0.9001, 0.8999)[:, None]
