@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Thousands of tiny jobs do not repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 
