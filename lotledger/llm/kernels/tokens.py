@@ -9,7 +9,11 @@ from lotledger.llm.kernels.words import Words
 
 CACHE_SLOTS = 1 << 22
 CACHE_IDS = 1 << 23
-WORDS_PER_CALL = 2048
+TEXTS_PER_CALL = 128
+WORDS_PER_TEXT = 128
+
+# Ends each of the words that are tokenised together. Texts rarely have it.
+WORD_MARK = b" \x01 "
 
 # Shows whether a tokenizer's ids depend on the white space around a word.
 PROBE = " It's  one\tword,\nthen 12 more.\r\n\vÉté\f(end) "
@@ -55,6 +59,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = np.array_equal(self._tokenise([PROBE.encode()])[0], self._tokenise(PROBE.encode().split())[0])
+        self._mark = self._tokenise([WORD_MARK])[0]
         self._clear()
 
     def _clear(self) -> None:
@@ -62,7 +67,7 @@ class Encoder:
         self._slots, self._ids, self._used = np.zeros((CACHE_SLOTS, 2), np.uint64), np.empty(CACHE_IDS, np.int32), 0
 
     def _remember(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = self._tokenise(words)
+        ids, lengths = self._tokenise_together(words)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.concatenate([self._ids[:start], ids])
@@ -70,10 +75,20 @@ class Encoder:
             self._ids[start : self._used] = ids
         return start + offsets_of(lengths)[:-1], lengths
 
+    def _tokenise_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Spare the tokenizer its cost per text by joining words, unless the marks would not tell them apart again."""
+        if len(self._mark) == 1:
+            starts = range(0, len(words), WORDS_PER_TEXT)
+            ids, _ = self._tokenise([WORD_MARK.join([*words[at : at + WORDS_PER_TEXT], b""]) for at in starts])
+            marks = np.flatnonzero(ids == self._mark)
+            if len(marks) == len(words):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        return self._tokenise(words)
+
     def _tokenise(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            strings = [text.decode(errors="replace") for text in texts[start : start + WORDS_PER_CALL]]
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            strings = [text.decode(errors="replace") for text in texts[start : start + TEXTS_PER_CALL]]
             for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
                 ids += encoding.ids
                 lengths.append(len(encoding))

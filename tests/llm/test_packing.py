@@ -16,7 +16,7 @@ from lotledger.llm.kernels import tokens
 from lotledger.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, frame, prose, stored_rows, with_clashes
 
-AWKWARD_TEXTS = ["It's I'LL 'S\x1c\x85 3.14", "é ́x ΟΔΟΣ İ", "a<|endoftext|>b <|ENDOFTEXT|>", "x" * 3000]
+AWKWARD_TEXTS = ["It's I'LL 'S\x1c\x85 3.14", "é ́x ΟΔΟΣ İ", "a<|endoftext|>b <|ENDOFTEXT|>", "x" * 3000, "a \x01"]
 
 
 def tokenizer_path(name: str = jobs.TOKENIZER_FILE) -> Path:
