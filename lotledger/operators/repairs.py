@@ -5,10 +5,17 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.columns import all_that_apply, first_that_applies
+from lotledger.functions.columns import all_that_apply, first_that_applies, sum_or_zero
+from lotledger.functions.money import money, money_sum
 from lotledger.functions.trades import is_sale, signed_shares, turnover
+from lotledger.operators.gains import holding_year_gains
+from lotledger.operators.matching import movements
 from lotledger.operators.quality import with_proposed_dates
-from lotledger.schemas import BUY, PRICE, SELL
+from lotledger.operators.rows import union_all
+from lotledger.operators.skew import join_lookup
+from lotledger.rules import TaxRules
+from lotledger.schemas import BUY, HOLDING, PRICE, SELL
+from lotledger.storage import materialise
 
 REPAIRED_COLUMNS = ["code", "trade_date", "side", "quantity", "unit_price", "trade_value", "total_value"]
 
@@ -57,5 +64,31 @@ def change_log(rows: DataFrame) -> DataFrame:
     return compared.where("old_value <> new_value")
 
 
+def effect_on_gains(rows: DataFrame, rules: TaxRules) -> DataFrame:
+    """The yearly figures of each holding that differ between the stored and the :func:`repaired` trades.
+
+    Only the accounts that have a repair are matched. A repaired code or date moves figures between rows.
+    """
+    touched = rows.where("status = 'repaired'").select("account_id").distinct()
+    after = materialise(join_lookup(rows, touched, ["account_id"], "left_semi"))
+    before = after.withColumns({name: F.col("stored")[name] for name in REPAIRED_COLUMNS})
+    figures = [
+        holding_year_gains(movements(trades), rules).selectExpr(
+            *HOLDING, "fy", f"sold_shares - matched_shares AS unmatched_{version}", f"taxable_gain AS taxable_{version}"
+        )
+        for version, trades in (("before", before), ("after", after))
+    ]
+    return (
+        union_all(figures)
+        .groupBy(*HOLDING, "fy")
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in ("unmatched_before", "unmatched_after")),
+            *(money_sum(name).alias(name) for name in ("taxable_before", "taxable_after")),
+        )
+        .where("unmatched_before <> unmatched_after OR taxable_before <> taxable_after")
+        .withColumn("taxable_change", money(F.col("taxable_after") - F.col("taxable_before")))
+    )
+
+
 def _has_changed(name: str) -> Column:
     return F.col(name) != F.col("stored")[name]

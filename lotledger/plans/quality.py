@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.operators import exports, quality, repairs
 from lotledger.operators.ledger import with_financial_year
 from lotledger.operators.rows import union_all
+from lotledger.rules import STANDARD_RULES, TaxRules
 from lotledger.schemas import (
     ACCOUNTS,
     COMPANIES,
@@ -91,6 +92,14 @@ def repair_ledger(spark: SparkSession, data_dir: str, *, warehouse: str | None =
     return trades.select("trade_id", *LEDGER_KEY, *repairs.REPAIRED_COLUMNS, "status", "repairs")
 
 
+def repair_impact(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, rules: TaxRules = STANDARD_RULES
+) -> DataFrame:
+    """Show whose taxable gains and unmatched shares would change if the corrected ledger were adopted."""
+    trades = Warehouse(spark, data_dir, warehouse).trades().select(*LEDGER_KEY, *repairs.REPAIRED_COLUMNS)
+    return repairs.effect_on_gains(materialise(repairs.repaired(trades)), rules)
+
+
 def audit_stored_gains(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Check the stored link and gains tables against the current ledger for broken references and stale figures.
 

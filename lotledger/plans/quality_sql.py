@@ -132,3 +132,16 @@ FROM compared
 UNION ALL
 SELECT trade_id, account_id, contract_note, {", ".join(REPAIRABLE)}, 'quarantined', ''
 FROM trades ANTI JOIN corrected USING (trade_id)"""
+
+REPAIR_IMPACT = f"""
+WITH RECURSIVE repaired AS (SELECT *, 0 AS brokerage_gst, 0 AS gst FROM ({REPAIR_LEDGER})), {sql.MATCHES},
+{sql.sides("repaired", "new_")}, {sql.matching("new_matches", "new_sales", "new_lots")},
+parts AS (
+    SELECT account_id, code, fy, sold AS old_shares FROM sales
+    UNION ALL BY NAME SELECT account_id, code, fy, -quantity AS old_shares, taxable_gain AS old_gain FROM matches
+    UNION ALL BY NAME SELECT account_id, code, fy, sold AS new_shares FROM new_sales
+    UNION ALL BY NAME SELECT account_id, code, fy, -quantity AS new_shares, taxable_gain AS new_gain FROM new_matches)
+SELECT account_id, code, fy, {sql.count_of("old_shares")} AS unmatched_before,
+       {sql.count_of("new_shares")} AS unmatched_after, {sql.total("old_gain")} AS taxable_before,
+       {sql.total("new_gain")} AS taxable_after, taxable_after - taxable_before AS taxable_change
+FROM parts GROUP BY account_id, code, fy HAVING unmatched_before <> unmatched_after OR taxable_change <> 0"""

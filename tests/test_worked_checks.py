@@ -168,6 +168,16 @@ def test_each_kind_of_repair_is_made_and_logged(spark, tmp_path, warehouse):
     assert store.table("trades").version() == 0
 
 
+def test_a_repaired_purchase_covers_a_sale(spark, tmp_path):
+    trades = [
+        trade("aaa ", "2021-01-13", 10, 2, 1, side="buy"),
+        trade("AAA", "2021-03-13", -12, 5, 2),
+        trade("BBB", "2021-03-13", 7, 5, 3, side="Sell"),
+    ]
+    found = quality.repair_impact(spark, write_tables(tmp_path, trades=trades))
+    assert rows(found) == [(1, "AAA", 2021, 12, 2, 0, 30, 30)]
+
+
 def test_stored_gains_go_stale_when_the_ledger_changes(spark, tmp_path, warehouse):
     terms = [("2021-01-01", 10, 2), ("2021-01-02", 10, 1), ("2021-03-01", -10, 5), ("2021-03-02", -10, 5)]
     trades = [trade("AAA", *term, note) for note, term in enumerate(terms, 1)]
