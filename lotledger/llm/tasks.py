@@ -60,8 +60,15 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame, *, hot_keys:
     return with_fields(joined, F.col(holder)).drop(key_name, holder)
 
 
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its tasks, and neither Arrow nor numpy reuses what the other freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
-    """Cut a binary column into blocks of whole texts."""
+    """Cut a binary column into blocks of whole texts, and make room for working on them."""
+    release_memory()
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     bounds = run_offsets(starts // block_bytes).tolist()
     return [slice(start, stop) for start, stop in zip(bounds, bounds[1:])]
