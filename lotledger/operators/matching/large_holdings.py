@@ -37,8 +37,7 @@ ROUND_COLUMNS = "quantity bigint, sale_end bigint, lot_end bigint, place bigint,
 def allocate_large_holdings(
     moves: DataFrame, methods: Sequence[Method], rules: TaxRules, *, remainders: bool
 ) -> DataFrame:
-    """The pieces that :func:`sweep` would give for the movements of hot holdings."""
-    moves = materialise(moves)
+    """The pieces that :func:`sweep` would give for the stored movements of hot holdings."""
     sales, lots = moves.where("is_sale"), moves.where("NOT is_sale")
     sale_lines = {order: _share_line(sales, order(), "sell") for order in {method.sale_order for method in methods}}
     draw_columns = [*HOLDING, *(f"buy_{name}" for name in _details(moves)), "quantity", "end"]

@@ -55,11 +55,11 @@ class Groups:
         return joined.withColumnRenamed("_found", PARTS)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that belong to a hot key, and the others. Computed rows are computed once."""
+        """The rows of hot keys, stored for several readings, and the others. Computed rows are computed once."""
         marked = self.with_parts(rows)
         if rows is not self.measured or self.hottest:
             marked = materialise(marked)
-        return marked.where(F.isnotnull(PARTS)).drop(PARTS), marked.where(F.isnull(PARTS)).drop(PARTS)
+        return materialise(marked.where(F.isnotnull(PARTS)).drop(PARTS)), marked.where(F.isnull(PARTS)).drop(PARTS)
 
 
 def rows_per_task(spark: SparkSession) -> int:

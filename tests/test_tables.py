@@ -93,8 +93,8 @@ def test_only_computed_rows_are_stored_to_be_read_again(table, notes, tiny_tasks
     table.append(notes(*[(3, "appended", 2020)] * 50))
     scanned = table.read().where("id > 1")
     groups = measure_groups(scanned, ["id"])
-    assert set(groups.split(scanned)[0].inputFiles()) == set(scanned.inputFiles())
-    assert set(groups.split(scanned.distinct())[0].inputFiles()).isdisjoint(scanned.inputFiles())
+    assert set(groups.split(scanned)[1].inputFiles()) == set(scanned.inputFiles())
+    assert set(groups.split(scanned.distinct())[1].inputFiles()).isdisjoint(scanned.inputFiles())
 
 
 def cluster_session(conf: dict[str, str]) -> SimpleNamespace:
