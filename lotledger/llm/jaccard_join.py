@@ -104,10 +104,9 @@ def _group(docs: DataFrame, words: int, threshold: float, id_col: str, text_col:
         f"key binary, id {id_type}, size bigint, {ORDERED_SET}",
         details=True,
     )
-    rows = materialise(rows)
+    rows = materialise(rows.withColumn("number", F.monotonically_increasing_id()))
 
-    sets = materialise(rows.where(F.size("cells") > 0).drop("key", "id", "is_clique").dropDuplicates(["node"]))
-    components = _join_cells(sets, fraction, chunk_shingles)
+    components = _join_cells(rows.where(F.size("cells") > 0), fraction, chunk_shingles)
     rows = join_lookup(rows.select("key", "id", "size", "node", "is_clique").distinct(), components, ["node"], "left")
     # A node's sets all have the same links to other nodes. Without any, they are a group only if they link directly.
     rows = materialise(rows.withColumn("component", F.coalesce("component", F.expr("if(is_clique, node, NULL)"))))
@@ -123,9 +122,10 @@ def _group(docs: DataFrame, words: int, threshold: float, id_col: str, text_col:
 
 
 def _join_cells(sets: DataFrame, threshold: Fraction, chunk_shingles: int) -> DataFrame:
-    """The ``component`` of every set that is similar to another."""
-    members = sets.withColumn("cell", F.explode("cells"))
-    members = members.select("node", "size", "cell", F.array_contains("homes", F.col("cell")).alias("is_home"))
+    """The ``component`` of every node that is similar to another. One set, by its ``number``, stands for each."""
+    nodes = materialise(sets.select("node", "number", "size", "cells", "homes").dropDuplicates(["node"]))
+    members = nodes.withColumn("cell", F.explode("cells"))
+    members = members.withColumn("is_home", F.array_contains("homes", F.col("cell"))).drop("cells", "homes")
     fair_share = (members.agg(F.sum("size")).first()[0] or 0) // shuffle_partitions(sets.sparkSession)
     chunks = _chunk_count(max(1, min(chunk_shingles, fair_share))).alias("chunks")
     cells = members.groupBy("cell").agg(((F.count("*") > 1) & F.max("is_home")).alias("can_link"), chunks)
@@ -189,8 +189,9 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
                     ends = [[tile[at]["component"] for at in side] for side in zip(*links)]
                     yield pa.record_batch(ends, ["node", "other"])
 
-    filled = tiles.select(*TILE, "node", "component", "stored", "probes").join(sets.drop("cells", "homes"), "node")
-    ordered = filled.drop("node").repartition(shuffle_partitions(sets.sparkSession), *TILE).sortWithinPartitions(*TILE)
+    places = tiles.select(*TILE, "number", "component", "stored", "probes")
+    filled = join_lookup(sets.select("number", "size", "tokens"), places, ["number"]).drop("number")
+    ordered = filled.repartition(shuffle_partitions(sets.sparkSession), *TILE).sortWithinPartitions(*TILE)
     return ordered.mapInArrow(join_on_prefix_trees, "node binary, other binary")
 
 
