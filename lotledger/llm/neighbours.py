@@ -18,6 +18,9 @@ from lotledger.storage import materialise, stores_result
 SHARD = ("dimensions", "shard")
 QUERIES_PER_BLOCK = 16_384
 
+# A beam of fixed width misses more as a shard grows, so beyond this many nodes a search widens it in proportion.
+NODES_PER_BEAM = 2048
+
 # Proposes nodes for each of a batch of queries, given a shard's points and its edges.
 Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -74,7 +77,8 @@ def search(
     """Find each query's ``neighbours`` largest inner products by a beam search of every shard.
 
     Queries meet the shards in blocks of bounded size. Whatever a search passes is scored exactly, in double precision
-    on the original vectors; a wider ``beam`` raises :func:`recall`.
+    on the original vectors; a wider ``beam`` raises :func:`recall`. ``beam`` is the width for a shard of up to
+    ``NODES_PER_BEAM`` nodes. It grows in proportion for a larger one, so that recall holds as the shards fill up.
 
     A query never finds its own id, and finds all candidates if there are too few. Ties go to the smaller id. Queries
     are read as :func:`build_index` reads vectors, and find only vectors of their own length. Different queries with
@@ -85,7 +89,8 @@ def search(
     """
 
     def walk_graph(points: np.ndarray, edges: np.ndarray, batch: np.ndarray) -> np.ndarray:
-        return beam_search(points, edges, rescaled(batch, axis=1).astype(np.float32), max(beam, neighbours + 1))
+        width = math.ceil(max(beam, neighbours + 1) * max(1, len(points) / NODES_PER_BEAM))
+        return beam_search(points, edges, rescaled(batch, axis=1).astype(np.float32), width)
 
     return _best_of_shards(index, _usable(queries, id_col, vector_col), neighbours, walk_graph, id_col)
 

@@ -35,6 +35,16 @@ def test_recall_with_uneven_lengths_and_a_crowd_of_near_copies(spark):
         assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12)
 
 
+def test_recall_holds_on_a_full_shard(spark):
+    vectors = np.random.default_rng(5).normal(size=(16_384, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, queries = neighbours.build_index(table, shard_size=1_000_000), table.where("vec_id % 100 = 0")
+
+    assert index.shards == 1
+    assert neighbours.recall(neighbours.search(index, queries), neighbours.exact_search(index, queries)) >= 0.99
+
+
 def test_ties_copies_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 3)
     rows = [(vec_id, [2.0, 0.0]) for vec_id in range(10, 60)] + list(enumerate(UNUSABLE, 100))
