@@ -34,7 +34,6 @@ MIN_G_STATISTIC = 15.1
 
 SIGNATURE_WORDS = 5
 GRAMS_PER_TASK = 1_000_000
-LARGEST_CUTOFF = 100_000
 
 
 @dataclass(frozen=True)
@@ -42,16 +41,16 @@ class ToxicityModel:
     """Two interpolated models. Row 0 of each array is the ordinary class, row 1 the toxic one.
 
     Attributes:
-        grams: The n-grams of all orders.
+        grams: The n-grams of all orders, ascending, so that no worker needs a hash table of them.
         shares: The discounted probability of each n-gram's last byte after the others; a last column of zeros.
-        contexts: The n-grams without their last byte.
+        contexts: The n-grams without their last byte, ascending.
         backoffs: The probability that each context leaves to the next shorter one; a last column of ones.
         slope: With ``intercept``, turns the signed root of a log-likelihood ratio into log-odds.
     """
 
-    grams: pd.Index
+    grams: np.ndarray
     shares: np.ndarray
-    contexts: pd.Index
+    contexts: np.ndarray
     backoffs: np.ndarray
     slope: float = 0.0
     intercept: float = 0.0
@@ -60,11 +59,11 @@ class ToxicityModel:
         """Each class's probability of the last byte of n-grams of at most ``order`` bytes."""
         if order == 0:
             return np.full((len(CLASSES), len(grams)), 1 / 256)
-        which, distinct = pd.factorize(grams)
+        which, distinct = pd.factorize(grams, sort=True)
         shorter = distinct & int(LEADING_BYTES[order - 1])
         found, full = self.probabilities(shorter, order - 1), np.flatnonzero(distinct != shorter)
-        found[:, full] *= self.backoffs[:, self.contexts.get_indexer(distinct[full] >> 8)]
-        found[:, full] += self.shares[:, self.grams.get_indexer(distinct[full])]
+        found[:, full] *= self.backoffs[:, _places(self.contexts, distinct[full] >> 8)]
+        found[:, full] += self.shares[:, _places(self.grams, distinct[full])]
         return found[:, which]
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
@@ -82,15 +81,14 @@ def fit_toxicity_model(
     *,
     label_col: str = "toxic",
     max_examples: int = 1_000_000,
-    max_grams: int = 500_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Count and smooth both models in Spark, from the whole texts of at most ``max_examples`` labelled ids.
 
     A word counts once per document, and documents of one class that share their smallest shingle hash count as one,
-    so that copies are no extra evidence. The model keeps the ``max_grams`` most frequent n-grams at most; the others
-    leave their probability to the shorter contexts.
+    so that copies are no extra evidence. The model keeps every n-gram of these texts, however rare, so its size
+    follows their vocabulary.
 
     Null labels and ids are ignored, and an id with both labels is toxic. Without toxic examples, or with empty
     tables, the model gives every text the same score, below one half.
@@ -101,7 +99,7 @@ def fit_toxicity_model(
         examples = materialise(signed.groupBy("label", "signature").agg(F.min("text").alias("text")).drop("signature"))
         counts = examples.mapInArrow(_count_grams, "gram bigint, ordinary bigint, toxic bigint")
         counts = materialise(counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in CLASSES)))
-        model = _estimate(_class_counts(counts).unionByName(_continuation_counts(counts)), max_grams)
+        model = _estimate(_class_counts(counts).unionByName(_continuation_counts(counts)))
 
         ratio = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
         evidence = F.round(F.signum(ratio) * F.sqrt(F.abs(ratio)), 3)
@@ -137,7 +135,7 @@ def score_toxicity(
 
 
 def _class_counts(counts: DataFrame) -> DataFrame:
-    """The longest n-grams, with both classes' counts on the scale of the pooled ``count``."""
+    """The longest n-grams, with both classes' counts on the scale of the pooled count."""
     totals = dict(zip(CLASSES, (total or 0 for total in counts.agg(*map(F.sum, CLASSES)).first())))
     pooled = F.col("ordinary") + F.col("toxic")
     if not all(totals.values()):
@@ -146,7 +144,7 @@ def _class_counts(counts: DataFrame) -> DataFrame:
     g_statistic = 2 * sum(F.zeroifnull(F.col(name) * F.log(scaled[name] / pooled)) for name in CLASSES)
     is_distinctive = (g_statistic > MIN_G_STATISTIC) & (scaled["toxic"] >= MIN_RATE_RATIO * scaled["ordinary"])
     by_class = (F.when(is_distinctive, scaled[name]).otherwise(pooled).alias(name) for name in CLASSES)
-    return counts.select("gram", pooled.alias("count"), *by_class)
+    return counts.select("gram", *by_class)
 
 
 def _continuation_counts(counts: DataFrame) -> DataFrame:
@@ -159,27 +157,28 @@ def _continuation_counts(counts: DataFrame) -> DataFrame:
 
 
 def _shared(count: Column) -> list[Column]:
-    return [count.alias(name) for name in ("count", *CLASSES)]
+    return [count.alias(name) for name in CLASSES]
 
 
-def _estimate(counts: DataFrame, max_grams: int) -> ToxicityModel:
-    """Discount the counts within each context, which has at most 256 n-grams, and collect the most frequent."""
+def _estimate(counts: DataFrame) -> ToxicityModel:
+    """Discount the counts within each context, which has at most 256 n-grams, and collect them all."""
     context = Window.partitionBy(F.shiftright("gram", 8))
     discounted = {name: F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) for name in CLASSES}
     shares = {name: F.zeroifnull(F.try_divide(discounted[name], F.sum(name).over(context))) for name in CLASSES}
-    table = materialise(counts.withColumns(shares).withColumn("count", F.least("count", F.lit(LARGEST_CUTOFF))))
+    table = counts.withColumns(shares).toArrow().sort_by("gram")
 
-    cutoff, taken = 0, 0
-    for cutoff, grams in sorted(table.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        if (taken := taken + grams) >= max_grams:
-            break
-    is_kept = F.col("count") > cutoff if taken > max_grams else F.col("count") >= cutoff
-    kept = table.where(is_kept).toArrow().sort_by("gram")
-
-    grams, shares = kept["gram"].to_numpy(), np.array([kept[name].to_numpy() for name in CLASSES])
+    grams, shares = table["gram"].to_numpy(), np.array([table[name].to_numpy() for name in CLASSES])
     which, contexts = pd.factorize(grams >> 8)
     backoffs = 1 - np.array([np.bincount(which, row, len(contexts) + 1) for row in shares], float)
-    return ToxicityModel(pd.Index(grams), np.pad(shares, ((0, 0), (0, 1))), pd.Index(contexts), backoffs)
+    return ToxicityModel(grams, np.pad(shares, ((0, 0), (0, 1))), contexts, backoffs)
+
+
+def _places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number is among the ascending ``known`` ones; -1 if it is missing."""
+    if not len(known):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(known, wanted)
+    return np.where(known.take(places, mode="clip") == wanted, places, -1)
 
 
 def _spell(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

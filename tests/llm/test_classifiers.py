@@ -86,7 +86,21 @@ def test_the_shared_model_is_textbook_kneser_ney(spark):
     unseen = prose(99, 12, "abcdef")
     expected = np.mean([np.log(probability(gram)) for word in unseen.split() for gram in grams(word)])
     assert fit_toxicity_model(docs, known).log_likelihoods(pa.array([unseen])).ravel() == pytest.approx([expected] * 2)
-    assert 0 < len(fit_toxicity_model(docs, known, max_grams=100).grams) <= 100
+    assert fit_toxicity_model(docs, known).grams.tolist() == sorted(int.from_bytes(gram.encode()) for gram in counts)
+
+
+def test_a_rare_insult_keeps_its_evidence_in_a_large_vocabulary(spark):
+    # Made-up words with about 600,000 longest n-grams, each in more documents than the made-up insult.
+    chooser = random.Random(0)
+    words = ["".join(chooser.choices("abcdefhimnpstu", k=14)) for _ in range(60_000)]
+    texts = [" ".join(chooser.sample(words, len(words))) for _ in range(6)]
+    texts += [" ".join([INSULTS[0], *chooser.sample(words, 20)]) for _ in range(4)]
+    known = frame(spark, [(doc_id, int(doc_id >= 6), 0) for doc_id in range(10)], LABELS)
+    model = fit_toxicity_model(frame(spark, enumerate(texts)), known)
+
+    ordinary, toxic = model.log_likelihoods(pa.array(INSULTS[:1])).ravel()
+    assert toxic > ordinary + 1
+    assert np.isin([int.from_bytes(word[:ORDER].encode()) for word in words], model.grams).all()
 
 
 def test_the_label_sample_is_bounded(spark, labels):
