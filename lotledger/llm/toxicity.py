@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lotledger.llm.examples import labelled_texts
 from lotledger.llm.kernels.arrays import distinct_within, item_sums, offsets_of, owners, ranges
 from lotledger.llm.kernels.logistic import fit_sigmoid, sigmoid
-from lotledger.llm.kernels.words import LEADING_BYTES, Words, letters_only, rolling_hashes
+from lotledger.llm.kernels.words import LEADING_BYTES, Words, letters_only
 from lotledger.llm.tasks import blockwise_udf, share, struct_array, text_blocks, text_bytes, with_fields
 from lotledger.storage import materialise, scratch_scope
 
@@ -32,7 +32,6 @@ CLASSES = ("ordinary", "toxic")
 MIN_RATE_RATIO = 2.5
 MIN_G_STATISTIC = 15.1
 
-SIGNATURE_WORDS = 5
 GRAMS_PER_TASK = 1_000_000
 
 
@@ -86,17 +85,15 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Count and smooth both models in Spark, from the whole texts of at most ``max_examples`` labelled ids.
 
-    A word counts once per document, and documents of one class that share their smallest shingle hash count as one,
-    so that copies are no extra evidence. The model keeps every n-gram of these texts, however rare, so its size
+    A word counts once per document, and exact copies within a class count as one, so that they are no extra evidence.
+    Texts that differ at all count separately. The model keeps every n-gram of these texts, however rare, so its size
     follows their vocabulary.
 
     Null labels and ids are ignored, and an id with both labels is toxic. Without toxic examples, or with empty
     tables, the model gives every text the same score, below one half.
     """
     with scratch_scope(docs.sparkSession):
-        examples = labelled_texts(docs, labels, label_col, max_examples, id_col, text_col)
-        signed = examples.withColumn("signature", blockwise_udf(_signatures, "bigint")("text"))
-        examples = materialise(signed.groupBy("label", "signature").agg(F.min("text").alias("text")).drop("signature"))
+        examples = materialise(labelled_texts(docs, labels, label_col, max_examples, id_col, text_col).distinct())
         counts = examples.mapInArrow(_count_grams, "gram bigint, ordinary bigint, toxic bigint")
         counts = materialise(counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in CLASSES)))
         model = _estimate(_class_counts(counts).unionByName(_continuation_counts(counts)))
@@ -215,15 +212,3 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from tables.pop().to_batches()
     if tables:
         yield from combined().to_batches()
-
-
-def _signatures(texts: pa.Array) -> pa.Array:
-    """The smallest shingle hash of each text, which near copies mostly share."""
-    words = Words.of(texts, letters_only)
-    starts, text = np.arange(len(words.starts)), owners(words.offsets)
-    stops = np.minimum(starts + SIGNATURE_WORDS, words.offsets[text + 1])
-    is_shingle = (stops - starts == SIGNATURE_WORDS) | (starts == words.offsets[text])
-    hashes = rolling_hashes(words.hashes(), starts[is_shingle], stops[is_shingle]).view(np.int64)
-    smallest = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, text[is_shingle], hashes)
-    return pa.array(smallest)

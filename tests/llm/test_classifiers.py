@@ -103,6 +103,16 @@ def test_a_rare_insult_keeps_its_evidence_in_a_large_vocabulary(spark):
     assert np.isin([int.from_bytes(word[:ORDER].encode()) for word in words], model.grams).all()
 
 
+def test_texts_that_share_a_passage_all_count_and_exact_copies_count_once(spark):
+    endings = [f"qx{letter}" for letter in "abcdefgh"]
+    texts = [f"{prose(0, 300)} {ending}" for ending in endings]
+    known = frame(spark, [(doc_id, doc_id % 2, 0) for doc_id in range(24)], LABELS)
+    model, with_copies = (fit_toxicity_model(frame(spark, enumerate(texts * copies)), known) for copies in (1, 3))
+
+    assert np.isin([int.from_bytes(f" {ending} ".encode()) for ending in endings], model.grams).all()
+    assert np.array_equal(with_copies.shares, model.shares) and with_copies.intercept == model.intercept
+
+
 def test_the_label_sample_is_bounded(spark, labels):
     docs = frame(spark, [(seed, "text") for seed in range(300)])
     assert labelled_texts(docs, labels, "toxic", 50, "doc_id", "text").count() == 50
