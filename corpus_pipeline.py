@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.llm import jobs
 from lotledger.llm.jaccard_join import drop_near_duplicates
 from lotledger.llm.mixing import mix_sources, repeat_rows
-from lotledger.llm.suffix_dedup import remove_repeated_bytes
+from lotledger.llm.passages import remove_repeated_passages
 from lotledger.llm.toxicity import score_toxicity
 from lotledger.storage import materialise, stores_result
 
@@ -27,11 +27,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated strings of 400 bytes and recount ``n_chars``. A document that this empties goes.
+    """Cut out repeated passages of 400 bytes or 50 words and recount ``n_chars``. A document that this empties goes.
 
-    Documents without such strings, null and empty texts among them, pass unchanged.
+    Documents without such passages, null and empty texts among them, pass unchanged.
     """
-    cut, kept = remove_repeated_bytes(_beside_row(docs, "doc_id", "text"), min_length=400), F.col("kept_text")
+    cut = remove_repeated_passages(_beside_row(docs, "doc_id", "text"), min_length=400, window=50)
+    kept = F.col("kept_text")
     shortened = F.col("row").withField("text", kept)
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))

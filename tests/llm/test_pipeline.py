@@ -39,6 +39,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_passages_of_many_words_go_however_few_bytes_they_share(spark):
+    short, wrapped = " ".join(f"é{at}" for at in range(51)), prose(1, 90)
+    quote = " ".join(f"q{at}" for at in range(49))
+    assert len(short.encode()) < 400
+    texts = [f"Title\n\n{short} The  end", f"Other {short}", f" {short}", f"A {quote}", f"B {quote}"]
+    texts += [f"C {wrapped} D", "E " + wrapped.replace(" ", "\n") + " F"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, enumerate(texts)), "").collect()
+    expected = {0: "Title\n\nThe  end", 1: "Other ", 3: texts[3], 4: texts[4], 5: "C D", 6: "E F"}
+    assert sorted((row.doc_id, row.text, row.n_chars) for row in cut) == [
+        (doc_id, text, len(text)) for doc_id, text in expected.items()
+    ]
+
+
+def test_cutting_bytes_does_not_hide_a_repeat_of_words(spark):
+    short, unspaced = " ".join(f"w{at}" for at in range(60)), prose(2, 100).replace(" ", "")
+    twice = (None, f"Also {short}")
+    rows = [(1, f"<{unspaced} {short} a"), (2, f">{unspaced} {short} b"), (3, f"Only {short} here"), twice, twice]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "").select("doc_id", "text").collect()
+    assert Counter(cut) == {(1, "<a"): 1, (2, ">b"): 1, (3, "Only here"): 1, (None, "Also "): 2}
+
+
 def test_a_whole_run(spark, sample_dir):
     placed = Counter(row.doc_id for row in corpus_pipeline.run(spark, sample_dir).where("piece = 0").collect())
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
