@@ -184,3 +184,45 @@ def test_state_is_partitioned_by_the_size_of_the_input_unless_the_session_names_
     assert rows(ledger.stream_positions(session, data_dir, warehouse=warehouse), "position") == [(10,)]
     assert len(list(Path(warehouse, "streams/positions").glob("*/checkpoint/state/0/[0-9]*"))) == 11
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+@pytest.fixture
+def confirmed_dir(tmp_path: Path) -> str:
+    """Thirty trades, each with one entry that confirms it."""
+    notes, received = range(1, 31), {"account_id": 1, "received_at": moment("2021-03-01")}
+    return write_tables(
+        tmp_path,
+        trades=[trade("AAA", "2021-02-01", 10, 2, note) for note in notes],
+        cash_entries=[{"entry_id": note, "reference": f"C{note}", **received} for note in notes],
+    )
+
+
+@pytest.mark.parametrize(("named", "parts"), [(None, 10), ("2", 10), ("12", 12)])
+def test_state_gets_enough_parts_for_its_rows_however_small_their_files(
+    spark, confirmed_dir, warehouse, monkeypatch, named, parts
+):
+    session = spark.newSession()
+    session.conf.unset(inbox.SHUFFLE_PARTITIONS)
+    if named:
+        session.conf.set(inbox.SHUFFLE_PARTITIONS, named)
+    monkeypatch.setattr(inbox, "INPUT_ROWS_PER_PARTITION", 6)
+    confirmed = ledger.stream_statement_confirmations(session, confirmed_dir, warehouse=warehouse)
+    assert rows(confirmed, "contract_note", "entries") == [(note, 1) for note in range(1, 31)]
+    assert len(list(Path(warehouse, "streams").rglob("checkpoint/state/0/[0-9]*"))) == parts
+    assert session.conf.get(inbox.SHUFFLE_PARTITIONS, None) == named
+
+
+@pytest.mark.parametrize("named", [None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"])
+def test_state_is_kept_off_the_heap_unless_the_stream_began_with_another_store(spark, confirmed_dir, warehouse, named):
+    session, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if named:
+        session.conf.set(provider, named)
+    ledger.stream_statement_confirmations(session, confirmed_dir, warehouse=warehouse)
+    assert session.conf.get(provider, None) == named
+
+    entries = Warehouse(spark, confirmed_dir, warehouse).table("cash_entries")
+    entries.append(entries.read().selectExpr("entry_id + 100 AS entry_id", "account_id", "received_at", "reference"))
+    confirmed = ledger.stream_statement_confirmations(spark, confirmed_dir, warehouse=warehouse)
+    assert rows(confirmed, "contract_note", "entries") == [(note, 2) for note in range(1, 31)]
+    versions = Path(warehouse, "streams").rglob("checkpoint/state/*/*/[0-9]*")
+    assert {file.suffixes[0] for file in versions} == {".delta" if named else ".zip"}
