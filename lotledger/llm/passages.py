@@ -39,7 +39,8 @@ def remove_repeated_passages(
     by_bytes = found(texts, remove_repeated_bytes, "bytes", min_length=min_length)
     by_words = found(texts, remove_repeated_windows, "words", window=window)
     repeats = by_bytes.join(by_words, "key", "full").select("key", F.struct("bytes", "words").alias(holder))
-    cut = blockwise_udf(_cut_passages, f"removed {SPANS}, kept_text string")
+    # Unless it is marked, Spark repeats the cut for a filter on its result, in a second Python worker per task.
+    cut = blockwise_udf(_cut_passages, f"removed {SPANS}, kept_text string").asNondeterministic()
     kept = cut(text_bytes(text_col), F.col(holder)["bytes"], F.col(holder)["words"])
     return with_fields(with_results(docs, key, repeats), kept).drop(holder)
 

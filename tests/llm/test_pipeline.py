@@ -57,7 +57,16 @@ def test_cutting_bytes_does_not_hide_a_repeat_of_words(spark):
     twice = (None, f"Also {short}")
     rows = [(1, f"<{unspaced} {short} a"), (2, f">{unspaced} {short} b"), (3, f"Only {short} here"), twice, twice]
     cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "").select("doc_id", "text").collect()
-    assert Counter(cut) == {(1, "<a"): 1, (2, ">b"): 1, (3, "Only here"): 1, (None, "Also "): 2}
+    # The two equal rows repeat each other from their first word, so nothing is left of them.
+    assert Counter(cut) == {(1, "<a"): 1, (2, ">b"): 1, (3, "Only here"): 1}
+
+
+def test_dropping_emptied_documents_does_not_cut_the_texts_twice(spark, capsys):
+    passage = " ".join(f"w{at}" for at in range(60))
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, [(1, passage), (2, f"{passage} end")]), "")
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert cut.select("doc_id", "text").collect() == [(2, "end")]
 
 
 def test_a_whole_run(spark, sample_dir):
